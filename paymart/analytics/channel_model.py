@@ -14,7 +14,7 @@ from paymart.operators.joins import lookup
 from paymart.sources.scratch import materialize
 from paymart.sources.warehouse import Table
 
-FILLED_ROWS = Table("analytics", "payments_with_channel", partition="anomes")
+FILLED_ROWS = Table("analytics", "payments_with_channel")
 
 FEATURES = ("natureza", "finalidade", "pag_age_group")
 

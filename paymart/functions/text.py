@@ -14,6 +14,12 @@ def fold(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
+def plain_letters(label: Column) -> Column:
+    """An upper-case Portuguese label without accents, composed or not, and with single plain spaces between words."""
+    unaccented = F.translate(F.regexp_replace(label, r"\p{M}", ""), "ÁÀÂÃÉÊÍÓÔÕÚÜÇ", "AAAAEEIOOOUUC")
+    return F.trim(F.regexp_replace(unaccented, r"[\s\p{Z}]+", " "))
+
+
 def relabel(text: Column, spellings: Mapping[str, Sequence[str]], otherwise: Column) -> Column:
     """The first label of `spellings` that lists the text exactly, else `otherwise`."""
     return first_true([(text.isin(*listed), label) for label, listed in spellings.items()], otherwise)

@@ -38,6 +38,16 @@ def stack(tag: str, variants: Mapping[str, Mapping[str, Column | str]]) -> Colum
     return F.inline(F.array(*[variant(key, columns) for key, columns in variants.items()]))
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, but each column is computed once per row, whatever is done with it later.
+
+    Spark pushes a filter below a projection by copying the column's expression into every place that mentions it.
+    It cannot do that with the output of a generator.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
     """A few rows of metadata as a DataFrame. Unlike `createDataFrame`, this starts no Python workers."""
     records = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
@@ -45,6 +55,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[s
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{fields}>>")))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that small ones fill the slots that large ones leave free.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from paymart.operators.frames import literal_rows
+from paymart.operators.frames import literal_rows, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.paymart.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -48,7 +48,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     repeated task sends every row where it went before.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).cast(key_types[key]) for key in on])
     bucket = F.pmod(key_hash, F.lit(partitions * _KEY_BUCKETS_PER_PARTITION)).alias("_bucket")

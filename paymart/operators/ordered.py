@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.operators.frames import shuffle_partitions
 from paymart.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -30,9 +31,16 @@ def ordered_scan(
     groups at the two ends of a block can continue in another, so at most two rows per block are broadcast.
     """
     sums, nexts, ranks = running_sum or {}, next_value or {}, dense_rank or {}
-    piece = Window.partitionBy(_BLOCK, *keys).orderBy(*order)
+    # Groups may come in any order, and one number is much cheaper to sort by than many keys.
+    group_hash = {"_group": F.xxhash64(*keys)} if keys else {}
+    piece = Window.partitionBy(*group_hash, _BLOCK, *keys).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    blocks = (
+        rows.withColumns(group_hash)
+        .repartitionByRange(*group_hash, *order)
+        .withColumn(_BLOCK, F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), F.col(_BLOCK))
+    )
     # Block boundaries come from a sample. Writing the pieces fixes them for both readers below.
     pieces = materialize(
         blocks.select(

@@ -131,9 +131,14 @@ class StarSchema:
         """Aggregates that sum each measure into its own name and type."""
         return [exact_sum(F.col(measure.column), measure.dtype).alias(measure.column) for measure in self.measures]
 
-    def fact(self, rows: DataFrame) -> DataFrame:
-        """The fact of flat rows. Labels are hashed before the shuffle, so only ids and partial sums travel."""
-        return self.with_ids(rows).groupBy(*self.keys).agg(*self.measure_sums())
+    def cells(self, rows: DataFrame) -> DataFrame:
+        """Flat rows summed to one per combination of attributes."""
+        labels = [F.coalesce(name, F.lit(self.missing_label)).alias(name) for name in self.attributes]
+        return rows.groupBy(*labels).agg(*self.measure_sums())
+
+    def star(self, cells: DataFrame) -> Star:
+        """The fact and the dimensions of `cells`. Ids are hashes of labels, so no table waits for another."""
+        return Star(self, self.with_ids(cells), {each.table: self.members(each, cells) for each in self.dimensions})
 
     def members(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
         """The members of a dimension that occur in flat rows, in any role."""

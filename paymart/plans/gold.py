@@ -5,7 +5,8 @@ withdrawn: `read_star` refuses it and its tables are not in the catalog.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,21 +21,22 @@ from paymart.plans.silver import to_cells
 from paymart.quality.integrity import key_faults
 from paymart.quality.periods import require_scope
 from paymart.sources import files
+from paymart.sources.scratch import cached
 from paymart.sources.warehouse import Table, TableMissing, Warehouse
 
 logger = logging.getLogger(__name__)
 
-FACT = Table("gold", PAYMENTS.fact_table, partition=TIME.key)
+FACT = Table("gold", PAYMENTS.fact_table, partition=TIME.key, regroup=True)
 TABLES = {FACT.name: FACT} | {dimension.table: Table("gold", dimension.table) for dimension in PAYMENTS.dimensions}
 
 _PUBLISHED, _WITHDRAWN = "published", "withdrawn"
 
 
-def model(clean_rows: DataFrame) -> Star:
-    """The star of clean rows, not yet stored."""
-    cells = to_cells(clean_rows)
-    dimensions = {dimension.table: PAYMENTS.members(dimension, cells) for dimension in PAYMENTS.dimensions}
-    return Star(PAYMENTS, PAYMENTS.fact(cells), dimensions)
+@contextmanager
+def modelled(clean_rows: DataFrame) -> Iterator[Star]:
+    """The star of clean rows, to be stored within the block. All its tables come from one pass over the rows."""
+    with cached(PAYMENTS.cells(to_cells(clean_rows))) as cells:
+        yield PAYMENTS.star(cells)
 
 
 def category_members(clean_rows: DataFrame) -> DataFrame:
@@ -46,12 +48,18 @@ def category_members(clean_rows: DataFrame) -> DataFrame:
 def build_star(warehouse: Warehouse, clean_rows: DataFrame, scope: Scope = SCOPE) -> Star:
     """Model and store clean rows, then check the stored fact. Empty or out-of-scope input stops it before any write."""
     require_scope("clean", clean_rows, scope)
-    star = store_star(warehouse, model(clean_rows))
+    star = store_model(warehouse, clean_rows)
     faults = key_faults(star).collect()[0].asDict()
     logger.log(logging.WARNING if any(faults.values()) else logging.INFO, "faults in the fact's ids: %s", faults)
     return star
 
 
+def store_model(warehouse: Warehouse, clean_rows: DataFrame) -> Star:
+    """Replace the warehouse's star by that of the clean rows, without the checks of `build_star`."""
+    with modelled(clean_rows) as star:
+        return store_star(warehouse, star)
+
+
 def store_star(warehouse: Warehouse, star: Star) -> Star:
     """Replace the warehouse's star, columns included, and return it as stored."""
     write_unpublished(warehouse, star.tables)
@@ -86,7 +94,10 @@ def read_star(warehouse: Warehouse) -> Star:
 
 
 def add_members(warehouse: Warehouse, cells: DataFrame) -> None:
-    """Append the dimension members that the cells need and the stored star lacks. Safe to repeat."""
+    """Append the dimension members that the cells need and the stored star lacks.
+
+    Safe to repeat. Done before the cells enter the fact, it keeps readers from ever meeting an orphan.
+    """
 
     def extend(dimension: Dimension) -> None:
         table = TABLES[dimension.table]

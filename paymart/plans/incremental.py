@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from paymart.functions.numbers import add_present
 from paymart.functions.periods import Scope
 from paymart.model import MEASURES, PAYMENTS, SCOPE
-from paymart.operators.frames import union_tagged
+from paymart.operators.frames import literal_rows, union_tagged
 from paymart.plans import gold, revisions, silver
 from paymart.sources import changes
-from paymart.sources.scratch import materialize
+from paymart.sources.scratch import cached, materialize
 from paymart.sources.warehouse import Table, Warehouse
 
-APPLIED_REVISIONS = Table("gold", "applied_revisions", partition="anomes")
+APPLIED_REVISIONS = Table("gold", "applied_revisions", partition="anomes", regroup=True)
 
 # What last changed a fact row: a merged extract, which inserted or updated it, or a revision. Null since the build.
 TRACE_TYPES = {"load_id": "string", "outcome": "string", "revision_id": "bigint"}
@@ -44,26 +44,15 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str, scope:
 
     An extract is added once per `load_id`, wherever an earlier attempt stopped. Returns False if it already was.
     """
-    cells = silver.to_cells(silver.clean(extract, scope))
-    delta = PAYMENTS.fact(cells).withColumnsRenamed({measure: f"new_{measure}" for measure in MEASURES})
-
-    def merged(stored: DataFrame) -> DataFrame:
-        was_stored, in_extract = F.col("was_stored"), F.col("in_extract")
-        pairs = stored.withColumn("was_stored", F.lit(True)).join(
-            delta.withColumn("in_extract", F.lit(True)), PAYMENTS.keys, "full"
-        )
-        sums = {
-            measure.column: add_present(F.col(measure.column), F.col(f"new_{measure.column}"), measure.dtype)
-            for measure in PAYMENTS.measures
-        }
-        trace = {
-            "load_id": F.when(in_extract, load_id).otherwise(F.col("load_id")),
-            "outcome": F.when(in_extract & was_stored, "updated").when(in_extract, "inserted").otherwise(F.col("outcome")),
-        }
-        return pairs.withColumns(sums | trace).select(*stored.columns)
-
-    _prepare_star(warehouse, cells)
-    return changes.rewrite_partitions(warehouse, gold.FACT, f"load-{load_id}", PAYMENTS.with_ids(cells), merged)
+    _open_for_changes(warehouse)
+    with cached(PAYMENTS.cells(silver.to_cells(silver.clean(extract, scope)))) as cells:
+        additions = PAYMENTS.with_ids(cells)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            gold.add_members(warehouse, cells)
+            return _added(stored, additions, load_id)
+
+        return changes.rewrite_partitions(warehouse, gold.FACT, f"load-{load_id}", additions, merged)
 
 
 def merge_outcomes(warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -80,11 +69,10 @@ def apply_revisions(warehouse: Warehouse, feed: DataFrame, scope: Scope = SCOPE)
     order, and an older revision never undoes a newer one.
     """
     incoming = revisions.usable_revisions(feed, scope)
-    if not warehouse.exists(APPLIED_REVISIONS) or "revision_id" not in warehouse.read(gold.FACT).columns:
-        # A newly built fact has had no revisions, whatever was applied to the one before it.
-        warehouse.overwrite(APPLIED_REVISIONS, incoming.limit(0))
-    newer = materialize(revisions.superseding(incoming, changes.stored_partitions(warehouse, APPLIED_REVISIONS, incoming)))
-    _prepare_star(warehouse, newer.where(~F.col("withdrawn")))
+    _open_for_changes(warehouse)
+    known = changes.stored_partitions(warehouse, APPLIED_REVISIONS, incoming)
+    newer = materialize(revisions.superseding(incoming, known))
+    gold.add_members(warehouse, newer.where(~F.col("withdrawn")))
 
     no_load = [F.lit(None).cast("string").alias(name) for name in ("load_id", "outcome")]
     rows = PAYMENTS.with_ids(newer).select(
@@ -94,8 +82,25 @@ def apply_revisions(warehouse: Warehouse, feed: DataFrame, scope: Scope = SCOPE)
     warehouse.append(APPLIED_REVISIONS, newer)
 
 
-def _prepare_star(warehouse: Warehouse, cells: DataFrame) -> None:
-    """Make room for cells. Members come before the fact rows that use them, so no reader meets an orphan."""
-    gold.read_star(warehouse)
-    gold.add_members(warehouse, cells)
-    warehouse.declare(gold.FACT, TRACE_TYPES)
+def _open_for_changes(warehouse: Warehouse) -> None:
+    """Give a newly built fact its trace columns, and forget the revisions applied to the one before it."""
+    if not TRACE_TYPES.keys() <= set(gold.read_star(warehouse).fact.columns):
+        warehouse.overwrite(APPLIED_REVISIONS, literal_rows(warehouse.spark, [], revisions.REVISION_TYPES))
+        warehouse.declare(gold.FACT, TRACE_TYPES)
+
+
+def _added(stored: DataFrame, additions: DataFrame, load_id: str) -> DataFrame:
+    was_stored, is_added = F.col("was_stored"), F.col("is_added")
+    additions = additions.withColumnsRenamed({measure: f"added_{measure}" for measure in MEASURES})
+    pairs = stored.withColumn("was_stored", F.lit(True)).join(
+        additions.withColumn("is_added", F.lit(True)), PAYMENTS.keys, "full"
+    )
+    sums = {
+        measure.column: add_present(F.col(measure.column), F.col(f"added_{measure.column}"), measure.dtype)
+        for measure in PAYMENTS.measures
+    }
+    trace = {
+        "load_id": F.when(is_added, load_id).otherwise(F.col("load_id")),
+        "outcome": F.when(is_added & was_stored, "updated").when(is_added, "inserted").otherwise(F.col("outcome")),
+    }
+    return pairs.withColumns(sums | trace).select(*stored.columns)

@@ -1,5 +1,6 @@
 """The load and maintenance jobs on the tables of a data folder, each in a temporary warehouse of its own."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +81,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh with half of the star written, resume it, and summarise the stored tables by period."""
     warehouse, extracts = Warehouse.temporary(spark), read_extracts(spark, data_dir)
-    stopped = refresh.Run(warehouse)
-    refresh.refresh_model(stopped, extracts, until="dimensions")
+    stopped = refresh.Run(warehouse, stop_before="fact")
+    with suppress(refresh.RunStopped):
+        refresh.refresh_model(stopped, extracts)
     refresh.refresh_model(refresh.Run(warehouse, stopped.run_id), extracts)
     return layers.period_summary(warehouse.read(silver.CLEAN), gold.read_star(warehouse))
 
@@ -98,7 +100,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star of the older extract, merge the newer one in, and return each cell with what happened to it."""
     warehouse = Warehouse.temporary(spark)
     (_, older), (load_id, newer) = read_extracts(spark, data_dir).items()
-    gold.store_star(warehouse, gold.model(silver.clean(older)))
+    gold.store_model(warehouse, silver.clean(older))
     incremental.merge_extract(warehouse, newer, load_id)
     return incremental.merge_outcomes(warehouse, load_id)
 
@@ -106,7 +108,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, apply the revision feed to it, and return each cell with the revision that set it."""
     warehouse = Warehouse.temporary(spark)
-    gold.store_star(warehouse, gold.model(read_clean(spark, data_dir)))
+    gold.store_model(warehouse, read_clean(spark, data_dir))
     incremental.apply_revisions(warehouse, read_table(spark, data_dir, "revision_feed"))
     return gold.labelled_cells(gold.read_star(warehouse), "revision_id")
 

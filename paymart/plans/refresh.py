@@ -23,18 +23,24 @@ from paymart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-MODEL_STEPS = ("clean", "dimensions", "fact", "publish")
+STEPS = ("raw", "clean", "dimensions", "fact", "publish", "reports")
+
+
+class RunStopped(Exception):
+    """A run reached the step before which it was told to stop."""
 
 
 class Run:
     """The finished steps of one refresh, recorded in its warehouse.
 
     Only the latest run is remembered. Another `run_id` starts from the beginning, because its steps overwrite
-    the tables that the earlier run had finished.
+    the tables that the earlier run had finished. With `stop_before`, the run ends when it gets to that one of the
+    `STEPS`, for instance so that a star can be inspected before it is published.
     """
 
-    def __init__(self, warehouse: Warehouse, run_id: str | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, run_id: str | None = None, stop_before: str | None = None) -> None:
         self.warehouse = warehouse
+        self.stop_before = stop_before
         self.run_id = run_id or uuid.uuid4().hex
         self._journal = f"{warehouse.root}/_refresh.json"
         self.finished: dict[str, Any] = self._load()
@@ -44,6 +50,8 @@ class Run:
         """Do a step unless it is finished. What the action returns is recorded too, and must fit JSON."""
         if name in self.finished:
             logger.info("run %s: %s is already done", self.run_id, name)
+        elif name == self.stop_before:
+            raise RunStopped(f"run {self.run_id} stopped before the step {name}")
         else:
             self.finished[name] = action()
             self._save()
@@ -74,27 +82,19 @@ class Refreshed:
 
 
 def refresh_model(
-    run: Run,
-    extracts: Mapping[str, DataFrame],
-    scope: Scope = SCOPE,
-    age_rules: silver.AgeRules = AGE_RULES,
-    until: str = MODEL_STEPS[-1],
+    run: Run, extracts: Mapping[str, DataFrame], scope: Scope = SCOPE, age_rules: silver.AgeRules = AGE_RULES
 ) -> None:
-    """Take raw tables through the `MODEL_STEPS`, up to and including `until`. Each reads what the last one stored."""
+    """Take raw tables to the clean table and from there to a published star, skipping what the run has finished."""
     warehouse = run.warehouse
 
     def clean() -> None:
         require_scope("clean", silver.load_clean(warehouse, extracts.values(), scope, age_rules), scope)
 
-    def dimensions() -> None:
-        gold.write_unpublished(warehouse, gold.model(warehouse.read(silver.CLEAN)).dimensions)
-
-    def fact() -> None:
-        gold.write_unpublished(warehouse, {gold.FACT.name: gold.model(warehouse.read(silver.CLEAN)).fact})
-
-    actions = {"clean": clean, "dimensions": dimensions, "fact": fact, "publish": lambda: gold.publish(warehouse)}
-    for name in MODEL_STEPS[: MODEL_STEPS.index(until) + 1]:
-        run.step(name, actions[name])
+    run.step("clean", clean)
+    with gold.modelled(warehouse.read(silver.CLEAN)) as star:
+        run.step("dimensions", lambda: gold.write_unpublished(warehouse, star.dimensions))
+        run.step("fact", lambda: gold.write_unpublished(warehouse, {gold.FACT.name: star.fact}))
+    run.step("publish", lambda: gold.publish(warehouse))
 
 
 def full_refresh(
@@ -105,12 +105,13 @@ def full_refresh(
     snapshot_month: str | None = None,
     age_rules: silver.AgeRules = AGE_RULES,
     run_id: str | None = None,
+    stop_before: str | None = None,
 ) -> Refreshed:
     """Go from the deliveries in the folder `source` to raw, clean and star tables, the view, the audit and the reports.
 
     The snapshot month is the last one in scope unless it is given. Repeat a `run_id` to resume that run.
     """
-    spark, run = warehouse.spark, Run(warehouse, run_id)
+    spark, run = warehouse.spark, Run(warehouse, run_id, stop_before)
     years = run.step("raw", lambda: bronze.load_raw(warehouse, read_lines(spark, source)))
     if not years:
         raise FileNotFoundError(f"nothing has been delivered to {source}")
@@ -130,5 +131,5 @@ def full_refresh(
             ],
         )
 
-    run.step("audit and reports", audit_and_report)
+    run.step("reports", audit_and_report)
     return Refreshed(star, view, warehouse.read(audit.FINDINGS), report_folder)

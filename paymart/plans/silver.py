@@ -21,14 +21,14 @@ from paymart.model import (
     SCOPE,
     UNKNOWN_AGE,
 )
-from paymart.operators.frames import concurrently, union_all, union_tagged
-from paymart.sources.inputs import read_extracts
+from paymart.operators.frames import concurrently, union_all, union_tagged, with_costly_columns
+from paymart.sources.inputs import read_raw_rows
 from paymart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
 CLEAN = Table("silver", "payments", partition="anomes")
-DEDUPLICATED = Table("silver", "payments_deduplicated", partition="anomes")
+DEDUPLICATED = Table("silver", "payments_deduplicated")
 ACCEPTED = Table("silver", "payments_accepted", partition="anomes")
 QUARANTINED = Table("silver", "quarantined_rows")
 
@@ -70,7 +70,7 @@ def clean_all(extracts: Iterable[DataFrame], scope: Scope = SCOPE, age_rules: Ag
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of a data folder's extracts, without storing them."""
-    return clean_all(read_extracts(spark, data_dir).values())
+    return clean(read_raw_rows(spark, data_dir))
 
 
 def to_cells(clean_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -136,12 +136,14 @@ def load_with_quarantine(warehouse: Warehouse, extracts: Mapping[str, DataFrame]
     """
     raw = union_tagged({name: extract.select(*RAW_TYPES) for name, extract in extracts.items()}, "source_table")
     broken = [F.when(condition, rule) for rule, condition in row_rules(F.col("money"), scope).items()]
-    judged = raw.withColumn("money", money_of(raw)).select(*raw.columns, F.concat_ws(",", *broken).alias("reasons"))
+    priced = with_costly_columns(raw, {"money": money_of(raw)})
+    judged = with_costly_columns(priced, {"reasons": F.concat_ws(",", *broken)})
+    accepted = judged.where("reasons = ''").withColumn("valor", F.col("money"))
     quarantined, _ = concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.overwrite(QUARANTINED, judged.where("reasons != ''")),
-            lambda: warehouse.overwrite(ACCEPTED, clean(judged.where("reasons = ''"), scope)),
+            lambda: warehouse.overwrite(QUARANTINED, judged.where("reasons != ''").drop("money")),
+            lambda: warehouse.overwrite(ACCEPTED, clean(accepted, scope)),
         ],
     )
     return quarantined

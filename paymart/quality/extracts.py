@@ -5,11 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.functions.numbers import share
 from paymart.functions.periods import Scope
-from paymart.functions.text import regex_bucket
-from paymart.model import CATEGORY_COLUMNS, CELL, CORRECTED_AGE_RULES, RAW_TYPES, SCOPE, UNKNOWN_AGE
+from paymart.functions.text import plain_letters, regex_bucket
+from paymart.model import CATEGORY_COLUMNS, CELL, CORRECTED_AGE_RULES, MONEY_TOTAL, RAW_TYPES, SCOPE, UNKNOWN_AGE
 from paymart.operators.frames import literal_rows, stack, union_all, union_tagged
 from paymart.operators.joins import lookup
+from paymart.operators.ranking import largest_first
 from paymart.plans import silver
 from paymart.sources.scratch import materialize
 
@@ -64,6 +66,44 @@ def category_spellings(extracts: Mapping[str, DataFrame]) -> DataFrame:
     return labelled.withColumn("spellings", F.count("*").over(Window.partitionBy("column_name", "clean_value")))
 
 
+def label_variants(clean_rows: DataFrame) -> DataFrame:
+    """The clean labels that differ from a commoner one only in accents or white space, with that `suggested_label`.
+
+    Cleaning keeps such labels apart, so each becomes a dimension member of its own and splits a report's totals.
+    """
+    labels = clean_rows.unpivot([], list(CATEGORY_COLUMNS), "column_name", "label")
+    counts = labels.groupBy("column_name", "label").agg(F.count("*").alias("row_count"))
+    alike = Window.partitionBy("column_name", silver.category_label(plain_letters(F.col("label"))))
+    commonest = F.first("label").over(alike.orderBy(*largest_first("row_count", "label")))
+    return counts.withColumn("suggested_label", commonest).where("label != suggested_label")
+
+
+def negative_rows(clean_rows: DataFrame) -> DataFrame:
+    """Per period, the clean rows with a negative measure, and how many of them are `reversals`.
+
+    A reversal cancels a row of the same cell with exactly the opposite measures; a row can be cancelled only once.
+    The other negative rows lower the totals for no visible reason, and their measures are summed as unexplained.
+    """
+    value, quantity = F.col("valor_total"), F.col("quantidade_transacoes")
+    cells = silver.to_cells(clean_rows)
+    is_negative = F.least(value, quantity) < 0
+
+    def figures(sign: int) -> Column:
+        """One join key, in which missing measures match each other."""
+        return F.struct(*CELL, (value * sign).alias("value"), (quantity * sign).alias("quantity")).alias("figures")
+
+    negatives = materialize(cells.where(is_negative).groupBy(figures(-1)).agg(F.count("*").alias("negatives")))
+    candidates = lookup(cells.where(~is_negative).select(figures(1)), negatives, ["figures"], "left_semi")
+    paired = negatives.join(candidates.groupBy("figures").count(), "figures", "left")
+    unexplained = F.greatest(F.col("negatives") - F.coalesce("count", F.lit(0)), F.lit(0))
+    return paired.groupBy(F.col("figures.anomes").alias("anomes")).agg(
+        F.sum("negatives").alias("negative_rows"),
+        F.sum(F.col("negatives") - unexplained).alias("reversals"),
+        F.coalesce(F.sum(-unexplained * F.col("figures.quantity")), F.lit(0)).alias("unexplained_transactions"),
+        F.coalesce(F.sum(-unexplained * F.col("figures.value")), F.lit(0)).cast(MONEY_TOTAL).alias("unexplained_value"),
+    )
+
+
 def money_conversion(extracts: Mapping[str, DataFrame], scope: Scope = SCOPE) -> DataFrame:
     """One row on the conversion of money text: missing values, failures, and the range of the results.
 
@@ -114,6 +154,24 @@ def overlap(pair: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def overlap_inflation(extracts: Mapping[str, DataFrame], scope: Scope = SCOPE) -> DataFrame:
+    """Each period's totals as loaded, and as they would be if rows that extracts share were loaded only once.
+
+    Rows that one extract repeats are taken for separate figures and stay. `value_inflation` is the share by which
+    the loaded value exceeds the other: 1 means that it is doubled.
+    """
+    rows = union_tagged({name: raw.select(*RAW_TYPES) for name, raw in extracts.items()}, "source_table")
+    copies = F.array(*[F.count_if(F.col("source_table") == name) for name in extracts])
+    counted = rows.groupBy(*RAW_TYPES).agg(F.count("*").alias("loaded"), F.array_max(copies).alias("once"))
+    totals = [
+        F.sum(F.col(measure) * F.col(weight)).cast(dtype).alias(f"{weight}_{figure}")
+        for weight in ("loaded", "once")
+        for figure, measure, dtype in (("transactions", "quantidade", "bigint"), ("value", "valor", MONEY_TOTAL))
+    ]
+    periods = silver.clean(counted, scope, keep=["loaded", "once"]).groupBy("anomes").agg(*totals)
+    return periods.withColumn("value_inflation", share(F.col("loaded_value") - F.col("once_value"), F.col("once_value")))
+
+
 def cell_differences(pair: Mapping[str, DataFrame], scope: Scope = SCOPE) -> DataFrame:
     """The cells on which two extracts disagree, in the periods that both report.
 

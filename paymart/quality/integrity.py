@@ -68,6 +68,21 @@ def orphan_ids(star: Star) -> DataFrame:
     return orphans.select(*usage.columns).withColumnRenamed("member_id", "orphan_id")
 
 
+def wrong_role_ids(star: Star) -> DataFrame:
+    """The fact ids whose member exists only for another role, such as a receiver's region given for the payer.
+
+    Reports ignore the stored role and the orphan check passes them, but a query that filters on it loses their rows.
+    """
+    links = [link for link in star.schema.links if link.fixed]
+
+    def members(link: Link) -> DataFrame:
+        has_role = F.struct(*link.fixed) == F.struct(*[F.lit(value).alias(label) for label, value in link.fixed.items()])
+        return star.members_of(link).groupBy(F.col(link.dimension.key).alias("member_id")).agg(F.some(has_role).alias("fits"))
+
+    misfits = union_tagged({link.key: members(link) for link in links}, "fk_column").where("NOT fits")
+    return id_usage(star, links).join(misfits, ["fk_column", "member_id"], "left_semi").drop("dimension")
+
+
 def repeated_ids(star: Star) -> DataFrame:
     """The ids on several rows of a dimension, null included, and how many different `variants` those rows are."""
 

@@ -38,6 +38,16 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.category_spellings(read_extracts(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean labels that are probably misspellings of a commoner one, with the label to map them to."""
+    return extracts.label_variants(read_clean(spark, data_dir))
+
+
+def negative_row_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period, the negative rows that reverse another row, and the activity in those that don't."""
+    return extracts.negative_rows(read_clean(spark, data_dir))
+
+
 def value_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money text is missing, unreadable or probably misread."""
     return extracts.money_conversion(read_extracts(spark, data_dir))
@@ -53,6 +63,11 @@ def extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.overlap(_extracts_by_year(spark, data_dir))
 
 
+def overlap_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the rows that both extracts hold inflate each period's transactions and value."""
+    return extracts.overlap_inflation(read_extracts(spark, data_dir))
+
+
 def extract_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells on which the two extracts disagree, in the periods that both report."""
     return extracts.cell_differences(_extracts_by_year(spark, data_dir))
@@ -100,7 +115,7 @@ def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table and the star, then check that no period lost or gained anything on the way."""
     warehouse, raw = Warehouse.temporary(spark), read_extracts(spark, data_dir)
     clean_rows = silver.load_clean(warehouse, raw.values())
-    return layers.reconcile(raw, clean_rows, gold.store_star(warehouse, gold.model(clean_rows)))
+    return layers.reconcile(raw, clean_rows, gold.store_model(warehouse, clean_rows))
 
 
 def fact_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +131,11 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_ids(read_mart(spark, data_dir))
 
 
+def region_role_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region ids that the fact uses in the other role than their own, with the activity behind them."""
+    return integrity.wrong_role_ids(read_mart(spark, data_dir))
+
+
 def duplicate_dimension_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension ids that are not unique, with the number of times that the fact uses them."""
     return integrity.repeated_id_impact(read_mart(spark, data_dir))

@@ -9,8 +9,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A refresh runs more different stages than the default of 100 compiled classes can hold.
+    # Many jobs share stages such as cleaning. These two let them share the compiled code as well.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
 }
 

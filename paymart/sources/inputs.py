@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.model import EXTRACT_TYPES, PAYMENTS
+from paymart.model import EXTRACT_TYPES, PAYMENTS, RAW_TYPES
 from paymart.operators.star import Star
 
 
@@ -28,6 +28,15 @@ def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in EXTRACT_TYPES}
 
 
+def read_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source columns of all extracts as one scan, which costs less to plan and compile than a union."""
+    for name, extract in read_extracts(spark, data_dir).items():
+        missing = RAW_TYPES.keys() - {column.lower() for column in extract.columns}
+        if missing:
+            raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(schema_text(RAW_TYPES)).parquet(*[table_path(data_dir, name) for name in EXTRACT_TYPES])
+
+
 def read_mart(spark: SparkSession, data_dir: str) -> Star:
     """The stored star with its declared types, so that a table which a query doesn't use is never opened."""
 

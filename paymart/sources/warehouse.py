@@ -27,11 +27,16 @@ class SchemaChangeRefused(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's layer and name, and the column by which its files are split, if any."""
+    """A table's layer and name, and the column by which its files are split, if any.
+
+    Each writing task leaves a file in every partition that it has rows for. That suits rows that come roughly in
+    order. For rows that come out of a shuffle, `regroup` gathers each partition's rows first.
+    """
 
     layer: str
     name: str
     partition: str | None = None
+    regroup: bool = False
 
 
 class Warehouse:
@@ -151,12 +156,10 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(table)} LOCATION {folder}")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        if table.partition is None:
-            writer = rows.write
-        else:
-            # Without this every task would leave a small file in every partition. Adaptive execution
-            # splits a large partition over many tasks.
-            writer = rows.hint("rebalance", table.partition).write.partitionBy(table.partition)
+        if table.regroup:
+            # Adaptive execution splits a large partition over many tasks.
+            rows = rows.hint("rebalance", table.partition)
+        writer = rows.write.partitionBy(table.partition) if table.partition else rows.write
         return writer.format(self.file_format).option("path", self.location(table))
 
     def _write_into(self, table: Table, rows: DataFrame, writer: DataFrameWriter) -> None:

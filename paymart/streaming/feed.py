@@ -17,14 +17,14 @@ from paymart.sources.scratch import cached
 from paymart.sources.warehouse import Table, Warehouse
 from paymart.streaming.runtime import append_unseen, for_each_batch
 
-LATEST_CELLS = Table("gold", "latest_cells", partition="anomes")
-CLOSING_FIGURES = Table("gold", "closing_figures", partition="anomes")
-ON_TIME_REVISIONS = Table("gold", "on_time_revisions", partition="anomes")
-LATE_REVISIONS = Table("gold", "late_revisions", partition="anomes")
-FEED_DELIVERIES = Table("quality", "feed_deliveries", partition="published_month")
-DAILY_QUALITY = Table("quality", "feed_by_day", partition="published_month")
-LABEL_SIGHTINGS = Table("quality", "unknown_label_sightings", partition="dimension")
-UNKNOWN_LABELS = Table("quality", "unknown_labels", partition="dimension")
+LATEST_CELLS = Table("gold", "latest_cells", partition="anomes", regroup=True)
+CLOSING_FIGURES = Table("gold", "closing_figures", partition="anomes", regroup=True)
+ON_TIME_REVISIONS = Table("gold", "on_time_revisions", partition="anomes", regroup=True)
+LATE_REVISIONS = Table("gold", "late_revisions", partition="anomes", regroup=True)
+FEED_DELIVERIES = Table("quality", "feed_deliveries", partition="published_month", regroup=True)
+DAILY_QUALITY = Table("quality", "feed_by_day", partition="published_month", regroup=True)
+LABEL_SIGHTINGS = Table("quality", "unknown_label_sightings", partition="dimension", regroup=True)
+UNKNOWN_LABELS = Table("quality", "unknown_labels", partition="dimension", regroup=True)
 
 
 def start_latest_cells(
