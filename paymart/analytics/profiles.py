@@ -84,7 +84,8 @@ def frequent(clean_rows: DataFrame, min_share: float = 0.001) -> DataFrame:
         .groupBy(F.expr(f"task DIV {_TASKS_PER_MERGE}"))
         .agg(F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate(profile, {tracked}) AS sketch"))
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for no sketches, which Spark could not combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("row_count").alias("total_rows"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / min_share)}) AS top"),
     )

@@ -20,4 +20,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of an export; a record that does not fit the schema is an error."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(folder)
+    # An empty field is always read as null. The default `nullValue` would do the same to a pair of quotes.
+    reader = spark.read.schema(schema).options(**_DIALECT, nullValue="\0", multiLine=True, mode="FAILFAST")
+    return reader.csv(folder)

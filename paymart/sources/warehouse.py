@@ -78,7 +78,9 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table's rows, read by name from the catalog."""
         columns = self._required_columns(table)
-        if table not in self._registered:
+        if table in self._registered:
+            self.spark.catalog.refreshTable(self.identifier(table))
+        else:
             self.register(table)
         return self.spark.table(self.identifier(table)).selectExpr(*map(_quoted, columns))
 

@@ -1,5 +1,6 @@
 """Following the revision feed. Its messages come out of order, some twice, and none counts as too late."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -17,6 +18,8 @@ from paymart.sources.scratch import cached
 from paymart.sources.warehouse import Table, Warehouse
 from paymart.streaming.runtime import append_unseen, for_each_batch
 
+logger = logging.getLogger(__name__)
+
 LATEST_CELLS = Table("gold", "latest_cells", partition="anomes", regroup=True)
 CLOSING_FIGURES = Table("gold", "closing_figures", partition="anomes", regroup=True)
 ON_TIME_REVISIONS = Table("gold", "on_time_revisions", partition="anomes", regroup=True)
@@ -38,6 +41,8 @@ def start_latest_cells(
 
     def apply(updated: DataFrame, batch_id: int) -> None:
         with cached(updated.withColumnRenamed("withdrawn", changes.DELETED)) as cells:
+            # Computing the batch also saves its state, which is needed even if the table has the changes already.
+            logger.info("batch %d revises %d cells", batch_id, cells.count())
             changes.upsert(warehouse, LATEST_CELLS, f"batch-{batch_id}", cells, CELL)
 
     return for_each_batch(latest, warehouse, LATEST_CELLS, every, apply, output_mode="update")
