@@ -84,5 +84,5 @@ def segment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable sample of each period and payer region for review by hand; `weight` scales it up to estimates."""
-    sample = stratified_sample(read_clean(spark, data_dir), ["anomes", "pag_regiao"], size, seed)
+    sample = stratified_sample(read_clean(spark, data_dir), ["anomes", "pag_regiao"], size, seed, ["quantidade"])
     return sample.withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.keys import fingerprint
 from paymart.model import CELL, PROFILE
 from paymart.operators.joins import lookup
 from paymart.operators.median import exact_median
@@ -23,11 +24,12 @@ def outliers(clean_rows: DataFrame, factor: float = 10, min_rows: int = 10) -> D
 
     A misread decimal mark looks like this. Profiles with fewer than `min_rows` tickets are not judged.
     """
-    rows = to_cells(with_ticket(clean_rows), keep=["valor", "quantidade", "ticket"])
-    medians = exact_median(rows, PROFILE, "ticket", min_rows).withColumnRenamed("median", "median_ticket")
+    profile = fingerprint("profile", *PROFILE)
+    rows = to_cells(with_ticket(clean_rows), keep=["valor", "quantidade", "ticket"]).withColumns(profile)
+    medians = exact_median(rows, list(profile), "ticket", min_rows).withColumnRenamed("median", "median_ticket")
     ticket, median = F.col("ticket"), F.col("median_ticket")
     return (
-        lookup(rows, materialize(medians), PROFILE, "inner")
+        lookup(rows, materialize(medians), list(profile), "inner")
         .where((ticket > median * factor) | (ticket < median / factor))
         .select(*CELL, "valor", "quantidade", ticket, median)
     )

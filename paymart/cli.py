@@ -60,7 +60,7 @@ def _refresh(options: Namespace) -> None:
         _warehouse(options),
         _scope(options),
         snapshot_month=options.snapshot,
-        age_rules=CORRECTED_AGE_RULES if options.corrected_ages else AGE_RULES,
+        age_rules=options.age_rules,
         run_id=options.run_id,
         stop_before=options.stop_before,
     )
@@ -73,20 +73,22 @@ def _merge(options: Namespace) -> None:
     """Add a Parquet extract to the stored star, once."""
     warehouse = _warehouse(options)
     extract = warehouse.spark.read.parquet(options.source)
-    merged = incremental.merge_extract(warehouse, extract, options.load_id, _scope(options))
+    merged = incremental.merge_extract(warehouse, extract, options.load_id, _scope(options), options.age_rules)
     logger.info("%s %s", options.load_id, "is merged" if merged else "had been merged before")
 
 
 def _revise(options: Namespace) -> None:
     """Apply a Parquet revision feed to the stored star."""
     warehouse = _warehouse(options)
-    incremental.apply_revisions(warehouse, warehouse.spark.read.parquet(options.source), _scope(options))
+    messages = warehouse.spark.read.parquet(options.source)
+    incremental.apply_revisions(warehouse, messages, _scope(options), options.age_rules)
 
 
 def _reload(options: Namespace) -> None:
     """Replace the months in scope of the clean table from a Parquet extract."""
     warehouse = _warehouse(options)
-    periods = incremental.reload_periods(warehouse, warehouse.spark.read.parquet(options.source), _scope(options))
+    extract = warehouse.spark.read.parquet(options.source)
+    periods = incremental.reload_periods(warehouse, extract, _scope(options), options.age_rules)
     _deliver(periods.orderBy("anomes"), options)
 
 
@@ -152,12 +154,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run locally on this many threads")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    source, stored, snapshot, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, stored, ages, snapshot, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("source", help="where the input lies")
     stored.add_argument("warehouse", help="the warehouse's folder")
     stored.add_argument("--name", default="paymart", help="prefix of its schemas in the catalog")
     stored.add_argument("--first", default=SCOPE.first, metavar="YYYYMM", help="first month in scope")
     stored.add_argument("--last", default=SCOPE.last, metavar="YYYYMM", help="last month in scope")
+    ages.add_argument(
+        "--corrected-ages",
+        dest="age_rules",
+        action="store_const",
+        const=CORRECTED_AGE_RULES,
+        default=AGE_RULES,
+        help='count "mais de 60 anos" as 60+; use it for all loads of a warehouse or for none',
+    )
     snapshot.add_argument("--snapshot", metavar="YYYYMM", help="month of the one-month reports (default: the last)")
     output.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     output.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -168,13 +178,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    rebuild = command(_refresh, source, stored, snapshot)
-    rebuild.add_argument("--corrected-ages", action="store_true", help='count "mais de 60 anos" as 60+')
+    rebuild = command(_refresh, source, stored, ages, snapshot)
     rebuild.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
     rebuild.add_argument("--stop-before", choices=refresh.STEPS, help="end the run when it gets to this step")
-    command(_merge, source, stored).add_argument("--load-id", required=True, help="a name for this extract")
-    command(_revise, source, stored)
-    command(_reload, source, stored, output)
+    command(_merge, source, stored, ages).add_argument("--load-id", required=True, help="a name for this extract")
+    command(_revise, source, stored, ages)
+    command(_reload, source, stored, ages, output)
     follow = command(_follow, source, stored)
     follow.add_argument("--job", required=True, choices=_STREAMING_JOBS)
     follow.add_argument("--every", help='keep running and look for files this often, such as "5 minutes"')

@@ -1,4 +1,4 @@
-"""Surrogate keys."""
+"""Keys computed from labels."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,11 @@ def surrogate_key(*parts: Column) -> Column:
     null parts: replace nulls first, or (null, x) and (x, null) get the same key.
     """
     return F.abs(F.xxhash64(*parts))
+
+
+def fingerprint(name: str, *parts: str) -> dict[str, Column]:
+    """Two columns with 128 bits of hash that stand in for wide, non-null key columns in shuffles and joins.
+
+    Among a trillion different keys, the chance that any two share a fingerprint is below one in 10**14.
+    """
+    return {f"{name}_{half}": F.xxhash64(F.lit(half), *parts) for half in ("high", "low")}

@@ -51,15 +51,15 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     partitions = shuffle_partitions(spark)
     key_types = dict(rows.dtypes)
     key_hash = F.xxhash64(*[F.col(key).cast(key_types[key]) for key in on])
-    bucket = F.pmod(key_hash, F.lit(partitions * _KEY_BUCKETS_PER_PARTITION)).alias("_bucket")
+    bucket = F.pmod(key_hash, F.lit(partitions * _KEY_BUCKETS_PER_PARTITION)).alias("_key_bucket")
 
     load = dict(rows.groupBy(bucket).count().collect())
     slice_rows = max(1, sum(load.values()) // (partitions * _SLICES_PER_PARTITION))
     overfull = [(number, math.ceil(count / slice_rows)) for number, count in load.items() if count > slice_rows]
-    salts = F.broadcast(literal_rows(spark, overfull, {"_bucket": "bigint", "_salts": "bigint"}))
+    salts = F.broadcast(literal_rows(spark, overfull, {"_key_bucket": "bigint", "_salts": "bigint"}))
 
     def with_salt_count(frame: DataFrame) -> DataFrame:
-        return frame.select("*", bucket).join(salts, "_bucket", "left").fillna({"_salts": 1})
+        return frame.select("*", bucket).join(salts, "_key_bucket", "left").fillna({"_salts": 1})
 
     # The partition number parts identical rows, which the hash alone would keep together.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), "_salts")

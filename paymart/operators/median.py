@@ -22,7 +22,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int
     logarithmic bins, which shows the one or two bins that hold the middle. A second pass keeps only their rows and
     puts them in order with `ordered_scan`, so even a bin that holds a whole group is spread over many tasks.
     """
-    binned = rows.select(*keys, value, F.floor(F.log2(value) * _BINS_PER_DOUBLING).alias("bin"))
+    binned = materialize(rows.select(*keys, value)).withColumn("bin", F.floor(F.log2(value) * _BINS_PER_DOUBLING))
     group = Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "bin").count()
     middle_bins = (

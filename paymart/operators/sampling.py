@@ -12,33 +12,31 @@ _BUCKETS_PER_DRAW = 16
 _UNIFORM_STEPS = 2**52
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], size: int, seed: int, spread_by: Sequence[str] | None = None
+) -> DataFrame:
     """`size` rows of each stratum, or all that it has, drawn evenly without replacement, with its `stratum_rows`.
 
     Chance comes from hashes of the seed and the rows' content, so the sample depends on neither their order nor
     their partitioning. A stratum is hashed into buckets, and the draws are first dealt out among those by their
-    sizes. Only the rows of buckets that got a draw are shuffled.
+    sizes. Only the rows of buckets that got a draw are shuffled. Any buckets give an even sample; making them from
+    a few varied columns, `spread_by`, instead of from all saves reading the others twice.
     """
-    # The hash skips nulls, so their places are hashed as well.
-    content = F.xxhash64(F.lit(seed), *rows.columns, *[F.isnull(name) for name in rows.columns])
-    bucketed = rows.withColumn("_unit", content).withColumn("_bucket", F.pmod("_unit", F.lit(size * _BUCKETS_PER_DRAW)))
+    bucket = F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(size * _BUCKETS_PER_DRAW))
+    bucketed = rows.withColumn("_bucket", bucket)
     place = F.struct(*strata, "_bucket").alias("_place")
 
     buckets = bucketed.groupBy(*strata, "_bucket").count()
-    buckets = buckets.withColumns(
-        {
-            "stratum_rows": F.sum("count").over(Window.partitionBy(*strata)),
-            "_unit": F.xxhash64(F.lit(seed), *strata, "_bucket"),
-        }
-    )
-    quotas = _draw(buckets, strata, F.lit(size), size).groupBy(place, "stratum_rows").agg(F.count("*").alias("_quota"))
+    buckets = buckets.withColumn("stratum_rows", F.sum("count").over(Window.partitionBy(*strata)))
+    dealt = _draw(buckets, strata, F.lit(size), size, seed)
+    quotas = dealt.groupBy(place, "stratum_rows").agg(F.count("*").alias("_quota"))
 
     chosen = lookup(bucketed.select("*", place), materialize(quotas), ["_place"], "inner").drop("_place")
     copies = chosen.groupBy(*chosen.columns).count()
-    return _draw(copies, [*strata, "_bucket"], F.col("_quota"), size).select(*rows.columns, "stratum_rows")
+    return _draw(copies, [*strata, "_bucket"], F.col("_quota"), size, seed).select(*rows.columns, "stratum_rows")
 
 
-def _draw(units: DataFrame, group: Sequence[str], quota: Column, largest_quota: int) -> DataFrame:
+def _draw(units: DataFrame, group: Sequence[str], quota: Column, largest_quota: int, seed: int) -> DataFrame:
     """Draw `quota` items from each group, whose units stand for `count` items each. One row per drawn item.
 
     Every item gets an exponential waiting time, and the earliest are drawn. The times of a unit's items are
@@ -53,7 +51,9 @@ def _draw(units: DataFrame, group: Sequence[str], quota: Column, largest_quota:
         turn = F.row_number().over(Window.partitionBy(*group).orderBy("_time", "_unit"))
         return frame.withColumn("_time", time).withColumn("_turn", turn).where(F.col("_turn") <= count)
 
-    contenders = earliest(units, spacing(F.lit(0)), largest_quota)
+    # The hash skips nulls, so their places are hashed as well.
+    content = F.xxhash64(F.lit(seed), *units.columns, *map(F.isnull, units.columns))
+    contenders = earliest(units.withColumn("_unit", content), spacing(F.lit(0)), largest_quota)
     items = contenders.withColumn("_item", F.explode(F.sequence(F.lit(0), F.least("count", quota) - 1)))
     waited = F.aggregate(F.sequence(F.lit(0), "_item"), F.lit(0.0), lambda time, arrived: time + spacing(arrived))
     return earliest(items, waited, quota).select(*units.columns)

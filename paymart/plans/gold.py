@@ -5,8 +5,7 @@ withdrawn: `read_star` refuses it and its tables are not in the catalog.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,7 +20,7 @@ from paymart.plans.silver import to_cells
 from paymart.quality.integrity import key_faults
 from paymart.quality.periods import require_scope
 from paymart.sources import files
-from paymart.sources.scratch import cached
+from paymart.sources.scratch import materialize, scratch_scope
 from paymart.sources.warehouse import Table, TableMissing, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,14 +28,15 @@ logger = logging.getLogger(__name__)
 FACT = Table("gold", PAYMENTS.fact_table, partition=TIME.key, regroup=True)
 TABLES = {FACT.name: FACT} | {dimension.table: Table("gold", dimension.table) for dimension in PAYMENTS.dimensions}
 
-_PUBLISHED, _WITHDRAWN = "published", "withdrawn"
 
+def model(clean_rows: DataFrame) -> Star:
+    """The star of clean rows, not yet stored. The rows are summed to cells once, and all tables derive from those."""
+    return PAYMENTS.star(summed_cells(clean_rows))
 
-@contextmanager
-def modelled(clean_rows: DataFrame) -> Iterator[Star]:
-    """The star of clean rows, to be stored within the block. All its tables come from one pass over the rows."""
-    with cached(PAYMENTS.cells(to_cells(clean_rows))) as cells:
-        yield PAYMENTS.star(cells)
+
+def summed_cells(clean_rows: DataFrame) -> DataFrame:
+    """A scratch table with the labels and measures of every cell of the clean rows."""
+    return materialize(PAYMENTS.cells(to_cells(clean_rows)))
 
 
 def category_members(clean_rows: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def build_star(warehouse: Warehouse, clean_rows: DataFrame, scope: Scope = SCOPE
 
 def store_model(warehouse: Warehouse, clean_rows: DataFrame) -> Star:
     """Replace the warehouse's star by that of the clean rows, without the checks of `build_star`."""
-    with modelled(clean_rows) as star:
-        return store_star(warehouse, star)
+    with scratch_scope(warehouse.spark):
+        return store_star(warehouse, model(clean_rows))
 
 
 def store_star(warehouse: Warehouse, star: Star) -> Star:
@@ -69,7 +69,7 @@ def store_star(warehouse: Warehouse, star: Star) -> Star:
 
 def write_unpublished(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     """Withdraw the star and replace some of its tables."""
-    files.write_text(warehouse.spark, _state_file(warehouse), _WITHDRAWN)
+    files.write_json(warehouse.spark, _state_file(warehouse), {"published": False})
     for table in TABLES.values():
         warehouse.unregister(table)
     writes = [partial(warehouse.write_unregistered, TABLES[name], rows) for name, rows in tables.items()]
@@ -82,12 +82,12 @@ def publish(warehouse: Warehouse) -> None:
     if unfinished:
         raise TableMissing(f"cannot publish a star without {', '.join(unfinished)}")
     concurrently(warehouse.spark, [partial(warehouse.register, table) for table in TABLES.values()])
-    files.write_text(warehouse.spark, _state_file(warehouse), _PUBLISHED)
+    files.write_json(warehouse.spark, _state_file(warehouse), {"published": True})
 
 
 def read_star(warehouse: Warehouse) -> Star:
     """The warehouse's complete star."""
-    if files.read_text(warehouse.spark, _state_file(warehouse)) != _PUBLISHED:
+    if files.read_json(warehouse.spark, _state_file(warehouse)) != {"published": True}:
         raise TableMissing(f"there is no complete star in {warehouse.root}")
     tables = {name: warehouse.read(table) for name, table in TABLES.items()}
     return Star(PAYMENTS, tables.pop(FACT.name), tables)
@@ -113,4 +113,4 @@ def labelled_cells(star: Star, *columns: str) -> DataFrame:
 
 
 def _state_file(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/{FACT.layer}/_star_state"
+    return f"{warehouse.root}/{FACT.layer}/_star.json"

@@ -1,17 +1,21 @@
-"""Bringing stored tables up to date without rebuilding them. Only the periods that change are rewritten."""
+"""Bringing stored tables up to date without rebuilding them. Only the periods that change are rewritten.
+
+New rows must be cleaned with the age rules that the stored ones were built with, or they address other cells.
+"""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.numbers import add_present
 from paymart.functions.periods import Scope
-from paymart.model import MEASURES, PAYMENTS, SCOPE
+from paymart.model import AGE_RULES, MEASURES, PAYMENTS, SCOPE, AgeRules
 from paymart.operators.frames import literal_rows, union_tagged
 from paymart.plans import gold, revisions, silver
 from paymart.sources import changes
-from paymart.sources.scratch import cached, materialize
+from paymart.sources.scratch import materialize, scratch_scope
 from paymart.sources.warehouse import Table, Warehouse
 
 APPLIED_REVISIONS = Table("gold", "applied_revisions", partition="anomes", regroup=True)
@@ -20,12 +24,14 @@ APPLIED_REVISIONS = Table("gold", "applied_revisions", partition="anomes", regro
 TRACE_TYPES = {"load_id": "string", "outcome": "string", "revision_id": "bigint"}
 
 
-def reload_periods(warehouse: Warehouse, extract: DataFrame, authority: Scope) -> DataFrame:
+def reload_periods(
+    warehouse: Warehouse, extract: DataFrame, authority: Scope, age_rules: AgeRules = AGE_RULES
+) -> DataFrame:
     """Replace each period of the clean table that the extract holds within `authority`. Safe to repeat.
 
     Returns every period of the table with its outcome (replaced, added or kept), rows before and after, and totals.
     """
-    fresh = silver.clean(extract, authority)
+    fresh = silver.clean(extract, authority, age_rules)
     periods = union_tagged({"stored": warehouse.read(silver.CLEAN), "fresh": fresh}, "side").groupBy("anomes")
     before = materialize(
         periods.agg(F.expr("count_if(side = 'stored') AS rows_before"), F.expr("any(side = 'fresh') AS reloaded"))
@@ -39,20 +45,23 @@ def reload_periods(warehouse: Warehouse, extract: DataFrame, authority: Scope) -
     )
 
 
-def merge_extract(warehouse: Warehouse, extract: DataFrame, load_id: str, scope: Scope = SCOPE) -> bool:
+def merge_extract(
+    warehouse: Warehouse, extract: DataFrame, load_id: str, scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
+) -> bool:
     """Add an extract's figures to the stored star: to its cells where they exist, as new cells elsewhere.
 
     An extract is added once per `load_id`, wherever an earlier attempt stopped. Returns False if it already was.
     """
+    change_id = f"load-{load_id}"
     _open_for_changes(warehouse)
-    with cached(PAYMENTS.cells(silver.to_cells(silver.clean(extract, scope)))) as cells:
+    if changes.was_applied(warehouse, gold.FACT, change_id):
+        return False
+    with scratch_scope(warehouse.spark):
+        cells = gold.summed_cells(silver.clean(extract, scope, age_rules))
+        gold.add_members(warehouse, cells)
         additions = PAYMENTS.with_ids(cells)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            gold.add_members(warehouse, cells)
-            return _added(stored, additions, load_id)
-
-        return changes.rewrite_partitions(warehouse, gold.FACT, f"load-{load_id}", additions, merged)
+        merge = partial(_added, additions=additions, load_id=load_id)
+        return changes.rewrite_partitions(warehouse, gold.FACT, change_id, additions, merge)
 
 
 def merge_outcomes(warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -62,24 +71,26 @@ def merge_outcomes(warehouse: Warehouse, load_id: str) -> DataFrame:
     return cells.withColumn("outcome", outcome).drop("load_id")
 
 
-def apply_revisions(warehouse: Warehouse, feed: DataFrame, scope: Scope = SCOPE) -> None:
+def apply_revisions(
+    warehouse: Warehouse, feed: DataFrame, scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
+) -> None:
     """Set, insert or remove the cells of the stored star as their latest revisions say.
 
     Applied revisions are remembered, withdrawals included. The feed can therefore come again or in parts, in any
     order, and an older revision never undoes a newer one.
     """
-    incoming = revisions.usable_revisions(feed, scope)
-    _open_for_changes(warehouse)
-    known = changes.stored_partitions(warehouse, APPLIED_REVISIONS, incoming)
-    newer = materialize(revisions.superseding(incoming, known))
-    gold.add_members(warehouse, newer.where(~F.col("withdrawn")))
-
+    incoming = revisions.usable_revisions(feed, scope, age_rules)
     no_load = [F.lit(None).cast("string").alias(name) for name in ("load_id", "outcome")]
-    rows = PAYMENTS.with_ids(newer).select(
-        *PAYMENTS.fact_types, *no_load, "revision_id", F.col("withdrawn").alias(changes.DELETED)
-    )
-    changes.upsert(warehouse, gold.FACT, f"revisions-{uuid.uuid4().hex}", rows, PAYMENTS.keys)
-    warehouse.append(APPLIED_REVISIONS, newer)
+    _open_for_changes(warehouse)
+    with scratch_scope(warehouse.spark):
+        known = changes.stored_partitions(warehouse, APPLIED_REVISIONS, incoming)
+        newer = materialize(revisions.superseding(incoming, known))
+        gold.add_members(warehouse, newer.where(~F.col("withdrawn")))
+        rows = PAYMENTS.with_ids(newer).select(
+            *PAYMENTS.fact_types, *no_load, "revision_id", F.col("withdrawn").alias(changes.DELETED)
+        )
+        changes.upsert(warehouse, gold.FACT, f"revisions-{uuid.uuid4().hex}", rows, PAYMENTS.keys)
+        warehouse.append(APPLIED_REVISIONS, newer)
 
 
 def _open_for_changes(warehouse: Warehouse) -> None:

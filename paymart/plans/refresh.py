@@ -1,16 +1,16 @@
 """A refresh of all layers that can be restarted where it stopped."""
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from paymart.functions.periods import Scope
-from paymart.model import AGE_RULES, SCOPE
+from paymart.model import AGE_RULES, SCOPE, AgeRules
 from paymart.operators.frames import concurrently
 from paymart.operators.star import Star
 from paymart.plans import bronze, gold, silver
@@ -19,6 +19,7 @@ from paymart.quality.periods import require_scope
 from paymart.reports import concentration, export
 from paymart.sources import files
 from paymart.sources.deliveries import read_lines
+from paymart.sources.scratch import scratch_scope
 from paymart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -43,7 +44,8 @@ class Run:
         self.stop_before = stop_before
         self.run_id = run_id or uuid.uuid4().hex
         self._journal = f"{warehouse.root}/_refresh.json"
-        self.finished: dict[str, Any] = self._load()
+        latest = files.read_json(warehouse.spark, self._journal)
+        self.finished: dict[str, Any] = latest["finished"] if latest and latest["run_id"] == self.run_id else {}
         self._save()
 
     def step(self, name: str, action: Callable[[], Any]) -> Any:
@@ -58,17 +60,8 @@ class Run:
             logger.info("run %s: finished %s", self.run_id, name)
         return self.finished[name]
 
-    def _load(self) -> dict[str, Any]:
-        try:
-            journal = json.loads(files.read_text(self.warehouse.spark, self._journal) or "{}")
-        except json.JSONDecodeError:
-            logger.warning("%s was cut short; all steps will be done again", self._journal)
-            return {}
-        return journal["finished"] if journal.get("run_id") == self.run_id else {}
-
     def _save(self) -> None:
-        journal = {"run_id": self.run_id, "finished": self.finished}
-        files.write_text(self.warehouse.spark, self._journal, json.dumps(journal))
+        files.write_json(self.warehouse.spark, self._journal, {"run_id": self.run_id, "finished": self.finished})
 
 
 @dataclass(frozen=True)
@@ -82,7 +75,7 @@ class Refreshed:
 
 
 def refresh_model(
-    run: Run, extracts: Mapping[str, DataFrame], scope: Scope = SCOPE, age_rules: silver.AgeRules = AGE_RULES
+    run: Run, extracts: Mapping[str, DataFrame], scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
 ) -> None:
     """Take raw tables to the clean table and from there to a published star, skipping what the run has finished."""
     warehouse = run.warehouse
@@ -90,10 +83,14 @@ def refresh_model(
     def clean() -> None:
         require_scope("clean", silver.load_clean(warehouse, extracts.values(), scope, age_rules), scope)
 
+    @cache
+    def star() -> Star:
+        return gold.model(warehouse.read(silver.CLEAN))
+
     run.step("clean", clean)
-    with gold.modelled(warehouse.read(silver.CLEAN)) as star:
-        run.step("dimensions", lambda: gold.write_unpublished(warehouse, star.dimensions))
-        run.step("fact", lambda: gold.write_unpublished(warehouse, {gold.FACT.name: star.fact}))
+    with scratch_scope(warehouse.spark):
+        run.step("dimensions", lambda: gold.write_unpublished(warehouse, star().dimensions))
+        run.step("fact", lambda: gold.write_unpublished(warehouse, {gold.FACT.name: star().fact}))
     run.step("publish", lambda: gold.publish(warehouse))
 
 
@@ -103,7 +100,7 @@ def full_refresh(
     scope: Scope = SCOPE,
     *,
     snapshot_month: str | None = None,
-    age_rules: silver.AgeRules = AGE_RULES,
+    age_rules: AgeRules = AGE_RULES,
     run_id: str | None = None,
     stop_before: str | None = None,
 ) -> Refreshed:
@@ -112,7 +109,8 @@ def full_refresh(
     The snapshot month is the last one in scope unless it is given. Repeat a `run_id` to resume that run.
     """
     spark, run = warehouse.spark, Run(warehouse, run_id, stop_before)
-    years = run.step("raw", lambda: bronze.load_raw(warehouse, read_lines(spark, source)))
+    with scratch_scope(spark):
+        years = run.step("raw", lambda: bronze.load_raw(warehouse, read_lines(spark, source)))
     if not years:
         raise FileNotFoundError(f"nothing has been delivered to {source}")
     extracts = {table.name: warehouse.read(table) for table in map(bronze.raw_table, years)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.periods import Scope
 from paymart.functions.text import first_true
-from paymart.model import CELL, MEASURES, PAYMENTS, SCOPE
+from paymart.model import AGE_RULES, CELL, MEASURES, PAYMENTS, SCOPE, AgeRules
 from paymart.operators.ordered import ordered_scan
 from paymart.plans.silver import clean, to_cells
 from paymart.sources.warehouse import Table
@@ -29,12 +29,12 @@ _ENVELOPE_TYPES = {
 REVISION_TYPES = dict.fromkeys(CELL, "string") | {each.column: each.dtype for each in PAYMENTS.measures} | _ENVELOPE_TYPES
 
 
-def usable_revisions(feed: DataFrame, scope: Scope = SCOPE) -> DataFrame:
+def usable_revisions(feed: DataFrame, scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES) -> DataFrame:
     """The dated corrections and withdrawals in scope, as cleaned cells. Redeliveries are still among them."""
     usable = feed.where("published_at IS NOT NULL AND change_kind IN ('U', 'D')")
     marked = usable.withColumn("withdrawn", F.col("change_kind") == "D")
     envelope = list(_ENVELOPE_TYPES)
-    return to_cells(clean(marked, scope, keep=envelope), keep=envelope)
+    return to_cells(clean(marked, scope, age_rules, keep=envelope), keep=envelope)
 
 
 def latest(revisions: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:

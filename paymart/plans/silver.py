@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.functions.numbers import locale_decimal
@@ -20,6 +20,7 @@ from paymart.model import (
     RAW_TYPES,
     SCOPE,
     UNKNOWN_AGE,
+    AgeRules,
 )
 from paymart.operators.frames import concurrently, union_all, union_tagged, with_costly_columns
 from paymart.sources.inputs import read_raw_rows
@@ -32,8 +33,6 @@ DEDUPLICATED = Table("silver", "payments_deduplicated")
 ACCEPTED = Table("silver", "payments_accepted", partition="anomes")
 QUARANTINED = Table("silver", "quarantined_rows")
 
-AgeRules = Sequence[tuple[str, str]]
-
 
 def clean(raw: DataFrame, scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES, keep: Sequence[str] = ()) -> DataFrame:
     """The fourteen clean columns of the raw rows in scope, followed by the columns in `keep`.
@@ -87,19 +86,17 @@ def clean_totals() -> list[Column]:
 def load_clean(
     warehouse: Warehouse, extracts: Iterable[DataFrame], scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
 ) -> DataFrame:
-    """Overwrite the clean table and return it. Its period and value ranges are logged from the same pass."""
-    figures = Observation()
-    rows = clean_all(extracts, scope, age_rules).observe(
-        figures,
+    """Overwrite the clean table, log its ranges of periods and values, and return it."""
+    stored = warehouse.overwrite(CLEAN, clean_all(extracts, scope, age_rules))
+    (figures,) = stored.agg(
         F.count("*").alias("rows"),
         F.min("anomes").alias("min_anomes"),
         F.max("anomes").alias("max_anomes"),
         F.count_if(F.isnull("valor")).alias("null_valor"),
         F.min("valor").alias("min_valor"),
         F.max("valor").alias("max_valor"),
-    )
-    stored = warehouse.overwrite(CLEAN, rows)
-    logger.info("clean table: %s", ", ".join(f"{name} {value}" for name, value in figures.get.items()))
+    ).collect()
+    logger.info("clean table: %s", ", ".join(f"{name} {value}" for name, value in figures.asDict().items()))
     return stored
 
 

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from paymart.functions.numbers import share
 from paymart.functions.periods import Scope
 from paymart.functions.text import plain_letters, regex_bucket
-from paymart.model import CATEGORY_COLUMNS, CELL, CORRECTED_AGE_RULES, MONEY_TOTAL, RAW_TYPES, SCOPE, UNKNOWN_AGE
+from paymart.model import (
+    CATEGORY_COLUMNS,
+    CELL,
+    CORRECTED_AGE_RULES,
+    MONEY_TOTAL,
+    RAW_TYPES,
+    SCOPE,
+    UNKNOWN_AGE,
+    AgeRules,
+)
 from paymart.operators.frames import literal_rows, stack, union_all, union_tagged
 from paymart.operators.joins import lookup
 from paymart.operators.ranking import largest_first
@@ -123,7 +132,7 @@ def money_conversion(extracts: Mapping[str, DataFrame], scope: Scope = SCOPE) ->
     )
 
 
-def age_rule_impact(clean_rows: DataFrame, proposed_rules: silver.AgeRules = CORRECTED_AGE_RULES) -> DataFrame:
+def age_rule_impact(clean_rows: DataFrame, proposed_rules: AgeRules = CORRECTED_AGE_RULES) -> DataFrame:
     """The activity in each age group and role, by the group that other age rules would put it in."""
     roles = {
         role: {"current_group": f"{prefix}_age_group", "age": f"{prefix}_idade"}

@@ -1,6 +1,9 @@
 """Small marker files on any file system that Spark can reach."""
 
+import json
 import uuid
+from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,26 +20,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small UTF-8 file, or None if there is no such file."""
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The object in a small JSON file. None if there is no such file, or if a stop cut its writing short."""
     file_system, target = _resolve(spark, path)
     if not file_system.exists(target):
         return None
-    stream = file_system.open(target)
+    with closing(file_system.open(target)) as stream:
+        content = bytes(stream.readAllBytes())
     try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+        return json.loads(content)
+    except json.JSONDecodeError:
+        return None
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small UTF-8 file."""
+def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
+    """Create or replace a small JSON file."""
     file_system, target = _resolve(spark, path)
-    stream = file_system.create(target, True)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    with closing(file_system.create(target, True)) as stream:
+        stream.write(bytearray(json.dumps(dict(content)).encode()))
 
 
 class OwnFolder:

@@ -5,13 +5,15 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.sources.files import OwnFolder
 
-_folders: dict[tuple[str, str], OwnFolder] = {}
+_application_folders: dict[str, OwnFolder] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[OwnFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,32 +27,39 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in a folder that this application makes, and removes when it ends."""
-    parent = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, parent)
-    with _lock:
-        if owner not in _folders:
-            _folders[owner] = OwnFolder(spark, parent, "paymart")
-            _folders[owner].remove_at_exit()
-    return f"{_folders[owner].path}/{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the enclosing `scratch_scope`, or else as the application."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken within the block as soon as it ends, for jobs that store all their results."""
+    folder = OwnFolder(spark, _application_folder(spark).path, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table, as read by `spark` or by their own session.
 
     This cuts the lineage in a way that survives the loss of executors, and later readers get column pruning
     and a true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. The lineage stays, so lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    application = spark.sparkContext.applicationId
+    with _lock:
+        if application not in _application_folders:
+            _application_folders[application] = OwnFolder(spark, shared_folder(spark), "paymart")
+            _application_folders[application].remove_at_exit()
+        return _application_folders[application]

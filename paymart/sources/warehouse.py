@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -68,8 +67,7 @@ class Warehouse:
 
     def column_types(self, table: Table) -> dict[str, str] | None:
         """The columns of a finished table, in order, or None if there is no such table."""
-        text = files.read_text(self.spark, f"{self.location(table)}/{_COLUMNS_FILE}")
-        return json.loads(text) if text else None
+        return files.read_json(self.spark, f"{self.location(table)}/{_COLUMNS_FILE}")
 
     def exists(self, table: Table) -> bool:
         """Whether the table's last full write finished."""
@@ -178,7 +176,7 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.identifier(table))
 
     def _record_columns(self, table: Table, types: Mapping[str, str]) -> None:
-        files.write_text(self.spark, f"{self.location(table)}/{_COLUMNS_FILE}", json.dumps(types))
+        files.write_json(self.spark, f"{self.location(table)}/{_COLUMNS_FILE}", types)
 
     def _required_columns(self, table: Table) -> dict[str, str]:
         columns = self.column_types(table)

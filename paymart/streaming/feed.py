@@ -1,6 +1,5 @@
 """Following the revision feed. Its messages come out of order, some twice, and none counts as too late."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,12 +13,10 @@ from paymart.operators.frames import concurrently, stack, union_tagged
 from paymart.operators.joins import lookup
 from paymart.plans import revisions, silver
 from paymart.sources import changes
-from paymart.sources.scratch import cached
+from paymart.sources.scratch import materialize
 from paymart.sources.warehouse import Table, Warehouse
 from paymart.streaming.runtime import append_unseen, for_each_batch
 
-logger = logging.getLogger(__name__)
-
 LATEST_CELLS = Table("gold", "latest_cells", partition="anomes", regroup=True)
 CLOSING_FIGURES = Table("gold", "closing_figures", partition="anomes", regroup=True)
 ON_TIME_REVISIONS = Table("gold", "on_time_revisions", partition="anomes", regroup=True)
@@ -40,10 +37,9 @@ def start_latest_cells(
     latest = revisions.latest(revisions.usable_revisions(feed, scope).drop("received_at"))
 
     def apply(updated: DataFrame, batch_id: int) -> None:
-        with cached(updated.withColumnRenamed("withdrawn", changes.DELETED)) as cells:
-            # Computing the batch also saves its state, which is needed even if the table has the changes already.
-            logger.info("batch %d revises %d cells", batch_id, cells.count())
-            changes.upsert(warehouse, LATEST_CELLS, f"batch-{batch_id}", cells, CELL)
+        # The batch's own session has adaptive execution switched off, so the merge runs in the warehouse's.
+        cells = materialize(updated.withColumnRenamed("withdrawn", changes.DELETED), warehouse.spark)
+        changes.upsert(warehouse, LATEST_CELLS, f"batch-{batch_id}", cells, CELL)
 
     return for_each_batch(latest, warehouse, LATEST_CELLS, every, apply, output_mode="update")
 
@@ -58,13 +54,16 @@ def start_month_close(
     """
     closing_date = F.add_months(first_day(F.col("anomes")), months_open)
     is_late = F.col("received_at").cast("date") >= closing_date
-    books = {ON_TIME_REVISIONS: ~is_late, LATE_REVISIONS: is_late}
 
     def close(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            entries = [partial(append_unseen, warehouse, book, arrived.where(rule), ["revision_id"]) for book, rule in books.items()]
-            concurrently(warehouse.spark, entries)
-            on_time, late = (changes.stored_partitions(warehouse, book, arrived) for book in books)
+        arrived = materialize(batch.distinct(), warehouse.spark)
+
+        def enter(book: Table, belongs: Column) -> DataFrame:
+            append_unseen(warehouse, book, arrived.where(belongs), ["revision_id"])
+            return changes.stored_partitions(warehouse, book, arrived)
+
+        entries = [partial(enter, ON_TIME_REVISIONS, ~is_late), partial(enter, LATE_REVISIONS, is_late)]
+        on_time, late = concurrently(warehouse.spark, entries)
         warehouse.replace_partitions(CLOSING_FIGURES, _closing_figures(on_time, late, closing_date))
 
     monthly = revisions.usable_revisions(feed, scope).where(is_calendar_month(F.col("anomes")))
@@ -92,9 +91,9 @@ def start_daily_quality(
 
     def monitor(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(*messages.columns).count().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        with cached(counted) as arrived:
-            append_unseen(warehouse, FEED_DELIVERIES, arrived, ["revision_id", "batch_id"])
-            logged = changes.stored_partitions(warehouse, FEED_DELIVERIES, arrived)
+        arrived = materialize(counted, warehouse.spark)
+        append_unseen(warehouse, FEED_DELIVERIES, arrived, ["revision_id", "batch_id"])
+        logged = changes.stored_partitions(warehouse, FEED_DELIVERIES, arrived)
         once = logged.groupBy(*messages.columns).agg(F.sum("count").alias("count"))
         days = once.groupBy("published_month", "published_day").agg(
             F.sum("count").alias("deliveries"),
@@ -119,9 +118,10 @@ def start_unknown_labels(
     known = union_tagged(labels, "dimension")
 
     def report(batch: DataFrame, _: int) -> None:
-        with cached(lookup(batch, known, ["dimension", "label"], "left_anti").distinct()) as arrived:
-            append_unseen(warehouse, LABEL_SIGHTINGS, arrived, ["dimension", "revision_id"])
-            sightings = changes.stored_partitions(warehouse, LABEL_SIGHTINGS, arrived)
+        strangers = lookup(batch, known, ["dimension", "label"], "left_anti")
+        arrived = materialize(strangers.distinct(), warehouse.spark)
+        append_unseen(warehouse, LABEL_SIGHTINGS, arrived, ["dimension", "revision_id"])
+        sightings = changes.stored_partitions(warehouse, LABEL_SIGHTINGS, arrived)
         unknown = sightings.groupBy("dimension", "label").agg(
             F.count("*").alias("revisions"),
             F.min("received_at").alias("first_received"),

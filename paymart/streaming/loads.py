@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paymart.functions.periods import Scope
 from paymart.model import SCOPE
-from paymart.operators.frames import concurrently, stack
+from paymart.operators.frames import concurrently, stack, union_tagged
 from paymart.operators.ranking import share_within
 from paymart.plans import bronze, silver
 from paymart.sources import deliveries
 from paymart.sources.warehouse import Table, Warehouse
-from paymart.streaming.runtime import checkpointed, file_stream, for_each_batch, parquet_stream
+from paymart.streaming.runtime import checkpointed, for_each_batch, parquet_stream, state_partitions, text_stream
 
 LANDED_ROWS = Table("bronze", "landed_rows", partition="batch_id")
 LANDED_REJECTS = Table("bronze", "landed_rejects", partition="batch_id")
@@ -32,19 +32,21 @@ def start_file_ingest(warehouse: Warehouse, source: str, every: str | None = Non
     spark = warehouse.spark
     lines_table = deliveries.lines_table(spark, source)
     if lines_table:
-        arrivals = parquet_stream(spark, lines_table, deliveries.LINE_TYPES)
+        # The lines of one delivered file can lie in several Parquet files, which have to stay in one batch.
+        arrivals = parquet_stream(spark, lines_table, deliveries.LINE_TYPES, cut_backlog=False)
     else:
-        arrivals = deliveries.with_position(file_stream(spark).text(source, pathGlobFilter=deliveries.CSV_FILES))
+        arrivals = deliveries.with_position(text_stream(spark, source, deliveries.CSV_FILES))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        judged = bronze.judge_lines(batch if lines_table else deliveries.number_lines(batch))
-
-        def store(table: Table, rows: DataFrame) -> None:
+        def store(table: Table, rows: DataFrame) -> DataFrame:
             warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            return warehouse.read(table).where(F.col("batch_id") == batch_id)
 
+        lines = batch if lines_table else deliveries.number_lines(batch)
+        judged = bronze.judge_lines(lines)
         contents = {LANDED_ROWS: bronze.loaded_rows(judged), LANDED_REJECTS: bronze.rejected_lines(judged)}
-        concurrently(spark, [partial(store, table, rows) for table, rows in contents.items()])
-        store(LEDGER, _ledger_entries(judged))
+        loaded, rejected = concurrently(spark, [partial(store, table, rows) for table, rows in contents.items()])
+        store(LEDGER, _ledger_entries(lines, loaded, rejected))
 
     return for_each_batch(arrivals, warehouse, LEDGER, every, load)
 
@@ -77,14 +79,17 @@ def start_regional_shares(
     def publish(current: DataFrame, _: int) -> None:
         warehouse.overwrite(REGIONAL_SHARES, current.withColumns(shares))
 
-    return for_each_batch(totals, warehouse, REGIONAL_SHARES, every, publish, output_mode="complete")
+    with state_partitions(warehouse.spark, 4):
+        return for_each_batch(totals, warehouse, REGIONAL_SHARES, every, publish, output_mode="complete")
 
 
-def _ledger_entries(judged: DataFrame) -> DataFrame:
-    status = F.col("status")
-    return judged.groupBy("file_name").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(status == bronze.LOADED).alias("loaded_rows"),
-        F.count_if(status.isin(*bronze.REJECTIONS)).alias("rejected_lines"),
-        F.sum(F.when(status == bronze.LOADED, F.col("quantidade"))).alias("total_transactions"),
-    )
+def _ledger_entries(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    no_quantity = F.lit(None).cast("bigint").alias("quantidade")
+    counted = {
+        "line_count": lines.select("file_name", no_quantity),
+        "loaded_rows": loaded.select("file_name", "quantidade"),
+        "rejected_lines": rejected.select("file_name", no_quantity),
+    }
+    counts = [F.count_if(F.col("counts_as") == name).alias(name) for name in counted]
+    files = union_tagged(counted, "counts_as").groupBy("file_name")
+    return files.agg(*counts, F.sum("quantidade").alias("total_transactions"))

@@ -1,28 +1,33 @@
 """Sources, triggers and checkpoints that the streaming jobs share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paymart.sources import changes
+from paymart.sources import changes, files
 from paymart.sources.inputs import schema_text
+from paymart.sources.scratch import scratch_scope
 from paymart.sources.warehouse import Table, Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A backlog is worked off in batches of about this size, each with its own checkpoint.
-_BYTES_PER_BATCH = 64 * 1024**3
+_BATCH_LIMIT = {"maxBytesPerTrigger": 64 * 1024**3}
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for the files that appear in a folder."""
-    return spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+def text_stream(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The lines of the files in a folder whose names match a pattern. A file is never cut between batches."""
+    return spark.readStream.options(**_BATCH_LIMIT).text(folder, pathGlobFilter=pattern)
 
 
-def parquet_stream(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, types: Mapping[str, str], cut_backlog: bool = True) -> DataFrame:
     """The Parquet files at `path` as a stream with declared column types."""
     # Spark insists that a plain path is a folder, but lets a pattern match a single file as well.
-    folder, _, name = path.rstrip("/").rpartition("/")
-    return file_stream(spark).schema(schema_text(types)).parquet(f"{folder or '.'}/{{{name}}}")
+    folder, _, name = files.qualified(spark, path).rpartition("/")
+    reader = spark.readStream.options(**(_BATCH_LIMIT if cut_backlog else {}))
+    return reader.schema(schema_text(types)).parquet(f"{folder}/{{{name}}}")
 
 
 def checkpointed(stream: DataFrame, warehouse: Warehouse, table: Table, every: str | None) -> DataStreamWriter:
@@ -43,7 +48,24 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start the job that maintains `table` by calling `handle` with every batch and its number."""
-    return checkpointed(stream, warehouse, table, every).outputMode(output_mode).foreachBatch(handle).start()
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(batch, batch_id)
+
+    writer = checkpointed(stream, warehouse, table, every).outputMode(output_mode)
+    return writer.foreachBatch(handle_and_tidy_up).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a query that is first started within the block this many state stores, each saved with every batch."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def append_unseen(warehouse: Warehouse, log: Table, rows: DataFrame, keys: Sequence[str]) -> None:

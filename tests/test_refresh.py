@@ -7,7 +7,6 @@ import pytest
 
 from paymart.plans import gold, refresh, silver
 from paymart.quality.periods import OutOfScope
-from paymart.sources import files
 from paymart.sources.warehouse import TableMissing, Warehouse
 from tests.comparing import assert_rows
 from tests.faults import Stopped, stopping_at
@@ -61,6 +60,6 @@ class TestJournal:
         refresh.Run(warehouse, "b")
         assert not refresh.Run(warehouse, "a").finished
 
-    def test_a_journal_that_was_cut_short_counts_as_empty(self, spark, warehouse):
-        files.write_text(spark, f"{warehouse.root}/_refresh.json", '{"run_id": "a", "fini')
-        assert not refresh.Run(warehouse, "a").finished
+    def test_a_journal_that_was_cut_short_counts_as_empty(self, spark, tmp_path):
+        (tmp_path / "_refresh.json").write_text('{"run_id": "a", "fini')
+        assert not refresh.Run(Warehouse(spark, str(tmp_path)), "a").finished
