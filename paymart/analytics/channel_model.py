@@ -32,7 +32,8 @@ def predict_channels(clean_rows: DataFrame, test_from: str) -> DataFrame:
     Later rows that state a channel only score the model, in `test_rows` and `test_hits`.
     """
     channel, count, is_test = F.col("formainiciacao"), F.col("count"), F.col("is_test")
-    counts = materialize(clean_rows.groupBy(*FEATURES, channel, (F.col("anomes") >= test_from).alias("is_test")).count())
+    split = clean_rows.withColumn("is_test", F.col("anomes") >= test_from)
+    counts = materialize(split.groupBy(*FEATURES, channel, is_test).count())
     training = counts.where(~_is_missing(channel) & ~is_test)
 
     guesses = []

@@ -22,20 +22,23 @@ def segment_rank(clean_rows: DataFrame, damping: float = 0.85) -> DataFrame:
     """How much of the money would rest with each region and age group if it kept moving along the observed flows."""
     flows = clean_rows.groupBy(*CORRIDOR).agg(F.sum("valor").alias("weight"))
     edges = flows.select(
-        F.to_json(F.array(*PAYER_SEGMENT)).alias("source"), F.to_json(F.array(*RECEIVER_SEGMENT)).alias("target"), "weight"
+        F.to_json(F.array(*PAYER_SEGMENT)).alias("source"),
+        F.to_json(F.array(*RECEIVER_SEGMENT)).alias("target"),
+        "weight",
     )
     segment = F.from_json("node", "array<string>")
     return stationary_scores(edges, damping).select(segment[0].alias("region"), segment[1].alias("age_group"), "score")
 
 
 def completed_regional_flows(clean_rows: DataFrame, regions: Sequence[str] = REGIONS) -> DataFrame:
-    """Each month's transactions between known regions, as `observed` and as `estimated` with those of unknown regions."""
+    """Monthly transactions between known regions: as `observed`, and `estimated` to include unknown regions."""
 
     def known(region: str) -> Column:
         return F.when(F.col(region).isin(*regions), F.col(region))
 
     counts = (
-        clean_rows.groupBy("anomes", known("pag_regiao").alias("payer_region"), known("rec_regiao").alias("receiver_region"))
+        clean_rows.withColumns({"payer_region": known("pag_regiao"), "receiver_region": known("rec_regiao")})
+        .groupBy("anomes", "payer_region", "receiver_region")
         .agg(F.sum("quantidade").alias("observed"))
         .where((F.col("observed") > 0) & is_calendar_month(F.col("anomes")))
     )

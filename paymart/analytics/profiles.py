@@ -76,8 +76,9 @@ def frequent(clean_rows: DataFrame, min_share: float = 0.001) -> DataFrame:
     Counts are off by at most a quarter of `min_share` of all rows, so a profile down to half that share may appear
     too. Sketches are merged in two stages, so that no task receives those of all others.
     """
+    error = min_share / 4
     # The sketch's error is at most 3.5 / slots of all rows, and it has more slots than tracked items.
-    tracked = int(3.5 / (min_share / 4))
+    tracked = int(3.5 / error)
     sketches = (
         to_cells(clean_rows)
         .select(F.to_json(F.array(*PROFILE)).alias("profile"), F.spark_partition_id().alias("task"))
@@ -89,7 +90,7 @@ def frequent(clean_rows: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.sum("row_count").alias("total_rows"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / min_share)}) AS top"),
     )
-    counts = merged.select("total_rows", F.inline("top")).where(F.col("count") >= 0.75 * min_share * F.col("total_rows"))
+    counts = merged.select("total_rows", F.inline("top")).where(f"count >= {min_share - error} * total_rows")
     labels = F.from_json("item", "array<string>")
     profile = [labels[index].alias(name) for index, name in enumerate(PROFILE)]
     return counts.select(*profile, F.col("count").alias("estimated_rows"), "total_rows")

@@ -49,7 +49,7 @@ def ticket_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn channels from 2023, store the clean rows with missing ones filled in, and return the model's score on 2024."""
+    """Learn channels from 2023, store the clean rows with missing ones filled in, and score the model on 2024."""
     warehouse, clean_rows = Warehouse.temporary(spark), read_clean(spark, data_dir)
     model = channel_model.predict_channels(clean_rows, FIRST_TEST_MONTH)
     predictions = warehouse.overwrite(Table("analytics", "channel_predictions"), model)

@@ -48,7 +48,8 @@ def predict_log_tickets(clean_rows: DataFrame, test_from: str, shrinkage_rows: i
 def _add_effect(groups: DataFrame, feature: str, shrinkage_rows: int) -> DataFrame:
     effect = F.expr(f"sum(size * (actual - predicted)) / (sum(size) + {shrinkage_rows}) AS effect")
     effects = materialize(groups.where("NOT is_test").groupBy(feature).agg(effect))
-    return lookup(groups, effects, [feature]).withColumn("predicted", F.expr("predicted + coalesce(effect, 0)")).drop("effect")
+    adjusted = lookup(groups, effects, [feature]).withColumn("predicted", F.expr("predicted + coalesce(effect, 0)"))
+    return adjusted.drop("effect")
 
 
 def _mean_squared_error(prediction: str) -> Column:

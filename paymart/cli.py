@@ -98,14 +98,15 @@ def _follow(options: Namespace) -> None:
     if options.job == "files":
         loads.start_file_ingest(warehouse, options.source, every).awaitTermination()
         return
-    rows = parquet_stream(warehouse.spark, options.source, RAW_TYPES if options.job in ("clean", "shares") else FEED_TYPES)
+    types = RAW_TYPES if options.job in ("clean", "shares") else FEED_TYPES
+    rows = parquet_stream(warehouse.spark, options.source, types)
     starters = {
         "clean": lambda: loads.start_clean_append(warehouse, rows, scope, every),
         "shares": lambda: loads.start_regional_shares(warehouse, [rows], scope, every),
         "cells": lambda: feed.start_latest_cells(warehouse, rows, scope, every),
         "close": lambda: feed.start_month_close(warehouse, rows, scope, every=every),
         "feed-quality": lambda: feed.start_daily_quality(warehouse, rows, every=every),
-        "labels": lambda: feed.start_unknown_labels(warehouse, rows, gold.read_star(warehouse).dimensions, scope, every),
+        "labels": lambda: feed.start_unknown_labels(warehouse, rows, gold.read_star(warehouse), scope, every),
     }
     starters[options.job]().awaitTermination()
 
@@ -119,7 +120,8 @@ def _totals(options: Namespace) -> None:
 def _export(options: Namespace) -> None:
     """Export the standard reports of the stored star as CSV."""
     scope = _scope(options)
-    reports = export.export_reports(gold.read_star(_warehouse(options)), options.folder, scope, options.snapshot or scope.last)
+    star = gold.read_star(_warehouse(options))
+    reports = export.export_reports(star, options.folder, scope, options.snapshot or scope.last)
     export.manifest(reports).show(truncate=False)
 
 

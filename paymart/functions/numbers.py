@@ -1,5 +1,7 @@
 """Reading numbers from text, and arithmetic that is safe for nulls, zeros and overflow."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def strict_integer(text: Column, dtype: str) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))
 
 
+def as_written(limit: float) -> Column:
+    """A limit such as 0.07 as that very decimal instead of the nearest double, for comparisons that are exact."""
+    return F.lit(Decimal(str(limit)))
+
+
 def exact_sum(values: Column, dtype: str) -> Column:
     """The sum as `dtype`, or null if it does not fit.
 

@@ -1,11 +1,11 @@
 """Association rules between the values of a few columns."""
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.numbers import as_written
 from paymart.sources.scratch import materialize
 
 
@@ -21,11 +21,8 @@ def association_rules(
     items = [F.concat(F.lit(f"{name}="), name) for name in columns]
     item_sets = baskets.cube(*columns).agg(F.sum(weight).alias(weight))
     total = baskets.agg(F.sum(weight)).scalar()
-    frequent = materialize(
-        item_sets.select(F.array(*items).alias("items"), weight, total.alias("total")).where(
-            _reaches(F.col(weight), min_support, F.col("total"))
-        )
-    )
+    weighed = item_sets.select(F.array(*items).alias("items"), weight, total.alias("total"))
+    frequent = materialize(weighed.where(F.col(weight) >= as_written(min_support) * F.col("total")))
 
     def part(is_consequent: bool) -> Column:
         return F.transform("items", lambda item, index: F.when((index == F.col("index")) == is_consequent, item))
@@ -41,7 +38,7 @@ def association_rules(
     )
     rules = candidates.join(weights("given"), "given").join(weights("implied"), "implied")
     confidence = F.col(weight) / F.col("given_weight")
-    return rules.where(_reaches(F.col(weight), min_confidence, F.col("given_weight"))).select(
+    return rules.where(F.col(weight) >= as_written(min_confidence) * F.col("given_weight")).select(
         F.concat_ws(" & ", "given").alias("antecedent"),
         "consequent",
         weight,
@@ -49,7 +46,3 @@ def association_rules(
         confidence.alias("confidence"),
         (confidence / (F.col("implied_weight") / F.col("total"))).alias("lift"),
     )
-
-
-def _reaches(part: Column, fraction: float, whole: Column) -> Column:
-    return part >= whole * F.lit(Decimal(str(fraction)))

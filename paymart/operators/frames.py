@@ -21,7 +21,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
+def union_tagged(frames: Mapping[str, DataFrame] | Mapping[int, DataFrame], tag: str) -> DataFrame:
     """Append frames by column name, with each frame's key in a leading column `tag`."""
     return union_all(frame.select(F.lit(key).alias(tag), "*") for key, frame in frames.items())
 

@@ -26,7 +26,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int
     group = Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "bin").count()
     middle_bins = (
-        histogram.withColumns({"size": F.sum("count").over(group), "through": F.sum("count").over(group.orderBy("bin"))})
+        histogram.withColumn("size", F.sum("count").over(group))
+        .withColumn("through", F.sum("count").over(group.orderBy("bin")))
         .where(F.col("size") >= min_rows)
         .selectExpr("*", "(size + 1) DIV 2 AS lower_middle", "size DIV 2 + 1 AS upper_middle")
         .where(_HOLDS_MIDDLE)

@@ -22,7 +22,7 @@ def stationary_scores(
     A step on the cluster costs a few jobs whatever the size of the graph, so one that counts at most
     `small_graph_edges` edges is iterated in memory instead.
     """
-    edges = materialize(edges.select("source", "target", F.greatest(F.col("weight").cast("double"), F.lit(0.0)).alias("weight")))
+    edges = materialize(edges.selectExpr("source", "target", "greatest(CAST(weight AS double), 0D) AS weight"))
     iterate = _visits_in_memory if edges.count() <= small_graph_edges else _visits_by_joins
     # Jumps reach all nodes alike, so scores are proportional to the solution of visits = 1 + damping * inflow.
     # Each step of that recurrence shrinks the error by at least the damping factor.
@@ -56,4 +56,5 @@ def _visits_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame
     visits = np.ones(len(number))
     for _ in range(steps):
         visits = 1.0 + np.bincount(target, visits[source] * chance, minlength=len(number))
-    return literal_rows(edges.sparkSession, zip(number, visits.tolist(), strict=True), {"node": "string", "visits": "double"})
+    by_node = zip(number, visits.tolist(), strict=True)
+    return literal_rows(edges.sparkSession, by_node, {"node": "string", "visits": "double"})

@@ -101,10 +101,15 @@ class StarSchema:
         """The attribute columns of flat rows."""
         return [name for link in self.links for name in link.label_attributes]
 
+    @property
+    def measure_types(self) -> dict[str, str]:
+        """The fact's measures and their types."""
+        return {measure.column: measure.dtype for measure in self.measures}
+
     @property
     def fact_types(self) -> dict[str, str]:
         """The fact's columns and their types."""
-        return dict.fromkeys(self.keys, "bigint") | {measure.column: measure.dtype for measure in self.measures}
+        return dict.fromkeys(self.keys, "bigint") | self.measure_types
 
     def link_of(self, attribute: str) -> Link:
         """The link that provides an attribute."""
@@ -176,6 +181,10 @@ class Star:
         """The same dimensions around other fact rows."""
         return replace(self, fact=fact)
 
+    def with_dimensions(self, dimensions: Mapping[str, DataFrame]) -> Star:
+        """The same star with some dimension tables replaced."""
+        return replace(self, dimensions={**self.dimensions, **dimensions})
+
     def where(self, attribute: str, condition: Callable[[Column], Column]) -> Star:
         """Limit `totals` to the members whose attribute meets a condition."""
         return replace(self, conditions=(*self.conditions, (attribute, condition(F.col(attribute)))))

@@ -8,14 +8,14 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.keys import surrogate_key
 from paymart.functions.periods import Scope
-from paymart.model import CATEGORIES, CELL, PAYMENTS, SCOPE, TIME
-from paymart.operators.frames import concurrently, stack
-from paymart.operators.star import Dimension, Star
+from paymart.model import CATEGORIES, CELL, MEASURES, PAYMENTS, SCOPE, TIME
+from paymart.operators.frames import concurrently, stack, union_tagged
+from paymart.operators.star import Dimension, Link, Star
 from paymart.plans.silver import to_cells
 from paymart.quality.integrity import key_faults
 from paymart.quality.periods import require_scope
@@ -39,10 +39,25 @@ def summed_cells(clean_rows: DataFrame) -> DataFrame:
     return materialize(PAYMENTS.cells(to_cells(clean_rows)))
 
 
+def each_category() -> Column:
+    """A generator of `dimension` and `label` for a cell's nature, purpose and channel."""
+    return stack("dimension", {name: {"label": name} for name in CATEGORIES})
+
+
 def category_members(clean_rows: DataFrame) -> DataFrame:
     """The members of the nature, purpose and channel dimensions as one list, from a single scan."""
-    labels = to_cells(clean_rows).select(stack("dimension", {name: {"label": name} for name in CATEGORIES}))
-    return labels.distinct().select("dimension", surrogate_key(F.col("label")).alias("member_id"), "label")
+    labels = to_cells(clean_rows).select(each_category()).distinct()
+    return labels.select("dimension", surrogate_key(F.col("label")).alias("member_id"), "label")
+
+
+def stored_categories(star: Star, *columns: str) -> DataFrame:
+    """The rows of a star's nature, purpose and channel dimensions as one list, with further columns of theirs."""
+
+    def members(link: Link) -> DataFrame:
+        (label,) = link.dimension.labels
+        return star.members_of(link).selectExpr(f"{label} AS label", f"{link.dimension.key} AS member_id", *columns)
+
+    return union_tagged({name: members(star.schema.link_of(name)) for name in CATEGORIES}, "dimension")
 
 
 def build_star(warehouse: Warehouse, clean_rows: DataFrame, scope: Scope = SCOPE) -> Star:
@@ -109,7 +124,7 @@ def add_members(warehouse: Warehouse, cells: DataFrame) -> None:
 
 def labelled_cells(star: Star, *columns: str) -> DataFrame:
     """The fact as cells with their labels and measures, followed by further columns of the fact."""
-    return star.labelled().select(*CELL, *[measure.column for measure in star.schema.measures], *columns)
+    return star.labelled().select(*CELL, *MEASURES, *columns)
 
 
 def _state_file(warehouse: Warehouse) -> str:

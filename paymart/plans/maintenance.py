@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.keys import surrogate_key
 from paymart.model import CATEGORIES, CELL, MEASURES, UNKNOWN_AGE
-from paymart.operators.frames import concurrently, literal_rows, union_all, union_tagged
+from paymart.operators.frames import concurrently, literal_rows, union_all
 from paymart.operators.ranking import ascending
 from paymart.operators.star import Dimension, Link, Star
 from paymart.plans import gold
@@ -64,28 +64,21 @@ def upsert_categories(star: Star, clean_rows: DataFrame, target: Warehouse) -> D
 
     Every stored row stays as it is. Returns the three dimensions as one list in which added members are `is_new`.
     """
-    dimensions = {name: star.schema.link_of(name).dimension for name in CATEGORIES}
-
-    def as_list(dimension: Dimension, members: DataFrame, *columns: str) -> DataFrame:
-        return members.selectExpr(f"{dimension.labels[0]} AS label", f"{dimension.key} AS member_id", *columns)
-
-    stored = union_tagged(
-        {name: as_list(dimension, star.dimensions[dimension.table]) for name, dimension in dimensions.items()},
-        "dimension",
-    )
+    stored = gold.stored_categories(star)
     new_labels = gold.category_members(clean_rows).drop("member_id").join(stored, ["dimension", "label"], "left_anti")
     members = stored.withColumn("is_new", F.lit(False)).unionByName(
         _with_free_ids(new_labels, stored).withColumn("is_new", F.lit(True))
     )
 
-    def store(name: str) -> DataFrame:
-        dimension = dimensions[name]
+    def store(name: str) -> tuple[str, DataFrame]:
+        dimension = star.schema.link_of(name).dimension
         rows = members.where(F.col("dimension") == name).select("member_id", "label", "is_new")
-        table = target.overwrite(gold.TABLES[dimension.table], rows.toDF(*dimension.types, "is_new"))
-        return as_list(dimension, table, f"if(is_new, NULL, {dimension.key}) AS stored_id", "is_new")
+        return dimension.table, target.overwrite(gold.TABLES[dimension.table], rows.toDF(*dimension.types, "is_new"))
 
-    written = concurrently(target.spark, [partial(store, name) for name in dimensions])
-    return union_tagged(dict(zip(dimensions, written, strict=True)), "dimension")
+    updated = star.with_dimensions(dict(concurrently(target.spark, [partial(store, name) for name in CATEGORIES])))
+    return gold.stored_categories(updated, "is_new").selectExpr(
+        "dimension", "label", "member_id", "if(is_new, NULL, member_id) AS stored_id", "is_new"
+    )
 
 
 def _with_unknown_member(star: Star, dimension: Dimension) -> DataFrame:

@@ -4,11 +4,10 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paymart.functions.periods import Scope
 from paymart.model import PAYMENTS, REGION, TIME, USER
-from paymart.operators.frames import union_all
+from paymart.operators.frames import union_tagged
 from paymart.plans import bronze, gold, incremental, maintenance, refresh, revisions, silver
 from paymart.plans.silver import read_clean
 from paymart.quality import layers
@@ -24,7 +23,7 @@ def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     years = bronze.load_raw(warehouse, lines)
     if not years:
         return bronze.loaded_rows(bronze.judge_lines(lines)).drop("file_name", "line_no")
-    return union_all(warehouse.read(bronze.raw_table(year)).select(F.lit(year).alias("extract_year"), "*") for year in years)
+    return union_tagged({year: warehouse.read(bronze.raw_table(year)) for year in years}, "extract_year")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

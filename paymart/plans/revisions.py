@@ -26,7 +26,7 @@ _ENVELOPE_TYPES = {
     "received_at": "timestamp_ntz",
     "withdrawn": "boolean",
 }
-REVISION_TYPES = dict.fromkeys(CELL, "string") | {each.column: each.dtype for each in PAYMENTS.measures} | _ENVELOPE_TYPES
+REVISION_TYPES = dict.fromkeys(CELL, "string") | PAYMENTS.measure_types | _ENVELOPE_TYPES
 
 
 def usable_revisions(feed: DataFrame, scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES) -> DataFrame:

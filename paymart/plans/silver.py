@@ -75,7 +75,8 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_cells(clean_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean rows under the star's names: the attributes of their cell, the two measures, then `keep`."""
     profile = [f"coalesce({source}, '{NOT_INFORMED}') AS {name}" for name, source in PROFILE_SOURCES.items()]
-    return clean_rows.selectExpr("anomes", *profile, "quantidade AS quantidade_transacoes", "valor AS valor_total", *keep)
+    measures = ["quantidade AS quantidade_transacoes", "valor AS valor_total"]
+    return clean_rows.selectExpr("anomes", *profile, *measures, *keep)
 
 
 def clean_totals() -> list[Column]:

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.numbers import as_written
 from paymart.model import NOT_INFORMED
 from paymart.operators.frames import stack
 from paymart.sources.warehouse import Table, Warehouse
@@ -34,7 +34,7 @@ RULES = {
 def fault_rates(clean_rows: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
     """Each rule's rate in each period. Rates are compared in decimal, so one right at its threshold is no `alert`."""
     hits = [F.count_if(F.expr(rule.condition)).alias(name) for name, rule in rules.items()]
-    per_rule = {name: {"bad_rows": name, "threshold": F.lit(Decimal(str(rule.threshold)))} for name, rule in rules.items()}
+    per_rule = {name: {"bad_rows": name, "threshold": as_written(rule.threshold)} for name, rule in rules.items()}
     counts = clean_rows.groupBy("anomes").agg(F.count("*").alias("row_count"), *hits)
     return counts.select("anomes", "row_count", stack("rule_name", per_rule)).selectExpr(
         "anomes",

@@ -39,12 +39,14 @@ def count_failures(rows: DataFrame, checks: Checks) -> DataFrame:
 def findings(clean_rows: DataFrame, star: Star, view: DataFrame, scope: Scope = SCOPE) -> DataFrame:
     """The number of failures of every check on the clean table, the star and its concentration view."""
     schema, period, age_group = star.schema, F.col("anomes"), F.col("faixa_etaria")
-    period_checks = {("period_scope", "anomes"): ~scope.contains(period), ("period_format", "anomes"): ~has_six_digits(period)}
-    fact_measures = [measure.column for measure in schema.measures]
+    period_checks = {
+        ("period_scope", "anomes"): ~scope.contains(period),
+        ("period_format", "anomes"): ~has_six_digits(period),
+    }
     tables = [dimension.table for dimension in schema.dimensions]
     examined = [
         (clean_rows, period_checks | _value_checks("clean", _CLEAN_REQUIRED, _CLEAN_MEASURES)),
-        (star.fact, _value_checks("fact", schema.fact_types, fact_measures)),
+        (star.fact, _value_checks("fact", schema.fact_types, schema.measure_types)),
         (integrity.orphan_ids(star), {("orphan", key): F.col("fk_column") == key for key in schema.keys}),
         (integrity.repeated_ids(star), {("duplicate_id", name): F.col("table_name") == name for name in tables}),
         (star.dimensions[USER.table], {("age_null", USER.table): age_group.isNull()}),

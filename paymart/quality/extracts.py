@@ -1,31 +1,12 @@
-"""Looking at raw extracts, at what cleaning does to them, and at how two of them relate."""
+"""A first look at raw extracts."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.functions.numbers import share
-from paymart.functions.periods import Scope
-from paymart.functions.text import plain_letters, regex_bucket
-from paymart.model import (
-    CATEGORY_COLUMNS,
-    CELL,
-    CORRECTED_AGE_RULES,
-    MONEY_TOTAL,
-    RAW_TYPES,
-    SCOPE,
-    UNKNOWN_AGE,
-    AgeRules,
-)
-from paymart.operators.frames import literal_rows, stack, union_all, union_tagged
-from paymart.operators.joins import lookup
-from paymart.operators.ranking import largest_first
-from paymart.plans import silver
-from paymart.sources.scratch import materialize
-
-# Money without a comma that ends in a dot and one or two digits, white space aside.
-_DECIMAL_DOT = r"\A[^,]*\.\s*[0-9]\s*(?:[0-9]\s*)?\z"
+from paymart.model import RAW_TYPES
+from paymart.operators.frames import literal_rows, union_tagged
 
 
 def preview(extracts: Mapping[str, DataFrame], rows: int = 10) -> DataFrame:
@@ -60,156 +41,3 @@ def value_combinations(extracts: Mapping[str, DataFrame], columns: Sequence[str]
     """Every combination of raw values that the columns have in each extract, with its `row_count`."""
     rows = union_tagged({name: raw.select(*columns) for name, raw in extracts.items()}, "source_table")
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
-
-
-def category_spellings(extracts: Mapping[str, DataFrame]) -> DataFrame:
-    """Every raw spelling of a category with its clean label, and how many `spellings` lead to that label."""
-    rows = union_all(raw.select(*CATEGORY_COLUMNS) for raw in extracts.values())
-    counts = rows.unpivot([], list(CATEGORY_COLUMNS), "column_name", "raw_value").groupBy("column_name", "raw_value").count()
-    labelled = counts.select(
-        "column_name",
-        "raw_value",
-        silver.category_label(silver.category_text(F.col("raw_value"))).alias("clean_value"),
-        F.col("count").alias("row_count"),
-    )
-    return labelled.withColumn("spellings", F.count("*").over(Window.partitionBy("column_name", "clean_value")))
-
-
-def label_variants(clean_rows: DataFrame) -> DataFrame:
-    """The clean labels that differ from a commoner one only in accents or white space, with that `suggested_label`.
-
-    Cleaning keeps such labels apart, so each becomes a dimension member of its own and splits a report's totals.
-    """
-    labels = clean_rows.unpivot([], list(CATEGORY_COLUMNS), "column_name", "label")
-    counts = labels.groupBy("column_name", "label").agg(F.count("*").alias("row_count"))
-    alike = Window.partitionBy("column_name", silver.category_label(plain_letters(F.col("label"))))
-    commonest = F.first("label").over(alike.orderBy(*largest_first("row_count", "label")))
-    return counts.withColumn("suggested_label", commonest).where("label != suggested_label")
-
-
-def negative_rows(clean_rows: DataFrame) -> DataFrame:
-    """Per period, the clean rows with a negative measure, and how many of them are `reversals`.
-
-    A reversal cancels a row of the same cell with exactly the opposite measures; a row can be cancelled only once.
-    The other negative rows lower the totals for no visible reason, and their measures are summed as unexplained.
-    """
-    value, quantity = F.col("valor_total"), F.col("quantidade_transacoes")
-    cells = silver.to_cells(clean_rows)
-    is_negative = F.least(value, quantity) < 0
-
-    def figures(sign: int) -> Column:
-        """One join key, in which missing measures match each other."""
-        return F.struct(*CELL, (value * sign).alias("value"), (quantity * sign).alias("quantity")).alias("figures")
-
-    negatives = materialize(cells.where(is_negative).groupBy(figures(-1)).agg(F.count("*").alias("negatives")))
-    candidates = lookup(cells.where(~is_negative).select(figures(1)), negatives, ["figures"], "left_semi")
-    paired = negatives.join(candidates.groupBy("figures").count(), "figures", "left")
-    unexplained = F.greatest(F.col("negatives") - F.coalesce("count", F.lit(0)), F.lit(0))
-    return paired.groupBy(F.col("figures.anomes").alias("anomes")).agg(
-        F.sum("negatives").alias("negative_rows"),
-        F.sum(F.col("negatives") - unexplained).alias("reversals"),
-        F.coalesce(F.sum(-unexplained * F.col("figures.quantity")), F.lit(0)).alias("unexplained_transactions"),
-        F.coalesce(F.sum(-unexplained * F.col("figures.value")), F.lit(0)).cast(MONEY_TOTAL).alias("unexplained_value"),
-    )
-
-
-def money_conversion(extracts: Mapping[str, DataFrame], scope: Scope = SCOPE) -> DataFrame:
-    """One row on the conversion of money text: missing values, failures, and the range of the results.
-
-    A `suspect_decimal_dot` converts without error, but cleaning takes its dot for a thousands mark and so reads a
-    value ten or a hundred times too large.
-    """
-    raw = union_all(scope.filter(extract, "anomes").select("valor") for extract in extracts.values())
-    text, money = F.col("valor"), F.col("money")
-    return raw.withColumn("money", silver.money_of(raw)).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(money.isNull()).alias("valor_null_after_cast"),
-        F.count_if(text.isNull()).alias("source_nulls"),
-        F.count_if(money.isNull() & text.isNotNull()).alias("failed_parses"),
-        F.count_if(money.isNotNull() & ~text.contains(",") & text.rlike(_DECIMAL_DOT)).alias("suspect_decimal_dot"),
-        F.min(money).alias("valor_min"),
-        F.max(money).alias("valor_max"),
-    )
-
-
-def age_rule_impact(clean_rows: DataFrame, proposed_rules: AgeRules = CORRECTED_AGE_RULES) -> DataFrame:
-    """The activity in each age group and role, by the group that other age rules would put it in."""
-    roles = {
-        role: {"current_group": f"{prefix}_age_group", "age": f"{prefix}_idade"}
-        for role, prefix in (("Payer", "pag"), ("Receiver", "rec"))
-    }
-    corrected = regex_bucket(F.col("age"), proposed_rules, UNKNOWN_AGE)
-    return (
-        clean_rows.select(stack("role", roles), "quantidade", "valor")
-        .groupBy("role", "current_group", corrected.alias("corrected_group"))
-        .agg(F.count("*").alias("row_count"), *silver.clean_totals())
-    )
-
-
-def overlap(pair: Mapping[str, DataFrame]) -> DataFrame:
-    """Per period, the raw rows that each of two extracts repeats and the rows that they share.
-
-    The keys of `pair` end the names of the columns. A row is shared as often as it stands in both extracts.
-    """
-    rows = union_tagged({side: raw.select(*RAW_TYPES) for side, raw in pair.items()}, "side")
-    counted = rows.groupBy(*RAW_TYPES).agg(*[F.count_if(F.col("side") == side).alias(f"in_{side}") for side in pair])
-    copies = {side: F.col(f"in_{side}") for side in pair}
-    shared = F.least(*copies.values())
-    return counted.groupBy("anomes").agg(
-        *[F.sum(count).alias(f"rows_{side}") for side, count in copies.items()],
-        *[F.sum(F.greatest(count - 1, F.lit(0))).alias(f"repeats_{side}") for side, count in copies.items()],
-        F.sum(shared).alias("shared_rows"),
-        F.sum(shared * F.coalesce("quantidade", F.lit(0))).alias("shared_transactions"),
-    )
-
-
-def overlap_inflation(extracts: Mapping[str, DataFrame], scope: Scope = SCOPE) -> DataFrame:
-    """Each period's totals as loaded, and as they would be if rows that extracts share were loaded only once.
-
-    Rows that one extract repeats are taken for separate figures and stay. `value_inflation` is the share by which
-    the loaded value exceeds the other: 1 means that it is doubled.
-    """
-    rows = union_tagged({name: raw.select(*RAW_TYPES) for name, raw in extracts.items()}, "source_table")
-    copies = F.array(*[F.count_if(F.col("source_table") == name) for name in extracts])
-    counted = rows.groupBy(*RAW_TYPES).agg(F.count("*").alias("loaded"), F.array_max(copies).alias("once"))
-    totals = [
-        F.sum(F.col(measure) * F.col(weight)).cast(dtype).alias(f"{weight}_{figure}")
-        for weight in ("loaded", "once")
-        for figure, measure, dtype in (("transactions", "quantidade", "bigint"), ("value", "valor", MONEY_TOTAL))
-    ]
-    periods = silver.clean(counted, scope, keep=["loaded", "once"]).groupBy("anomes").agg(*totals)
-    return periods.withColumn("value_inflation", share(F.col("loaded_value") - F.col("once_value"), F.col("once_value")))
-
-
-def cell_differences(pair: Mapping[str, DataFrame], scope: Scope = SCOPE) -> DataFrame:
-    """The cells on which two extracts disagree, in the periods that both report.
-
-    The keys of `pair` end the names of the columns. Extracts usually share few periods, so the others are dropped
-    before the shuffle.
-    """
-    (one, first), (other, second) = ((side, silver.to_cells(silver.clean(raw, scope))) for side, raw in pair.items())
-    rows = union_tagged({one: first, other: second}, "side")
-    has = [F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in pair]
-    in_one, in_other = F.col(f"in_{one}"), F.col(f"in_{other}")
-    common_periods = materialize(rows.groupBy("anomes").agg(*has).where(in_one & in_other).select("anomes"))
-
-    def differs(figure: str) -> Column:
-        return ~F.col(f"{figure}_{one}").eqNullSafe(F.col(f"{figure}_{other}"))
-
-    sums = {
-        f"{figure}_{side}": F.sum(F.when(F.col("side") == side, F.col(measure)))
-        for side in pair
-        for figure, measure in (("transactions", "quantidade_transacoes"), ("value", "valor_total"))
-    }
-    difference = (
-        F.when(~in_other, f"only_{one}")
-        .when(~in_one, f"only_{other}")
-        .when(differs("transactions") | differs("value"), "changed")
-    )
-    return (
-        lookup(rows, common_periods, ["anomes"], "left_semi")
-        .groupBy(*CELL)
-        .agg(*has, *[total.alias(name) for name, total in sums.items()])
-        .select(*CELL, difference.alias("difference"), *sums)
-        .where("difference IS NOT NULL")
-    )

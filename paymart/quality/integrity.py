@@ -57,7 +57,10 @@ def id_usage(star: Star, links: Sequence[Link] | None = None) -> DataFrame:
 
 def member_ids(star: Star) -> DataFrame:
     """The `member_id` of every row of every `dimension`."""
-    ids = {each.table: star.dimensions[each.table].selectExpr(f"{each.key} AS member_id") for each in star.schema.dimensions}
+    ids = {
+        dimension.table: star.dimensions[dimension.table].selectExpr(f"{dimension.key} AS member_id")
+        for dimension in star.schema.dimensions
+    }
     return union_tagged(ids, "dimension")
 
 
@@ -76,8 +79,9 @@ def wrong_role_ids(star: Star) -> DataFrame:
     links = [link for link in star.schema.links if link.fixed]
 
     def members(link: Link) -> DataFrame:
-        has_role = F.struct(*link.fixed) == F.struct(*[F.lit(value).alias(label) for label, value in link.fixed.items()])
-        return star.members_of(link).groupBy(F.col(link.dimension.key).alias("member_id")).agg(F.some(has_role).alias("fits"))
+        has_role = F.array(*link.fixed) == F.lit(list(link.fixed.values()))
+        by_id = star.members_of(link).groupBy(F.col(link.dimension.key).alias("member_id"))
+        return by_id.agg(F.bool_or(has_role).alias("fits"))
 
     misfits = union_tagged({link.key: members(link) for link in links}, "fk_column").where("NOT fits")
     return id_usage(star, links).join(misfits, ["fk_column", "member_id"], "left_semi").drop("dimension")

@@ -1,6 +1,7 @@
 """Checks across the raw, clean and star layers."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def check_types(datasets: Mapping[str, DataFrame], expected: Mapping[str, str])
         actual = {name.lower(): dtype for name, dtype in rows.dtypes}
         for column, agreed in expected.items():
             verdicts.append((dataset, column, agreed, actual.get(column), actual.get(column) in agreed.split("/")))
-    types = dict.fromkeys(("dataset", "column_name", "expected_dtype", "actual_dtype"), "string") | {"passed": "boolean"}
+    texts = ("dataset", "column_name", "expected_dtype", "actual_dtype")
+    types = dict.fromkeys(texts, "string") | {"passed": "boolean"}
     return literal_rows(next(iter(datasets.values())).sparkSession, verdicts, types)
 
 
@@ -52,7 +54,7 @@ def reconcile(extracts: Mapping[str, DataFrame], clean_rows: DataFrame, star: St
     )
     layers = [_figures("raw", raw), _figures("clean", clean_rows), _fact_figures(star)]
     names = [f"{layer}_{figure}" for figure in ("rows", "transactions", "value") for layer in ("raw", "clean", "fact")]
-    stacked = layers[0].unionByName(layers[1], allowMissingColumns=True).unionByName(layers[2], allowMissingColumns=True)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layers)
     side_by_side = stacked.groupBy(period).agg(*[F.max(name).alias(name) for name in names]).fillna(0, names[:3])
 
     def agrees(figure: str) -> Column:

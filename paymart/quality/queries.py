@@ -8,7 +8,7 @@ from paymart.model import PAYMENTS, TIME
 from paymart.operators.frames import union_tagged
 from paymart.plans import gold, silver
 from paymart.plans.silver import read_clean
-from paymart.quality import alerts, audit, deliveries, extracts, integrity, layers, periods
+from paymart.quality import alerts, audit, cleaning, deliveries, extracts, integrity, layers, overlap, periods
 from paymart.reports import concentration
 from paymart.sources.deliveries import read_lines
 from paymart.sources.inputs import read_extracts, read_mart, read_table
@@ -35,42 +35,42 @@ def age_pair_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw spelling of a region, channel, nature or purpose beside its clean label."""
-    return extracts.category_spellings(read_extracts(spark, data_dir))
+    return cleaning.category_spellings(read_extracts(spark, data_dir))
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean labels that are probably misspellings of a commoner one, with the label to map them to."""
-    return extracts.label_variants(read_clean(spark, data_dir))
+    return cleaning.label_variants(read_clean(spark, data_dir))
 
 
 def negative_row_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period, the negative rows that reverse another row, and the activity in those that don't."""
-    return extracts.negative_rows(read_clean(spark, data_dir))
+    return cleaning.negative_rows(read_clean(spark, data_dir))
 
 
 def value_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money text is missing, unreadable or probably misread."""
-    return extracts.money_conversion(read_extracts(spark, data_dir))
+    return cleaning.money_conversion(read_extracts(spark, data_dir))
 
 
 def age_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity that would move to the group 60+ under the corrected age rules."""
-    return extracts.age_rule_impact(read_clean(spark, data_dir))
+    return cleaning.age_rule_impact(read_clean(spark, data_dir))
 
 
 def extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period, the rows that an extract repeats or shares with the other, and that a plain union counts twice."""
-    return extracts.overlap(_extracts_by_year(spark, data_dir))
+    return overlap.repeated_rows(_extracts_by_year(spark, data_dir))
 
 
 def overlap_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the rows that both extracts hold inflate each period's transactions and value."""
-    return extracts.overlap_inflation(read_extracts(spark, data_dir))
+    return overlap.inflation(read_extracts(spark, data_dir))
 
 
 def extract_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells on which the two extracts disagree, in the periods that both report."""
-    return extracts.cell_differences(_extracts_by_year(spark, data_dir))
+    return overlap.cell_differences(_extracts_by_year(spark, data_dir))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def role_comparison(star: Star, month: str = SNAPSHOT_MONTH, age_group: str = "3
 
 
 def average_ticket(star: Star, scope: Scope = SCOPE) -> DataFrame:
-    """The mean value of a payment by nature and person types. Rows that lack a measure would distort it and are left out."""
+    """The mean value of a payment by nature and person types, over the fact rows that have both measures."""
     complete = star.with_fact(star.fact.dropna(subset=list(MEASURES)))
     totals = totals_by(complete, scope, "nature", "payer_person_type", "receiver_person_type")
     return totals.withColumn("average_ticket", per_unit(F.col(VALUE), F.col(TRANSACTIONS)))

@@ -12,7 +12,7 @@ from paymart.operators.frames import concurrently, union_tagged
 from paymart.operators.star import Star
 from paymart.reports import business, concentration
 from paymart.sources.exports import read_csv, write_csv
-from paymart.sources.scratch import materialize
+from paymart.sources.scratch import materialize, scratch_scope
 
 _PARTIES = ("anomes", "payer_age_group", "receiver_age_group", "payer_region", "receiver_region")
 _USES = ("anomes", "payer_age_group", "payer_region", "nature", "purpose")
@@ -35,14 +35,16 @@ def standard_reports(star: Star, scope: Scope = SCOPE, month: str = SNAPSHOT_MON
 
 
 def export_reports(star: Star, folder: str, scope: Scope = SCOPE, month: str = SNAPSHOT_MONTH) -> dict[str, DataFrame]:
-    """Write each standard report to `<folder>/<name>`, replacing an earlier export, and return the files as read back."""
+    """Write each standard report to `<folder>/<name>`, replacing an earlier export, and return them as read back."""
     spark = star.fact.sparkSession
 
     def export(name: str, report: DataFrame) -> tuple[str, DataFrame]:
         write_csv(report, f"{folder}/{name}")
         return name, read_csv(spark, f"{folder}/{name}", report.schema)
 
-    return dict(concurrently(spark, [partial(export, *named) for named in standard_reports(star, scope, month).items()]))
+    with scratch_scope(spark):
+        reports = standard_reports(star, scope, month)
+        return dict(concurrently(spark, [partial(export, name, report) for name, report in reports.items()]))
 
 
 def manifest(reports: Mapping[str, DataFrame]) -> DataFrame:

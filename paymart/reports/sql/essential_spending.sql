@@ -8,6 +8,7 @@ WITH classes AS (
     FROM (${facts_in_scope}) JOIN mart_user ON id_usuario_pagador = id_usuario JOIN mart_purpose USING (id_finalidade)
     GROUP BY ALL
 )
-SELECT *, if(sum(total_value_brl) OVER age = 0, 0, total_value_brl::DOUBLE / sum(total_value_brl) OVER age) AS value_share
+SELECT *,
+       if(sum(total_value_brl) OVER age = 0, 0, total_value_brl::DOUBLE / sum(total_value_brl) OVER age) AS value_share
 FROM classes
 WINDOW age AS (PARTITION BY payer_age_group)

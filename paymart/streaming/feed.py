@@ -1,6 +1,5 @@
 """Following the revision feed. Its messages come out of order, some twice, and none counts as too late."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart.functions.periods import Scope, first_day, is_calendar_month
-from paymart.model import CATEGORIES, CELL, PAYMENTS, SCOPE
-from paymart.operators.frames import concurrently, stack, union_tagged
+from paymart.model import CELL, PAYMENTS, SCOPE
+from paymart.operators.frames import concurrently, union_tagged
 from paymart.operators.joins import lookup
-from paymart.plans import revisions, silver
+from paymart.operators.star import Star
+from paymart.plans import gold, revisions, silver
 from paymart.sources import changes
 from paymart.sources.scratch import materialize
 from paymart.sources.warehouse import Table, Warehouse
@@ -106,16 +106,10 @@ def start_daily_quality(
 
 
 def start_unknown_labels(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    dimensions: Mapping[str, DataFrame],
-    scope: Scope = SCOPE,
-    every: str | None = None,
+    warehouse: Warehouse, feed: DataFrame, star: Star, scope: Scope = SCOPE, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of the natures, purposes and channels that revisions carry and the stored dimensions lack."""
-    tables = {name: PAYMENTS.link_of(name).dimension for name in CATEGORIES}
-    labels = {name: dimensions[table.table].selectExpr(f"{table.labels[0]} AS label") for name, table in tables.items()}
-    known = union_tagged(labels, "dimension")
+    known = gold.stored_categories(star).drop("member_id")
 
     def report(batch: DataFrame, _: int) -> None:
         strangers = lookup(batch, known, ["dimension", "label"], "left_anti")
@@ -131,7 +125,7 @@ def start_unknown_labels(
 
     envelope = ["revision_id", "received_at"]
     cells = silver.to_cells(silver.clean(feed, scope, keep=envelope), keep=envelope)
-    carried = cells.select(stack("dimension", {name: {"label": name} for name in CATEGORIES}), *envelope)
+    carried = cells.select(gold.each_category(), *envelope)
     return for_each_batch(carried, warehouse, UNKNOWN_LABELS, every, report)
 
 

@@ -55,8 +55,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the revision feed for natures, purposes and channels that the stored dimensions don't have yet."""
     warehouse = Warehouse.temporary(spark)
-    dimensions = read_mart(spark, data_dir).dimensions
-    feed.start_unknown_labels(warehouse, _feed(spark, data_dir), dimensions).awaitTermination()
+    feed.start_unknown_labels(warehouse, _feed(spark, data_dir), read_mart(spark, data_dir)).awaitTermination()
     return warehouse.read(feed.UNKNOWN_LABELS)
 
 

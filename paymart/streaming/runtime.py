@@ -35,7 +35,8 @@ def checkpointed(stream: DataFrame, warehouse: Warehouse, table: Table, every: s
 
     With an interval such as "5 minutes" for `every` it keeps running; without, it stops when it has caught up.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{table.layer}/{table.name}")
+    folder = f"{warehouse.root}/_checkpoints/{table.layer}/{table.name}"
+    writer = stream.writeStream.option("checkpointLocation", folder)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 

@@ -1,6 +1,7 @@
 -- Each month's figures from the revisions received before its closing date.
 WITH dated AS (
-    SELECT *, (try_strptime(anomes, '%Y%m') + INTERVAL 3 MONTH)::DATE AS closing_date, received_at >= closing_date AS late
+    SELECT *, (try_strptime(anomes, '%Y%m') + INTERVAL 3 MONTH)::DATE AS closing_date,
+           received_at >= closing_date AS late
     FROM (${usable_revisions})
     WHERE regexp_full_match(anomes, '[0-9]{4}(0[1-9]|1[0-2])')
 ),

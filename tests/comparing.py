@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
@@ -24,9 +26,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], ordered: bool = False):
+def assert_rows(actual: Rows, expected: Rows, ordered: bool = False):
     """Both hold the same rows equally often. Doubles may differ in their last digits; all else is exact."""
-    left, right = (rows_of(side) if isinstance(side, DataFrame) else list(map(tuple, side)) for side in (actual, expected))
+    left, right = (rows_of(side) if isinstance(side, DataFrame) else [*map(tuple, side)] for side in (actual, expected))
     if not ordered:
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for found, wanted in zip(left, right, strict=False):

@@ -80,7 +80,8 @@ def write(source: Path, target: Path) -> Path:
     }
     for dimension in PAYMENTS.dimensions:
         first, second, third = pq.read_table(tables[dimension.table]).slice(0, 3).to_pylist()
-        added[dimension.table] = [first, second | {dimension.key: third[dimension.key]}, *[third | {dimension.key: None}] * 2]
+        without_id = third | {dimension.key: None}
+        added[dimension.table] = [first, second | {dimension.key: third[dimension.key]}, without_id, without_id]
     for name, rows in added.items():
         table = pq.read_table(tables[name])
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), target / f"{name}.parquet")

@@ -54,7 +54,9 @@ def raw_row(**changes) -> dict:
     } | changes
 
 
-def message(revision_id: int, published: str | None, kind: str | None = "U", received: str | None = None, **changes) -> dict:
+def message(
+    revision_id: int, published: str | None, kind: str | None = "U", received: str | None = None, **changes
+) -> dict:
     """A message of the revision feed. Unless told otherwise, it is received as soon as it is published."""
     return {
         "revision_id": revision_id,

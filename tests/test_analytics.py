@@ -51,7 +51,8 @@ class TestSketches:
         assert set(counts[counts >= 0.001 * len(clean)].index) <= set(found.index)
         assert set(found.index) <= set(counts[counts >= 0.0005 * len(clean)].index)
         assert set(found.total_rows) == {len(clean)}
-        assert all(abs(estimate - counts[profile]) <= 0.0005 * len(clean) for profile, estimate in found.estimated_rows.items())
+        for profile, estimate in found.estimated_rows.items():
+            assert estimate == pytest.approx(counts[profile], abs=0.0005 * len(clean))
 
     def test_quantiles_are_real_tickets_of_nearly_the_right_rank(self, spark, data_dir, priced):
         groups = {key: np.sort(rows.ticket) for key, rows in priced.groupby(["anomes", "natureza"])}
@@ -102,8 +103,10 @@ class TestFlows:
             estimate = known = sums[:5, :5]
             for _ in range(5000):
                 by_payer = sums[:5, 5:] / estimate.sum(axis=1, keepdims=True)
-                estimate = known + estimate * (by_payer + sums[5, :5] / estimate.sum(axis=0) + sums[5, 5] / estimate.sum())
-            expected += [(period, REGIONS[a], REGIONS[b], int(known[a, b]), float(estimate[a, b])) for a, b in np.argwhere(known)]
+                by_receiver = sums[5, :5] / estimate.sum(axis=0)
+                estimate = known + estimate * (by_payer + by_receiver + sums[5, 5] / estimate.sum())
+            for a, b in np.argwhere(known):
+                expected.append((period, REGIONS[a], REGIONS[b], int(known[a, b]), float(estimate[a, b])))
         assert_rows(queries.unknown_region_allocation(spark, data_dir), expected)
 
     def test_corridors_are_nearest_to_their_own_cluster(self, spark, data_dir, clean):

@@ -16,7 +16,8 @@ def paymart(spark):
 
 
 def exported(folder) -> list[list[str]]:
-    return [row for part in sorted(folder.glob("*.csv")) for row in csv.reader(part.read_text("utf-8").splitlines()[1:])]
+    records = [line for part in sorted(folder.glob("*.csv")) for line in part.read_text("utf-8").splitlines()[1:]]
+    return list(csv.reader(records))
 
 
 def test_a_warehouse_from_its_first_refresh_to_a_revised_report(paymart, tmp_path, caplog):
@@ -47,7 +48,8 @@ def test_a_warehouse_from_its_first_refresh_to_a_revised_report(paymart, tmp_pat
 def test_following_a_folder(paymart, tmp_path):
     pq.write_table(arrow_table([raw_row()], RAW_TYPES), tmp_path / "raw.parquet")
     assert paymart("follow", tmp_path / "raw.parquet", tmp_path / "warehouse", "--job", "clean") == 0
-    assert pq.read_table(tmp_path / "warehouse" / "silver" / "payments_appended")["finalidade"].to_pylist() == ["COMPRA"]
+    appended = pq.read_table(tmp_path / "warehouse" / "silver" / "payments_appended")
+    assert appended["finalidade"].to_pylist() == ["COMPRA"]
 
 
 def test_a_named_query_can_be_saved(paymart, odd_dir, tmp_path):

@@ -60,7 +60,8 @@ def test_strict_integer_takes_nothing_but_signed_digits(check):
 
 def test_exact_sum_survives_a_passing_overflow_and_reports_a_lasting_one(spark):
     top = 2**63 - 1
-    rows = frame(spark, [("a", top), ("a", top), ("a", -top), ("b", top), ("b", 1), ("c", None)], key="string", n="bigint")
+    values = [("a", top), ("a", top), ("a", -top), ("b", top), ("b", 1), ("c", None)]
+    rows = frame(spark, values, key="string", n="bigint")
     sums = rows.coalesce(1).groupBy("key").agg(numbers.exact_sum(F.col("n"), "bigint"))
     assert dict(rows_of(sums)) == {"a": top, "b": None, "c": None}
 

@@ -42,7 +42,9 @@ class TestBronze:
         deliveries = {"a.csv": [HEADER, csv_line(**row)], "b.csv": backwards, "c.csv": ["anomes", "202301"]}
         judged = bronze.judge_lines(lines(spark, deliveries))
         assert rows_of(bronze.loaded_rows(judged), *row) == [tuple(row.values())] * 2
-        assert_rows(bronze.rejected_lines(judged), [("c.csv", 1, "bad_header", "anomes"), ("c.csv", 2, "bad_header", "202301")])
+        assert_rows(
+            bronze.rejected_lines(judged), [("c.csv", 1, "bad_header", "anomes"), ("c.csv", 2, "bad_header", "202301")]
+        )
 
     def test_a_second_load_leaves_the_same_tables(self, spark, warehouse):
         deliveries = lines(spark, {"a.csv": [HEADER, csv_line(), "x"]}).union(lines(spark, {"b.csv": [HEADER]}, 2024))
@@ -61,12 +63,13 @@ class TestSilver:
             "  sul ": "SUL",
             "sul\t": "SUL\t",
         }
-        raw = extract(spark, *[raw_row(pag_regiao=spelling) for spelling in expected]).withColumn("raw", F.col("pag_regiao"))
+        raw = extract(spark, *[raw_row(pag_regiao=text) for text in expected]).withColumn("raw", F.col("pag_regiao"))
         assert dict(rows_of(silver.clean(raw, keep=["raw"]), "raw", "pag_regiao")) == expected
 
     def test_extracts_may_differ_in_column_case_order_and_money_type(self, spark):
         as_text = extract(spark, raw_row(valor="1.234,5"))
-        inferred = as_text.withColumn("valor", F.lit(1234.5)).select([name.upper() for name in reversed(as_text.columns)])
+        other_layout = [name.upper() for name in reversed(as_text.columns)]
+        inferred = as_text.withColumn("valor", F.lit(1234.5)).select(other_layout)
         first, second = silver.clean_all([as_text, inferred]).collect()
         assert first == second and first.valor == money("1234.50")
 
@@ -83,7 +86,8 @@ class TestSilver:
         raw = extract(spark, raw_row(valor="-1,5"), raw_row(anomes=202402), raw_row(valor="?"), raw_row(anomes=None))
         with caplog.at_level(logging.INFO, "paymart"):
             assert silver.load_clean(warehouse, [raw]).count() == 3
-        assert "rows 3, min_anomes 202301, max_anomes 202402, null_valor 1, min_valor -1.50, max_valor 10.00" in caplog.text
+        assert "rows 3, min_anomes 202301, max_anomes 202402" in caplog.text
+        assert "null_valor 1, min_valor -1.50, max_valor 10.00" in caplog.text
 
     def test_only_exact_copies_are_dropped(self, spark, warehouse, caplog):
         raw = extract(spark, raw_row(), raw_row(), raw_row(pag_regiao="sul"))

@@ -1,7 +1,5 @@
 """Repairing and extending a star that other loaders filled."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,10 +47,11 @@ def test_a_new_label_avoids_a_taken_id_and_a_second_upsert_adds_nothing(spark, w
     clean_rows = silver.clean(extract(spark, raw_row(natureza="New")))
     [(usual_id,)] = rows_of(gold.category_members(clean_rows).where("label = 'NEW'"), "member_id")
     squatter = frame(spark, [(usual_id, "misspelt")], **NATURE.types)
-    star = replace(mart, dimensions={**mart.dimensions, NATURE.table: squatter})
+    star = mart.with_dimensions({NATURE.table: squatter})
 
-    [(label, new_id)] = rows_of(maintenance.upsert_categories(star, clean_rows, warehouse).where("is_new"), "label", "member_id")
+    added = maintenance.upsert_categories(star, clean_rows, warehouse).where("is_new")
+    [(label, new_id)] = rows_of(added, "label", "member_id")
     assert label == "NEW" and 0 <= new_id != usual_id
 
-    updated = replace(star, dimensions={**star.dimensions, NATURE.table: warehouse.read(gold.TABLES[NATURE.table])})
+    updated = star.with_dimensions({NATURE.table: warehouse.read(gold.TABLES[NATURE.table])})
     assert maintenance.upsert_categories(updated, clean_rows, Warehouse.temporary(spark)).where("is_new").isEmpty()

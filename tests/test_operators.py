@@ -84,10 +84,13 @@ class TestOrderedScan:
         order = [F.desc("level"), "id"]
         window = Window.partitionBy(*keys).orderBy(*order)
         expected = rows.select(
-            "*", F.sum("amount").over(window), F.lead("amount").over(window), F.dense_rank().over(window.orderBy(order[0]))
+            "*",
+            F.sum("amount").over(window),
+            F.lead("amount").over(window),
+            F.dense_rank().over(window.orderBy(order[0])),
         )
         scanned = ordered_scan(
-            rows, keys, order, running_sum={"sum": "amount"}, next_value={"next": "amount"}, dense_rank={"rank": "level"}
+            rows, keys, order, running_sum={"s": "amount"}, next_value={"n": "amount"}, dense_rank={"r": "level"}
         )
         assert_rows(scanned, expected)
 
@@ -104,7 +107,8 @@ def test_exact_median_equals_the_textbook_one(spark, as_if_large):
         "copies": [2.5] * 200 + [1.0],
         "too small": [1.0, 2.0],
     }
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], key="string", value="double")
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = frame(spark, pairs, key="string", value="double")
     expected = {key: statistics.median(values) for key, values in groups.items() if len(values) >= 3}
     assert dict(rows_of(exact_median(rows, ["key"], "value", min_rows=3))) == expected
 
@@ -115,7 +119,8 @@ class TestSampling:
         rows = frame(spark, values, stratum="string", n="int")
         sample = rows_of(stratified_sample(rows, ["stratum"], 5, seed=1))
 
-        assert Counter((stratum, size) for stratum, _, size in sample) == {("big", 500): 5, ("small", 3): 3, (None, 9): 5}
+        sizes = Counter((stratum, stratum_rows) for stratum, _, stratum_rows in sample)
+        assert sizes == {("big", 500): 5, ("small", 3): 3, (None, 9): 5}
         assert Counter(row[:2] for row in sample) <= Counter(values)
         reordered = frame(spark, values[::-1], stratum="string", n="int").repartition(3)
         assert_rows(stratified_sample(reordered, ["stratum"], 5, seed=1), sample)
@@ -132,7 +137,8 @@ class TestSampling:
 
 
 def test_association_limits_are_inclusive(spark):
-    baskets = frame(spark, [("a", "x", 7), ("a", "y", 7), ("b", "y", 80), ("c & d", "z", 6)], p="string", q="string", n="int")
+    weights = [("a", "x", 7), ("a", "y", 7), ("b", "y", 80), ("c & d", "z", 6)]
+    baskets = frame(spark, weights, p="string", q="string", n="int")
     assert_rows(
         association_rules(baskets, ["p", "q"], "n", min_support=0.07, min_confidence=0.5),
         [
@@ -175,7 +181,8 @@ class TestAllocation:
         return {row[:3]: row[4] for row in rows_of(allocate_unknown(rows, "table", "row", "column", "n"))}
 
     def test_counts_without_a_fitting_cell_are_left_out(self, spark):
-        counts = [("t", "a", "x", 1), ("t", "a", "y", 3), ("t", "a", None, 8), ("t", "b", None, 50), ("u", None, None, 5)]
+        counts = [("t", "a", "x", 1), ("t", "a", "y", 3), ("t", "a", None, 8)]
+        counts += [("t", "b", None, 50), ("u", None, None, 5)]
         assert self.allocate(spark, counts) == pytest.approx({("t", "a", "x"): 3, ("t", "a", "y"): 9})
 
     def test_the_result_is_the_fixed_point_even_when_nearly_all_is_unknown(self, spark):
@@ -206,6 +213,7 @@ class TestKmeans:
 
     @pytest.mark.parametrize("vectors", [[], [[1.0]] * 4, [[0.1], [0.1], [0.1], [0.7]]])
     def test_fewer_different_points_than_clusters(self, spark, vectors):
-        clustered = rows_of(kmeans(frame(spark, [(vector,) for vector in vectors], vector="array<double>"), "vector", 3))
+        points = frame(spark, [(vector,) for vector in vectors], vector="array<double>")
+        clustered = rows_of(kmeans(points, "vector", 3))
         assert len({cluster for _, cluster, _ in clustered}) == len({vector[0] for vector in vectors})
         assert [distance for _, _, distance in clustered] == pytest.approx([0] * len(vectors))

@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from paymart.model import PAYMENTS, RAW_TYPES
+from paymart.model import EXTRACT_TYPES, PAYMENTS, RAW_TYPES
 from paymart.plans import silver
-from paymart.quality import alerts, audit, extracts, integrity, layers, periods, queries
+from paymart.quality import alerts, audit, cleaning, extracts, integrity, layers, overlap, periods, queries
 from paymart.reports import concentration
 from paymart.sources.inputs import read_extracts
 from tests.comparing import assert_rows, rows_of
@@ -32,7 +32,7 @@ def test_an_empty_table_has_a_profile_of_zeros(spark):
 
 def test_variants_point_to_the_commonest_spelling(spark):
     spellings = ["Saúde", "Saúde", "Saude", "Saúde\t", "Lazer", "não disponível", "NAO DISPONIVEL", "Não disponivel"]
-    variants = extracts.label_variants(silver.clean(extract(spark, *[raw_row(finalidade=text) for text in spellings])))
+    variants = cleaning.label_variants(silver.clean(extract(spark, *[raw_row(finalidade=text) for text in spellings])))
     assert dict(rows_of(variants, "label", "suggested_label")) == {
         "SAUDE": "SAÚDE",
         "SAÚDE\t": "SAÚDE",
@@ -43,17 +43,18 @@ def test_variants_point_to_the_commonest_spelling(spark):
 def test_a_row_can_be_reversed_only_once_and_only_within_its_cell(spark):
     reversal = raw_row(valor="-10,00", quantidade=-1)
     rows = extract(spark, raw_row(), reversal, reversal, reversal | {"natureza": "P2P"})
-    assert rows_of(extracts.negative_rows(silver.clean(rows))) == [("202301", 3, 1, -2, money(-20))]
+    assert rows_of(cleaning.negative_rows(silver.clean(rows))) == [("202301", 3, 1, -2, money(-20))]
 
 
 def test_an_extract_delivered_twice_shows_as_doubled_totals(spark):
     raw = extract(spark, raw_row(), raw_row(), raw_row(quantidade=None))
-    assert rows_of(extracts.overlap({"a": raw, "b": raw})) == [(202301, 3, 3, 1, 1, 3, 2)]
-    assert rows_of(extracts.overlap_inflation({"a": raw, "b": raw})) == [("202301", 4, money(60), 2, money(30), 1.0)]
+    assert rows_of(overlap.repeated_rows({"a": raw, "b": raw})) == [(202301, 3, 3, 1, 1, 3, 2)]
+    assert rows_of(overlap.inflation({"a": raw, "b": raw})) == [("202301", 4, money(60), 2, money(30), 1.0)]
 
 
 def test_one_refusal_at_the_gate_does_not_hide_other_verdicts(spark, caplog):
-    datasets = {"late": extract(spark, raw_row(), raw_row(anomes=202501)), "good": extract(spark, raw_row()), "none": extract(spark)}
+    late = extract(spark, raw_row(), raw_row(anomes=202501))
+    datasets = {"late": late, "good": extract(spark, raw_row()), "none": extract(spark)}
     assert rows_of(periods.gate_verdicts(datasets)) == [
         ("late", "202301", "202501", 2, False),
         ("good", "202301", "202301", 1, True),
@@ -68,7 +69,7 @@ class TestTypes:
         assert verdicts.count() == 11
         assert_rows(
             verdicts.where("NOT passed").select("dataset", "column_name", "actual_dtype"),
-            [(name, *column) for name in ("extract_2023", "extract_2024") for column in [("anomes", "int"), ("valor", "string")]],
+            [(name, *column) for name in EXTRACT_TYPES for column in [("anomes", "int"), ("valor", "string")]],
         )
 
     def test_a_missing_column_fails(self, spark):
@@ -113,4 +114,5 @@ def test_faultless_tables_pass_every_check_of_the_audit(spark, warehouse, rows):
     star = star_of(silver.clean(raw))
     findings = audit.run_audit(warehouse, {"raw": raw}, silver.clean(raw), star, concentration.view_rows(star))
     assert rows_of(findings, "failures", "passed") == [(0, True)] * 45
-    assert [warehouse.read(table).count() for table in (audit.ROW_COUNTS, audit.PERIOD_COVERAGE, audit.COLUMN_TYPES)] == [9, 1, 3]
+    listings = (audit.ROW_COUNTS, audit.PERIOD_COVERAGE, audit.COLUMN_TYPES)
+    assert [warehouse.read(table).count() for table in listings] == [9, 1, 3]

@@ -68,7 +68,10 @@ class TestWarehouse:
 
 class TestChanges:
     def add_one(self, warehouse, touched, change_id):
-        return changes.rewrite_partitions(warehouse, SPLIT, change_id, touched, lambda old: old.withColumn("n", old.n + 1))
+        def plus_one(stored):
+            return stored.withColumn("n", stored.n + 1)
+
+        return changes.rewrite_partitions(warehouse, SPLIT, change_id, touched, plus_one)
 
     def test_a_change_is_applied_once_and_only_to_its_partitions(self, warehouse, rows):
         warehouse.overwrite(SPLIT, rows(("a", 1), ("b", 1)))

@@ -98,8 +98,8 @@ def test_daily_quality(warehouse, odd_dir, follow_feed):
 
 
 def test_unknown_labels(spark, warehouse, odd_dir, follow_feed):
-    dimensions = read_mart(spark, odd_dir).dimensions
-    follow_feed(lambda target, stream: feed.start_unknown_labels(target, stream, dimensions), feed.UNKNOWN_LABELS)
+    mart = read_mart(spark, odd_dir)
+    follow_feed(lambda target, stream: feed.start_unknown_labels(target, stream, mart), feed.UNKNOWN_LABELS)
     assert_matches_sql(warehouse.read(feed.UNKNOWN_LABELS), odd_dir, statement("unknown_labels"))
 
 
@@ -143,5 +143,6 @@ def test_csv_files_are_loaded_once(warehouse, data_root, tmp_path, run_with_a_st
     assert_matches_sql(warehouse.read(loads.LEDGER).drop("batch_id"), data_dir, statement("load_ledger"))
     assert_matches_sql(warehouse.read(loads.LANDED_REJECTS).drop("batch_id"), data_dir, statement("rejected_lines"))
     landed = warehouse.read(loads.LANDED_ROWS)
-    assert_matches_sql(landed.select("file_name", "line_no", "extract_year", *RAW_TYPES), data_dir, statement("loaded_lines"))
+    rows = landed.select("file_name", "line_no", "extract_year", *RAW_TYPES)
+    assert_matches_sql(rows, data_dir, statement("loaded_lines"))
     assert_rows(landed.select("batch_id").distinct(), [(0,), (1,)])
