@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.analytics import queries as analytics_queries
@@ -47,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.command(options)
     except refresh.RunStopped as stop:
         logger.info("%s", stop)
-    except (ValueError, TableMissing, FileNotFoundError) as refusal:
+    except (ValueError, TableMissing, FileNotFoundError, AnalysisException) as refusal:
         logger.error("%s", refusal)
         return 1
     return 0

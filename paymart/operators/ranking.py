@@ -1,10 +1,10 @@
-"""Ranks, top lists and shares over rows that are already aggregated.
+"""Ranks, top lists and shares over rows that are already aggregated, so that a group has one row per label.
 
 The largest measure comes first and nulls come last. Where ties have to be broken, labels decide in ascending
 order with nulls last, so that results never depend on the order of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,20 @@ def share_within(group: Sequence[str], measure: str) -> Column:
     return share(F.col(measure), total_within(group, measure))
 
 
+def cumulative_share(group: Sequence[str], measure: str, labels: Sequence[str]) -> Column:
+    """The share that this row and all larger ones of its group hold. It divides exact sums, so it ends at exactly 1."""
+    so_far = F.sum(measure).over(Window.partitionBy(*group).orderBy(*largest_first(measure, *labels)))
+    return share(so_far, total_within(group, measure))
+
+
+def with_concentration(rows: DataFrame, group: Sequence[str], label: str, measures: Mapping[str, str]) -> DataFrame:
+    """Add `<name>_share`, `<name>_rank` and `cumulative_<name>_share` within the group for each named measure."""
+    shares = {f"{name}_share": share_within(group, measure) for name, measure in measures.items()}
+    ranks = {f"{name}_rank": rank_within(group, measure) for name, measure in measures.items()}
+    running = {f"cumulative_{name}_share": cumulative_share(group, each, [label]) for name, each in measures.items()}
+    return rows.withColumns(shares | ranks | running)
+
+
 def top_k(rows: DataFrame, measure: str, labels: Sequence[str], k: int) -> DataFrame:
     """The `k` largest rows, in order. Each task keeps only its own `k`, so nothing is sorted in full."""
     return rows.orderBy(*largest_first(measure, *labels)).limit(k)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paymart.functions.numbers import per_unit
 from paymart.functions.periods import Scope
 from paymart.model import MEASURES, SCOPE, SNAPSHOT_MONTH
-from paymart.operators.ranking import largest_first, pool_minor, top_k, top_ranks
+from paymart.operators.ranking import ascending, largest_first, pool_minor, top_k, top_ranks
 from paymart.operators.star import ROLE, Star
 
 TRANSACTIONS, VALUE = "total_transactions", "total_value_brl"
@@ -46,7 +46,7 @@ def purpose_by_age(star: Star, month: str = SNAPSHOT_MONTH, purposes: int = 6) -
         pool_minor(totals, "purpose", TRANSACTIONS, purposes)
         .groupBy("payer_age_group", F.col("purpose").alias("purpose_group"))
         .agg(F.sum(TRANSACTIONS).alias(TRANSACTIONS))
-        .orderBy("payer_age_group", *largest_first(TRANSACTIONS, "purpose_group"))
+        .orderBy(*ascending("payer_age_group"), *largest_first(TRANSACTIONS, "purpose_group"))
     )
 
 
@@ -59,14 +59,14 @@ def leaders_by_region(star: Star, attribute: str, month: str = SNAPSHOT_MONTH, r
 def top_nature_by_region(star: Star, month: str = SNAPSHOT_MONTH, ranks: int = 4) -> DataFrame:
     """Each payer region's leading natures by value in a month, the largest first."""
     leaders = leaders_by_region(star, "nature", month, ranks).select("payer_region", "nature", VALUE)
-    return leaders.orderBy("payer_region", *largest_first(VALUE, "nature"))
+    return leaders.orderBy(*ascending("payer_region"), *largest_first(VALUE, "nature"))
 
 
 def role_comparison(star: Star, month: str = SNAPSHOT_MONTH, age_group: str = "30–39") -> DataFrame:
     """The transactions that one age group makes and receives in a month, by its own region."""
     members = star.per_role().where("age_group", lambda label: label == age_group)
     totals = totals_by(members, Scope.month(month), "region", ROLE)
-    return totals.select("region", ROLE, TRANSACTIONS).orderBy("region", ROLE)
+    return totals.select("region", ROLE, TRANSACTIONS).orderBy(*ascending("region", ROLE))
 
 
 def average_ticket(star: Star, scope: Scope = SCOPE) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from paymart.functions.periods import Scope
 from paymart.model import PAYMENTS, REGION, SCOPE, TIME
-from paymart.operators.ranking import ascending
+from paymart.operators.ranking import ascending, with_concentration
 from paymart.operators.star import Star
+from paymart.reports.business import TRANSACTIONS, VALUE, totals_by
 from paymart.sources.warehouse import Table, Warehouse
 
 VIEW = Table("gold", "regional_concentration")
@@ -91,6 +92,13 @@ def regional_concentration(view: DataFrame, scope: Scope = SCOPE) -> DataFrame:
     return rows.orderBy("anomes", "role_pt", "value_rank", *ascending("region"))
 
 
+def concentration_by(star: Star, attribute: str, scope: Scope = SCOPE) -> DataFrame:
+    """The figures of `regional_concentration` for the labels of any attribute, per month."""
+    totals = totals_by(star, scope, "anomes", attribute)
+    measures = {"value": VALUE, "transaction": TRANSACTIONS}
+    return with_concentration(totals, ["anomes"], attribute, measures).drop(VALUE, TRANSACTIONS)
+
+
 def concentration_index(view: DataFrame, scope: Scope = SCOPE) -> DataFrame:
     """The Herfindahl-Hirschman index of both measures per month and role, and the region that leads by value.
 

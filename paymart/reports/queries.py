@@ -77,6 +77,11 @@ def regional_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.regional_concentration(concentration.view_rows(read_mart(spark, data_dir)))
 
 
+def purpose_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purpose's monthly share, rank and cumulative share, which shows how little the long tail carries."""
+    return concentration.concentration_by(read_mart(spark, data_dir), "purpose")
+
+
 def concentration_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One concentration figure per month, role and measure, and how far the two measures diverge."""
     return concentration.concentration_index(concentration.view_rows(read_mart(spark, data_dir)))

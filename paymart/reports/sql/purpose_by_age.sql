@@ -11,4 +11,4 @@ SELECT faixa_etaria AS payer_age_group,
        sum(quantidade_transacoes)::BIGINT AS total_transactions
 FROM placed
 GROUP BY ALL
-ORDER BY payer_age_group NULLS FIRST, total_transactions DESC NULLS LAST, purpose_group
+ORDER BY payer_age_group NULLS LAST, total_transactions DESC NULLS LAST, purpose_group

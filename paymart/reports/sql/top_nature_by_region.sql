@@ -4,4 +4,4 @@ FROM (${facts_in_scope}) JOIN mart_region ON id_regiao_pagador = id_regiao JOIN
 WHERE anomes = '202412'
 GROUP BY regiao, natureza
 QUALIFY dense_rank() OVER (PARTITION BY regiao ORDER BY sum(valor_total) DESC NULLS LAST) <= 4
-ORDER BY payer_region NULLS FIRST, total_value_brl DESC NULLS LAST, nature NULLS LAST
+ORDER BY payer_region NULLS LAST, total_value_brl DESC NULLS LAST, nature NULLS LAST

@@ -13,7 +13,7 @@ from paymart.sources.scratch import scratch_path
 
 # Written last into a table's folder. It tells a finished table from the leftovers of a stopped write, and
 # lets a later session register the table with its exact types, even if it is empty.
-_COLUMNS_FILE = "_columns.json"
+_COLUMNS_FILE = ".columns.json"
 
 
 class TableMissing(LookupError):

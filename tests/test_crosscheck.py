@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns, types and rows as its statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paymart.analytics import queries as analytics
@@ -10,98 +12,105 @@ from paymart.reports import queries as reports
 from paymart.streaming import queries as streaming
 from tests.comparing import assert_matches_sql
 
-ORDERED = [
-    (reports.monthly_totals, "monthly_totals"),
-    (reports.payer_age_totals, "payer_age_totals"),
-    (reports.age_pair_flows, "age_pair_flows"),
-    (reports.purpose_by_age, "purpose_by_age"),
-    (reports.top_nature_by_region, "top_nature_by_region"),
-    (reports.usage_patterns, "usage_patterns"),
-    (reports.role_comparison, "role_comparison"),
-    (reports.regional_concentration, "regional_concentration"),
-]
-UNORDERED = [
-    (plans.bronze_csv_ingest, "delivered_raw_rows"),
-    (plans.csv_quarantine, "rejected_lines"),
-    (plans.silver_clean_load, "clean_rows"),
-    (plans.deduplicated_load, "deduplicated_rows"),
-    (plans.raw_quarantine, "quarantined_rows"),
-    (plans.gold_star_build, "star_cells"),
-    (plans.full_refresh, "delivered_concentration"),
-    (plans.refresh_resume, "period_summary"),
-    (plans.month_reload, "reloaded_periods"),
-    (plans.fact_incremental_merge, "merged_cells"),
-    (plans.fact_revision_upsert, "revised_cells"),
-    (plans.revision_history, "cell_versions"),
-    (plans.totals_as_published, "totals_as_published"),
-    (plans.mart_repair, "repaired_fact"),
-    (plans.star_flatten, "wide_table"),
-    (reports.top_purpose_by_region, "top_purpose_by_region"),
-    (reports.regional_flows, "regional_flows"),
-    (reports.channel_totals, "channel_totals"),
-    (reports.average_ticket, "average_ticket"),
-    (reports.concentration_view_publish, "concentration_view"),
-    (reports.concentration_index, "concentration_index"),
-    (reports.segment_net_flows, "segment_net_flows"),
-    (reports.age_flow_matrix, "age_flow_matrix"),
-    (reports.segment_income, "segment_income"),
-    (reports.essential_spending, "essential_spending"),
-    (reports.payer_age_by_month, "payer_age_by_month"),
-    (reports.monthly_growth, "monthly_growth"),
-    (reports.period_rollup, "period_rollup"),
-    (reports.channel_adoption, "channel_adoption"),
-    (quality.extract_profile, "extract_profile"),
-    (quality.age_pair_review, "raw_age_pairs"),
-    (quality.category_spellings, "category_spellings"),
-    (quality.label_variants, "label_variants"),
-    (quality.negative_row_review, "negative_row_review"),
-    (quality.value_cast_audit, "money_conversion"),
-    (quality.age_rule_impact, "age_rule_impact"),
-    (quality.extract_overlap, "extract_overlap"),
-    (quality.overlap_inflation, "overlap_inflation"),
-    (quality.extract_cell_diff, "cell_differences"),
-    (quality.csv_schema_inference, "inferred_types"),
-    (quality.file_lineage, "file_lineage"),
-    (quality.scope_gate, "scope_verdicts"),
-    (quality.period_validity, "period_validity"),
-    (quality.period_coverage, "period_coverage"),
-    (quality.layer_row_counts, "layer_row_counts"),
-    (quality.layer_reconcile, "reconciled_layers"),
-    (quality.fact_grain_check, "repeated_grain"),
-    (quality.orphan_keys, "orphan_ids"),
-    (quality.region_role_check, "region_role_check"),
-    (quality.duplicate_dimension_ids, "repeated_ids"),
-    (quality.age_domain_check, "age_group_usage"),
-    (quality.share_sum_check, "share_sums"),
-    (quality.quality_alerts, "fault_rates"),
-    (quality.quality_audit, "audit_findings"),
-    (analytics.profile_pareto, "profile_pareto"),
-    (analytics.profile_gaps, "profile_gaps"),
-    (analytics.ticket_outliers, "ticket_outliers"),
-    (analytics.usage_association_rules, "usage_rules"),
-    (analytics.volume_forecast, "volume_forecast"),
-    (streaming.stream_file_ingest, "load_ledger"),
-    (streaming.stream_silver_append, "appended_clean_rows"),
-    (streaming.stream_regional_shares, "regional_shares"),
-    (streaming.stream_latest_cells, "latest_cells"),
-    (streaming.stream_month_close, "closing_figures"),
-    (streaming.stream_daily_quality, "feed_by_day"),
-    (streaming.stream_unknown_labels, "unknown_labels"),
-]
+# The queries that also promise the order of their rows, and then the others.
+ORDERED = {
+    reports.monthly_totals: "monthly_totals",
+    reports.payer_age_totals: "payer_age_totals",
+    reports.age_pair_flows: "age_pair_flows",
+    reports.purpose_by_age: "purpose_by_age",
+    reports.top_nature_by_region: "top_nature_by_region",
+    reports.usage_patterns: "usage_patterns",
+    reports.role_comparison: "role_comparison",
+    reports.regional_concentration: "regional_concentration",
+}
+UNORDERED = {
+    plans.bronze_csv_ingest: "delivered_raw_rows",
+    plans.csv_quarantine: "rejected_lines",
+    plans.silver_clean_load: "clean_rows",
+    plans.deduplicated_load: "deduplicated_rows",
+    plans.raw_quarantine: "quarantined_rows",
+    plans.gold_star_build: "star_cells",
+    plans.full_refresh: "delivered_concentration",
+    plans.refresh_resume: "period_summary",
+    plans.month_reload: "reloaded_periods",
+    plans.fact_incremental_merge: "merged_cells",
+    plans.fact_revision_upsert: "revised_cells",
+    plans.revision_history: "cell_versions",
+    plans.totals_as_published: "totals_as_published",
+    plans.mart_repair: "repaired_fact",
+    plans.star_flatten: "wide_table",
+    reports.top_purpose_by_region: "top_purpose_by_region",
+    reports.regional_flows: "regional_flows",
+    reports.channel_totals: "channel_totals",
+    reports.average_ticket: "average_ticket",
+    reports.concentration_view_publish: "concentration_view",
+    reports.purpose_concentration: "purpose_concentration",
+    reports.concentration_index: "concentration_index",
+    reports.segment_net_flows: "segment_net_flows",
+    reports.age_flow_matrix: "age_flow_matrix",
+    reports.segment_income: "segment_income",
+    reports.essential_spending: "essential_spending",
+    reports.payer_age_by_month: "payer_age_by_month",
+    reports.monthly_growth: "monthly_growth",
+    reports.period_rollup: "period_rollup",
+    reports.channel_adoption: "channel_adoption",
+    quality.extract_profile: "extract_profile",
+    quality.age_pair_review: "raw_age_pairs",
+    quality.category_spellings: "category_spellings",
+    quality.label_variants: "label_variants",
+    quality.negative_row_review: "negative_row_review",
+    quality.value_cast_audit: "money_conversion",
+    quality.age_rule_impact: "age_rule_impact",
+    quality.extract_overlap: "extract_overlap",
+    quality.overlap_inflation: "overlap_inflation",
+    quality.extract_cell_diff: "cell_differences",
+    quality.csv_schema_inference: "inferred_types",
+    quality.file_lineage: "file_lineage",
+    quality.scope_gate: "scope_verdicts",
+    quality.period_validity: "period_validity",
+    quality.period_coverage: "period_coverage",
+    quality.layer_row_counts: "layer_row_counts",
+    quality.layer_reconcile: "reconciled_layers",
+    quality.fact_grain_check: "repeated_grain",
+    quality.orphan_keys: "orphan_ids",
+    quality.region_role_check: "region_role_check",
+    quality.duplicate_dimension_ids: "repeated_ids",
+    quality.age_domain_check: "age_group_usage",
+    quality.share_sum_check: "share_sums",
+    quality.quality_alerts: "fault_rates",
+    quality.quality_audit: "audit_findings",
+    analytics.profile_pareto: "profile_pareto",
+    analytics.profile_gaps: "profile_gaps",
+    analytics.ticket_outliers: "ticket_outliers",
+    analytics.usage_association_rules: "usage_rules",
+    analytics.volume_forecast: "volume_forecast",
+    streaming.stream_file_ingest: "load_ledger",
+    streaming.stream_silver_append: "appended_clean_rows",
+    streaming.stream_regional_shares: "regional_shares",
+    streaming.stream_latest_cells: "latest_cells",
+    streaming.stream_month_close: "closing_figures",
+    streaming.stream_daily_quality: "feed_by_day",
+    streaming.stream_unknown_labels: "unknown_labels",
+}
+STATEMENTS = ORDERED | UNORDERED
 
 
-def names(cases):
-    return [query.__name__ for query, _ in cases]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The comparisons of all selected tests. They run side by side, since a query this small mostly waits."""
 
+    def compare(query):
+        assert_matches_sql(query(spark, odd_dir), odd_dir, statement(STATEMENTS[query]), ordered=query in ORDERED)
 
-@pytest.mark.parametrize(("query", "expected"), ORDERED, ids=names(ORDERED))
-def test_same_rows_in_the_same_order(spark, odd_dir, query, expected):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement(expected), ordered=True)
+    selected = [item.callspec.params["query"] for item in request.session.items if item.function is test_same_result]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("query", "expected"), UNORDERED, ids=names(UNORDERED))
-def test_same_rows(spark, odd_dir, query, expected):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, statement(expected))
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_same_result(comparisons, query):
+    comparisons[query].result()
 
 
 def test_an_unknown_statement_is_an_error():

@@ -77,7 +77,7 @@ class TestChanges:
         warehouse.overwrite(SPLIT, rows(("a", 1), ("b", 1)))
         assert [self.add_one(warehouse, rows(("a", 0)), "load/1") for _ in range(2)] == [True, False]
         assert_rows(warehouse.read(SPLIT), [("a", 2), ("b", 1)])
-        assert not list(Path(urlparse(warehouse.location(SPLIT)).path).glob("_changes/staged-*"))
+        assert not list(Path(urlparse(warehouse.location(SPLIT)).path).glob(".changes/staged-*"))
 
     @pytest.mark.parametrize("after", [False, True], ids=["before replacing", "after replacing"])
     def test_a_stopped_change_is_finished_by_the_next_one(self, warehouse, rows, after):
