@@ -62,6 +62,7 @@ def _refresh(options: Namespace) -> None:
         _scope(options),
         snapshot_month=options.snapshot,
         age_rules=options.age_rules,
+        own_years=options.own_years,
         run_id=options.run_id,
         stop_before=options.stop_before,
     )
@@ -102,10 +103,10 @@ def _follow(options: Namespace) -> None:
     types = RAW_TYPES if options.job in ("clean", "shares") else FEED_TYPES
     rows = parquet_stream(warehouse.spark, options.source, types)
     starters = {
-        "clean": lambda: loads.start_clean_append(warehouse, rows, scope, every),
-        "shares": lambda: loads.start_regional_shares(warehouse, [rows], scope, every),
-        "cells": lambda: feed.start_latest_cells(warehouse, rows, scope, every),
-        "close": lambda: feed.start_month_close(warehouse, rows, scope, every=every),
+        "clean": lambda: loads.start_clean_append(warehouse, rows, scope, options.age_rules, every),
+        "shares": lambda: loads.start_regional_shares(warehouse, [rows], scope, options.age_rules, every),
+        "cells": lambda: feed.start_latest_cells(warehouse, rows, scope, options.age_rules, every),
+        "close": lambda: feed.start_month_close(warehouse, rows, scope, options.age_rules, every=every),
         "feed-quality": lambda: feed.start_daily_quality(warehouse, rows, every=every),
         "labels": lambda: feed.start_unknown_labels(warehouse, rows, gold.read_star(warehouse), scope, every),
     }
@@ -182,12 +183,13 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     rebuild = command(_refresh, source, stored, ages, snapshot)
+    rebuild.add_argument("--own-years", action="store_true", help="take each year only from its own extract")
     rebuild.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
     rebuild.add_argument("--stop-before", choices=refresh.STEPS, help="end the run when it gets to this step")
     command(_merge, source, stored, ages).add_argument("--load-id", required=True, help="a name for this extract")
     command(_revise, source, stored, ages)
     command(_reload, source, stored, ages, output)
-    follow = command(_follow, source, stored)
+    follow = command(_follow, source, stored, ages)
     follow.add_argument("--job", required=True, choices=_STREAMING_JOBS)
     follow.add_argument("--every", help='keep running and look for files this often, such as "5 minutes"')
     command(_totals, stored, output).add_argument("attributes", nargs="+", help="such as anomes or payer_region")

@@ -37,6 +37,11 @@ class Scope:
         """The scope of a single month."""
         return cls(period, period)
 
+    @classmethod
+    def year(cls, year: int) -> Scope:
+        """The scope of a calendar year."""
+        return cls(f"{year}01", f"{year}12")
+
     @property
     def month_count(self) -> int:
         """The number of calendar months in the scope."""

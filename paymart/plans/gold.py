@@ -19,7 +19,7 @@ from paymart.operators.star import Dimension, Link, Star
 from paymart.plans.silver import to_cells
 from paymart.quality.integrity import key_faults
 from paymart.quality.periods import require_scope
-from paymart.sources import files
+from paymart.sources import changes, files
 from paymart.sources.scratch import materialize, scratch_scope
 from paymart.sources.warehouse import Table, TableMissing, Warehouse
 
@@ -115,9 +115,7 @@ def add_members(warehouse: Warehouse, cells: DataFrame) -> None:
     """
 
     def extend(dimension: Dimension) -> None:
-        table = TABLES[dimension.table]
-        known = warehouse.read(table).select(dimension.key)
-        warehouse.append(table, PAYMENTS.members(dimension, cells).join(known, dimension.key, "left_anti"))
+        changes.append_unseen(warehouse, TABLES[dimension.table], PAYMENTS.members(dimension, cells), [dimension.key])
 
     concurrently(warehouse.spark, [partial(extend, dimension) for dimension in PAYMENTS.dimensions])
 

@@ -20,7 +20,7 @@ from paymart.sources.warehouse import Table, Warehouse
 
 APPLIED_REVISIONS = Table("gold", "applied_revisions", partition="anomes", regroup=True)
 
-# What last changed a fact row: a merged extract, which inserted or updated it, or a revision. Null since the build.
+# How a fact row has changed since the build: the last extract merged into it, with its outcome, and the last revision.
 TRACE_TYPES = {"load_id": "string", "outcome": "string", "revision_id": "bigint"}
 
 
@@ -80,14 +80,13 @@ def apply_revisions(
     order, and an older revision never undoes a newer one.
     """
     incoming = revisions.usable_revisions(feed, scope, age_rules)
-    no_load = [F.lit(None).cast("string").alias(name) for name in ("load_id", "outcome")]
     _open_for_changes(warehouse)
     with scratch_scope(warehouse.spark):
         known = changes.stored_partitions(warehouse, APPLIED_REVISIONS, incoming)
         newer = materialize(revisions.superseding(incoming, known))
         gold.add_members(warehouse, newer.where(~F.col("withdrawn")))
         rows = PAYMENTS.with_ids(newer).select(
-            *PAYMENTS.fact_types, *no_load, "revision_id", F.col("withdrawn").alias(changes.DELETED)
+            *PAYMENTS.fact_types, "revision_id", F.col("withdrawn").alias(changes.DELETED)
         )
         changes.upsert(warehouse, gold.FACT, f"revisions-{uuid.uuid4().hex}", rows, PAYMENTS.keys)
         warehouse.append(APPLIED_REVISIONS, newer)

@@ -79,7 +79,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh with half of the star written, resume it, and summarise the stored tables by period."""
-    warehouse, extracts = Warehouse.temporary(spark), read_extracts(spark, data_dir)
+    warehouse, extracts = Warehouse.temporary(spark), read_extracts(spark, data_dir).values()
     stopped = refresh.Run(warehouse, stop_before="fact")
     with suppress(refresh.RunStopped):
         refresh.refresh_model(stopped, extracts)
@@ -92,7 +92,7 @@ def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     older, newer = read_extracts(spark, data_dir).values()
     silver.load_clean(warehouse, [older])
-    return incremental.reload_periods(warehouse, newer, Scope("202401", "202412"))
+    return incremental.reload_periods(warehouse, newer, Scope.year(2024))
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -75,13 +75,13 @@ class Refreshed:
 
 
 def refresh_model(
-    run: Run, extracts: Mapping[str, DataFrame], scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
+    run: Run, extracts: Iterable[DataFrame], scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
 ) -> None:
     """Take raw tables to the clean table and from there to a published star, skipping what the run has finished."""
     warehouse = run.warehouse
 
     def clean() -> None:
-        require_scope("clean", silver.load_clean(warehouse, extracts.values(), scope, age_rules), scope)
+        require_scope("clean", silver.load_clean(warehouse, extracts, scope, age_rules), scope)
 
     @cache
     def star() -> Star:
@@ -101,12 +101,15 @@ def full_refresh(
     *,
     snapshot_month: str | None = None,
     age_rules: AgeRules = AGE_RULES,
+    own_years: bool = False,
     run_id: str | None = None,
     stop_before: str | None = None,
 ) -> Refreshed:
     """Go from the deliveries in the folder `source` to raw, clean and star tables, the view, the audit and the reports.
 
-    The snapshot month is the last one in scope unless it is given. Repeat a `run_id` to resume that run.
+    The snapshot month is the last one in scope unless it is given. With `own_years`, an extract only speaks for
+    the year that it was requested for, so overlapping extracts cannot inflate the totals. Repeat a `run_id` to
+    resume that run.
     """
     spark, run = warehouse.spark, Run(warehouse, run_id, stop_before)
     with scratch_scope(spark):
@@ -114,7 +117,7 @@ def full_refresh(
     if not years:
         raise FileNotFoundError(f"nothing has been delivered to {source}")
     extracts = {table.name: warehouse.read(table) for table in map(bronze.raw_table, years)}
-    refresh_model(run, extracts, scope, age_rules)
+    refresh_model(run, _own_years(warehouse, years) if own_years else extracts.values(), scope, age_rules)
 
     star = gold.read_star(warehouse)
     view = concentration.publish_view(warehouse)
@@ -131,3 +134,7 @@ def full_refresh(
 
     run.step("reports", audit_and_report)
     return Refreshed(star, view, warehouse.read(audit.FINDINGS), report_folder)
+
+
+def _own_years(warehouse: Warehouse, years: Iterable[int]) -> list[DataFrame]:
+    return [Scope.year(year).filter(warehouse.read(bronze.raw_table(year)), "anomes") for year in years]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from paymart.functions.numbers import as_written
 from paymart.model import NOT_INFORMED
 from paymart.operators.frames import stack
+from paymart.sources.changes import append_unseen
 from paymart.sources.warehouse import Table, Warehouse
 
 FAULT_RATES = Table("quality", "fault_rates")
@@ -51,7 +52,5 @@ def monitor(warehouse: Warehouse, clean_rows: DataFrame, rules: Mapping[str, Rul
     """Store and return the current `fault_rates`, and add to the alerts those that were not raised before."""
     rates = warehouse.overwrite(FAULT_RATES, fault_rates(clean_rows, rules))
     raised = rates.where("alert").drop("alert").withColumn("raised_at", F.current_timestamp())
-    if warehouse.exists(ALERTS):
-        raised = raised.join(warehouse.read(ALERTS), ["anomes", "rule_name"], "left_anti")
-    warehouse.append(ALERTS, raised)
+    append_unseen(warehouse, ALERTS, raised, ["anomes", "rule_name"])
     return rates

@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
+from weakref import WeakValueDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -45,12 +47,14 @@ class Warehouse:
     may write a given table.
     """
 
+    # The warehouse whose files each catalog name stands for at present; two warehouses may have the same name.
+    _holders: ClassVar[WeakValueDictionary[str, Warehouse]] = WeakValueDictionary()
+
     def __init__(self, spark: SparkSession, root: str, name: str = "paymart", file_format: str = "parquet") -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.name = name
         self.file_format = file_format
-        self._registered: set[Table] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -76,7 +80,7 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table's rows, read by name from the catalog."""
         columns = self._required_columns(table)
-        if table in self._registered:
+        if self._is_registered(table):
             self.spark.catalog.refreshTable(self.identifier(table))
         else:
             self.register(table)
@@ -106,8 +110,7 @@ class Warehouse:
 
     def empty_partition(self, table: Table, value: str | int) -> None:
         """Take all rows out of one partition."""
-        nothing = self.read(table).drop(table.partition).dtypes
-        nulls = ", ".join(f"CAST(NULL AS {dtype})" for _, dtype in nothing)
+        nulls = ", ".join("NULL" for name in self.read(table).columns if name != table.partition)
         partition = f"{_quoted(table.partition)} = {_text_literal(str(value))}"
         self.spark.sql(f"INSERT OVERWRITE {self.identifier(table)} PARTITION ({partition}) SELECT {nulls} WHERE false")
 
@@ -122,11 +125,11 @@ class Warehouse:
     def register(self, table: Table) -> None:
         """Enter a finished table in the catalog."""
         self.attach(table, self.location(table), self._required_columns(table))
-        self._registered.add(table)
+        self._holders[self.identifier(table)] = self
 
     def unregister(self, table: Table) -> None:
         """Take the table out of the catalog. Its files stay."""
-        self._registered.discard(table)
+        self._holders.pop(self.identifier(table), None)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
 
     def attach(self, table: Table, path: str, types: Mapping[str, str]) -> None:
@@ -148,6 +151,9 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(view)} AS {query}")
         return self.spark.table(self.identifier(view))
 
+    def _is_registered(self, table: Table) -> bool:
+        return self._holders.get(self.identifier(table)) is self
+
     def _namespace(self, table: Table) -> str:
         return _quoted(f"{self.name}_{table.layer}")
 
@@ -168,7 +174,7 @@ class Warehouse:
             writer.save()
         else:
             self.write_unregistered(table, rows)
-        if table not in self._registered:
+        if not self._is_registered(table):
             self.register(table)
         elif table.partition:
             self.spark.catalog.recoverPartitions(self.identifier(table))

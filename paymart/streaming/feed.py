@@ -1,4 +1,8 @@
-"""Following the revision feed. Its messages come out of order, some twice, and none counts as too late."""
+"""Following the revision feed. Its messages come out of order, some twice, and none counts as too late.
+
+Without a watermark, `dropDuplicates` would hold every message id in its state for ever. The jobs that must count a
+message once log it in a table instead, and recompute their figures for the partitions that a batch touches.
+"""
 
 from functools import partial
 
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart.functions.periods import Scope, first_day, is_calendar_month
-from paymart.model import CELL, PAYMENTS, SCOPE
+from paymart.model import AGE_RULES, CELL, PAYMENTS, SCOPE, AgeRules
 from paymart.operators.frames import concurrently, union_tagged
 from paymart.operators.joins import lookup
 from paymart.operators.star import Star
@@ -15,7 +19,7 @@ from paymart.plans import gold, revisions, silver
 from paymart.sources import changes
 from paymart.sources.scratch import materialize
 from paymart.sources.warehouse import Table, Warehouse
-from paymart.streaming.runtime import append_unseen, for_each_batch
+from paymart.streaming.runtime import for_each_batch
 
 LATEST_CELLS = Table("gold", "latest_cells", partition="anomes", regroup=True)
 CLOSING_FIGURES = Table("gold", "closing_figures", partition="anomes", regroup=True)
@@ -28,13 +32,17 @@ UNKNOWN_LABELS = Table("quality", "unknown_labels", partition="dimension", regro
 
 
 def start_latest_cells(
-    warehouse: Warehouse, feed: DataFrame, scope: Scope = SCOPE, every: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    scope: Scope = SCOPE,
+    age_rules: AgeRules = AGE_RULES,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of the current figures of every cell that has not been withdrawn.
 
     The state is each cell's last revision, withdrawals included, so an older one that comes late changes nothing.
     """
-    latest = revisions.latest(revisions.usable_revisions(feed, scope).drop("received_at"))
+    latest = revisions.latest(revisions.usable_revisions(feed, scope, age_rules).drop("received_at"))
 
     def apply(updated: DataFrame, batch_id: int) -> None:
         # The batch's own session has adaptive execution switched off, so the merge runs in the warehouse's.
@@ -45,7 +53,12 @@ def start_latest_cells(
 
 
 def start_month_close(
-    warehouse: Warehouse, feed: DataFrame, scope: Scope = SCOPE, months_open: int = 3, every: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    scope: Scope = SCOPE,
+    age_rules: AgeRules = AGE_RULES,
+    months_open: int = 3,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each month's figures as of its closing date, and file the revisions received after that date apart.
 
@@ -59,14 +72,14 @@ def start_month_close(
         arrived = materialize(batch.distinct(), warehouse.spark)
 
         def enter(book: Table, belongs: Column) -> DataFrame:
-            append_unseen(warehouse, book, arrived.where(belongs), ["revision_id"])
+            changes.append_unseen(warehouse, book, arrived.where(belongs), ["revision_id"])
             return changes.stored_partitions(warehouse, book, arrived)
 
         entries = [partial(enter, ON_TIME_REVISIONS, ~is_late), partial(enter, LATE_REVISIONS, is_late)]
         on_time, late = concurrently(warehouse.spark, entries)
         warehouse.replace_partitions(CLOSING_FIGURES, _closing_figures(on_time, late, closing_date))
 
-    monthly = revisions.usable_revisions(feed, scope).where(is_calendar_month(F.col("anomes")))
+    monthly = revisions.usable_revisions(feed, scope, age_rules).where(is_calendar_month(F.col("anomes")))
     return for_each_batch(monthly, warehouse, CLOSING_FIGURES, every, close)
 
 
@@ -92,7 +105,7 @@ def start_daily_quality(
     def monitor(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(*messages.columns).count().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         arrived = materialize(counted, warehouse.spark)
-        append_unseen(warehouse, FEED_DELIVERIES, arrived, ["revision_id", "batch_id"])
+        changes.append_unseen(warehouse, FEED_DELIVERIES, arrived, ["revision_id", "batch_id"])
         logged = changes.stored_partitions(warehouse, FEED_DELIVERIES, arrived)
         once = logged.groupBy(*messages.columns).agg(F.sum("count").alias("count"))
         days = once.groupBy("published_month", "published_day").agg(
@@ -114,7 +127,7 @@ def start_unknown_labels(
     def report(batch: DataFrame, _: int) -> None:
         strangers = lookup(batch, known, ["dimension", "label"], "left_anti")
         arrived = materialize(strangers.distinct(), warehouse.spark)
-        append_unseen(warehouse, LABEL_SIGHTINGS, arrived, ["dimension", "revision_id"])
+        changes.append_unseen(warehouse, LABEL_SIGHTINGS, arrived, ["dimension", "revision_id"])
         sightings = changes.stored_partitions(warehouse, LABEL_SIGHTINGS, arrived)
         unknown = sightings.groupBy("dimension", "label").agg(
             F.count("*").alias("revisions"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paymart.functions.periods import Scope
-from paymart.model import SCOPE
+from paymart.model import AGE_RULES, SCOPE, AgeRules
 from paymart.operators.frames import concurrently, stack, union_tagged
 from paymart.operators.ranking import share_within
 from paymart.plans import bronze, silver
@@ -52,24 +52,32 @@ def start_file_ingest(warehouse: Warehouse, source: str, every: str | None = Non
 
 
 def start_clean_append(
-    warehouse: Warehouse, raw: DataFrame, scope: Scope = SCOPE, every: str | None = None
+    warehouse: Warehouse,
+    raw: DataFrame,
+    scope: Scope = SCOPE,
+    age_rules: AgeRules = AGE_RULES,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Clean raw rows as they come, however late. Spark's file sink logs its files, so each row is appended once."""
-    rows = silver.clean(raw, scope)
+    rows = silver.clean(raw, scope, age_rules)
     warehouse.declare(APPENDED_CLEAN, dict(rows.dtypes))
     writer = checkpointed(rows, warehouse, APPENDED_CLEAN, every)
     return writer.format(warehouse.file_format).start(warehouse.location(APPENDED_CLEAN))
 
 
 def start_regional_shares(
-    warehouse: Warehouse, extracts: Iterable[DataFrame], scope: Scope = SCOPE, every: str | None = None
+    warehouse: Warehouse,
+    extracts: Iterable[DataFrame],
+    scope: Scope = SCOPE,
+    age_rules: AgeRules = AGE_RULES,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep each region's monthly totals and national shares current, as payer and as receiver.
 
     The state is one row per period, role and region. That is small enough to keep for ever, so no row is too late.
     """
     roles = stack("papel", {"Pagador": {"regiao": "pag_regiao"}, "Recebedor": {"regiao": "rec_regiao"}})
-    sides = silver.clean_all(extracts, scope).select("anomes", roles, "quantidade", "valor")
+    sides = silver.clean_all(extracts, scope, age_rules).select("anomes", roles, "quantidade", "valor")
     totals = sides.groupBy("anomes", "papel", "regiao").agg(*silver.clean_totals())
     shares = {
         "transaction_share": share_within(["anomes", "papel"], "total_transactions"),

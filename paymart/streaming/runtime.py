@@ -1,12 +1,12 @@
 """Sources, triggers and checkpoints that the streaming jobs share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paymart.sources import changes, files
+from paymart.sources import files
 from paymart.sources.inputs import schema_text
 from paymart.sources.scratch import scratch_scope
 from paymart.sources.warehouse import Table, Warehouse
@@ -67,14 +67,3 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
-
-def append_unseen(warehouse: Warehouse, log: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose keys the partitioned `log` lacks, which makes redeliveries and repeated batches harmless.
-
-    `rows` are unique by their keys, and a key always comes with the same partition value. Unlike the state of
-    `dropDuplicates`, a table can remember keys for ever, and only the partitions that the batch touches are read.
-    """
-    if warehouse.exists(log):
-        rows = rows.join(changes.stored_partitions(warehouse, log, rows), list(keys), "left_anti")
-    warehouse.append(log, rows)

@@ -15,7 +15,7 @@ from tests.samples import extract, money, raw_row
 
 @pytest.fixture
 def extracts(spark):
-    return {"older": extract(spark, raw_row(), raw_row()), "newer": extract(spark, raw_row(anomes=202401))}
+    return [extract(spark, raw_row(), raw_row()), extract(spark, raw_row(anomes=202401))]
 
 
 def data_files(warehouse: Warehouse, layer: str) -> set[Path]:
@@ -23,7 +23,7 @@ def data_files(warehouse: Warehouse, layer: str) -> set[Path]:
 
 
 def test_a_run_stopped_while_it_writes_the_fact_resumes_without_redoing_the_clean_table(spark, warehouse, extracts):
-    refresh.refresh_model(refresh.Run(warehouse, "yesterday"), {"older": extracts["older"]})
+    refresh.refresh_model(refresh.Run(warehouse, "yesterday"), extracts[:1])
     with stopping_at(Warehouse, "_record_columns", only_with=gold.FACT), pytest.raises(Stopped):
         refresh.refresh_model(refresh.Run(warehouse, "today"), extracts)
 
@@ -46,7 +46,7 @@ def test_a_run_stopped_while_it_writes_the_fact_resumes_without_redoing_the_clea
 
 def test_a_refresh_without_rows_in_scope_stops_before_modelling(spark, warehouse):
     with pytest.raises(OutOfScope):
-        refresh.refresh_model(refresh.Run(warehouse), {"old": extract(spark, raw_row(anomes=201901))})
+        refresh.refresh_model(refresh.Run(warehouse), [extract(spark, raw_row(anomes=201901))])
     assert warehouse.read(silver.CLEAN).isEmpty() and not data_files(warehouse, "gold")
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from paymart.sources import changes, exports, scratch
+from paymart.operators.frames import concurrently
+from paymart.sources import changes, exports, files, scratch
 from paymart.sources.deliveries import read_lines
 from paymart.sources.inputs import read_raw_rows
 from paymart.sources.warehouse import SchemaChangeRefused, Table, TableMissing, Warehouse
@@ -51,6 +52,11 @@ class TestWarehouse:
         assert found.dtypes == [("part", "string"), ("n", "int")]
         assert_rows(found, values)
 
+    def test_warehouses_with_the_same_name_do_not_mix(self, spark, warehouse, rows, tmp_path):
+        warehouse.overwrite(PLAIN, rows(("mine", 1)))
+        Warehouse(spark, str(tmp_path), warehouse.name).overwrite(PLAIN, rows(("other", 2)))
+        assert rows_of(warehouse.read(PLAIN)) == [("mine", 1)]
+
     def test_a_failed_write_leaves_no_table(self, spark, warehouse):
         failing = spark.range(0, 8, 1, 4).where(F.assert_true(F.col("id") < 7).isNull())
         with pytest.raises(SparkRuntimeException):
@@ -88,6 +94,14 @@ class TestChanges:
         assert not self.add_one(warehouse, rows(("a", 0)), "first")
         assert rows_of(warehouse.read(SPLIT)) == [("a", 3)]
 
+    @pytest.mark.parametrize("table", [PLAIN, SPLIT], ids=["plain", "split"])
+    def test_rows_that_a_killed_append_left_behind_are_not_doubled(self, warehouse, rows, table):
+        warehouse.overwrite(table, rows(("a", 1)))
+        finished_task = f"{warehouse.location(table)}/_temporary/0/task_202401010000_0001_m_000000"
+        rows(("b", 2)).write.parquet(finished_task, partitionBy=table.partition)
+        changes.append_unseen(warehouse, table, rows(("a", 1), ("b", 2), ("b", 3)), ["n"])
+        assert_rows(warehouse.read(table), [("a", 1), ("b", 2), ("b", 3)])
+
     def test_an_upsert_can_empty_a_partition(self, warehouse, rows):
         warehouse.overwrite(SPLIT, rows(("it's", 1), ("b", 1), ("b", 2)))
         edits = rows(("it's", 1), ("b", 1), ("c", 5), ("d", 1)).withColumn(changes.DELETED, F.col("n") == 1)
@@ -100,6 +114,13 @@ class TestScratch:
         names = scratch.materialize(spark.range(3)).inputFiles()
         assert names and all(urlparse(name).path.startswith(spark.conf.get("spark.checkpoint.dir")) for name in names)
 
+    def test_a_scope_frees_only_what_was_made_within_it(self, spark):
+        outside = scratch.materialize(spark.range(3))
+        with scratch.scratch_scope(spark):
+            (inside,) = concurrently(spark, [lambda: scratch.materialize(outside).inputFiles()])
+        assert inside and not any(files.exists(spark, name) for name in inside)
+        assert outside.count() == 3
+
     def test_a_cluster_without_a_shared_folder_is_refused(self):
         cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
