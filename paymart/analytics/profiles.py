@@ -1,6 +1,6 @@
 """Payment profiles: which carry the money, which fill the rows, how many there are, and when they go missing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.numbers import share
@@ -36,17 +36,11 @@ def pareto(clean_rows: DataFrame) -> DataFrame:
 
 def gaps(clean_rows: DataFrame) -> DataFrame:
     """Each run of calendar months in which a profile has no row, between two months in which it has."""
-    period = F.col("anomes")
-    # A set of months cannot outgrow the scope, however many rows the profile has.
-    months = F.sort_array(F.collect_set(month_number(period)))
+    period, seen, seen_again = F.col("anomes"), F.col("seen"), F.col("seen_again")
     present = to_cells(clean_rows).select(*PROFILE, period).distinct().where(is_calendar_month(period))
-    steps = (
-        present.groupBy(*PROFILE)
-        .agg(months.alias("months"))
-        .select(*PROFILE, "months", F.posexplode("months").alias("index", "seen"))
-        .withColumn("seen_again", F.get("months", F.col("index") + 1))
-    )
-    seen, seen_again = F.col("seen"), F.col("seen_again")
+    # A window holds one row per month, however many rows the profile has.
+    next_month = F.lead(seen).over(Window.partitionBy(*PROFILE).orderBy(seen))
+    steps = present.withColumn("seen", month_number(period)).withColumn("seen_again", next_month)
     return steps.where(seen_again > seen + 1).select(
         *PROFILE,
         period_of(seen + 1).alias("gap_start"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.keys import fingerprint
 from paymart.model import CELL, PROFILE
+from paymart.operators.frames import with_costly_columns
 from paymart.operators.joins import lookup
 from paymart.operators.median import exact_median
 from paymart.plans.silver import to_cells
@@ -15,7 +16,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def with_ticket(clean_rows: DataFrame) -> DataFrame:
     """The clean rows whose value and quantity are both positive, with their `ticket`."""
-    priced = clean_rows.where("valor > 0 AND quantidade > 0")
+    priced = with_costly_columns(clean_rows, {"valor": F.col("valor")}).where("valor > 0 AND quantidade > 0")
     return priced.withColumn("ticket", F.col("valor").cast("double") / F.col("quantidade"))
 
 

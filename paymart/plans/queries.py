@@ -12,7 +12,7 @@ from paymart.plans import bronze, gold, incremental, maintenance, refresh, revis
 from paymart.plans.silver import read_clean
 from paymart.quality import layers
 from paymart.sources.deliveries import read_lines
-from paymart.sources.inputs import read_extracts, read_mart, read_table
+from paymart.sources.inputs import read_extracts, read_mart, read_raw_rows, read_table
 from paymart.sources.warehouse import Warehouse
 
 
@@ -34,12 +34,12 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extracts as one typed and standardised table of the periods in scope."""
-    return silver.load_clean(Warehouse.temporary(spark), read_extracts(spark, data_dir).values())
+    return silver.load_clean(Warehouse.temporary(spark), [read_raw_rows(spark, data_dir)])
 
 
 def deduplicated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table with every raw row once, so that overlapping extracts don't inflate it."""
-    return silver.load_deduplicated(Warehouse.temporary(spark), read_extracts(spark, data_dir).values())
+    return silver.load_deduplicated(Warehouse.temporary(spark), [read_raw_rows(spark, data_dir)])
 
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh with half of the star written, resume it, and summarise the stored tables by period."""
-    warehouse, extracts = Warehouse.temporary(spark), read_extracts(spark, data_dir).values()
+    warehouse, extracts = Warehouse.temporary(spark), [read_raw_rows(spark, data_dir)]
     stopped = refresh.Run(warehouse, stop_before="fact")
     with suppress(refresh.RunStopped):
         refresh.refresh_model(stopped, extracts)

@@ -1,6 +1,6 @@
 """Checks across the raw, clean and star layers."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,7 @@ def check_types(datasets: Mapping[str, DataFrame], expected: Mapping[str, str])
     return literal_rows(next(iter(datasets.values())).sparkSession, verdicts, types)
 
 
-def reconcile(extracts: Mapping[str, DataFrame], clean_rows: DataFrame, star: Star, scope: Scope = SCOPE) -> DataFrame:
+def reconcile(extracts: Iterable[DataFrame], clean_rows: DataFrame, star: Star, scope: Scope = SCOPE) -> DataFrame:
     """Rows, transactions and value of each period in all three layers, with a `status`.
 
     A period in scope is `balanced` if cleaning kept all its rows and both measures agree everywhere, and otherwise
@@ -49,8 +49,7 @@ def reconcile(extracts: Mapping[str, DataFrame], clean_rows: DataFrame, star: St
     """
     period = F.col("anomes")
     raw = union_all(
-        extract.select(period.cast("string"), "quantidade", money_of(extract).alias("valor"))
-        for extract in extracts.values()
+        extract.select(period.cast("string"), "quantidade", money_of(extract).alias("valor")) for extract in extracts
     )
     layers = [_figures("raw", raw), _figures("clean", clean_rows), _fact_figures(star)]
     names = [f"{layer}_{figure}" for figure in ("rows", "transactions", "value") for layer in ("raw", "clean", "fact")]

@@ -11,7 +11,7 @@ from paymart.plans.silver import read_clean
 from paymart.quality import alerts, audit, cleaning, deliveries, extracts, integrity, layers, overlap, periods
 from paymart.reports import concentration
 from paymart.sources.deliveries import read_lines
-from paymart.sources.inputs import read_extracts, read_mart, read_table
+from paymart.sources.inputs import read_extracts, read_mart, read_raw_rows, read_table
 from paymart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -113,8 +113,8 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table and the star, then check that no period lost or gained anything on the way."""
-    warehouse, raw = Warehouse.temporary(spark), read_extracts(spark, data_dir)
-    clean_rows = silver.load_clean(warehouse, raw.values())
+    warehouse, raw = Warehouse.temporary(spark), [read_raw_rows(spark, data_dir)]
+    clean_rows = silver.load_clean(warehouse, raw)
     return layers.reconcile(raw, clean_rows, gold.store_model(warehouse, clean_rows))
 
 

@@ -82,7 +82,7 @@ def test_reconciliation_finds_lost_and_doubled_rows(spark):
     raw = extract(spark, *[raw_row(anomes=period) for period in (202301, 202302, 202303, 202501, None)])
     clean_rows = silver.clean(raw).where("anomes != '202302'")
     star = star_of(clean_rows.union(clean_rows.where("anomes = '202303'")))
-    assert dict(rows_of(layers.reconcile({"raw": raw}, clean_rows, star), "anomes", "status")) == {
+    assert dict(rows_of(layers.reconcile([raw], clean_rows, star), "anomes", "status")) == {
         "202301": "balanced",
         "202302": "differs",
         "202303": "differs",
