@@ -62,6 +62,7 @@ def _refresh(options: Namespace) -> None:
         _scope(options),
         snapshot_month=options.snapshot,
         age_rules=options.age_rules,
+        mend_lines=options.mend_lines,
         own_years=options.own_years,
         run_id=options.run_id,
         stop_before=options.stop_before,
@@ -183,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     rebuild = command(_refresh, source, stored, ages, snapshot)
+    rebuild.add_argument("--mend-lines", action="store_true", help="load lines with an unquoted decimal comma")
     rebuild.add_argument("--own-years", action="store_true", help="take each year only from its own extract")
     rebuild.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
     rebuild.add_argument("--stop-before", choices=refresh.STEPS, help="end the run when it gets to this step")

@@ -25,6 +25,11 @@ def locale_decimal(
     return F.when(text.isNotNull(), F.coalesce(number, failure))
 
 
+def has_decimal_dot(text: Column) -> Column:
+    """Whether the text has no comma and ends in a dot and one or two digits, white space aside."""
+    return ~text.contains(",") & text.rlike(r"\.\s*[0-9]\s*(?:[0-9]\s*)?\z")
+
+
 def strict_integer(text: Column, dtype: str) -> Column:
     """An optionally signed digit string as `dtype`; null for any other text, padded text included."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(dtype))

@@ -28,8 +28,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's uncompressed size, as counted over its rows, is within the session's limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    """Whether the table's `size_in_bytes` is within the session's limit."""
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return size_in_bytes(table) <= int(limit)
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """The table's uncompressed size, counted over its rows. File sizes can be hundreds of times smaller."""
     fixed_bytes = 16 * len(table.columns)
     variable_bytes = [
         f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
@@ -37,7 +42,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         if not isinstance(field.dataType, NumericType)
     ]
     row_bytes = " + ".join([f"{fixed_bytes}L", *variable_bytes])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.operators.frames import literal_rows
-from paymart.operators.joins import lookup
+from paymart.operators.joins import lookup, size_in_bytes
 from paymart.sources.scratch import materialize
 
 
 def stationary_scores(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_graph_edges: int = 100_000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_graph_bytes: int = 16 * 1024**2
 ) -> DataFrame:
     """The `score` of each `node`, given one row per text `source` and `target` with a `weight`.
 
     With probability `damping` the walk follows an edge of positive weight, chosen in proportion to it; otherwise, or
     if there is none, it jumps to any node. Other edges only name nodes. The scores' errors sum to about `tolerance`.
 
-    A step on the cluster costs a few jobs whatever the size of the graph, so one that counts at most
-    `small_graph_edges` edges is iterated in memory instead.
+    A step on the cluster costs a few jobs whatever the size of the graph, so one that measures at most
+    `small_graph_bytes` is iterated in memory instead.
     """
     edges = materialize(edges.selectExpr("source", "target", "greatest(CAST(weight AS double), 0D) AS weight"))
-    iterate = _visits_in_memory if edges.count() <= small_graph_edges else _visits_by_joins
+    iterate = _visits_in_memory if size_in_bytes(edges) <= small_graph_bytes else _visits_by_joins
     # Jumps reach all nodes alike, so scores are proportional to the solution of visits = 1 + damping * inflow.
     # Each step of that recurrence shrinks the error by at least the damping factor.
     visits = iterate(edges, damping, math.ceil(math.log(tolerance) / math.log(damping)))

@@ -32,6 +32,12 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).overwrite(bronze.REJECTED_LINES, rejected)
 
 
+def csv_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that an unquoted decimal comma broke, as they should read and as they came."""
+    mended = bronze.mend_lines(read_lines(spark, data_dir)).where("line_text != delivered_text")
+    return mended.drop("extract_year")
+
+
 def silver_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the extracts as one typed and standardised table of the periods in scope."""
     return silver.load_clean(Warehouse.temporary(spark), [read_raw_rows(spark, data_dir)])

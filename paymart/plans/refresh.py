@@ -101,19 +101,28 @@ def full_refresh(
     *,
     snapshot_month: str | None = None,
     age_rules: AgeRules = AGE_RULES,
+    mend_lines: bool = False,
     own_years: bool = False,
     run_id: str | None = None,
     stop_before: str | None = None,
 ) -> Refreshed:
     """Go from the deliveries in the folder `source` to raw, clean and star tables, the view, the audit and the reports.
 
-    The snapshot month is the last one in scope unless it is given. With `own_years`, an extract only speaks for
-    the year that it was requested for, so overlapping extracts cannot inflate the totals. Repeat a `run_id` to
-    resume that run.
+    Args:
+        snapshot_month: The month of the one-month reports; the last one in scope unless it is given.
+        mend_lines: Load the lines that an unquoted decimal comma broke, instead of rejecting them.
+        own_years: Take each year only from its own extract, so that overlapping extracts cannot inflate totals.
+        run_id: Repeat the id of a stopped run, with the same other arguments, to resume it.
+        stop_before: One of the `STEPS` at which to raise `RunStopped`.
     """
     spark, run = warehouse.spark, Run(warehouse, run_id, stop_before)
-    with scratch_scope(spark):
-        years = run.step("raw", lambda: bronze.load_raw(warehouse, read_lines(spark, source)))
+
+    def load_raw() -> list[int]:
+        with scratch_scope(spark):
+            lines = read_lines(spark, source)
+            return bronze.load_raw(warehouse, bronze.mend_lines(lines) if mend_lines else lines)
+
+    years = run.step("raw", load_raw)
     if not years:
         raise FileNotFoundError(f"nothing has been delivered to {source}")
     extracts = {table.name: warehouse.read(table) for table in map(bronze.raw_table, years)}

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.functions.numbers import has_decimal_dot
 from paymart.functions.periods import Scope
 from paymart.functions.text import plain_letters, regex_bucket
 from paymart.model import CATEGORY_COLUMNS, CELL, CORRECTED_AGE_RULES, MONEY_TOTAL, SCOPE, UNKNOWN_AGE, AgeRules
@@ -14,9 +15,6 @@ from paymart.operators.ranking import largest_first
 from paymart.plans import silver
 from paymart.sources.scratch import materialize
 
-# Money without a comma that ends in a dot and one or two digits, white space aside.
-_DECIMAL_DOT = r"\A[^,]*\.\s*[0-9]\s*(?:[0-9]\s*)?\z"
-
 
 def category_spellings(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw spelling of a category with its clean label, and how many `spellings` lead to that label."""
@@ -71,7 +69,7 @@ def money_conversion(extracts: Mapping[str, DataFrame], scope: Scope = SCOPE) ->
         F.count_if(money.isNull()).alias("valor_null_after_cast"),
         F.count_if(text.isNull()).alias("source_nulls"),
         F.count_if(money.isNull() & text.isNotNull()).alias("failed_parses"),
-        F.count_if(money.isNotNull() & ~text.contains(",") & text.rlike(_DECIMAL_DOT)).alias("suspect_decimal_dot"),
+        F.count_if(money.isNotNull() & has_decimal_dot(text)).alias("suspect_decimal_dot"),
         F.min(money).alias("valor_min"),
         F.max(money).alias("valor_max"),
     )

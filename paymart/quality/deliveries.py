@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions import csv
-from paymart.functions.numbers import FLOAT_PATTERN, share, strict_integer
+from paymart.functions.numbers import FLOAT_PATTERN, has_decimal_dot, locale_decimal, share, strict_integer
 from paymart.functions.periods import Scope
 from paymart.model import SCOPE
 from paymart.operators.joins import lookup
@@ -40,6 +40,19 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def decimal_dot_files(lines: DataFrame) -> DataFrame:
+    """The files that write more values with a decimal dot than with a comma, and how far cleaning inflates them."""
+    text = F.col("valor")
+    files = bronze.loaded_rows(bronze.judge_lines(lines)).groupBy("file_name")
+    figures = files.agg(
+        F.count_if(has_decimal_dot(text)).alias("dot_rows"),
+        F.count_if(text.contains(",")).alias("comma_rows"),
+        F.sum(locale_decimal(text)).alias("value_as_loaded"),
+        F.sum(locale_decimal(text, group=",", point=".")).alias("value_as_written"),
+    )
+    return figures.where("dot_rows > comma_rows")
+
+
 def file_lineage(lines: DataFrame, scope: Scope = SCOPE) -> DataFrame:
     """Which files and lines supplied each period's clean rows, and each file's share of the period's value."""
     rows = silver.clean(bronze.loaded_rows(bronze.judge_lines(lines)), scope, keep=["file_name", "line_no"])

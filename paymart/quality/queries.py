@@ -78,6 +78,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.infer_types(read_lines(spark, data_dir))
 
 
+def decimal_dot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files whose money has a decimal dot, with the value that they load as and the one they mean."""
+    return deliveries.decimal_dot_files(read_lines(spark, data_dir))
+
+
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered files and lines behind each month's totals."""
     return deliveries.file_lineage(read_lines(spark, data_dir))

@@ -60,6 +60,8 @@ _FILES = {
         *[csv_line(anomes=text) for text in ("+202301", "0202302", " 202301", "202301.0", 2**31, "٢٠٢٣٠١")],
         *[csv_line(anomes=1, quantidade=text) for text in (2**62, -(2**62), 2**63, "1e3", "-")],
     ],
+    "commas.csv": [HEADER, *[csv_line(valor=text).replace('"', "") for text in ("1.234,56", " -5,0\t", "1,2,3")]],
+    "dots.csv": [HEADER, *[csv_line(valor=text) for text in ("1234.56", "7.5", "1.234", "1,234.50")]],
     "twice.csv": [HEADER + ",VALOR", csv_line() + ",1"],
     "extras.csv": ["note,NOTE," + HEADER, "1.5,.5e-3," + csv_line()],
     "blank_first.csv": ["", HEADER, csv_line()],

@@ -23,11 +23,12 @@ def exported(folder) -> list[list[str]]:
 def test_a_warehouse_from_its_first_refresh_to_a_revised_report(paymart, tmp_path, caplog):
     landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
     landing.mkdir()
-    records = [HEADER, csv_line(pag_idade="mais de 60 anos"), csv_line(anomes=202302, valor="n/d"), "cut short"]
+    unquoted = csv_line(pag_idade="mais de 60 anos").replace('"', "")
+    records = [HEADER, unquoted, csv_line(anomes=202302, valor="n/d"), "cut short"]
     for year in (2023, 2024):
         (landing / f"stats_{year}.csv").write_text("\n".join(records), encoding="utf-8")
 
-    refresh = ["refresh", landing, warehouse, "--corrected-ages", "--own-years", "--run-id", "first"]
+    refresh = ["refresh", landing, warehouse, "--corrected-ages", "--own-years", "--mend-lines", "--run-id", "first"]
     assert paymart(*refresh, "--stop-before", "publish") == 0
     assert paymart("totals", warehouse, "anomes") == 1
     assert paymart(*refresh) == 0

@@ -26,6 +26,7 @@ ORDERED = {
 UNORDERED = {
     plans.bronze_csv_ingest: "delivered_raw_rows",
     plans.csv_quarantine: "rejected_lines",
+    plans.csv_line_repair: "mended_lines",
     plans.silver_clean_load: "clean_rows",
     plans.deduplicated_load: "deduplicated_rows",
     plans.raw_quarantine: "quarantined_rows",
@@ -65,6 +66,7 @@ UNORDERED = {
     quality.overlap_inflation: "overlap_inflation",
     quality.extract_cell_diff: "cell_differences",
     quality.csv_schema_inference: "inferred_types",
+    quality.decimal_dot_files: "decimal_dot_files",
     quality.file_lineage: "file_lineage",
     quality.scope_gate: "scope_verdicts",
     quality.period_validity: "period_validity",

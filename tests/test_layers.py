@@ -46,6 +46,16 @@ class TestBronze:
             bronze.rejected_lines(judged), [("c.csv", 1, "bad_header", "anomes"), ("c.csv", 2, "bad_header", "202301")]
         )
 
+    def test_only_a_split_value_is_mended(self, spark):
+        whole = csv_line(finalidade="1,2", valor="1.234,5")
+        others = [csv_line(valor="12", quantidade=34), csv_line(valor="n/d") + ",5", csv_line() + ",5"]
+        delivered = lines(spark, {"a.csv": [HEADER, whole.replace('"1.234,5"', "1.234,5"), *others]})
+        assert [row.line_text for row in bronze.mend_lines(delivered).orderBy("line_no").collect()] == [
+            HEADER,
+            whole,
+            *others,
+        ]
+
     def test_a_second_load_leaves_the_same_tables(self, spark, warehouse):
         deliveries = lines(spark, {"a.csv": [HEADER, csv_line(), "x"]}).union(lines(spark, {"b.csv": [HEADER]}, 2024))
         for _ in range(2):

@@ -171,7 +171,7 @@ class TestRandomWalk:
         assert dict(rows_of(stationary_scores(edges))) == pytest.approx(self.solved(0.85), abs=1e-10)
 
     def test_a_graph_that_counts_as_large(self, edges):
-        scores = stationary_scores(edges, damping=0.2, tolerance=1e-4, small_graph_edges=0)
+        scores = stationary_scores(edges, damping=0.2, tolerance=1e-4, small_graph_bytes=0)
         assert dict(rows_of(scores)) == pytest.approx(self.solved(0.2), abs=1e-4)
 
 
