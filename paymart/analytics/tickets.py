@@ -23,7 +23,7 @@ def with_ticket(clean_rows: DataFrame) -> DataFrame:
 def outliers(clean_rows: DataFrame, factor: float = 10, min_rows: int = 10) -> DataFrame:
     """The rows whose ticket is more than `factor` times above or below the exact median of their profile.
 
-    A misread decimal mark looks like this. Profiles with fewer than `min_rows` tickets are not judged.
+    A misread decimal mark looks like this. Profiles with fewer than `min_rows` tickets are left alone.
     """
     profile = fingerprint("profile", *PROFILE)
     rows = to_cells(with_ticket(clean_rows), keep=["valor", "quantidade", "ticket"]).withColumns(profile)

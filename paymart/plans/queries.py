@@ -22,13 +22,13 @@ def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
     years = bronze.load_raw(warehouse, lines)
     if not years:
-        return bronze.loaded_rows(bronze.judge_lines(lines)).drop("file_name", "line_no")
+        return bronze.loaded_rows(bronze.classify_lines(lines)).drop("file_name", "line_no")
     return union_tagged({year: warehouse.read(bronze.raw_table(year)) for year in years}, "extract_year")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered lines that cannot be loaded, each with its place and the reason."""
-    rejected = bronze.rejected_lines(bronze.judge_lines(read_lines(spark, data_dir)))
+    rejected = bronze.rejected_lines(bronze.classify_lines(read_lines(spark, data_dir)))
     return Warehouse.temporary(spark).overwrite(bronze.REJECTED_LINES, rejected)
 
 

@@ -135,12 +135,12 @@ def load_with_quarantine(warehouse: Warehouse, extracts: Mapping[str, DataFrame]
     raw = union_tagged({name: extract.select(*RAW_TYPES) for name, extract in extracts.items()}, "source_table")
     broken = [F.when(condition, rule) for rule, condition in row_rules(F.col("money"), scope).items()]
     priced = with_costly_columns(raw, {"money": money_of(raw)})
-    judged = with_costly_columns(priced, {"reasons": F.concat_ws(",", *broken)})
-    accepted = judged.where("reasons = ''").withColumn("valor", F.col("money"))
+    checked = with_costly_columns(priced, {"reasons": F.concat_ws(",", *broken)})
+    accepted = checked.where("reasons = ''").withColumn("valor", F.col("money"))
     quarantined, _ = concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.overwrite(QUARANTINED, judged.where("reasons != ''").drop("money")),
+            lambda: warehouse.overwrite(QUARANTINED, checked.where("reasons != ''").drop("money")),
             lambda: warehouse.overwrite(ACCEPTED, clean(accepted, scope)),
         ],
     )

@@ -16,7 +16,7 @@ _TYPES = ["int", "bigint", "double", "string"]
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """The narrowest type that fits each column of each file, judged on all lines that have the header's width.
+    """The narrowest type that fits each column of each file, going by all lines that have the header's width.
 
     Money inferred as `double` was written with a decimal dot, which cleaning would misread. Lines are summarised
     per width before they meet their header, so only a few rows per file are shuffled.
@@ -43,7 +43,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
 def decimal_dot_files(lines: DataFrame) -> DataFrame:
     """The files that write more values with a decimal dot than with a comma, and how far cleaning inflates them."""
     text = F.col("valor")
-    files = bronze.loaded_rows(bronze.judge_lines(lines)).groupBy("file_name")
+    files = bronze.loaded_rows(bronze.classify_lines(lines)).groupBy("file_name")
     figures = files.agg(
         F.count_if(has_decimal_dot(text)).alias("dot_rows"),
         F.count_if(text.contains(",")).alias("comma_rows"),
@@ -55,7 +55,7 @@ def decimal_dot_files(lines: DataFrame) -> DataFrame:
 
 def file_lineage(lines: DataFrame, scope: Scope = SCOPE) -> DataFrame:
     """Which files and lines supplied each period's clean rows, and each file's share of the period's value."""
-    rows = silver.clean(bronze.loaded_rows(bronze.judge_lines(lines)), scope, keep=["file_name", "line_no"])
+    rows = silver.clean(bronze.loaded_rows(bronze.classify_lines(lines)), scope, keep=["file_name", "line_no"])
     supplies = materialize(
         rows.groupBy("anomes", "file_name").agg(
             F.count("*").alias("row_count"),

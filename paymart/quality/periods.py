@@ -55,7 +55,7 @@ def require_scope(dataset: str, rows: DataFrame, scope: Scope = SCOPE) -> Verdic
 def gate_verdicts(datasets: Mapping[str, DataFrame], scope: Scope = SCOPE) -> DataFrame:
     """Put every dataset to the gate. Refusals are logged as errors and reported beside the other verdicts."""
 
-    def judge(dataset: str, rows: DataFrame) -> Verdict:
+    def verdict_on(dataset: str, rows: DataFrame) -> Verdict:
         try:
             return require_scope(dataset, rows, scope)
         except OutOfScope as refusal:
@@ -63,7 +63,7 @@ def gate_verdicts(datasets: Mapping[str, DataFrame], scope: Scope = SCOPE) -> Da
             return refusal.verdict
 
     spark = next(iter(datasets.values())).sparkSession
-    verdicts = concurrently(spark, [partial(judge, *dataset) for dataset in datasets.items()])
+    verdicts = concurrently(spark, [partial(verdict_on, *dataset) for dataset in datasets.items()])
     return literal_rows(spark, verdicts, dict(zip(Verdict._fields, _VERDICT_TYPES, strict=True)))
 
 

@@ -43,8 +43,8 @@ def start_file_ingest(warehouse: Warehouse, source: str, every: str | None = Non
             return warehouse.read(table).where(F.col("batch_id") == batch_id)
 
         lines = batch if lines_table else deliveries.number_lines(batch)
-        judged = bronze.judge_lines(lines)
-        contents = {LANDED_ROWS: bronze.loaded_rows(judged), LANDED_REJECTS: bronze.rejected_lines(judged)}
+        classified = bronze.classify_lines(lines)
+        contents = {LANDED_ROWS: bronze.loaded_rows(classified), LANDED_REJECTS: bronze.rejected_lines(classified)}
         loaded, rejected = concurrently(spark, [partial(store, table, rows) for table, rows in contents.items()])
         store(LEDGER, _ledger_entries(lines, loaded, rejected))
 

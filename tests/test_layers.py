@@ -32,18 +32,19 @@ class TestBronze:
             (HEADER.upper(), "bad_number"),
             (csv_line(quantidade="1.0"), "bad_number"),
         ]
-        judged = bronze.judge_lines(lines(spark, {"a.csv": [text for text, _ in expected]}))
-        assert rows_of(judged.orderBy("line_no"), "line_text", "status") == expected
+        classified = bronze.classify_lines(lines(spark, {"a.csv": [text for text, _ in expected]}))
+        assert rows_of(classified.orderBy("line_no"), "line_text", "status") == expected
 
     def test_columns_are_found_by_each_files_own_header(self, spark, as_if_large):
         row = raw_row(valor="5", pag_regiao=" sul ", natureza=None)
         backwards = [",".join([*reversed(HEADER.upper().split(",")), "note"]), csv_line(**row)]
         backwards[1] = ",".join([*reversed(backwards[1].split(",")), "ignored"])
         deliveries = {"a.csv": [HEADER, csv_line(**row)], "b.csv": backwards, "c.csv": ["anomes", "202301"]}
-        judged = bronze.judge_lines(lines(spark, deliveries))
-        assert rows_of(bronze.loaded_rows(judged), *row) == [tuple(row.values())] * 2
+        classified = bronze.classify_lines(lines(spark, deliveries))
+        assert rows_of(bronze.loaded_rows(classified), *row) == [tuple(row.values())] * 2
         assert_rows(
-            bronze.rejected_lines(judged), [("c.csv", 1, "bad_header", "anomes"), ("c.csv", 2, "bad_header", "202301")]
+            bronze.rejected_lines(classified),
+            [("c.csv", 1, "bad_header", "anomes"), ("c.csv", 2, "bad_header", "202301")],
         )
 
     def test_only_a_split_value_is_mended(self, spark):

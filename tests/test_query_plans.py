@@ -33,8 +33,8 @@ def test_cleaning_is_one_scan_with_the_scope_pushed_into_it(spark, odd_dir, plan
 
 
 def test_delivered_lines_are_split_once_and_never_shuffled(spark, odd_dir, plan_of):
-    judged = bronze.judge_lines(read_lines(spark, odd_dir))
-    for rows in (bronze.rejected_lines(judged), silver.clean(bronze.loaded_rows(judged))):
+    classified = bronze.classify_lines(read_lines(spark, odd_dir))
+    for rows in (bronze.rejected_lines(classified), silver.clean(bronze.loaded_rows(classified))):
         plan = plan_of(rows)
         assert plan.count("regexp_extract_all") == 1 and "hashpartitioning" not in plan
 
