@@ -35,9 +35,14 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
     """Create or replace a small JSON file."""
+    write_bytes(spark, path, json.dumps(dict(content)).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, target = _resolve(spark, path)
     with closing(file_system.create(target, True)) as stream:
-        stream.write(bytearray(json.dumps(dict(content)).encode()))
+        stream.write(bytearray(content))
 
 
 class OwnFolder:
