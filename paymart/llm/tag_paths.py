@@ -59,8 +59,8 @@ class TagPath:
 
     @property
     def is_region(self) -> bool:
-        """Whether the last element lays out the page. A table cell does if it holds blocks."""
-        return self.tag in _REGIONS or (self.tag == "td" and bool(self.children))
+        """Whether the last element lays out the page. A table cell does if it holds blocks or has a name."""
+        return self.tag in _REGIONS or (self.tag == "td" and bool(self.children or self.words))
 
     @property
     def is_header(self) -> bool:
