@@ -12,6 +12,7 @@ What a page declares about a path weighs its score: nothing for furniture such a
 prose too, and more inside an article or beside the title. A page that declares nothing is judged by the ratios alone.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -70,12 +71,16 @@ def _fused_ratios(blocks: Sequence[Block]) -> dict[TagPath, float]:
 
 
 def _smoothed(scores: Mapping[TagPath, float], paths: Sequence[TagPath]) -> dict[TagPath, float]:
-    """Gather the scores towards the root, then let every path take what its parent passes down, if that is more."""
+    """Gather the scores towards the root, then let every path take what its parent passes down, if that is more.
+
+    Scores add up as squares, just as those of blocks do within a path.
+    """
     in_article = _beneath({path for path in paths if path.tag == "article"}, paths)
     passing = {path: _BORDER_FACTOR if path.is_region and path.parent not in in_article else 1.0 for path in paths}
     smoothed = {path: scores.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        smoothed[path.parent] += smoothed[path] * passing[path] ** (2 if path.tag in ("article", "main") else 1)
+        borders = 2 if path.tag in ("article", "main") else 1
+        smoothed[path.parent] = math.hypot(smoothed[path.parent], smoothed[path] * passing[path] ** borders)
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent] * passing[path])
     return smoothed

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that lay a page out, and those that merely structure the text within such a region.
-_REGIONS = frozenset("article aside center dialog div fieldset footer form header main menu nav section".split())
+_REGIONS = frozenset("article aside center dialog div fieldset footer form header main menu nav section td".split())
 _TEXT_BLOCKS = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure hgroup hr legend li ol p pre summary "
-    "table tbody td tfoot th thead tr ul".split()
+    "table tbody tfoot th thead tr ul".split()
 )
 _BLOCKS = _REGIONS | _TEXT_BLOCKS
 # Elements that have no end tag or that a page need not state, and those whose content is not text to be read.
@@ -40,27 +40,25 @@ _FURNITURE_WORDS = _HEADER_WORDS | frozenset(
     "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# Class names like "has-sidebar" or "tag-social" describe an element's surroundings or subject, not the element.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+# Names that say nothing of the kind: "has-sidebar" and "tag-social" describe something else, and "x7ad3f" is generated.
+_IDLE_NAME = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]|\S*?[0-9][A-Za-z])\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root. Regions of the same tag are told apart by the words of their class, id and role."""
+    """A path from the root: that of its parent, a tag, and the furniture words that the element is named by."""
 
     parent: TagPath | None
     tag: str
-    words: frozenset[str] = frozenset()
-    children: dict[tuple, TagPath] = field(default_factory=dict)
+    words: frozenset[str]
 
     @property
     def is_region(self) -> bool:
-        """Whether the last element lays out the page. A table cell does if it holds blocks or has a name."""
-        return self.tag in _REGIONS or (self.tag == "td" and bool(self.children or self.words))
+        """Whether the last element lays out the page."""
+        return self.tag in _REGIONS
 
     @property
     def is_header(self) -> bool:
@@ -70,7 +68,7 @@ class TagPath:
     @property
     def is_furniture(self) -> bool:
         """Whether the last element is declared a menu, header, footer, sidebar, notice, advert, form or comment."""
-        return self.tag in _FURNITURE_WORDS or not _FURNITURE_WORDS.isdisjoint(self.words)
+        return self.tag in _FURNITURE_WORDS or bool(self.words)
 
 
 class Block(NamedTuple):
@@ -81,28 +79,51 @@ class Block(NamedTuple):
     linked: int
 
 
-class _OpenElement(NamedTuple):
-    tag: str
-    path: TagPath
-    is_unread: bool
-    is_link: bool
-
-
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
-    """A page's blocks in order, and all its paths, each after its parent. Any markup is accepted, however broken."""
-    reader = _BlockReader()
+    """A page's blocks in order, and their paths, each after its parent. Any markup is accepted, however broken.
+
+    Regions with different names have different paths. So have nameless ones that hold several blocks, or a page of
+    bare divisions would have one path for its article, its sidebar and its footer.
+    """
+    reader = _PageReader()
     # The standard parser raises on unknown marked sections and on numbers too long to convert.
     reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!_["))
     reader.close()
-    return reader.blocks, reader.paths
+    for element in reversed(reader.elements[1:]):
+        element.parent.blocks += element.blocks
+
+    paths: dict[tuple, TagPath] = {}
+    path_of: dict[_BlockElement, TagPath] = {}
+    for element in reader.elements:
+        parent = path_of.get(element.parent)
+        stands_alone = element.tag in ("div", "td") and not element.name and element.blocks > 1
+        step = parent, element.tag, element.words, element if stands_alone else element.name
+        path_of[element] = paths.setdefault(step, TagPath(parent, element.tag, element.words))
+    return [Block(path_of[element], text, linked) for element, text, linked in reader.texts], list(paths.values())
 
 
-class _BlockReader(HTMLParser):
+@dataclass(eq=False)
+class _BlockElement:
+    parent: _BlockElement | None
+    tag: str
+    name: str = ""
+    words: frozenset[str] = frozenset()
+    blocks: int = 0
+
+
+class _OpenTag(NamedTuple):
+    tag: str
+    element: _BlockElement
+    is_unread: bool
+    is_link: bool
+
+
+class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self.paths = [TagPath(None, "body")]
-        self._open = [_OpenElement("body", self.paths[0], False, False)]
+        self.elements = [_BlockElement(None, "body")]
+        self.texts: list[tuple[_BlockElement, str, int]] = []
+        self._open = [_OpenTag("body", self.elements[0], False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -113,7 +134,7 @@ class _BlockReader(HTMLParser):
             self._break_line()
         elif tag in _BLOCKS and not self._open[-1].is_unread:
             self._end_block()
-            while (last := self._open[-1].path.tag) == "p" or last in HEADINGS or last in _IMPLIED_ENDS.get(tag, ()):
+            while (last := self._open[-1].element.tag) == "p" or last in HEADINGS or last in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(last)
         elif tag == self._open[-1].tag and (tag in ("a", "p") or tag in _IMPLIED_ENDS):
             self.handle_endtag(tag)
@@ -125,7 +146,7 @@ class _BlockReader(HTMLParser):
             self._end_block()
         ended = None
         while self._open_tags[tag] and ended != tag:
-            if self._open[-1].path is not self._open[-2].path:
+            if self._open[-1].element is not self._open[-2].element:
                 self._end_block()
             ended = self._open.pop().tag
             self._open_tags[ended] -= 1
@@ -145,22 +166,16 @@ class _BlockReader(HTMLParser):
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         outer = self._open[-1]
-        words = _name_words(attributes)
-        if tag in HEADINGS:
-            words -= _HEADER_WORDS
+        element, words = outer.element, _furniture_words(attributes)
         is_unread = outer.is_unread or tag in _UNREAD or _is_hidden(attributes)
-        path = outer.path
         if tag not in _BLOCKS:
             # In highlighted source code, "comment" names a kind of token.
-            in_code = self._open_tags["pre"] or self._open_tags["code"]
-            is_unread = is_unread or not (in_code or _FURNITURE_WORDS.isdisjoint(words))
+            is_unread = is_unread or (bool(words) and not (self._open_tags["pre"] or self._open_tags["code"]))
         elif not is_unread:
-            step = tag, words if tag in _REGIONS or tag == "td" else words & _FURNITURE_WORDS
-            if step not in path.children:
-                path.children[step] = TagPath(path, *step)
-                self.paths.append(path.children[step])
-            path = path.children[step]
-        self._open.append(_OpenElement(tag, path, is_unread, outer.is_link or (tag == "a" and "href" in attributes)))
+            name = attributes.get("class", attributes.get("id", "")) if tag in _REGIONS else ""
+            element = _BlockElement(element, tag, name, words - _HEADER_WORDS if tag in HEADINGS else words)
+            self.elements.append(element)
+        self._open.append(_OpenTag(tag, element, is_unread, outer.is_link or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
 
     def _break_line(self) -> None:
@@ -173,20 +188,14 @@ class _BlockReader(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self._pieces).split())
         if text:
-            self.blocks.append(Block(self._open[-1].path, text, min(self._linked, len(text))))
+            self._open[-1].element.blocks += 1
+            self.texts.append((self._open[-1].element, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
 
-def _name_words(attributes: dict[str, str]) -> frozenset[str]:
+def _furniture_words(attributes: dict[str, str]) -> frozenset[str]:
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    if not names:
-        return frozenset()
-    return frozenset(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub(_as_one_word, _STATE_CLASS.sub("", names)))))
-
-
-def _as_one_word(name: re.Match) -> str:
-    """Spell the digits of a generated name like "x7ad3f" as letters, so that no word is read into it."""
-    return "x" + name[0].lower().translate(str.maketrans("0123456789", "abcdefghij"))
+    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_IDLE_NAME.sub("", names))))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
