@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from paymart.llm.workers import cut_bytes, flat_bytes, text_slices
+from paymart.llm.workers import cut_bytes, flat_bytes, list_offsets, text_slices
 
 ID_TYPE = np.dtype("<i4")
 
-_REMEMBERED_BYTES = 160 * 1024 * 1024
+_REMEMBERED_BYTES = 96 * 1024 * 1024
 _BYTES_PER_ENTRY = 130
 _WORDS_PER_CALL = 1024
 
@@ -37,6 +37,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
+def packed_ids(lists: pa.ListArray) -> pa.Array:
+    """Each list of ids as little-endian 32-bit integers, the form in which checksums of them are taken."""
+    ids = lists.flatten().to_numpy().astype(ID_TYPE, copy=False)
+    return cut_bytes(ids, list_offsets(lists) * ID_TYPE.itemsize).cast(pa.binary())
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the UTF-8 texts between `offsets` can be cut without changing their tokens, their own ends included.
 
@@ -85,7 +91,7 @@ class WordEncoder(ABC):
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._remembered, self._remembered_bytes = {}, 0
+            self._forget_latest_half()
         found = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for place, ids in zip(missing, self.encode_words([words[place] for place in missing]), strict=True):
@@ -93,6 +99,12 @@ class WordEncoder(ABC):
             self._remembered_bytes += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
         return found
 
+    def _forget_latest_half(self) -> None:
+        """Common words turn up early, so those that came last are mostly rare."""
+        while self._remembered_bytes > _REMEMBERED_BYTES // 2:
+            word, ids = self._remembered.popitem()
+            self._remembered_bytes -= len(word) + len(ids) + _BYTES_PER_ENTRY
+
 
 class LibraryEncoder(WordEncoder):
     """A byte-level BPE file of the `tokenizers` library. No special token is added, and their names are plain text."""

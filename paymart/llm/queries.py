@@ -1,10 +1,10 @@
 """The operators applied to the corpus tables of a data folder, with the standard settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm import bpe, html_extraction, language, mixing, near_duplicates, quality_rules, sharding, token_files
-from paymart.llm.encoders import LibraryEncoder, tokenizer_file
+from paymart.llm.encoders import ID_TYPE, LibraryEncoder, tokenizer_file
 from paymart.operators.joins import lookup
 from paymart.sources.inputs import read_table
 from paymart.sources.scratch import scratch_path
@@ -79,9 +79,9 @@ def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     path, encoder = scratch_path(spark), LibraryEncoder(tokenizer_file(TOKENIZER_FILE))
     docs = read_table(spark, sf_dir, "documents")
     token_files.write_token_files(docs, path, encoder, token_files.Layout(END_OF_DOCUMENT))
-    return token_files.read_documents(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.crc32(bpe.ids_as_bytes(spark)).alias("ids_crc32"),
-    )
+    stored = token_files.read_documents(spark, path, packed=True)
+    return stored.select("doc_id", "start", _token_count("ids"), F.crc32("ids").alias("ids_crc32"))
+
+
+def _token_count(packed_ids: str) -> Column:
+    return (F.octet_length(packed_ids) / ID_TYPE.itemsize).cast("bigint").alias("n_tokens")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.llm.columns import named, whole_text
-from paymart.llm.encoders import WordEncoder
+from paymart.llm.encoders import WordEncoder, packed_ids
 from paymart.llm.workers import ship_package, text_slices
 from paymart.operators.frames import shuffle_partitions
 from paymart.operators.ordered import ordered_scan
@@ -106,18 +106,22 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/manifest")
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The documents in a folder of token files: `doc_id`, `start` (the ids before it) and `ids`, with the end id."""
+def read_documents(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """The documents in a folder of token files: `doc_id`, `start` (the ids before it) and `ids`, with the end id.
+
+    The ids are a list, or with `packed` a binary of little-endian 32-bit integers.
+    """
     ship_package(spark)
     folder = files.qualified(spark, path)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with TokenFile(f"{folder}/{entry['file']}") as file:
-                yield from file.documents(entry["first_token"])
+                for found in file.documents(entry["first_token"]):
+                    yield found.set_column(2, "ids", packed_ids(found["ids"])) if packed else found
 
     listed = read_manifest(spark, folder).repartitionById(shuffle_partitions(spark), F.col("part"))
-    return listed.mapInArrow(read_files, "doc_id bigint, start bigint, ids array<int>")
+    return listed.mapInArrow(read_files, f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}")
 
 
 class TokenFile:

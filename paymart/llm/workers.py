@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from paymart.sources.files import OwnFolder, write_bytes
 from paymart.sources.scratch import shared_folder
 
-_SLICE_BYTES = 8 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 _applications_served: set[str] = set()
 _lock = threading.Lock()
@@ -74,6 +74,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def list_offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts among the flattened values of an array without nulls, and where the last one ends."""
+    return np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64))
+
+
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
