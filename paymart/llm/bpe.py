@@ -1,6 +1,6 @@
 """Byte-level BPE for tables of documents: encoding, decoding, and updating stored ids after an edit.
 
-All three work row by row and shuffle nothing. So repeated rows stay repeated, an empty table stays empty, and all
+All of these work row by row and shuffle nothing. So repeated rows stay repeated, an empty table stays empty, and all
 other columns pass through, except that the output column replaces one of its name. Texts are never cut short.
 """
 
@@ -14,20 +14,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.columns import named, whole_text
-from paymart.llm.encoders import ID_TYPE, WordEncoder, word_starts
+from paymart.llm.columns import named, whole_text, with_fields
+from paymart.llm.encoders import WordEncoder, packed_ids, word_starts
 from paymart.llm.prefix_table import MergeRules, PrefixTable
-from paymart.llm.workers import arrow_function, cut_bytes, flat_bytes
+from paymart.llm.workers import arrow_function, cut_bytes, flat_bytes, list_offsets, text_slices
 
 # The split pattern that goes with the rank files. Each match is encoded on its own.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 _IDS = pa.list_(pa.int32())
+_ROUND_TRIP = pa.struct([("packed_ids", pa.binary()), ("decoded", pa.binary())])
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -70,7 +70,7 @@ class BytePairEncoder(WordEncoder):
     def decode_lists(self, lists: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for."""
         data, token_offsets = flat_bytes(self._tokens_of(lists.flatten()))
-        return cut_bytes(data, token_offsets[_list_offsets(lists)]).cast(pa.binary())
+        return cut_bytes(data, token_offsets[list_offsets(lists)]).cast(pa.binary())
 
     def edit(self, ids: pa.Array, start: int | None, removed: int, inserted: str) -> list[int]:
         """The ids after an edit at a code point, or at the end. Only the words that it touches are encoded again."""
@@ -109,6 +109,21 @@ def decode(rows: DataFrame, encoder: BytePairEncoder, ids_column: str = "ids", o
     return rows.withColumn(output, bytes_of(_id_list(ids_column)))
 
 
+def round_trip(docs: DataFrame, encoder: BytePairEncoder, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode` in one pass, to prove that a vocabulary loses nothing of a corpus.
+
+    Adds `packed_ids`, the ids as little-endian 32-bit integers, and the bytes `decoded` from them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = (shared.value.encode_texts(texts[some]) for some in text_slices(texts))
+        fields = ([packed_ids(ids), shared.value.decode_lists(ids)] for ids in encoded)
+        return pa.concat_arrays([pa.StructArray.from_arrays(both, _ROUND_TRIP.names) for both in fields])
+
+    return with_fields(docs, arrow_function(docs.sparkSession, there_and_back, _ROUND_TRIP)(whole_text(text_column)))
+
+
 def apply_edits(
     rows: DataFrame,
     encoder: BytePairEncoder,
@@ -133,19 +148,5 @@ def apply_edits(
     return rows.withColumn(ids_column, arrow_function(rows.sparkSession, edited, _IDS)(_id_list(ids_column), *edit))
 
 
-def ids_as_bytes(spark: SparkSession, ids_column: str = "ids") -> Column:
-    """A list of ids as little-endian 32-bit integers, the form in which checksums of them are taken."""
-
-    def pack(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy().astype(ID_TYPE, copy=False)
-        return cut_bytes(ids, _list_offsets(lists) * ID_TYPE.itemsize).cast(pa.binary())
-
-    return arrow_function(spark, pack, pa.binary())(_id_list(ids_column))
-
-
 def _id_list(name: str) -> Column:
     return F.coalesce(named(name).try_cast("array<int>"), F.array().cast("array<int>"))
-
-
-def _list_offsets(lists: pa.ListArray) -> np.ndarray:
-    return np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64))

@@ -21,11 +21,10 @@ _HELD_OUT_FOLD = 2
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     encoder = bpe.BytePairEncoder.from_file(tokenizer_file(RANK_FILE))
-    decoded = bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), encoder), encoder)
-    return decoded.select(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), encoder).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.ids_as_bytes(spark), 256).alias("ids_sha256"),
+        _token_count("packed_ids"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
