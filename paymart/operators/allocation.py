@@ -8,18 +8,21 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 _TOLERANCE = 1e-12
-_MAX_STEPS = 200
+_ROUNDING = 8 * np.finfo(float).eps
 
 # Executors get this module's code with the task, so they don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def allocate_unknown(counts: DataFrame, table: str, row: str, column: str, observed: str) -> DataFrame:
+def allocate_unknown(
+    counts: DataFrame, table: str, row: str, column: str, observed: str, max_steps: int = 200
+) -> DataFrame:
     """The cells with a known row and column, each with its `estimated` count including a part of the unknown ones.
 
     `counts` has one positive count per `table`, `row` and `column`, where null means unknown. Such a count is split
     over the cells that agree with its known side, in proportion to their estimates, and is left out if there are
-    none. Each table is solved in one task, so rows and columns must come from short fixed lists.
+    none. Each table is solved in one task, so rows and columns must come from short fixed lists. The job fails
+    if a table has not converged after `max_steps`.
     """
 
     def allocate(group: pa.Table) -> pa.Table:
@@ -28,14 +31,15 @@ def allocate_unknown(counts: DataFrame, table: str, row: str, column: str, obser
         cells = [place for place in places if None not in place]
         fits = np.array([[r in (None, cell[0]) and c in (None, cell[1]) for cell in cells] for r, c in places])
         usable = fits.any(axis=1)
-        estimates = _fixed_point(fits[usable], group[observed].to_numpy()[usable].astype(float)) if cells else []
+        amounts = group[observed].to_numpy()[usable].astype(float)
+        estimates = _fixed_point(fits[usable], amounts, max_steps) if cells else []
         return group.filter(is_cell).append_column("estimated", pa.array(estimates, pa.float64()))
 
     schema = ", ".join(f"{name} {dtype}" for name, dtype in counts.dtypes)
     return counts.groupBy(table).applyInArrow(allocate, f"{schema}, estimated double")
 
 
-def _fixed_point(fits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _fixed_point(fits: np.ndarray, counts: np.ndarray, max_steps: int) -> np.ndarray:
     """The estimates that stay the same when each count is split in proportion to them over the cells it `fits`.
 
     Repeating the split is the EM algorithm (Dempster, Laird and Rubin, 1977), which crawls when most counts are
@@ -47,13 +51,17 @@ def _fixed_point(fits: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return weights / weights.sum(axis=1, keepdims=True)
 
     estimates = counts @ portions(np.ones(fits.shape[1]))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         split = portions(estimates)
-        change = np.linalg.lstsq(split.T @ (counts[:, None] * split), counts @ split - estimates)[0]
+        residual = counts @ split - estimates
+        # Where known counts are tiny beside unknown ones, Newton steps only magnify what rounding leaves of this.
+        if (np.abs(residual) <= _ROUNDING * estimates).all():
+            return estimates
+        change = np.linalg.lstsq(split.T @ (counts[:, None] * split), residual)[0]
         change *= 0.9 / max(0.9, -change.min())
         while np.abs(change).max() > _TOLERANCE and counts @ np.log1p(split @ change) < estimates @ change:
             change /= 2
         estimates = counts @ portions(estimates * (1 + change))
         if np.abs(change).max() <= _TOLERANCE:
-            break
-    return estimates
+            return estimates
+    raise ArithmeticError(f"the allocation has not converged in {max_steps} steps")

@@ -1,60 +1,68 @@
 """The stationary distribution of a random walk with jumps (weighted PageRank; Brin and Page, 1998)."""
 
-import math
+from itertools import islice
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.operators.frames import literal_rows
-from paymart.operators.joins import lookup, size_in_bytes
-from paymart.sources.scratch import materialize
+from paymart.operators.frames import literal_rows, union_all
+from paymart.operators.joins import fits_broadcast, salted_join
+from paymart.sources.scratch import iterate, materialize, materialize_scoped
+
+_STEPS_PER_JOB = 8
+
+# A jump passes through this extra node, so a step is one join and one sum, without a total over all nodes. The walk
+# lingers there half of the time; otherwise, on a graph without edges, it would swing to and fro for ever.
+_HUB = "\0"
+_LINGERING = 0.5
 
 
 def stationary_scores(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_graph_bytes: int = 16 * 1024**2
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_steps: int = 1000
 ) -> DataFrame:
     """The `score` of each `node`, given one row per text `source` and `target` with a `weight`.
 
     With probability `damping` the walk follows an edge of positive weight, chosen in proportion to it; otherwise, or
-    if there is none, it jumps to any node. Other edges only name nodes. The scores' errors sum to about `tolerance`.
+    if there is none, it jumps to any node. Other edges only name nodes.
 
-    A step on the cluster costs a few jobs whatever the size of the graph, so one that measures at most
-    `small_graph_bytes` is iterated in memory instead.
+    Every few steps the scores are written, and the walk ends once their measured change shows that their errors sum
+    to at most about `tolerance`. It raises `ArithmeticError` if that takes more than `max_steps`.
     """
-    edges = materialize(edges.selectExpr("source", "target", "greatest(CAST(weight AS double), 0D) AS weight"))
-    iterate = _visits_in_memory if size_in_bytes(edges) <= small_graph_bytes else _visits_by_joins
-    # Jumps reach all nodes alike, so scores are proportional to the solution of visits = 1 + damping * inflow.
-    # Each step of that recurrence shrinks the error by at least the damping factor.
-    visits = iterate(edges, damping, math.ceil(math.log(tolerance) / math.log(damping)))
-    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
-
-
-def _visits_by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    nodes = materialize(edges.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    open_edges = edges.where("weight > 0").withColumnRenamed("source", "node")
-    outflow = open_edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    chance = damping * F.col("weight") / F.col("outflow")
-    moves = materialize(lookup(open_edges, outflow, ["node"]).select("node", "target", chance.alias("chance")))
-
-    visits = jumps = nodes.withColumn("visits", F.lit(1.0))
-    for _ in range(steps):
-        inflow = lookup(moves, visits, ["node"]).selectExpr("target AS node", "visits * chance AS visits")
-        visits = materialize(jumps.unionByName(inflow).groupBy("node").agg(F.sum("visits").alias("visits")))
-    return visits
-
-
-def _visits_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    rows = sorted(edges.collect())
-    number = {node: index for index, node in enumerate(sorted({node for row in rows for node in row[:2]}))}
-    open_edges = [row for row in rows if row.weight > 0]
-    source = np.array([number[row.source] for row in open_edges], dtype=int)
-    target = np.array([number[row.target] for row in open_edges], dtype=int)
-    weight = np.array([row.weight for row in open_edges])
-    chance = damping * weight / np.bincount(source, weight)[source]
-
-    visits = np.ones(len(number))
-    for _ in range(steps):
-        visits = 1.0 + np.bincount(target, visits[source] * chance, minlength=len(number))
-    by_node = zip(number, visits.tolist(), strict=True)
-    return literal_rows(edges.sparkSession, by_node, {"node": "string", "visits": "double"})
+    return materialize_scoped(edges.sparkSession, lambda: _walk(edges, damping, tolerance, max_steps))
+
+
+def _walk(edges: DataFrame, damping: float, tolerance: float, max_steps: int) -> DataFrame:
+    edges = materialize(edges.selectExpr("source AS node", "target", "greatest(CAST(weight AS double), 0D) AS weight"))
+    ends = edges.select("node", "weight").union(edges.select("target", F.lit(0.0)))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
+    # Every table that is joined has one row per node, so one measurement decides for all steps.
+    is_small, even_share = fits_broadcast(nodes), 1 / max(nodes.count(), 1)
+
+    def by_node(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(table), "node") if is_small else salted_join(rows, table, ["node"], "inner")
+
+    def advance(scores: DataFrame) -> DataFrame:
+        for _ in range(_STEPS_PER_JOB):
+            arrivals = by_node(moves, scores).groupBy(F.col("target").alias("node"))
+            scores = arrivals.agg(F.expr("sum(score * chance) AS score"))
+        return scores
+
+    hub, leaves = F.lit(_HUB), F.col("outflow") > 0
+    kinds_of_move = [
+        by_node(edges.where("weight > 0"), nodes).select("node", "target", damping * F.col("weight") / F.col("outflow")),
+        nodes.select("node", hub, F.when(leaves, 1 - damping).otherwise(1.0)),
+        nodes.select(hub, "node", F.lit((1 - _LINGERING) * even_share)),
+        literal_rows(edges.sparkSession, [(_HUB, _HUB, _LINGERING)], {"from": "string", "to": "string", "p": "double"}),
+    ]
+    moves = materialize(union_all(kind.toDF("node", "target", "chance") for kind in kinds_of_move))
+
+    # A job leaves at most this part of the error, which bounds the error that is left by the change that it made.
+    kept = max(damping, 1 - _LINGERING) ** _STEPS_PER_JOB
+    start = nodes.select("node", F.lit(even_share).alias("score"))
+    for before, after in islice(iterate(start, advance), max_steps // _STEPS_PER_JOB):
+        steps = after.union(before.select("node", -F.col("score"))).groupBy("node").agg(F.sum("score").alias("step"))
+        change = steps.agg(F.sum(F.abs("step"))).first()[0] or 0.0
+        if change * kept / (1 - kept) <= tolerance:
+            scores = after.where(F.col("node") != hub)
+            return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+    raise ArithmeticError(f"the walk has not converged in {max_steps} steps")

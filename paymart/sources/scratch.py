@@ -65,6 +65,20 @@ def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def iterate(rows: DataFrame, advance: Callable[[DataFrame], DataFrame]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Apply `advance` again and again, yielding each input with its materialized result. Older results are freed."""
+    spark, parent = rows.sparkSession, scratch_path(rows.sparkSession)
+    folders: list[OwnFolder] = []
+    while True:
+        if len(folders) == 2:
+            folders.pop(0).remove()
+        folders.append(OwnFolder(spark, parent, "step"))
+        advanced, path = advance(rows), f"{folders[-1].path}/rows"
+        advanced.write.parquet(path)
+        previous, rows = rows, spark.read.schema(advanced.schema).parquet(path)
+        yield previous, rows
+
+
 def _application_folder(spark: SparkSession) -> OwnFolder:
     application = spark.sparkContext.applicationId
     with _lock:
