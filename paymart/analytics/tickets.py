@@ -1,6 +1,9 @@
 """Payment sizes. A row's *ticket* is its value over its number of payments."""
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.keys import fingerprint
@@ -12,6 +15,7 @@ from paymart.plans.silver import to_cells
 from paymart.sources.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_CLOSE = 1e-12
 
 
 def with_ticket(clean_rows: DataFrame) -> DataFrame:
@@ -27,12 +31,12 @@ def outliers(clean_rows: DataFrame, factor: float = 10, min_rows: int = 10) -> D
     """
     profile = fingerprint("profile", *PROFILE)
     rows = to_cells(with_ticket(clean_rows), keep=["valor", "quantidade", "ticket"]).withColumns(profile)
-    medians = exact_median(rows, list(profile), "ticket", min_rows).withColumnRenamed("median", "median_ticket")
-    ticket, median = F.col("ticket"), F.col("median_ticket")
+    medians = exact_median(rows, list(profile), "ticket", min_rows, carry=["valor", "quantidade"])
+    ratio = Fraction(str(factor))
     return (
         lookup(rows, materialize(medians), list(profile), "inner")
-        .where((ticket > median * factor) | (ticket < median / factor))
-        .select(*CELL, "valor", "quantidade", ticket, median)
+        .where((_against_median(ratio) > 0) | (_against_median(1 / ratio) < 0))
+        .select(*CELL, "valor", "quantidade", "ticket", F.col("median").alias("median_ticket"))
     )
 
 
@@ -46,3 +50,24 @@ def quantiles(clean_rows: DataFrame, rank_error: float = 0.001) -> DataFrame:
     return groups.agg(
         F.count("*").alias("row_count"), *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)]
     )
+
+
+def _against_median(ratio: Fraction) -> Column:
+    """A number with the sign of a row's ticket less `ratio` times the median.
+
+    Doubles cannot tell 5.70 from ten times 0.57. So where they come close, the three fractions behind them are
+    cross-multiplied as whole cents, unless even 38 digits cannot hold that.
+    """
+
+    def product(*factors: Column) -> Column:
+        return reduce(F.try_multiply, [factor.cast("decimal(38,0)") for factor in factors])
+
+    cents, lower_cents, upper_cents = (F.col(f"{row}valor") * 100 for row in ("", "lower.", "upper."))
+    count, lower_count, upper_count = (F.col(f"{row}quantidade") for row in ("", "lower.", "upper."))
+    middle_sum = F.try_add(product(lower_cents, upper_count), product(upper_cents, lower_count))
+    exact = F.try_subtract(
+        product(F.lit(2 * ratio.denominator), cents, lower_count, upper_count),
+        product(F.lit(ratio.numerator), count, middle_sum),
+    )
+    rough = F.col("ticket") - F.col("median") * float(ratio)
+    return F.coalesce(F.when(F.abs(rough) < _CLOSE * F.col("ticket"), exact.cast("double")), rough)

@@ -15,14 +15,20 @@ _BINS_PER_DOUBLING = 4
 _HOLDS_MIDDLE = "through >= lower_middle AND through - count < upper_middle"
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int = 1) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, min_rows: int = 1, carry: Sequence[str] = ()
+) -> DataFrame:
     """The `median` of a positive value, for each group of at least `min_rows` rows. Keys must not be null.
 
+    The structs `lower` and `upper` hold the value and the `carry` columns of the two middle rows, or twice those of
+    the only one.
+
     Spark's own exact median keeps all values of a group in one aggregation buffer. Here a first pass counts rows in
     logarithmic bins, which shows the one or two bins that hold the middle. A second pass keeps only their rows and
     puts them in order with `ordered_scan`, so even a bin that holds a whole group is spread over many tasks.
     """
-    binned = materialize(rows.select(*keys, value)).withColumn("bin", F.floor(F.log2(value) * _BINS_PER_DOUBLING))
+    binned = materialize(rows.select(*keys, value, *carry))
+    binned = binned.withColumn("bin", F.floor(F.log2(value) * _BINS_PER_DOUBLING))
     group = Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "bin").count()
     middle_bins = (
@@ -35,5 +41,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int
     )
     candidates = lookup(binned, materialize(middle_bins), [*keys, "bin"], "inner")
     distinct_values = candidates.groupBy(*candidates.columns).count()
-    placed = ordered_scan(distinct_values, [*keys, "bin"], [value], running_sum={"through": "count"})
-    return placed.where(_HOLDS_MIDDLE).groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+    placed = ordered_scan(distinct_values, [*keys, "bin"], [value, *carry], running_sum={"through": "count"})
+    median, row = (F.min(value) + F.max(value)) / 2, F.struct(value, *carry)
+    middle = placed.where(_HOLDS_MIDDLE).groupBy(*keys)
+    return middle.agg(median.alias("median"), F.min(row).alias("lower"), F.max(row).alias("upper"))

@@ -41,14 +41,18 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 def decimal_dot_files(lines: DataFrame) -> DataFrame:
-    """The files that write more values with a decimal dot than with a comma, and how far cleaning inflates them."""
+    """The files that write more values with a decimal dot than with a comma, and how far cleaning inflates them.
+
+    A file can mix both styles, so each value is read by its own last mark. Several dots can only be group marks.
+    """
     text = F.col("valor")
+    with_dot = F.when(~text.rlike(r",[^.]*\z"), locale_decimal(text, group=",", point="."))
     files = bronze.loaded_rows(bronze.classify_lines(lines)).groupBy("file_name")
     figures = files.agg(
         F.count_if(has_decimal_dot(text)).alias("dot_rows"),
         F.count_if(text.contains(",")).alias("comma_rows"),
         F.sum(locale_decimal(text)).alias("value_as_loaded"),
-        F.sum(locale_decimal(text, group=",", point=".")).alias("value_as_written"),
+        F.sum(F.coalesce(with_dot, locale_decimal(text))).alias("value_as_written"),
     )
     return figures.where("dot_rows > comma_rows")
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def test_exact_median_equals_the_textbook_one(spark, as_if_large):
     pairs = [(key, value) for key, values in groups.items() for value in values]
     rows = frame(spark, pairs, key="string", value="double")
     expected = {key: statistics.median(values) for key, values in groups.items() if len(values) >= 3}
-    assert dict(rows_of(exact_median(rows, ["key"], "value", min_rows=3))) == expected
+    assert dict(rows_of(exact_median(rows, ["key"], "value", min_rows=3), "key", "median")) == expected
 
 
 class TestSampling:
@@ -167,18 +168,29 @@ class TestRandomWalk:
     def edges(self, spark):
         return frame(spark, self.EDGES, source="string", target="string", weight="double")
 
-    def test_a_small_graph(self, edges):
+    def test_the_scores_are_those_of_the_matrix_power(self, edges):
         assert dict(rows_of(stationary_scores(edges))) == pytest.approx(self.solved(0.85), abs=1e-10)
 
-    def test_a_graph_that_counts_as_large(self, edges):
-        scores = stationary_scores(edges, damping=0.2, tolerance=1e-4, small_graph_bytes=0)
+    def test_scores_too_large_to_broadcast(self, edges, as_if_large):
+        scores = stationary_scores(edges, damping=0.2, tolerance=1e-2)
         assert dict(rows_of(scores)) == pytest.approx(self.solved(0.2), abs=1e-4)
 
+    def test_a_walk_that_has_not_converged_fails(self, edges):
+        with pytest.raises(ArithmeticError, match="8 steps"):
+            stationary_scores(edges, max_steps=8)
+
+    def test_no_edges(self, edges):
+        assert stationary_scores(edges.limit(0)).isEmpty()
+
 
 class TestAllocation:
-    def allocate(self, spark, counts):
+    def allocate(self, spark, counts, **limits):
         rows = frame(spark, counts, table="string", row="string", column="string", n="bigint")
-        return {row[:3]: row[4] for row in rows_of(allocate_unknown(rows, "table", "row", "column", "n"))}
+        return {row[:3]: row[4] for row in rows_of(allocate_unknown(rows, "table", "row", "column", "n", **limits))}
+
+    def test_a_table_that_has_not_converged_fails(self, spark):
+        with pytest.raises(PythonException, match="has not converged"):
+            self.allocate(spark, [("t", "a", "x", 1), ("t", "a", "y", 3), ("t", "a", None, 800)], max_steps=1)
 
     def test_counts_without_a_fitting_cell_are_left_out(self, spark):
         counts = [("t", "a", "x", 1), ("t", "a", "y", 3), ("t", "a", None, 8)]
