@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.analytics import channel_model, flows, profiles, tickets, usage
+from paymart.analytics import channel_model, dependence, flows, growth, profiles, tickets, usage
 from paymart.analytics.ticket_model import predict_log_tickets
 from paymart.operators.sampling import stratified_sample
 from paymart.plans.silver import read_clean
@@ -62,6 +62,16 @@ def usage_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.usage_rules(read_clean(spark, data_dir))
 
 
+def attribute_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the payer's age group and region go with whom and what they pay for, month by month."""
+    return dependence.cramers_v(read_clean(spark, data_dir))
+
+
+def value_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer segment's change in value from 2023 to 2024, split into volume, mix, ticket size and turnover."""
+    return growth.value_drivers(read_clean(spark, data_dir), 2023, 2024)
+
+
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next quarter's transactions per payer region and age group, each at its own fitted growth rate."""
     return usage.forecast(read_clean(spark, data_dir))
