@@ -40,18 +40,26 @@ def as_written(limit: float) -> Column:
     return F.lit(Decimal(str(limit)))
 
 
-def exact_sum(values: Column, dtype: str) -> Column:
-    """The sum as `dtype`, or null if it does not fit.
+def wide_type(dtype: str) -> str:
+    """The widest decimal with the scale of an integer or decimal type."""
+    scale = dtype.removesuffix(")").partition(",")[2] or 0
+    return f"decimal(38,{scale})"
 
-    The sum is accumulated in a wider type, so a huge figure and its reversal cancel in any row order.
-    """
-    wide = values if dtype.startswith("decimal") else values.cast("decimal(19,0)")
-    return F.try_sum(wide).try_cast(dtype)
+
+def wide_sum(values: Column, dtype: str) -> Column:
+    """The sum of `dtype` values as their `wide_type`, so that a huge figure and its reversal cancel in any order."""
+    decimals = values if dtype.startswith("decimal") else values.cast("decimal(19,0)")
+    return F.try_sum(decimals).cast(wide_type(dtype))
+
+
+def exact_sum(values: Column, dtype: str) -> Column:
+    """The `wide_sum` as `dtype`, or null if it does not fit."""
+    return wide_sum(values, dtype).try_cast(dtype)
 
 
-def add_present(left: Column, right: Column, dtype: str) -> Column:
-    """Add two values as a sum would: a null adds nothing; two nulls or an overflow give null."""
-    return F.when(left.isNull(), right).when(right.isNull(), left).otherwise(F.try_add(left, right).try_cast(dtype))
+def add_present(left: Column, right: Column) -> Column:
+    """Add two values as a sum would: a null adds nothing, and two nulls give null."""
+    return F.coalesce(left + right, left, right)
 
 
 def share(part: Column, whole: Column) -> Column:

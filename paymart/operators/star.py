@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.keys import surrogate_key
-from paymart.functions.numbers import exact_sum
+from paymart.functions.numbers import exact_sum, wide_sum, wide_type
 from paymart.operators.frames import concurrently, stack
 from paymart.operators.joins import fits_broadcast, salted_join
 
@@ -76,6 +76,16 @@ class Measure:
     total: str
     total_dtype: str
 
+    @property
+    def overflow(self) -> str:
+        """The column that keeps a cell's sum while it is too large for `dtype`, since later rows may reverse it."""
+        return f"overflowed_{self.column}"
+
+    def narrowed(self, wide: Column) -> dict[str, Column]:
+        """The measure's column and its `overflow` for a sum of the wide type. At most one of them has a value."""
+        narrow = wide.try_cast(self.dtype)
+        return {self.column: narrow, self.overflow: F.when(narrow.isNull(), wide).cast(wide_type(self.dtype))}
+
 
 @dataclass(frozen=True, eq=False)
 class StarSchema:
@@ -106,6 +116,11 @@ class StarSchema:
         """The fact's measures and their types."""
         return {measure.column: measure.dtype for measure in self.measures}
 
+    @property
+    def overflow_types(self) -> dict[str, str]:
+        """The measures' overflow columns and their types."""
+        return {measure.overflow: wide_type(measure.dtype) for measure in self.measures}
+
     @property
     def fact_types(self) -> dict[str, str]:
         """The fact's columns and their types."""
@@ -136,31 +151,50 @@ class StarSchema:
         """Aggregates that sum each measure into its own name and type."""
         return [exact_sum(F.col(measure.column), measure.dtype).alias(measure.column) for measure in self.measures]
 
-    def cells(self, rows: DataFrame) -> DataFrame:
-        """Flat rows summed to one per combination of attributes."""
-        labels = [F.coalesce(name, F.lit(self.missing_label)).alias(name) for name in self.attributes]
-        return rows.groupBy(*labels).agg(*self.measure_sums())
+    def fact(self, rows: DataFrame) -> DataFrame:
+        """Flat rows summed to one per combination of ids, with the measures and their overflow columns.
 
-    def star(self, cells: DataFrame) -> Star:
-        """The fact and the dimensions of `cells`. Ids are hashes of labels, so no table waits for another."""
-        return Star(self, self.with_ids(cells), {each.table: self.members(each, cells) for each in self.dimensions})
+        Ids are hashes of labels, so no dimension is looked up, and only numbers are shuffled.
+        """
+        sums = [each.narrowed(wide_sum(F.col(each.column), each.dtype)) for each in self.measures]
+        named = [value.alias(name) for columns in sums for name, value in columns.items()]
+        return self.with_ids(rows).groupBy(*self.keys).agg(*named).select(*self.fact_types, *self.overflow_types)
+
+    def star(self, rows: DataFrame) -> Star:
+        """The fact and the dimensions of flat rows."""
+        return Star(self, self.fact(rows), self.dimension_tables(self.label_list(rows)))
 
     def members(self, dimension: Dimension, rows: DataFrame) -> DataFrame:
         """The members of a dimension that occur in flat rows, in any role."""
-        roles = [self._labels(link) for link in self.links_to(dimension)]
-        if len(roles) == 1:
-            labels = rows.select(*roles[0])
-        else:
-            labels = rows.select(F.inline(F.array(*[F.struct(*role) for role in roles])))
-        columns = [F.col(label) for label in dimension.labels]
-        derived = [derive(columns[0]).alias(name) for name, derive in dimension.derived.items()]
-        return labels.distinct().select(surrogate_key(*columns).alias(dimension.key), *columns, *derived)
+        return self.dimension_tables(self.label_list(rows, self.links_to(dimension)))[dimension.table]
+
+    def label_list(self, rows: DataFrame, links: Sequence[Link] | None = None) -> DataFrame:
+        """The distinct labels that flat rows carry for all links, or for some, from one pass. See `dimension_tables`."""
+        width = max(len(dimension.labels) for dimension in self.dimensions)
+
+        def entry(link: Link) -> Column:
+            labels = [*self._labels(link), *[F.lit("")] * width][:width]
+            number = F.lit(self.dimensions.index(link.dimension)).alias("dimension")
+            return F.struct(number, *[label.alias(f"label_{place}") for place, label in enumerate(labels)])
+
+        return rows.select(F.inline(F.array(*map(entry, links or self.links)))).distinct()
+
+    def dimension_tables(self, label_list: DataFrame) -> dict[str, DataFrame]:
+        """The members in a `label_list`, with their ids, by table name."""
+
+        def table(number: int, dimension: Dimension) -> DataFrame:
+            labels = [F.col(f"label_{place}") for place in range(len(dimension.labels))]
+            derived = [derive(labels[0]) for derive in dimension.derived.values()]
+            members = label_list.where(F.col("dimension") == number)
+            return members.select(surrogate_key(*labels), *labels, *derived).toDF(*dimension.types)
+
+        return {dimension.table: table(number, dimension) for number, dimension in enumerate(self.dimensions)}
 
     def _labels(self, link: Link) -> list[Column]:
         missing = F.lit(self.missing_label)
         values = {label: F.lit(value) for label, value in link.fixed.items()}
         values |= {label: F.coalesce(name, missing) for name, label in link.label_attributes.items()}
-        return [values[label].alias(label) for label in link.dimension.labels]
+        return [values[label] for label in link.dimension.labels]
 
 
 @dataclass(frozen=True, eq=False)
@@ -236,17 +270,23 @@ class Star:
         others = [name for name in self.fact.columns if name not in self.schema.keys]
         return self.look_up(views).select(*self.schema.attributes, *others)
 
-    def look_up(self, views: Mapping[Link, DataFrame]) -> DataFrame:
-        """Left-join a projection of each link's dimension to the fact's rows, as `joins.lookup` does."""
+    def look_up(self, views: Mapping[Link, DataFrame], regroup_by: str | None = None) -> DataFrame:
+        """Left-join a projection of each link's dimension to the fact's rows, as `joins.lookup` does.
+
+        With `regroup_by`, the rows of each value of that id come together, before the small dimensions widen them.
+        """
         tables = list(dict.fromkeys(link.dimension.table for link in views))
         checks = [partial(fits_broadcast, self.dimensions[table]) for table in tables]
         is_small = dict(zip(tables, concurrently(self.fact.sparkSession, checks), strict=True))
         rows = self.fact
+        for link, view in views.items():
+            if not is_small[link.dimension.table]:
+                rows = salted_join(rows, view, [link.key])
+        if regroup_by:
+            rows = rows.hint("rebalance", regroup_by)
         for link, view in views.items():
             if is_small[link.dimension.table]:
                 rows = rows.join(F.broadcast(view), link.key, "left")
-            else:
-                rows = salted_join(rows, view, [link.key])
         return rows
 
     def members_of(self, link: Link) -> DataFrame:

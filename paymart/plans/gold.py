@@ -1,14 +1,14 @@
 """The star layer: six dimensions and one aggregated fact.
 
-The seven tables only make sense together, so they are published together. While a star is being replaced it is
-withdrawn: `read_star` refuses it and its tables are not in the catalog.
+The seven tables only make sense together, so they are staged one by one and then published together. Until that
+moment, and for good if the rebuild fails, readers get the star before it.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paymart.functions.keys import surrogate_key
@@ -17,26 +17,16 @@ from paymart.model import CATEGORIES, CELL, MEASURES, PAYMENTS, SCOPE, TIME
 from paymart.operators.frames import concurrently, stack, union_tagged
 from paymart.operators.star import Dimension, Link, Star
 from paymart.plans.silver import to_cells
-from paymart.quality.integrity import key_faults
+from paymart.quality.integrity import id_usage, observe_key_faults
 from paymart.quality.periods import require_scope
-from paymart.sources import changes, files
+from paymart.sources import changes
 from paymart.sources.scratch import materialize, scratch_scope
-from paymart.sources.warehouse import Table, TableMissing, Warehouse
+from paymart.sources.warehouse import Table, TableMissing, Version, Warehouse
 
 logger = logging.getLogger(__name__)
 
-FACT = Table("gold", PAYMENTS.fact_table, partition=TIME.key, regroup=True)
-TABLES = {FACT.name: FACT} | {dimension.table: Table("gold", dimension.table) for dimension in PAYMENTS.dimensions}
-
-
-def model(clean_rows: DataFrame) -> Star:
-    """The star of clean rows, not yet stored. The rows are summed to cells once, and all tables derive from those."""
-    return PAYMENTS.star(summed_cells(clean_rows))
-
-
-def summed_cells(clean_rows: DataFrame) -> DataFrame:
-    """A scratch table with the labels and measures of every cell of the clean rows."""
-    return materialize(PAYMENTS.cells(to_cells(clean_rows)))
+FACT = Table("gold", PAYMENTS.fact_table, partition=TIME.key, regroup=True, group="star")
+TABLES = {FACT.name: FACT} | {each.table: Table("gold", each.table, group="star") for each in PAYMENTS.dimensions}
 
 
 def each_category() -> Column:
@@ -61,50 +51,55 @@ def stored_categories(star: Star, *columns: str) -> DataFrame:
 
 
 def build_star(warehouse: Warehouse, clean_rows: DataFrame, scope: Scope = SCOPE) -> Star:
-    """Model and store clean rows, then check the stored fact. Empty or out-of-scope input stops it before any write."""
+    """Model and store clean rows. Empty or out-of-scope input stops it before any write."""
     require_scope("clean", clean_rows, scope)
-    star = store_model(warehouse, clean_rows)
-    faults = key_faults(star).collect()[0].asDict()
-    logger.log(logging.WARNING if any(faults.values()) else logging.INFO, "faults in the fact's ids: %s", faults)
-    return star
+    return store_model(warehouse, clean_rows)
 
 
 def store_model(warehouse: Warehouse, clean_rows: DataFrame) -> Star:
-    """Replace the warehouse's star by that of the clean rows, without the checks of `build_star`."""
-    with scratch_scope(warehouse.spark):
-        return store_star(warehouse, model(clean_rows))
+    """Replace the warehouse's star by that of the clean rows, without the gate of `build_star`."""
+    parts = [partial(stage, warehouse, clean_rows) for stage in (stage_dimensions, stage_fact)]
+    dimensions, fact = concurrently(warehouse.spark, parts)
+    publish(warehouse, dimensions | fact)
+    return read_star(warehouse)
 
 
 def store_star(warehouse: Warehouse, star: Star) -> Star:
-    """Replace the warehouse's star, columns included, and return it as stored."""
-    write_unpublished(warehouse, star.tables)
-    publish(warehouse)
+    """Replace the warehouse's star by any other, columns included, and return it as stored."""
+    publish(warehouse, _stage_tables(warehouse, star.tables))
     return read_star(warehouse)
 
 
-def write_unpublished(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    """Withdraw the star and replace some of its tables."""
-    files.write_json(warehouse.spark, _state_file(warehouse), {"published": False})
-    for table in TABLES.values():
-        warehouse.unregister(table)
-    writes = [partial(warehouse.write_unregistered, TABLES[name], rows) for name, rows in tables.items()]
-    concurrently(warehouse.spark, writes)
+def stage_dimensions(warehouse: Warehouse, clean_rows: DataFrame) -> dict[str, Version]:
+    """Write the six dimensions of clean rows, from one pass over their labels, ready for `publish`."""
+    with scratch_scope(warehouse.spark):
+        return _stage_tables(warehouse, _dimensions_of(to_cells(clean_rows)))
+
 
+def stage_fact(warehouse: Warehouse, clean_rows: DataFrame) -> dict[str, Version]:
+    """Write the fact of clean rows, ready for `publish`, and log its repeated and null ids.
+
+    The files also hold the overflow columns. The table shows them once a merge declares them.
+    """
+    faults = Observation()
+    written = warehouse.stage(FACT, observe_key_faults(PAYMENTS.fact(to_cells(clean_rows)), PAYMENTS.keys, faults))
+    found = {name: count for name, count in faults.get.items() if count}
+    logger.log(logging.WARNING if found else logging.INFO, "faults in the fact's ids: %s", found or "none")
+    return {FACT.name: written._replace(columns=PAYMENTS.fact_types)}
 
-def publish(warehouse: Warehouse) -> None:
-    """Open the star to readers. Fails if one of its tables is unfinished."""
-    unfinished = [name for name, table in TABLES.items() if not warehouse.exists(table)]
-    if unfinished:
-        raise TableMissing(f"cannot publish a star without {', '.join(unfinished)}")
-    concurrently(warehouse.spark, [partial(warehouse.register, table) for table in TABLES.values()])
-    files.write_json(warehouse.spark, _state_file(warehouse), {"published": True})
+
+def publish(warehouse: Warehouse, staged: Mapping[str, Sequence]) -> None:
+    """Switch readers to the staged versions of all seven tables, given as such or as their fields."""
+    missing = [name for name in TABLES if name not in staged]
+    if missing:
+        raise TableMissing(f"cannot publish a star without {', '.join(missing)}")
+    warehouse.commit({table: Version(*staged[name]) for name, table in TABLES.items()})
 
 
 def read_star(warehouse: Warehouse) -> Star:
-    """The warehouse's complete star."""
-    if files.read_json(warehouse.spark, _state_file(warehouse)) != {"published": True}:
-        raise TableMissing(f"there is no complete star in {warehouse.root}")
-    tables = {name: warehouse.read(table) for name, table in TABLES.items()}
+    """The star that was published last."""
+    reads = [partial(warehouse.read, table) for table in TABLES.values()]
+    tables = dict(zip(TABLES, concurrently(warehouse.spark, reads), strict=True))
     return Star(PAYMENTS, tables.pop(FACT.name), tables)
 
 
@@ -115,9 +110,25 @@ def add_members(warehouse: Warehouse, cells: DataFrame) -> None:
     """
 
     def extend(dimension: Dimension) -> None:
-        changes.append_unseen(warehouse, TABLES[dimension.table], PAYMENTS.members(dimension, cells), [dimension.key])
+        changes.append_unseen(warehouse, TABLES[dimension.table], needed[dimension.table], [dimension.key])
+
+    with scratch_scope(warehouse.spark):
+        needed = _dimensions_of(cells)
+        concurrently(warehouse.spark, [partial(extend, dimension) for dimension in PAYMENTS.dimensions])
 
-    concurrently(warehouse.spark, [partial(extend, dimension) for dimension in PAYMENTS.dimensions])
+
+def drop_unused_members(warehouse: Warehouse) -> None:
+    """Take the members out of the stored dimensions that no fact row refers to. The others keep their ids."""
+    star = read_star(warehouse)
+
+    def members_in_use(dimension: Dimension) -> DataFrame:
+        ids = used.where(F.col("dimension") == dimension.table).select(F.col("member_id").alias(dimension.key))
+        return star.dimensions[dimension.table].join(ids, dimension.key, "left_semi")
+
+    with scratch_scope(warehouse.spark):
+        used = materialize(id_usage(star).select("dimension", "member_id"))
+        staged = _stage_tables(warehouse, {each.table: members_in_use(each) for each in PAYMENTS.dimensions})
+    warehouse.commit({TABLES[name]: version for name, version in staged.items()})
 
 
 def labelled_cells(star: Star, *columns: str) -> DataFrame:
@@ -125,5 +136,10 @@ def labelled_cells(star: Star, *columns: str) -> DataFrame:
     return star.labelled().select(*CELL, *MEASURES, *columns)
 
 
-def _state_file(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/{FACT.layer}/_star.json"
+def _dimensions_of(cells: DataFrame) -> dict[str, DataFrame]:
+    return PAYMENTS.dimension_tables(materialize(PAYMENTS.label_list(cells)))
+
+
+def _stage_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, Version]:
+    writes = [partial(warehouse.stage, TABLES[name], rows) for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(warehouse.spark, writes), strict=True))

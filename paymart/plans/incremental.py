@@ -6,17 +6,20 @@ New rows must be cleaned with the age rules that the stored ones were built with
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.numbers import add_present
 from paymart.functions.periods import Scope
-from paymart.model import AGE_RULES, MEASURES, PAYMENTS, SCOPE, AgeRules
-from paymart.operators.frames import literal_rows, union_tagged
-from paymart.plans import gold, revisions, silver
+from paymart.model import AGE_RULES, PAYMENTS, SCOPE, TIME, AgeRules
+from paymart.operators.frames import concurrently, literal_rows, union_tagged
+from paymart.operators.star import Measure
+from paymart.plans import bronze, gold, revisions, silver
+from paymart.quality.layers import period_summary
+from paymart.quality.periods import require_scope
 from paymart.sources import changes
 from paymart.sources.scratch import materialize, scratch_scope
-from paymart.sources.warehouse import Table, Warehouse
+from paymart.sources.warehouse import Table, TableMissing, Warehouse
 
 APPLIED_REVISIONS = Table("gold", "applied_revisions", partition="anomes", regroup=True)
 
@@ -50,6 +53,7 @@ def merge_extract(
 ) -> bool:
     """Add an extract's figures to the stored star: to its cells where they exist, as new cells elsewhere.
 
+    A sum that was too large for its type comes back when the extract reverses the figure behind it.
     An extract is added once per `load_id`, wherever an earlier attempt stopped. Returns False if it already was.
     """
     change_id = f"load-{load_id}"
@@ -57,9 +61,9 @@ def merge_extract(
     if changes.was_applied(warehouse, gold.FACT, change_id):
         return False
     with scratch_scope(warehouse.spark):
-        cells = gold.summed_cells(silver.clean(extract, scope, age_rules))
-        gold.add_members(warehouse, cells)
-        additions = PAYMENTS.with_ids(cells)
+        cells = silver.to_cells(silver.clean(extract, scope, age_rules))
+        steps = [partial(materialize, PAYMENTS.fact(cells)), partial(gold.add_members, warehouse, cells)]
+        additions, _ = concurrently(warehouse.spark, steps)
         merge = partial(_added, additions=additions, load_id=load_id)
         return changes.rewrite_partitions(warehouse, gold.FACT, change_id, additions, merge)
 
@@ -92,23 +96,73 @@ def apply_revisions(
         warehouse.append(APPLIED_REVISIONS, newer)
 
 
+def move_scope(warehouse: Warehouse, scope: Scope, age_rules: AgeRules = AGE_RULES) -> DataFrame:
+    """Bring the clean table and the star to another scope: backfill from the raw tables, and retire what leaves.
+
+    The rows of kept periods are not rewritten. Each step goes by what the tables hold, and the clean table changes
+    last, so the move can be repeated from any point. Returns every period with its outcome (retired, added or kept),
+    and its rows, time members and totals afterwards.
+    """
+    extracts = bronze.stored_extracts(warehouse)
+    if not extracts:
+        raise TableMissing(f"there is no raw table in {warehouse.root} to backfill from")
+    offered = silver.clean_all(extracts.values(), scope, age_rules)
+    before = set(changes.partition_values(silver.CLEAN, warehouse.read(silver.CLEAN)))
+    outcomes = dict.fromkeys(changes.partition_values(silver.CLEAN, offered), "added")
+    outcomes |= {period: "kept" if scope.first <= period <= scope.last else "retired" for period in before}
+    if set(outcomes.values()) <= {"retired"}:
+        raise ValueError(f"the warehouse has no rows from {scope}")
+    entering = offered.where(~F.col("anomes").isin(sorted(before)))
+
+    changes.finish_interrupted(warehouse, gold.FACT)
+    cells = silver.to_cells(entering)
+    gold.add_members(warehouse, cells)
+    warehouse.declare(gold.FACT, PAYMENTS.overflow_types)
+    layout = warehouse.read(gold.FACT).limit(0)
+    warehouse.replace_partitions(gold.FACT, layout.unionByName(PAYMENTS.fact(cells), allowMissingColumns=True))
+    _retire(warehouse, gold.FACT, gold.TABLES[TIME.table], scope)
+    if warehouse.exists(APPLIED_REVISIONS):
+        _retire(warehouse, APPLIED_REVISIONS, APPLIED_REVISIONS, scope)
+    gold.drop_unused_members(warehouse)
+
+    warehouse.replace_partitions(silver.CLEAN, entering)
+    _retire(warehouse, silver.CLEAN, silver.CLEAN, scope)
+    clean_rows, star = warehouse.read(silver.CLEAN), gold.read_star(warehouse)
+    require_scope("clean", clean_rows, scope)
+
+    members = star.dimensions[TIME.table].groupBy("anomes").agg(F.count("*").alias("time_members"))
+    periods = literal_rows(warehouse.spark, outcomes.items(), {"anomes": "string", "outcome": "string"})
+    counts = ["clean_rows", "fact_rows", "time_members"]
+    report = periods.join(period_summary(clean_rows, star), "anomes", "left").join(members, "anomes", "left")
+    return report.fillna(0, counts).select("anomes", "outcome", *counts, "total_transactions", "total_value_brl")
+
+
+def _retire(warehouse: Warehouse, table: Table, periods: Table, scope: Scope) -> None:
+    """Empty the partitions of `table` whose period, as the table `periods` states it, is out of scope."""
+    leaving = warehouse.read(periods).where(~scope.contains(F.col("anomes")))
+    for value in changes.partition_values(table, leaving):
+        warehouse.empty_partition(table, value)
+
+
 def _open_for_changes(warehouse: Warehouse) -> None:
-    """Give a newly built fact its trace columns, and forget the revisions applied to the one before it."""
+    """Give a newly built fact its trace and overflow columns, and forget the revisions applied to the one before it."""
     if not TRACE_TYPES.keys() <= set(gold.read_star(warehouse).fact.columns):
         warehouse.overwrite(APPLIED_REVISIONS, literal_rows(warehouse.spark, [], revisions.REVISION_TYPES))
-        warehouse.declare(gold.FACT, TRACE_TYPES)
+        warehouse.declare(gold.FACT, TRACE_TYPES | PAYMENTS.overflow_types)
 
 
 def _added(stored: DataFrame, additions: DataFrame, load_id: str) -> DataFrame:
+    def whole_sum(measure: Measure) -> Column:
+        return F.coalesce(measure.overflow, measure.column)
+
     was_stored, is_added = F.col("was_stored"), F.col("is_added")
-    additions = additions.withColumnsRenamed({measure: f"added_{measure}" for measure in MEASURES})
+    added = [whole_sum(measure).alias(f"added_{measure.column}") for measure in PAYMENTS.measures]
     pairs = stored.withColumn("was_stored", F.lit(True)).join(
-        additions.withColumn("is_added", F.lit(True)), PAYMENTS.keys, "full"
+        additions.select(*PAYMENTS.keys, *added, F.lit(True).alias("is_added")), PAYMENTS.keys, "full"
     )
-    sums = {
-        measure.column: add_present(F.col(measure.column), F.col(f"added_{measure.column}"), measure.dtype)
-        for measure in PAYMENTS.measures
-    }
+    sums = {}
+    for measure in PAYMENTS.measures:
+        sums |= measure.narrowed(add_present(whole_sum(measure), F.col(f"added_{measure.column}")))
     trace = {
         "load_id": F.when(is_added, load_id).otherwise(F.col("load_id")),
         "outcome": F.when(is_added & was_stored, "updated").when(is_added, "inserted").otherwise(F.col("outcome")),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.keys import surrogate_key
-from paymart.model import CATEGORIES, CELL, MEASURES, UNKNOWN_AGE
+from paymart.model import CATEGORIES, CELL, MEASURES, TIME, UNKNOWN_AGE
 from paymart.operators.frames import concurrently, literal_rows, union_all
 from paymart.operators.ranking import ascending
 from paymart.operators.star import Dimension, Link, Star
@@ -35,7 +35,8 @@ def flatten(star: Star, target: Warehouse) -> DataFrame:
     """Store every fact row exactly once, with labels in place of its ids, and return the wide table."""
     views = {link: link.view(one_row_per_id(star, link), link.label_attributes) for link in star.schema.links}
     # Spark files null and the empty text under the same partition, so a flag has to tell them apart.
-    wide = star.look_up(views).select(*CELL, *MEASURES, F.col("anomes").eqNullSafe("").alias("blank_period"))
+    is_blank = F.col("anomes").eqNullSafe("").alias("blank_period")
+    wide = star.look_up(views, regroup_by=TIME.key).select(*CELL, *MEASURES, is_blank)
     period = F.when(F.col("blank_period"), "").otherwise(F.col("anomes"))
     return target.overwrite(WIDE, wide).withColumn("anomes", period).drop("blank_period")
 

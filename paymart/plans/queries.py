@@ -6,30 +6,38 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.functions.periods import Scope
-from paymart.model import PAYMENTS, REGION, TIME, USER
-from paymart.operators.frames import union_tagged
-from paymart.plans import bronze, gold, incremental, maintenance, refresh, revisions, silver
+from paymart.model import PAYMENTS, RAW_TYPES, REGION, TIME, USER
+from paymart.operators.joins import lookup
+from paymart.plans import bronze, gold, incremental, maintenance, raw_updates, refresh, revisions, silver
 from paymart.plans.silver import read_clean
 from paymart.quality import layers
-from paymart.sources.deliveries import read_lines
-from paymart.sources.inputs import read_extracts, read_mart, read_raw_rows, read_table
+from paymart.sources.deliveries import LINE_TYPES, read_lines
+from paymart.sources.inputs import read_extracts, read_extracts_by_year, read_mart, read_raw_rows, read_table
 from paymart.sources.warehouse import Warehouse
 
 
 def bronze_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries into one raw table per extract year and return the rows of those tables."""
     warehouse = Warehouse.temporary(spark)
-    lines = read_lines(spark, data_dir)
-    years = bronze.load_raw(warehouse, lines)
-    if not years:
-        return bronze.loaded_rows(bronze.classify_lines(lines)).drop("file_name", "line_no")
-    return union_tagged({year: warehouse.read(bronze.raw_table(year)) for year in years}, "extract_year")
+    bronze.load_raw(warehouse, read_lines(spark, data_dir))
+    return bronze.raw_rows(warehouse).select("extract_year", *RAW_TYPES)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered lines that cannot be loaded, each with its place and the reason."""
-    rejected = bronze.rejected_lines(bronze.classify_lines(read_lines(spark, data_dir)))
-    return Warehouse.temporary(spark).overwrite(bronze.REJECTED_LINES, rejected)
+    warehouse = Warehouse.temporary(spark)
+    bronze.load_raw(warehouse, read_lines(spark, data_dir))
+    return warehouse.read(bronze.REJECTED_LINES).select("file_name", "line_no", "reason", "line_text")
+
+
+def quarantine_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries and uploads, release the rejected lines that were repaired by hand, and list every line."""
+    warehouse = Warehouse.temporary(spark)
+    uploads = read_table(spark, data_dir, "upload_lines").select(*LINE_TYPES)
+    others = lookup(read_lines(spark, data_dir), uploads.select("file_name").distinct(), ["file_name"], "left_anti")
+    bronze.load_raw(warehouse, uploads.unionByName(others))
+    raw_updates.reload_quarantine(warehouse, read_table(spark, data_dir, "line_repairs"))
+    return raw_updates.line_statuses(warehouse)
 
 
 def csv_line_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +109,13 @@ def month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.reload_periods(warehouse, newer, Scope.year(2024))
 
 
+def scope_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, move their scope two months forward without a rebuild, and report on each period."""
+    warehouse = Warehouse.temporary(spark)
+    refresh.refresh_extracts(warehouse, read_extracts_by_year(spark, data_dir))
+    return incremental.move_scope(warehouse, Scope("202303", "202502"))
+
+
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star of the older extract, merge the newer one in, and return each cell with what happened to it."""
     warehouse = Warehouse.temporary(spark)

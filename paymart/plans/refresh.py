@@ -2,9 +2,9 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ class Run:
 
     Only the latest run is remembered. Another `run_id` starts from the beginning, because its steps overwrite
     the tables that the earlier run had finished. With `stop_before`, the run ends when it gets to that one of the
-    `STEPS`, for instance so that a star can be inspected before it is published.
+    `STEPS`, for instance so that a new star is written ahead and published later.
     """
 
     def __init__(self, warehouse: Warehouse, run_id: str | None = None, stop_before: str | None = None) -> None:
@@ -77,21 +77,34 @@ class Refreshed:
 def refresh_model(
     run: Run, extracts: Iterable[DataFrame], scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
 ) -> None:
-    """Take raw tables to the clean table and from there to a published star, skipping what the run has finished."""
+    """Take raw tables to the clean table and from there to a published star, skipping what the run has finished.
+
+    Raw tables without a row in scope are refused before anything is replaced.
+    """
     warehouse = run.warehouse
 
     def clean() -> None:
-        require_scope("clean", silver.load_clean(warehouse, extracts, scope, age_rules), scope)
-
-    @cache
-    def star() -> Star:
-        return gold.model(warehouse.read(silver.CLEAN))
+        raw = list(extracts)
+        require_scope("clean", silver.clean_all(raw, scope, age_rules), scope)
+        silver.load_clean(warehouse, raw, scope, age_rules)
 
     run.step("clean", clean)
-    with scratch_scope(warehouse.spark):
-        run.step("dimensions", lambda: gold.write_unpublished(warehouse, star().dimensions))
-        run.step("fact", lambda: gold.write_unpublished(warehouse, {gold.FACT.name: star().fact}))
-    run.step("publish", lambda: gold.publish(warehouse))
+    clean_rows = warehouse.read(silver.CLEAN)
+    dimensions = run.step("dimensions", partial(gold.stage_dimensions, warehouse, clean_rows))
+    fact = run.step("fact", partial(gold.stage_fact, warehouse, clean_rows))
+    run.step("publish", partial(gold.publish, warehouse, dimensions | fact))
+
+
+def refresh_extracts(
+    warehouse: Warehouse, extracts: Mapping[int, DataFrame], scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
+) -> None:
+    """Overwrite the raw tables of these years, then the clean table, then the star, from extracts that are tables.
+
+    A failure is raised to the caller. The layers before it are new, and the others keep their earlier rows.
+    """
+    writes = [partial(bronze.store_extract, warehouse, year, extract) for year, extract in extracts.items()]
+    concurrently(warehouse.spark, writes)
+    refresh_model(Run(warehouse), bronze.stored_extracts(warehouse).values(), scope, age_rules)
 
 
 def full_refresh(
@@ -103,6 +116,7 @@ def full_refresh(
     age_rules: AgeRules = AGE_RULES,
     mend_lines: bool = False,
     own_years: bool = False,
+    year: int | None = None,
     run_id: str | None = None,
     stop_before: str | None = None,
 ) -> Refreshed:
@@ -112,6 +126,7 @@ def full_refresh(
         snapshot_month: The month of the one-month reports; the last one in scope unless it is given.
         mend_lines: Load the lines that an unquoted decimal comma broke, instead of rejecting them.
         own_years: Take each year only from its own extract, so that overlapping extracts cannot inflate totals.
+        year: The extract year of the files whose names state none; without it they are set aside.
         run_id: Repeat the id of a stopped run, with the same other arguments, to resume it.
         stop_before: One of the `STEPS` at which to raise `RunStopped`.
     """
@@ -119,13 +134,13 @@ def full_refresh(
 
     def load_raw() -> list[int]:
         with scratch_scope(spark):
-            lines = read_lines(spark, source)
+            lines = read_lines(spark, source, year)
+            if lines.where("extract_year IS NOT NULL").isEmpty():
+                raise FileNotFoundError(f"no file with an extract year has been delivered to {source}")
             return bronze.load_raw(warehouse, bronze.mend_lines(lines) if mend_lines else lines)
 
     years = run.step("raw", load_raw)
-    if not years:
-        raise FileNotFoundError(f"nothing has been delivered to {source}")
-    extracts = {table.name: warehouse.read(table) for table in map(bronze.raw_table, years)}
+    extracts = bronze.stored_extracts(warehouse)
     refresh_model(run, _own_years(warehouse, years) if own_years else extracts.values(), scope, age_rules)
 
     star = gold.read_star(warehouse)

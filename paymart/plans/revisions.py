@@ -41,9 +41,10 @@ def latest(revisions: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
     """The last revision for each key, of a batch or a stream.
 
     An aggregate rather than a window: each task passes on one candidate per key, however often a cell is revised.
+    Spark sorts for this aggregate, and a leading hash spares it comparing the keys' texts.
     """
     others = [name for name in revisions.columns if name not in (*keys, *ORDER)]
-    last = revisions.groupBy(*keys).agg(F.max(F.struct(*ORDER, *others)).alias("last"))
+    last = revisions.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*ORDER, *others)).alias("last"))
     return last.select(*keys, "last.*").select(*revisions.columns)
 
 

@@ -10,8 +10,11 @@ from paymart.functions.periods import Scope, has_six_digits
 from paymart.model import PROFILE_SOURCES, SCOPE, TIME, USER
 from paymart.operators.frames import concurrently, union_all
 from paymart.operators.star import Star
+from paymart.plans import bronze, gold, silver
 from paymart.quality import integrity, layers, periods
-from paymart.sources.warehouse import Table, Warehouse
+from paymart.reports import concentration
+from paymart.sources.scratch import materialize, scratch_scope
+from paymart.sources.warehouse import Table, TableMissing, Warehouse
 
 FINDINGS = Table("quality", "audit_findings")
 ROW_COUNTS = Table("quality", "audit_row_counts")
@@ -20,24 +23,41 @@ COLUMN_TYPES = Table("quality", "audit_column_types")
 
 _CLEAN_MEASURES = ("valor", "quantidade")
 _CLEAN_REQUIRED = ("anomes", *PROFILE_SOURCES.values(), *_CLEAN_MEASURES)
+_ROW_COUNT = "row_count"
 
-# The condition that a failing row meets, by check name and subject.
+# By check name and subject: the condition that a failing row meets, or an aggregate that counts the failures.
 Checks = dict[tuple[str, str], Column]
 
 
 def count_failures(rows: DataFrame, checks: Checks) -> DataFrame:
-    """`check_name`, `subject` and `failures` for any number of checks, from one pass over the rows."""
-    names, subjects = zip(*checks, strict=True)
-    counts = rows.agg(F.array(*map(F.count_if, checks.values())).alias("counts"))
-    return counts.select(F.posexplode("counts").alias("index", "failures")).select(
-        F.get(F.lit(list(names)), "index").alias("check_name"),
-        F.get(F.lit(list(subjects)), "index").alias("subject"),
-        "failures",
-    )
+    """`check_name`, `subject` and `failures` for any number of conditions, from one pass over the rows."""
+    return _tally(rows, {check: F.count_if(condition) for check, condition in checks.items()})
+
 
+def fact_figures(star: Star) -> DataFrame:
+    """The fact's null, negative and orphan counts as in `count_failures`, and its row count, all from one scan.
 
-def findings(clean_rows: DataFrame, star: Star, view: DataFrame, scope: Scope = SCOPE) -> DataFrame:
-    """The number of failures of every check on the clean table, the star and its concentration view."""
+    They are sums over the usage of its ids, in which every fact row appears once for each id column.
+    """
+    schema = star.schema
+    conditions = _value_checks("fact", schema.measure_types, schema.measure_types)
+    counts = [F.count_if(condition).alias("_".join(check)) for check, condition in conditions.items()]
+    members = integrity.member_ids(star).distinct().withColumn("is_member", F.lit(True))
+    usage = integrity.id_usage(star, further=counts).join(members, ["dimension", "member_id"], "left")
+
+    def total(column: str, key: str, condition: Column = F.lit(True)) -> Column:
+        return F.coalesce(F.sum(F.when((F.col("fk_column") == key) & condition, F.col(column))), F.lit(0))
+
+    figures = {check: total("_".join(check), schema.keys[0]) for check in conditions}
+    figures[_ROW_COUNT, schema.fact_table] = total("fact_rows", schema.keys[0])
+    for key in schema.keys:
+        figures["fact_null", key] = total("fact_rows", key, F.isnull("member_id"))
+        figures["orphan", key] = F.count_if((F.col("fk_column") == key) & F.isnull("is_member"))
+    return _tally(usage, figures)
+
+
+def other_figures(clean_rows: DataFrame, star: Star, view: DataFrame, scope: Scope = SCOPE) -> DataFrame:
+    """The failures of the checks on the clean table, the dimensions and the concentration view."""
     schema, period, age_group = star.schema, F.col("anomes"), F.col("faixa_etaria")
     period_checks = {
         ("period_scope", "anomes"): ~scope.contains(period),
@@ -46,15 +66,12 @@ def findings(clean_rows: DataFrame, star: Star, view: DataFrame, scope: Scope =
     tables = [dimension.table for dimension in schema.dimensions]
     examined = [
         (clean_rows, period_checks | _value_checks("clean", _CLEAN_REQUIRED, _CLEAN_MEASURES)),
-        (star.fact, _value_checks("fact", schema.fact_types, schema.measure_types)),
-        (integrity.orphan_ids(star), {("orphan", key): F.col("fk_column") == key for key in schema.keys}),
         (integrity.repeated_ids(star), {("duplicate_id", name): F.col("table_name") == name for name in tables}),
         (star.dimensions[USER.table], {("age_null", USER.table): age_group.isNull()}),
         (integrity.age_group_domain(star), {("age_domain", USER.table): ~F.col("allowed")}),
         (integrity.share_violations(integrity.share_sums(view)), {("share_sum", schema.fact_table): F.lit(True)}),
     ]
-    report = union_all(count_failures(rows, checks) for rows, checks in examined)
-    return report.withColumn("passed", F.col("failures") == 0)
+    return union_all(count_failures(rows, checks) for rows, checks in examined)
 
 
 def run_audit(
@@ -64,23 +81,62 @@ def run_audit(
     star: Star,
     view: DataFrame,
     scope: Scope = SCOPE,
+    further_figures: Iterable[DataFrame] = (),
 ) -> DataFrame:
-    """Store the `findings` together with row counts, period coverage and column types, and return the findings.
+    """Store the verdict of every check together with row counts, period coverage and column types; return the verdicts.
 
     The audited tables are only read, and no finding stops the job.
     """
-    reports = {
-        FINDINGS: lambda: findings(clean_rows, star, view, scope),
-        ROW_COUNTS: lambda: layers.row_counts(extracts, clean_rows, star),
-        PERIOD_COVERAGE: lambda: periods.period_coverage(star.dimensions[TIME.table], clean_rows, scope),
-        COLUMN_TYPES: lambda: layers.check_types({"clean": clean_rows}, layers.ROW_TYPES),
-    }
+    spark, is_count = warehouse.spark, F.col("check_name") == _ROW_COUNT
+
+    def store_findings(figures: DataFrame) -> None:
+        warehouse.overwrite(FINDINGS, figures.where(~is_count).withColumn("passed", F.col("failures") == 0))
+
+    def store_row_counts(figures: DataFrame) -> None:
+        known = {star.schema.fact_table: figures.where(is_count).select("failures")}
+        warehouse.overwrite(ROW_COUNTS, layers.row_counts(extracts, clean_rows, star, known))
+
+    def store_coverage() -> None:
+        warehouse.overwrite(PERIOD_COVERAGE, periods.period_coverage(star.dimensions[TIME.table], clean_rows, scope))
+
+    with scratch_scope(spark):
+        of_fact, others, *_ = concurrently(
+            spark,
+            [
+                lambda: materialize(fact_figures(star)),
+                lambda: materialize(union_all([other_figures(clean_rows, star, view, scope), *further_figures])),
+                lambda: warehouse.overwrite(COLUMN_TYPES, layers.check_types({"clean": clean_rows}, layers.ROW_TYPES)),
+                store_coverage,
+            ],
+        )
+        concurrently(spark, [partial(store_findings, of_fact.unionByName(others)), partial(store_row_counts, of_fact)])
+    return warehouse.read(FINDINGS)
 
-    def store(table: Table) -> None:
-        warehouse.overwrite(table, reports[table]())
 
-    concurrently(warehouse.spark, [partial(store, table) for table in reports])
-    return warehouse.read(FINDINGS)
+def audit_warehouse(warehouse: Warehouse, scope: Scope = SCOPE) -> DataFrame:
+    """Audit a warehouse as it is stored, as `run_audit` does, and add each period's `layers.cell_drift` as checks.
+
+    Nothing is loaded or rebuilt. A missing table or view raises `TableMissing` with its name.
+    """
+    extracts = bronze.stored_extracts(warehouse)
+    if not extracts:
+        raise TableMissing(f"there is no raw table bronze.extract_<year> in {warehouse.root}")
+    clean_rows, star = warehouse.read(silver.CLEAN), gold.read_star(warehouse)
+    view = warehouse.read_view(concentration.VIEW)
+    drift = layers.cell_drift(clean_rows, star).withColumnRenamed("anomes", "subject")
+    return run_audit(
+        warehouse, extracts, clean_rows, star, view, scope, [drift.unpivot("subject", None, "check_name", "failures")]
+    )
+
+
+def _tally(rows: DataFrame, aggregates: Checks) -> DataFrame:
+    names, subjects = zip(*aggregates, strict=True)
+    counts = rows.agg(F.array(*aggregates.values()).alias("counts"))
+    return counts.select(F.posexplode("counts").alias("index", "failures")).select(
+        F.get(F.lit(list(names)), "index").alias("check_name"),
+        F.get(F.lit(list(subjects)), "index").alias("subject"),
+        "failures",
+    )
 
 
 def _value_checks(layer: str, required: Iterable[str], measures: Iterable[str]) -> Checks:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from paymart.model import AGE_GROUPS, USER
@@ -17,12 +17,16 @@ class UnsoundStar(ValueError):
     """A star has orphaned ids, repeated dimension ids or repeated fact rows."""
 
 
-def key_faults(star: Star) -> DataFrame:
-    """One row with the number of repeated id combinations in the fact, and the nulls in each id column."""
-    count = F.col("count")
-    nulls = [F.sum(F.when(F.isnull(key), count)).alias(f"null_{key}") for key in star.schema.keys]
-    combinations = star.fact.groupBy(*star.schema.keys).count()
-    return combinations.agg(F.count_if(count > 1).alias("repeated_combinations"), *nulls).fillna(0)
+def observe_key_faults(fact: DataFrame, keys: Sequence[str], faults: Observation) -> DataFrame:
+    """The fact's rows. Computing them tells `faults` the repeated id combinations and the nulls in each id column.
+
+    Rows that come out of a grouping by these ids are not shuffled again for that.
+    """
+    copy = F.row_number().over(Window.partitionBy("_hash", *keys).orderBy("_hash"))
+    numbered = fact.withColumn("_hash", F.xxhash64(*keys)).withColumn("_copy", copy)
+    nulls = [F.count_if(F.isnull(key)).alias(f"null_{key}") for key in keys]
+    repeats = F.count_if(F.col("_copy") == 2).alias("repeated_combinations")
+    return numbered.observe(faults, repeats, *nulls).select(*fact.columns)
 
 
 def repeated_grain(star: Star) -> DataFrame:
@@ -34,8 +38,8 @@ def repeated_grain(star: Star) -> DataFrame:
     return combinations.where("row_count > 1")
 
 
-def id_usage(star: Star, links: Sequence[Link] | None = None) -> DataFrame:
-    """The fact rows and totals behind each id in each id column, from one scan of the fact.
+def id_usage(star: Star, links: Sequence[Link] | None = None, further: Sequence[Column] = ()) -> DataFrame:
+    """The fact rows, totals and `further` aggregates of the measures behind each id in each id column, in one scan.
 
     All key checks join this summary, which is about as small as the dimensions, instead of the fact.
     """
@@ -45,9 +49,8 @@ def id_usage(star: Star, links: Sequence[Link] | None = None) -> DataFrame:
         F.posexplode(F.array(*[link.key for link in links])).alias("link", "member_id"),
         *[measure.column for measure in measures],
     )
-    usage = ids.groupBy("link", "member_id").agg(
-        F.count("*").alias("fact_rows"), *[F.sum(measure.column).alias(measure.total) for measure in measures]
-    )
+    totals = [F.sum(measure.column).alias(measure.total) for measure in measures]
+    usage = ids.groupBy("link", "member_id").agg(F.count("*").alias("fact_rows"), *totals, *further)
     return usage.select(
         F.get(F.lit([link.key for link in links]), "link").alias("fk_column"),
         F.get(F.lit([link.dimension.table for link in links]), "link").alias("dimension"),
@@ -75,15 +78,19 @@ def wrong_role_ids(star: Star) -> DataFrame:
     """The fact ids whose member exists only for another role, such as a receiver's region given for the payer.
 
     Reports ignore the stored role and the orphan check passes them, but a query that filters on it loses their rows.
+    A member whose role is missing or misspelt is of no other role, and is not listed.
     """
     links = [link for link in star.schema.links if link.fixed]
 
+    def has_role_of(link: Link) -> Column:
+        return F.bool_or(F.array(*link.fixed) == F.lit(list(link.fixed.values())))
+
     def members(link: Link) -> DataFrame:
-        has_role = F.array(*link.fixed) == F.lit(list(link.fixed.values()))
+        has_any_role = F.array_max(F.array(*map(has_role_of, star.schema.links_to(link.dimension))))
         by_id = star.members_of(link).groupBy(F.col(link.dimension.key).alias("member_id"))
-        return by_id.agg(F.bool_or(has_role).alias("fits"))
+        return by_id.agg((has_any_role & ~has_role_of(link)).alias("is_misfit"))
 
-    misfits = union_tagged({link.key: members(link) for link in links}, "fk_column").where("NOT fits")
+    misfits = union_tagged({link.key: members(link) for link in links}, "fk_column").where("is_misfit")
     return id_usage(star, links).join(misfits, ["fk_column", "member_id"], "left_semi").drop("dimension")
 
 
@@ -132,7 +139,7 @@ def require_sound(star: Star) -> None:
     checks = {
         "orphaned ids": orphan_ids(star),
         "repeated dimension ids": repeated_ids(star),
-        "repeated id combinations": key_faults(star).where("repeated_combinations > 0"),
+        "repeated id combinations": star.fact.groupBy(*star.schema.keys).count().where("count > 1"),
     }
     counts = concurrently(star.fact.sparkSession, [partial(DataFrame.count, faults) for faults in checks.values()])
     found = [fault for fault, count in zip(checks, counts, strict=True) if count]

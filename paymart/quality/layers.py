@@ -6,11 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paymart.functions.keys import fingerprint
+from paymart.functions.numbers import exact_sum
 from paymart.functions.periods import Scope
-from paymart.model import MONEY, SCOPE, TIME
+from paymart.model import CELL, MEASURES, MONEY, PROFILE, SCOPE, TIME
 from paymart.operators.frames import literal_rows, union_all, union_tagged
 from paymart.operators.star import Star
-from paymart.plans.silver import money_of
+from paymart.plans.silver import money_of, to_cells
 
 # The agreed types of the period and the measures; a slash separates alternatives.
 _ANY_INTEGER = "int/long/bigint"
@@ -18,12 +20,14 @@ ROW_TYPES = {"anomes": "string", "valor": MONEY, "quantidade": _ANY_INTEGER}
 FACT_TYPES = {"valor_total": MONEY, "quantidade_transacoes": _ANY_INTEGER}
 
 
-def row_counts(extracts: Mapping[str, DataFrame], clean_rows: DataFrame, star: Star) -> DataFrame:
-    """The number of rows in every table of the three layers."""
+def row_counts(
+    extracts: Mapping[str, DataFrame], clean_rows: DataFrame, star: Star, known: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """The number of rows in every table of the three layers. A table whose count is `known` is not read."""
 
     def counted(tables: Mapping[str, DataFrame]) -> DataFrame:
-        counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
-        return union_tagged(counts, "table_name")
+        counts = {name: (known or {}).get(name, rows.selectExpr("count(*)")) for name, rows in tables.items()}
+        return union_tagged({name: count.toDF("row_count") for name, count in counts.items()}, "table_name")
 
     layers = {"bronze": extracts, "silver": {"clean": clean_rows}, "gold": star.tables}
     return union_tagged({layer: counted(tables) for layer, tables in layers.items()}, "layer")
@@ -66,17 +70,40 @@ def reconcile(extracts: Iterable[DataFrame], clean_rows: DataFrame, star: Star,
 
 
 def period_summary(clean_rows: DataFrame, star: Star) -> DataFrame:
-    """Each clean period's rows, beside its rows and totals in the fact."""
-    both = _figures("clean", clean_rows).join(_fact_figures(star), "anomes", "left")
+    """Each period's clean rows, beside its rows and totals in the fact."""
+    both = _figures("clean", clean_rows).join(_fact_figures(star), "anomes", "full")
     return both.selectExpr(
         "anomes",
-        "clean_rows",
+        "coalesce(clean_rows, 0) AS clean_rows",
         "coalesce(fact_rows, 0) AS fact_rows",
         "fact_transactions AS total_transactions",
         "fact_value AS total_value_brl",
     )
 
 
+def cell_drift(clean_rows: DataFrame, star: Star) -> DataFrame:
+    """How far later loads have moved the fact from the clean table, as cells per period.
+
+    `cell_missing` are those that only the clean table has, `cell_extra` those that only the fact has, and
+    `cell_differs` those whose measures disagree. Cells are matched by a fingerprint of their labels.
+    """
+    sides = {"clean": to_cells(clean_rows), "fact": star.labelled()}
+    rows = union_tagged({side: cells.select(*CELL, *MEASURES) for side, cells in sides.items()}, "side")
+    profile = fingerprint("profile", *PROFILE)
+
+    def figures(side: str) -> Column:
+        is_own = F.col("side") == side
+        sums = [exact_sum(F.when(is_own, F.col(each.column)), each.dtype) for each in star.schema.measures]
+        return F.when(F.bool_or(is_own), F.struct(*sums)).alias(side)
+
+    cells = rows.withColumns(profile).groupBy("anomes", *profile).agg(*map(figures, sides))
+    return cells.groupBy("anomes").agg(
+        F.count_if(F.isnull("fact")).alias("cell_missing"),
+        F.count_if(F.isnull("clean")).alias("cell_extra"),
+        F.count_if(F.col("clean") != F.col("fact")).alias("cell_differs"),
+    )
+
+
 def _figures(layer: str, rows: DataFrame) -> DataFrame:
     return rows.groupBy("anomes").agg(
         F.count("*").alias(f"{layer}_rows"),

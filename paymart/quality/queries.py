@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paymart.model import PAYMENTS, TIME
 from paymart.operators.frames import union_tagged
-from paymart.plans import gold, silver
+from paymart.plans import gold, incremental, refresh, silver
 from paymart.plans.silver import read_clean
 from paymart.quality import alerts, audit, cleaning, deliveries, extracts, integrity, layers, overlap, periods
 from paymart.reports import concentration
 from paymart.sources.deliveries import read_lines
-from paymart.sources.inputs import read_extracts, read_mart, read_raw_rows, read_table
+from paymart.sources.inputs import read_extracts, read_extracts_by_year, read_mart, read_raw_rows, read_table
 from paymart.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -171,10 +171,19 @@ def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.run_audit(Warehouse.temporary(spark), raw, clean_rows, star, view)
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all layers, apply the revision feed to the star, and audit the warehouse as it then stands."""
+    warehouse = Warehouse.temporary(spark)
+    refresh.refresh_extracts(warehouse, read_extracts_by_year(spark, data_dir))
+    concentration.publish_view(warehouse)
+    incremental.apply_revisions(warehouse, read_table(spark, data_dir, "revision_feed"))
+    return audit.audit_warehouse(warehouse)
+
+
 def _raw_and_clean(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = read_extracts(spark, data_dir)
     return raw | {"clean": silver.clean_all(raw.values())}
 
 
 def _extracts_by_year(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name.removeprefix("extract_"): raw for name, raw in read_extracts(spark, data_dir).items()}
+    return {str(year): raw for year, raw in read_extracts_by_year(spark, data_dir).items()}

@@ -7,6 +7,7 @@ from paymart.functions.periods import Scope
 from paymart.model import PAYMENTS, REGION, SCOPE, TIME
 from paymart.operators.ranking import ascending, with_concentration
 from paymart.operators.star import Star
+from paymart.plans import gold
 from paymart.reports.business import TRANSACTIONS, VALUE, totals_by
 from paymart.sources.warehouse import Table, Warehouse
 
@@ -80,10 +81,9 @@ def view_rows(star: Star) -> DataFrame:
     return star.fact.sparkSession.sql(_VIEW_QUERY, **{name: star.tables[name] for name in VIEW_INPUTS})
 
 
-def publish_view(warehouse: Warehouse) -> DataFrame:
-    """Publish `view_rows` over the star tables in the warehouse's catalog; the view follows their later changes."""
-    names = {name: warehouse.identifier(Table(VIEW.layer, name)) for name in VIEW_INPUTS}
-    return warehouse.publish_view(VIEW, _VIEW_QUERY.format(**names))
+def publish_view(warehouse: Warehouse, view: Table = VIEW) -> DataFrame:
+    """Publish `view_rows` over the warehouse's star tables. The view follows their later changes."""
+    return warehouse.publish_view(view, _VIEW_QUERY, [gold.TABLES[name] for name in VIEW_INPUTS])
 
 
 def regional_concentration(view: DataFrame, scope: Scope = SCOPE) -> DataFrame:

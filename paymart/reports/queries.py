@@ -1,12 +1,15 @@
 """The business reports on the stored star of a data folder, for the standard scope and snapshot month."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paymart.model import SCOPE
+from paymart.plans import gold
 from paymart.reports import business, concentration, export, segments, trends
 from paymart.sources.inputs import read_mart, read_table, table_path
 from paymart.sources.scratch import scratch_path
-from paymart.sources.warehouse import Table, Warehouse
+from paymart.sources.warehouse import Warehouse
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def concentration_view_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view of regional shares and ranks over the stored tables, and return its rows."""
     warehouse = Warehouse.temporary(spark)
     for name, types in concentration.VIEW_INPUTS.items():
-        warehouse.attach(Table(concentration.VIEW.layer, name), table_path(data_dir, name), types)
+        warehouse.attach(replace(gold.TABLES[name], partition=None), table_path(data_dir, name), types)
     return concentration.publish_view(warehouse)
 
 

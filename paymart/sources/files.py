@@ -1,6 +1,7 @@
 """Small marker files on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -20,29 +21,49 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches only `path`. Spark's readers take brackets and the like in a path as wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, unless there is a file or folder at `path` already."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        file_system.mkdirs(target)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that don't start with a dot, in order. A missing folder has none."""
+    file_system, target = _resolve(spark, folder)
+    entries = file_system.listStatus(target) if file_system.exists(target) else []
+    return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith("."))
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
-    """The object in a small JSON file. None if there is no such file, or if a stop cut its writing short."""
+    """The object in a small JSON file, or None if there is no such file."""
     file_system, target = _resolve(spark, path)
     if not file_system.exists(target):
         return None
     with closing(file_system.open(target)) as stream:
-        content = bytes(stream.readAllBytes())
-    try:
-        return json.loads(content)
-    except json.JSONDecodeError:
-        return None
+        return json.loads(bytes(stream.readAllBytes()))
 
 
 def write_json(spark: SparkSession, path: str, content: Mapping) -> None:
-    """Create or replace a small JSON file."""
+    """Create or replace a small JSON file, as `write_bytes` does."""
     write_bytes(spark, path, json.dumps(dict(content)).encode())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create or replace a small file."""
+    """Create or replace a small file by renaming a complete draft, so that a stop leaves the old content or the new."""
     file_system, target = _resolve(spark, path)
-    with closing(file_system.create(target, True)) as stream:
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop would keep a checksum in a second file, and two files cannot be renamed at once.
+        file_system = file_system.getRawFileSystem()
+    draft = _hadoop(spark, "Path")(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(bytearray(content))
+    _put_in_place(spark, file_system, draft, target)
 
 
 class OwnFolder:
@@ -63,7 +84,22 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._target)
 
 
+def _put_in_place(spark: SparkSession, file_system, draft, target) -> None:
+    """A plain rename replaces its target on a local disk. Stores that refuse that have to be asked to overwrite."""
+    if file_system.rename(draft, target):
+        return
+    option = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(draft, target, options)
+
+
 def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no public accessor."""
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    target = _hadoop(spark, "Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

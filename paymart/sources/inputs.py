@@ -28,6 +28,11 @@ def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in EXTRACT_TYPES}
 
 
+def read_extracts_by_year(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
+    """The raw yearly extracts by the year that each was requested for."""
+    return {int(name.removeprefix("extract_")): rows for name, rows in read_extracts(spark, data_dir).items()}
+
+
 def read_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of all extracts as one scan, which costs less to plan and compile than a union."""
     for name, extract in read_extracts(spark, data_dir).items():

@@ -1,25 +1,32 @@
-"""Named tables in layers, stored under one folder and registered in the session catalog."""
+"""Named tables in layers, stored under one folder and registered in the session catalog.
+
+A table has two folders that take turns. A full write goes to the idle one, and then a small record in `_catalog` is
+replaced to point to it. So the last good version stays readable while its successor is written, whatever a failed
+write leaves behind is never read, and the next write covers it. The records also let a later session find all tables
+and views again. There is no log and no history beyond that.
+"""
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import ClassVar
-from weakref import WeakValueDictionary
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import astuple, dataclass
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from paymart.sources import files
+from paymart.sources import catalog, files
+from paymart.sources.catalog import quoted
 from paymart.sources.scratch import scratch_path
 
-# Written last into a table's folder. It tells a finished table from the leftovers of a stopped write, and
-# lets a later session register the table with its exact types, even if it is empty.
-_COLUMNS_FILE = ".columns.json"
+DESTINATION = "destination"
+
+_SLOTS = ("a", "b")
 
 
 class TableMissing(LookupError):
-    """The table was never written, or its last full write did not finish."""
+    """No write of the table has finished, or it was withdrawn."""
 
 
 class SchemaChangeRefused(ValueError):
@@ -31,179 +38,267 @@ class Table:
     """A table's layer and name, and the column by which its files are split, if any.
 
     Each writing task leaves a file in every partition that it has rows for. That suits rows that come roughly in
-    order. For rows that come out of a shuffle, `regroup` gathers each partition's rows first.
+    order. For rows that come out of a shuffle, `regroup` gathers each partition's rows first. Tables of one `group`
+    share their record, so that they can be replaced together.
     """
 
     layer: str
     name: str
     partition: str | None = None
     regroup: bool = False
+    group: str | None = None
+
+
+class Version(NamedTuple):
+    """The files of a table. `folder` is relative to the warehouse unless it has a scheme; `note` is the writer's own."""
+
+    folder: str
+    columns: Mapping[str, str]
+    partition: str | None
+    file_format: str
+    note: Mapping[str, int] | None = None
 
 
 class Warehouse:
     """The tables under `root`, known to Spark SQL as `<name>_<layer>.<table>`.
 
     All tables are external, so the files outlive a catalog that only lasts for one session. One job at a time
-    may write a given table.
+    may write a given table or group.
     """
 
-    # The warehouse whose files each catalog name stands for at present; two warehouses may have the same name.
-    _holders: ClassVar[WeakValueDictionary[str, Warehouse]] = WeakValueDictionary()
+    # What each name stands for at present in each application's catalog; two warehouses may have the same name.
+    _registered: ClassVar[dict[tuple[str, str], object]] = {}
+    _record_lock: ClassVar[threading.Lock] = threading.Lock()
 
     def __init__(self, spark: SparkSession, root: str, name: str = "paymart", file_format: str = "parquet") -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.name = name
         self.file_format = file_format
+        self._application = spark.sparkContext.applicationId
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse with a unique name that lasts as long as the application."""
         return cls(spark, scratch_path(spark), f"paymart_{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, name: str = "paymart") -> Warehouse:
+        """Make all tables and views of a stored warehouse known to SQL by name. Nothing is copied or rebuilt."""
+        warehouse = cls(spark, root, name)
+        tables = warehouse.tables()
+        if not tables:
+            raise TableMissing(f"there is no warehouse at {warehouse.root}")
+        for table in tables:
+            warehouse.refresh(table)
+        for record in files.names_in(spark, f"{warehouse.root}/_catalog/views"):
+            warehouse.read_view(Table(*record.removesuffix(".json").split(".", 1)))
+        return warehouse
+
+    def tables(self) -> list[Table]:
+        """All stored tables."""
+        found = []
+        for record in files.names_in(self.spark, f"{self.root}/_catalog/tables"):
+            layer, group = record.removesuffix(".json").split(".", 1)
+            for name, version in self._record(Table(layer, group)).items():
+                found.append(Table(layer, name, version.partition, group=None if group == name else group))
+        return found
+
     def identifier(self, table: Table) -> str:
         """The table's name in SQL."""
-        return f"{self._namespace(table)}.{_quoted(table.name)}"
+        return f"{quoted(self._schema(table))}.{quoted(table.name)}"
 
-    def location(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table.layer}/{table.name}"
+    def exists(self, table: Table) -> bool:
+        """Whether the table can be read."""
+        return table.name in self._record(table)
 
-    def column_types(self, table: Table) -> dict[str, str] | None:
-        """The columns of a finished table, in order, or None if there is no such table."""
-        return files.read_json(self.spark, f"{self.location(table)}/{_COLUMNS_FILE}")
+    def version(self, table: Table) -> Version:
+        """What the table consists of at present."""
+        version = self._record(table).get(table.name)
+        if version is None:
+            raise TableMissing(f"there is no table {table.layer}.{table.name} in {self.root}")
+        return version
 
-    def exists(self, table: Table) -> bool:
-        """Whether the table's last full write finished."""
-        return self.column_types(table) is not None
+    def location(self, table: Table) -> str:
+        """The folder that holds the table's files at present."""
+        return self._folder(self.version(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, read by name from the catalog."""
-        columns = self._required_columns(table)
-        if self._is_registered(table):
+        version = self.version(table)
+        if not self._register(table, version):
             self.spark.catalog.refreshTable(self.identifier(table))
-        else:
-            self.register(table)
-        return self.spark.table(self.identifier(table)).selectExpr(*map(_quoted, columns))
+        return self.spark.table(self.identifier(table)).selectExpr(*map(quoted, version.columns))
+
+    def refresh(self, table: Table, partitions: Iterable[object] | None = None) -> None:
+        """Let the catalog see the table as it is now, whoever changed it. New `partitions` are sought unless given."""
+        version, identifier = self.version(table), self.identifier(table)
+        if self._register(table, version):
+            return
+        if version.partition and partitions is None:
+            self.spark.catalog.recoverPartitions(identifier)
+        elif version.partition:
+            catalog.add_partitions(self.spark, identifier, version.partition, partitions)
+        self.spark.catalog.refreshTable(identifier)
 
     def overwrite(self, table: Table, rows: DataFrame, *, allow_schema_change: bool = False) -> DataFrame:
         """Replace the whole table and return it as stored. Other column names or types must be allowed."""
-        if not allow_schema_change and self.exists(table):
-            self._require_same_columns(table, rows)
-        self.write_unregistered(table, rows)
+        if not allow_schema_change:
+            self._require_same_columns(table, dict(rows.dtypes))
+        self.commit({table: self.stage(table, rows)})
         return self.read(table)
 
-    def write_unregistered(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table, columns included, and leave it out of the catalog until it is registered."""
-        self.unregister(table)
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
-        self._record_columns(table, dict(rows.dtypes))
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing."""
-        self._write_into(table, rows, self._writer(table, rows).mode("append"))
+    def stage(self, table: Table, rows: DataFrame) -> Version:
+        """Write the table's next version, which nobody sees before it is given to `commit`."""
+        folder = self._idle_folder(table, table.name)
+        self._save_as(self._writer(table, rows, self.file_format), folder)
+        return Version(folder, dict(rows.dtypes), table.partition, self.file_format)
+
+    def stage_group(self, columns: Mapping[Table, Collection[str]], rows: DataFrame) -> dict[Table, Version]:
+        """Like `stage` for tables of one group and partition column, from a single pass over the rows.
+
+        A row names its table in the column `DESTINATION`, and each table takes its own `columns`.
+        """
+        member, types = next(iter(columns)), dict(rows.dtypes)
+        folder = self._idle_folder(member, member.group)
+        splits = [DESTINATION, member.partition] if member.partition else [DESTINATION]
+        self._save_as(rows.write.partitionBy(*splits).format(self.file_format), folder)
+        return {
+            table: Version(
+                f"{folder}/{DESTINATION}={table.name}",
+                {name: types[name] for name in names},
+                table.partition,
+                self.file_format,
+            )
+            for table, names in columns.items()
+        }
+
+    def commit(self, versions: Mapping[Table, Version | None]) -> None:
+        """Switch tables of one group to their staged versions, all or none. A table with None is withdrawn."""
+        (path,) = {self._record_path(table) for table in versions}
+        with self._record_lock:
+            record = self._record(next(iter(versions))) | {table.name: new for table, new in versions.items()}
+            files.write_json(self.spark, path, {name: kept._asdict() for name, kept in record.items() if kept})
+        for table, version in versions.items():
+            if version:
+                self._register(table, version)
+            else:
+                self._registered.pop((self._application, self.identifier(table)), None)
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+
+    def append(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
+        """Add rows, creating the table if it is missing. Knowing their `partitions` saves looking for them."""
+        self._write_into(table, rows, "append", partitions)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, creating the table if it is missing."""
-        writer = self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        self._write_into(table, rows, writer)
+        self._write_into(table, rows, "overwrite", None)
 
     def empty_partition(self, table: Table, value: str | int) -> None:
         """Take all rows out of one partition."""
         nulls = ", ".join("NULL" for name in self.read(table).columns if name != table.partition)
-        partition = f"{_quoted(table.partition)} = {_text_literal(str(value))}"
-        self.spark.sql(f"INSERT OVERWRITE {self.identifier(table)} PARTITION ({partition}) SELECT {nulls} WHERE false")
+        partition = catalog.partition_clause(table.partition, value)
+        self.spark.sql(f"INSERT OVERWRITE {self.identifier(table)} {partition} SELECT {nulls} WHERE false")
 
     def declare(self, table: Table, types: Mapping[str, str]) -> None:
-        """Make sure that the table exists and has these columns. No file is rewritten: old rows read as null."""
-        stored = self.column_types(table) or {}
-        added = {name: dtype for name, dtype in types.items() if name not in stored}
+        """Make sure that the table exists and has these columns. No file is rewritten: what one lacks reads as null."""
+        empty = Version(self._idle_folder(table, table.name), {}, table.partition, self.file_format)
+        stored = self._record(table).get(table.name, empty)
+        added = {name: dtype for name, dtype in types.items() if name not in stored.columns}
         if added:
-            self._record_columns(table, stored | added)
-            self.register(table)
-
-    def register(self, table: Table) -> None:
-        """Enter a finished table in the catalog."""
-        self.attach(table, self.location(table), self._required_columns(table))
-        self._holders[self.identifier(table)] = self
-
-    def unregister(self, table: Table) -> None:
-        """Take the table out of the catalog. Its files stay."""
-        self._holders.pop(self.identifier(table), None)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+            self.commit({table: stored._replace(columns={**stored.columns, **added})})
 
     def attach(self, table: Table, path: str, types: Mapping[str, str]) -> None:
-        """Give the files at `path` the table's name in SQL, without copying them."""
-        self._create_namespace(table)
-        self.unregister(table)
-        columns = ", ".join(f"{_quoted(name)} {dtype}" for name, dtype in types.items())
-        split = f"PARTITIONED BY ({_quoted(table.partition)})" if table.partition else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.identifier(table)} ({columns}) "
-            f"USING {self.file_format} {split} LOCATION {_text_literal(files.qualified(self.spark, path))}"
-        )
-        if table.partition:
-            self.spark.catalog.recoverPartitions(self.identifier(table))
-
-    def publish_view(self, view: Table, query: str) -> DataFrame:
-        """Create or replace a persistent view and return its rows."""
-        self._create_namespace(view)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(view)} AS {query}")
-        return self.spark.table(self.identifier(view))
-
-    def _is_registered(self, table: Table) -> bool:
-        return self._holders.get(self.identifier(table)) is self
-
-    def _namespace(self, table: Table) -> str:
-        return _quoted(f"{self.name}_{table.layer}")
-
-    def _create_namespace(self, table: Table) -> None:
-        folder = _text_literal(f"{self.root}/{table.layer}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(table)} LOCATION {folder}")
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        """Make the files at `path`, which another loader may go on writing, a table without copying them."""
+        self.commit({table: Version(files.qualified(self.spark, path), types, table.partition, self.file_format)})
+
+    def publish_view(self, view: Table, query: str, inputs: Iterable[Table]) -> DataFrame:
+        """Create or replace a view, keep it with the warehouse and return its rows. `{name}` stands for an input."""
+        definition = {"query": query, "inputs": list(map(astuple, inputs))}
+        rows = self._view_rows(view, **definition)
+        files.write_json(self.spark, self._view_path(view), definition)
+        return rows
+
+    def read_view(self, view: Table) -> DataFrame:
+        """A view's rows over its inputs as they are now. Plain SQL would go by the files that Spark saw last."""
+        definition = files.read_json(self.spark, self._view_path(view))
+        if definition is None:
+            raise TableMissing(f"there is no view {view.layer}.{view.name} in {self.root}")
+        return self._view_rows(view, **definition)
+
+    def _view_rows(self, view: Table, query: str, inputs: Iterable[tuple]) -> DataFrame:
+        tables, identifier = [Table(*fields) for fields in inputs], self.identifier(view)
+        for table in tables:
+            self.refresh(table)
+        if self._registered.get((self._application, identifier)) != query:
+            self._create_schema(view)
+            names = {table.name: self.identifier(table) for table in tables}
+            self.spark.sql(f"CREATE OR REPLACE VIEW {identifier} AS {query.format(**names)}")
+            self._registered[self._application, identifier] = query
+        return self.spark.table(identifier)
+
+    def _register(self, table: Table, version: Version) -> bool:
+        """Point the table's name to this version, and tell whether it pointed elsewhere or nowhere."""
+        key = self._application, self.identifier(table)
+        definition = self._folder(version), version.columns, version.file_format, version.partition
+        if self._registered.get(key) == definition:
+            return False
+        self._create_schema(table)
+        files.make_folder(self.spark, self._folder(version))
+        catalog.define_table(self.spark, self._schema(table), table.name, *definition)
+        self._registered[key] = definition
+        return True
+
+    def _schema(self, table: Table) -> str:
+        return f"{self.name}_{table.layer}"
+
+    def _create_schema(self, table: Table) -> None:
+        folder = catalog.text_literal(f"{self.root}/{table.layer}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self._schema(table))} LOCATION {folder}")
+
+    def _record_path(self, table: Table) -> str:
+        return f"{self.root}/_catalog/tables/{table.layer}.{table.group or table.name}.json"
+
+    def _view_path(self, view: Table) -> str:
+        return f"{self.root}/_catalog/views/{view.layer}.{view.name}.json"
+
+    def _record(self, table: Table) -> dict[str, Version]:
+        stored = files.read_json(self.spark, self._record_path(table)) or {}
+        return {name: Version(**fields) for name, fields in stored.items()}
+
+    def _folder(self, version: Version) -> str:
+        return version.folder if ":" in version.folder else f"{self.root}/{version.folder}"
+
+    def _idle_folder(self, table: Table, name: str) -> str:
+        first, second = (f"{table.layer}/{name}/{slot}" for slot in _SLOTS)
+        is_busy = any(f"{version.folder}/".startswith(f"{first}/") for version in self._record(table).values())
+        return second if is_busy else first
+
+    def _writer(self, table: Table, rows: DataFrame, file_format: str) -> DataFrameWriter:
         if table.regroup:
             # Adaptive execution splits a large partition over many tasks.
             rows = rows.hint("rebalance", table.partition)
-        writer = rows.write.partitionBy(table.partition) if table.partition else rows.write
-        return writer.format(self.file_format).option("path", self.location(table))
-
-    def _write_into(self, table: Table, rows: DataFrame, writer: DataFrameWriter) -> None:
-        if self.exists(table):
-            self._require_same_columns(table, rows)
-            writer.save()
-        else:
-            self.write_unregistered(table, rows)
-        if not self._is_registered(table):
-            self.register(table)
-        elif table.partition:
-            self.spark.catalog.recoverPartitions(self.identifier(table))
-        else:
-            self.spark.catalog.refreshTable(self.identifier(table))
-
-    def _record_columns(self, table: Table, types: Mapping[str, str]) -> None:
-        files.write_json(self.spark, f"{self.location(table)}/{_COLUMNS_FILE}", types)
-
-    def _required_columns(self, table: Table) -> dict[str, str]:
-        columns = self.column_types(table)
-        if columns is None:
-            raise TableMissing(f"there is no finished table at {self.location(table)}")
-        return columns
-
-    def _require_same_columns(self, table: Table, rows: DataFrame) -> None:
-        stored, new = self._required_columns(table), dict(rows.dtypes)
+        return (rows.write.partitionBy(table.partition) if table.partition else rows.write).format(file_format)
+
+    def _save_as(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.save(f"{self.root}/{folder}", mode="overwrite", partitionOverwriteMode="static")
+
+    def _write_into(self, table: Table, rows: DataFrame, mode: str, partitions: Iterable[object] | None) -> None:
+        if not self.exists(table):
+            self.commit({table: self.stage(table, rows)})
+            return
+        self._require_same_columns(table, dict(rows.dtypes))
+        version = self.version(table)
+        writer = self._writer(table, rows, version.file_format)
+        writer.save(self._folder(version), mode=mode, partitionOverwriteMode="dynamic")
+        self.refresh(table, partitions)
+
+    def _require_same_columns(self, table: Table, new: Mapping[str, str]) -> None:
+        stored = version.columns if (version := self._record(table).get(table.name)) else new
         differences = [
             f"{name} ({stored.get(name, 'absent')} -> {new.get(name, 'absent')})"
-            for name in stored | new
+            for name in {**stored, **new}
             if stored.get(name) != new.get(name)
         ]
         if differences:
             raise SchemaChangeRefused(f"{table.layer}.{table.name} would change: {', '.join(differences)}")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text_literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

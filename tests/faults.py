@@ -1,8 +1,11 @@
-"""Stopping a job at a chosen point, as the loss of its process would."""
+"""Stopping a job at a chosen point, as the loss of its process would, and watching what it does to files."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
+from paymart.sources.warehouse import Table, Warehouse
+
 
 class Stopped(Exception):
     """The job was stopped by a test."""
@@ -13,8 +16,11 @@ def stopping_at(owner: object, method: str, *, after: bool = False, only_with: o
     """Raise `Stopped` before or after a call of the method, or of only a call that has `only_with` as an argument."""
     original = getattr(owner, method)
 
+    def is_meant(argument: object) -> bool:
+        return isinstance(argument, type(only_with)) and argument == only_with
+
     def stop(*arguments, **keywords):
-        if only_with is not None and not any(argument is only_with for argument in arguments):
+        if only_with is not None and not any(map(is_meant, arguments)):
             return original(*arguments, **keywords)
         if after:
             original(*arguments, **keywords)
@@ -22,3 +28,20 @@ def stopping_at(owner: object, method: str, *, after: bool = False, only_with: o
 
     with patch.object(owner, method, stop):
         yield
+
+
+def data_files(warehouse: Warehouse, table: Table) -> set[Path]:
+    """The files that make up a table at present."""
+    return set(Path(warehouse.location(table).removeprefix("file:")).glob("**/part-*.parquet"))
+
+
+@contextmanager
+def unreadable(paths: set[Path]):
+    """Fill the files with zeros for a while, so that any job that opens one fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists(), f"{path} was rewritten"
+        path.write_bytes(content)

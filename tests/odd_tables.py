@@ -18,11 +18,12 @@ _SHARED_ROWS = [
     *[raw_row(valor=text) for text in ("-0,004", "0,005", "+1 234,5", "12.5", "12. 5 ", ",5", "5,", "-", "1,2,3")],
 ]
 _OLDER_ROWS = [
-    *[raw_row(anomes=202305, finalidade="Overflow", valor=_LARGEST_MONEY)] * 2,
+    *[raw_row(anomes=period, finalidade="Overflow", valor=_LARGEST_MONEY) for period in (202304, 202305)] * 2,
     raw_row(anomes=202306, finalidade="Other", valor="-7,00", quantidade=None),
     *[raw_row(anomes=202306, finalidade="Other", valor="7,00", quantidade=None)] * 2,
 ]
 _NEWER_ROWS = [
+    raw_row(anomes=202305, finalidade="Overflow", valor=f"-{_LARGEST_MONEY}"),
     *[raw_row(anomes=202412, natureza=f"TIED {number}", valor="55,55") for number in range(12)],
     *[raw_row(anomes=202411, finalidade="Even", valor=f"{amount},00") for amount in (1, *range(20, 30), 900)],
 ]
@@ -77,6 +78,8 @@ def write(source: Path, target: Path) -> Path:
         "extract_2024": _SHARED_ROWS * 3 + _NEWER_ROWS,
         "revision_feed": _MESSAGES,
         "landing_lines": _lines(),
+        "upload_lines": [],
+        "line_repairs": [],
         "region_indicators": [],
         PAYMENTS.fact_table: _fact_rows(pq.read_table(tables[PAYMENTS.fact_table])),
     }

@@ -38,6 +38,8 @@ UNORDERED = {
     plans.fact_revision_upsert: "revised_cells",
     plans.revision_history: "cell_versions",
     plans.totals_as_published: "totals_as_published",
+    plans.quarantine_reload: "line_statuses",
+    plans.scope_roll_forward: "moved_periods",
     plans.mart_repair: "repaired_fact",
     plans.star_flatten: "wide_table",
     reports.top_purpose_by_region: "top_purpose_by_region",
@@ -81,6 +83,9 @@ UNORDERED = {
     quality.share_sum_check: "share_sums",
     quality.quality_alerts: "fault_rates",
     quality.quality_audit: "audit_findings",
+    quality.warehouse_audit: "revised_warehouse_findings",
+    analytics.attribute_dependence: "attribute_dependence",
+    analytics.value_growth_drivers: "value_drivers",
     analytics.profile_pareto: "profile_pareto",
     analytics.profile_gaps: "profile_gaps",
     analytics.ticket_outliers: "ticket_outliers",

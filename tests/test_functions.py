@@ -69,7 +69,7 @@ def test_exact_sum_survives_a_passing_overflow_and_reports_a_lasting_one(spark):
 def test_ratios_and_additions_with_zeros_and_nulls(spark):
     rows = frame(spark, [(1, 4), (None, 0), (3, None), (None, None), (2, -1)], a="bigint", b="bigint")
     a, b = F.col("a"), F.col("b")
-    assert rows_of(rows.select(numbers.share(a, b), numbers.per_unit(a, b), numbers.add_present(a, b, "bigint"))) == [
+    assert rows_of(rows.select(numbers.share(a, b), numbers.per_unit(a, b), numbers.add_present(a, b))) == [
         (0.25, 0.25, 5),
         (0.0, None, 0),
         (None, None, 3),

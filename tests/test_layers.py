@@ -64,6 +64,15 @@ class TestBronze:
             tables = [bronze.raw_table(2023), bronze.raw_table(2024), bronze.REJECTED_LINES]
             assert [warehouse.read(table).count() for table in tables] == [1, 0, 1]
 
+    def test_a_year_that_is_no_longer_delivered_is_withdrawn(self, spark, warehouse, caplog):
+        good = {"a.csv": [HEADER, csv_line()]}
+        bronze.load_raw(warehouse, lines(spark, good))
+        with caplog.at_level(logging.INFO, "paymart"):
+            bronze.load_raw(warehouse, lines(spark, good, 2024).union(lines(spark, {"b.csv": [HEADER, "", "x"]}, None)))
+        assert list(bronze.stored_extracts(warehouse)) == ["extract_2024"] and "extract_2024 holds 1 rows" in caplog.text
+        assert not spark.catalog.tableExists(warehouse.identifier(bronze.raw_table(2023)))
+        assert_rows(warehouse.read(bronze.REJECTED_LINES).select("line_no", "reason"), [(1, "no_year"), (3, "no_year")])
+
 
 class TestSilver:
     def test_category_spellings(self, spark):

@@ -15,7 +15,7 @@ from tests.samples import extract, money, raw_row
 
 
 def star_of(clean_rows):
-    return PAYMENTS.star(PAYMENTS.cells(silver.to_cells(clean_rows)))
+    return PAYMENTS.star(silver.to_cells(clean_rows))
 
 
 def test_the_preview_shows_real_rows_of_each_extract(spark, odd_dir):

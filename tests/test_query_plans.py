@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
 
 from paymart.functions.periods import Scope
-from paymart.plans import bronze, gold, silver
-from paymart.quality import integrity
+from paymart.model import PAYMENTS
+from paymart.plans import bronze, gold, maintenance, silver
+from paymart.quality import audit, integrity
 from paymart.reports import business, concentration, segments
 from paymart.sources.deliveries import read_lines
 from paymart.sources.inputs import read_mart
+from tests.faults import data_files
 
 
 @pytest.fixture
@@ -34,11 +37,25 @@ def test_cleaning_is_one_scan_with_the_scope_pushed_into_it(spark, odd_dir, plan
 
 def test_delivered_lines_are_split_once_and_never_shuffled(spark, odd_dir, plan_of):
     classified = bronze.classify_lines(read_lines(spark, odd_dir))
-    for rows in (bronze.rejected_lines(classified), silver.clean(bronze.loaded_rows(classified))):
+    for rows in (bronze.route(classified), silver.clean(bronze.loaded_rows(classified))):
         plan = plan_of(rows)
         assert plan.count("regexp_extract_all") == 1 and "hashpartitioning" not in plan
 
 
+def test_the_checked_fact_and_all_dimensions_take_one_scan_and_one_shuffle_each(spark, odd_dir, plan_of):
+    cells = silver.to_cells(silver.read_clean(spark, odd_dir))
+    fact = plan_of(integrity.observe_key_faults(PAYMENTS.fact(cells), PAYMENTS.keys, Observation()))
+    for plan in (fact, plan_of(PAYMENTS.label_list(cells))):
+        assert plan.count("ReadSchema") == plan.count("hashpartitioning") == 1
+    assert "hashpartitioning(id_tempo" in fact
+
+
+def test_the_wide_table_has_about_one_file_per_month(warehouse, mart):
+    maintenance.flatten(mart.with_fact(mart.fact.union(mart.fact).union(mart.fact)), warehouse)
+    written = data_files(warehouse, maintenance.WIDE)
+    assert len(written) == len({path.parent for path in written})
+
+
 def test_a_report_reads_only_the_fact_columns_that_it_needs(mart, plan_of):
     plan = plan_of(business.top_nature_by_region(mart))
     assert "struct<id_tempo:bigint,id_regiao_pagador:bigint,id_natureza:bigint,valor_total:decimal(18,2)>" in plan
@@ -46,7 +63,8 @@ def test_a_report_reads_only_the_fact_columns_that_it_needs(mart, plan_of):
 
 
 @pytest.mark.parametrize(
-    "report", [concentration.view_rows, business.role_comparison, segments.net_flows, integrity.orphan_ids]
+    "report",
+    [concentration.view_rows, business.role_comparison, segments.net_flows, integrity.orphan_ids, audit.fact_figures],
 )
 def test_all_roles_and_keys_come_from_one_scan_of_the_fact(mart, plan_of, report):
     plan = plan_of(report(mart))

@@ -7,8 +7,9 @@ import pytest
 
 from paymart.plans import gold, refresh, silver
 from paymart.quality.periods import OutOfScope
+from paymart.sources import files
 from paymart.sources.warehouse import TableMissing, Warehouse
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tests.faults import Stopped, stopping_at
 from tests.samples import extract, money, raw_row
 
@@ -24,14 +25,14 @@ def data_files(warehouse: Warehouse, layer: str) -> set[Path]:
 
 def test_a_run_stopped_while_it_writes_the_fact_resumes_without_redoing_the_clean_table(spark, warehouse, extracts):
     refresh.refresh_model(refresh.Run(warehouse, "yesterday"), extracts[:1])
-    with stopping_at(Warehouse, "_record_columns", only_with=gold.FACT), pytest.raises(Stopped):
+    with stopping_at(Warehouse, "stage", after=True, only_with=gold.FACT), pytest.raises(Stopped):
         refresh.refresh_model(refresh.Run(warehouse, "today"), extracts)
 
-    with pytest.raises(TableMissing):
-        gold.read_star(warehouse)
+    yesterdays = gold.read_star(warehouse)
+    assert rows_of(yesterdays.totals("anomes")) == [("202301", 2, money(20))]
+    assert rows_of(yesterdays.dimensions["mart_time"], "anomes") == [("202301",)]
     with pytest.raises(TableMissing, match="mart_fact"):
-        gold.publish(warehouse)
-    assert not any(spark.catalog.tableExists(warehouse.identifier(table)) for table in gold.TABLES.values())
+        gold.publish(warehouse, refresh.Run(warehouse, "today").finished["dimensions"])
 
     clean_files = data_files(warehouse, "silver")
     restarted = Warehouse(spark, warehouse.root, warehouse.name)
@@ -44,10 +45,11 @@ def test_a_run_stopped_while_it_writes_the_fact_resumes_without_redoing_the_clea
     assert data_files(warehouse, "gold") == star_files
 
 
-def test_a_refresh_without_rows_in_scope_stops_before_modelling(spark, warehouse):
+def test_a_refresh_without_rows_in_scope_keeps_the_clean_table(spark, warehouse, extracts):
+    silver.load_clean(warehouse, extracts)
     with pytest.raises(OutOfScope):
         refresh.refresh_model(refresh.Run(warehouse), [extract(spark, raw_row(anomes=201901))])
-    assert warehouse.read(silver.CLEAN).isEmpty() and not data_files(warehouse, "gold")
+    assert warehouse.read(silver.CLEAN).count() == 3 and not data_files(warehouse, "gold")
 
 
 class TestJournal:
@@ -60,6 +62,9 @@ class TestJournal:
         refresh.Run(warehouse, "b")
         assert not refresh.Run(warehouse, "a").finished
 
-    def test_a_journal_that_was_cut_short_counts_as_empty(self, spark, tmp_path):
-        (tmp_path / "_refresh.json").write_text('{"run_id": "a", "fini')
-        assert not refresh.Run(Warehouse(spark, str(tmp_path)), "a").finished
+    def test_a_write_of_the_journal_that_is_cut_short_keeps_the_finished_steps(self, warehouse):
+        run = refresh.Run(warehouse, "a")
+        run.step("raw", list)
+        with stopping_at(files, "_put_in_place"), pytest.raises(Stopped):
+            run.step("clean", list)
+        assert refresh.Run(warehouse, "a").finished == {"raw": []}

@@ -15,7 +15,7 @@ from tests.samples import extract, raw_row
 
 @pytest.fixture
 def star_of(spark):
-    return lambda *rows: PAYMENTS.star(PAYMENTS.cells(silver.to_cells(silver.clean(extract(spark, *rows)))))
+    return lambda *rows: PAYMENTS.star(silver.to_cells(silver.clean(extract(spark, *rows))))
 
 
 class TestConcentration:

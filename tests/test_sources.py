@@ -1,4 +1,5 @@
 import gzip
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -18,6 +19,7 @@ from tests.samples import extract, frame, raw_row
 
 PLAIN = Table("layer", "plain")
 SPLIT = Table("layer", "split", partition="part", regroup=True)
+TOTAL = Table("layer", "total")
 
 
 @pytest.fixture
@@ -57,12 +59,46 @@ class TestWarehouse:
         Warehouse(spark, str(tmp_path), warehouse.name).overwrite(PLAIN, rows(("other", 2)))
         assert rows_of(warehouse.read(PLAIN)) == [("mine", 1)]
 
-    def test_a_failed_write_leaves_no_table(self, spark, warehouse):
-        failing = spark.range(0, 8, 1, 4).where(F.assert_true(F.col("id") < 7).isNull())
+    @pytest.mark.parametrize("table", [PLAIN, SPLIT], ids=["plain", "split"])
+    def test_a_failed_write_leaves_the_last_good_table_or_none(self, spark, warehouse, rows, table):
+        numbers = spark.range(0, 8, 1, 4).where(F.assert_true(F.col("id") < 7).isNull())
+        failing = numbers.selectExpr("'new' AS part", "int(id) AS n")
+        with pytest.raises(SparkRuntimeException):
+            warehouse.overwrite(table, failing)
+        with pytest.raises(TableMissing, match=f"layer.{table.name}"):
+            warehouse.read(table)
+
+        warehouse.overwrite(table, rows(("a", 1)))
         with pytest.raises(SparkRuntimeException):
-            warehouse.overwrite(PLAIN, failing)
-        with pytest.raises(TableMissing):
-            warehouse.read(PLAIN)
+            warehouse.overwrite(table, failing)
+        assert rows_of(spark.table(warehouse.identifier(table)), "part", "n") == [("a", 1)]
+        assert rows_of(warehouse.overwrite(table, rows(("b", 2)))) == [("b", 2)]
+
+    def test_a_reader_keeps_its_version_while_the_next_is_made_from_it(self, warehouse, rows):
+        first = warehouse.overwrite(PLAIN, rows(("a", 1)))
+        second = warehouse.overwrite(PLAIN, first.withColumn("n", first.n + 1))
+        assert (rows_of(first), rows_of(second)) == ([("a", 1)], [("a", 2)])
+
+    def test_a_view_sees_what_another_loader_appends(self, warehouse, rows, tmp_path):
+        rows(("a", 1)).write.parquet(str(tmp_path), mode="append", partitionBy="part")
+        warehouse.attach(SPLIT, str(tmp_path), {"part": "string", "n": "int"})
+        assert rows_of(warehouse.publish_view(TOTAL, "SELECT sum(n) AS n FROM {split}", [SPLIT])) == [(1,)]
+        rows(("a", 2), ("b", 4)).write.parquet(str(tmp_path), mode="append", partitionBy="part")
+        assert rows_of(warehouse.read_view(TOTAL)) == [(7,)]
+
+    def test_a_copy_of_the_folder_opens_with_all_tables_and_views(self, spark, warehouse, rows, tmp_path):
+        with pytest.raises(TableMissing, match="no warehouse"):
+            Warehouse.open(spark, warehouse.root)
+        warehouse.overwrite(SPLIT, rows(("a", 1), ("b", 2)))
+        warehouse.publish_view(TOTAL, "SELECT sum(n) AS n FROM {split}", [SPLIT])
+        shutil.copytree(urlparse(warehouse.root).path, tmp_path / "copy")
+
+        before = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+        for _ in range(2):
+            Warehouse.open(spark, str(tmp_path / "copy"), "reopened")
+            assert rows_of(spark.sql("SELECT * FROM reopened_layer.total")) == [(3,)]
+        assert all("/copy/" in name for name in spark.table("reopened_layer.split").inputFiles())
+        assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
 
     def test_replacing_partitions_keeps_the_files_of_the_others(self, warehouse, rows):
         before = warehouse.overwrite(SPLIT, rows(("a", 1), ("b", 2))).inputFiles()
@@ -140,10 +176,12 @@ class TestDeliveries:
             + [("2024.csv.gz", 2024, n, text) for n, text in enumerate(texts[:3], start=1)],
         )
 
-    def test_a_file_must_name_its_year(self, spark, tmp_path):
-        (tmp_path / "stats.csv").write_text("anomes")
-        with pytest.raises(SparkRuntimeException, match="stats.csv"):
-            read_lines(spark, str(tmp_path))
+    @pytest.mark.parametrize("stated", [None, 2030])
+    def test_a_file_without_a_year_gets_the_stated_one_or_none(self, spark, tmp_path, stated):
+        for name in ("stats_202401.csv", "stats_2023.csv"):
+            (tmp_path / name).write_text("anomes")
+        years = dict(rows_of(read_lines(spark, str(tmp_path), stated), "file_name", "extract_year"))
+        assert years == {"stats_202401.csv": stated, "stats_2023.csv": 2023}
 
 
 def test_an_extract_without_a_source_column_is_an_error(spark, tmp_path):
