@@ -1,34 +1,43 @@
-"""Following the revision feed. Its messages come out of order, some twice, and none counts as too late.
-
-Without a watermark, `dropDuplicates` would hold every message id in its state for ever. The jobs that must count a
-message once log it in a table instead, and recompute their figures for the partitions that a batch touches.
-"""
-
-from functools import partial
+"""Following the revision feed. Its messages come out of order, some twice, and none counts as too late."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paymart.functions.keys import fingerprint
 from paymart.functions.periods import Scope, first_day, is_calendar_month
-from paymart.model import AGE_RULES, CELL, PAYMENTS, SCOPE, AgeRules
-from paymart.operators.frames import concurrently, union_tagged
+from paymart.model import AGE_RULES, CELL, MEASURES, PAYMENTS, SCOPE, AgeRules
+from paymart.operators.frames import union_tagged
 from paymart.operators.joins import lookup
 from paymart.operators.star import Star
 from paymart.plans import gold, revisions, silver
 from paymart.sources import changes
 from paymart.sources.scratch import materialize
 from paymart.sources.warehouse import Table, Warehouse
+from paymart.streaming.ledger import accumulate, append_and_compact, first_deliveries
 from paymart.streaming.runtime import for_each_batch
 
-LATEST_CELLS = Table("gold", "latest_cells", partition="anomes", regroup=True)
-CLOSING_FIGURES = Table("gold", "closing_figures", partition="anomes", regroup=True)
-ON_TIME_REVISIONS = Table("gold", "on_time_revisions", partition="anomes", regroup=True)
-LATE_REVISIONS = Table("gold", "late_revisions", partition="anomes", regroup=True)
-FEED_DELIVERIES = Table("quality", "feed_deliveries", partition="published_month", regroup=True)
-DAILY_QUALITY = Table("quality", "feed_by_day", partition="published_month", regroup=True)
-LABEL_SIGHTINGS = Table("quality", "unknown_label_sightings", partition="dimension", regroup=True)
-UNKNOWN_LABELS = Table("quality", "unknown_labels", partition="dimension", regroup=True)
+CELL_CHANGES = Table("gold", "cell_changes", partition="anomes", regroup=True)
+LATEST_CELLS = Table("gold", "latest_cells")
+CLOSING_CELLS = Table("gold", "closing_cells", partition="cell_bucket", regroup=True)
+CLOSING_SUMS = Table("gold", "closing_sums")
+CLOSING_FIGURES = Table("gold", "closing_figures")
+LATE_REVISIONS = Table("gold", "late_revisions", partition="batch_id")
+DAILY_QUALITY = Table("quality", "feed_by_day")
+UNKNOWN_LABELS = Table("quality", "unknown_labels")
+
+_BUCKETS_PER_MONTH = 8
+
+_LATEST_CELLS_QUERY = f"""
+SELECT {", ".join(CELL)}, latest.quantidade_transacoes, latest.valor_total, latest.revision_id, latest.published_at
+FROM (
+    SELECT {", ".join(CELL)},
+           max(struct(published_at, revision_id, withdrawn, quantidade_transacoes, valor_total)) AS latest
+    FROM {{{CELL_CHANGES.name}}}
+    GROUP BY xxhash64({", ".join(CELL)}), {", ".join(CELL)}
+)
+WHERE NOT latest.withdrawn
+"""
 
 
 def start_latest_cells(
@@ -38,18 +47,19 @@ def start_latest_cells(
     age_rules: AgeRules = AGE_RULES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of the current figures of every cell that has not been withdrawn.
+    """Keep the current figures of every cell that has not been withdrawn, to be read as the view `LATEST_CELLS`.
 
-    The state is each cell's last revision, withdrawals included, so an older one that comes late changes nothing.
+    A batch upserts and deletes by appending its last revision of each cell to `CELL_CHANGES`, which is compacted now
+    and then. Withdrawals stay there, so an older revision that comes late, or a repeated batch, changes nothing.
     """
-    latest = revisions.latest(revisions.usable_revisions(feed, scope, age_rules).drop("received_at"))
 
-    def apply(updated: DataFrame, batch_id: int) -> None:
-        # The batch's own session has adaptive execution switched off, so the merge runs in the warehouse's.
-        cells = materialize(updated.withColumnRenamed("withdrawn", changes.DELETED), warehouse.spark)
-        changes.upsert(warehouse, LATEST_CELLS, f"batch-{batch_id}", cells, CELL)
+    def apply(batch: DataFrame, _: int) -> None:
+        changed = materialize(revisions.latest(batch), warehouse.spark)
+        append_and_compact(warehouse, CELL_CHANGES, changed, revisions.latest)
+        warehouse.publish_view(LATEST_CELLS, _LATEST_CELLS_QUERY, [CELL_CHANGES])
 
-    return for_each_batch(latest, warehouse, LATEST_CELLS, every, apply, output_mode="update")
+    usable = revisions.usable_revisions(feed, scope, age_rules).drop("received_at")
+    return for_each_batch(usable, warehouse, CELL_CHANGES, every, apply)
 
 
 def start_month_close(
@@ -63,21 +73,33 @@ def start_month_close(
     """Keep each month's figures as of its closing date, and file the revisions received after that date apart.
 
     A month closes `months_open` months after it starts. Lateness goes by `received_at`, not by when a revision is
-    processed, so reprocessing the feed gives the same books.
+    processed, so reprocessing the feed gives the same books. Each cell's last on-time revision is stored in a hash
+    bucket of its month, and a batch moves the figures by what changes in the cells that it touches.
     """
-    closing_date = F.add_months(first_day(F.col("anomes")), months_open)
+    closing_date = F.add_months(first_day(F.col("anomes")), months_open).alias("closing_date")
     is_late = F.col("received_at").cast("date") >= closing_date
-
-    def close(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.distinct(), warehouse.spark)
-
-        def enter(book: Table, belongs: Column) -> DataFrame:
-            changes.append_unseen(warehouse, book, arrived.where(belongs), ["revision_id"])
-            return changes.stored_partitions(warehouse, book, arrived)
-
-        entries = [partial(enter, ON_TIME_REVISIONS, ~is_late), partial(enter, LATE_REVISIONS, is_late)]
-        on_time, late = concurrently(warehouse.spark, entries)
-        warehouse.replace_partitions(CLOSING_FIGURES, _closing_figures(on_time, late, closing_date))
+    cell = fingerprint("cell", *CELL)
+    bucket = F.col("anomes").cast("bigint") * _BUCKETS_PER_MONTH + F.pmod(cell["cell_low"], F.lit(_BUCKETS_PER_MONTH))
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(warehouse, CLOSING_FIGURES, materialize(batch, warehouse.spark), batch_id)
+        on_time, late = fresh.where(~is_late), fresh.where(is_late)
+        warehouse.replace_partitions(LATE_REVISIONS, late.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+        keyed = on_time.withColumns(cell | {"cell_bucket": bucket})
+        incoming = keyed.select("anomes", *cell, *revisions.ORDER, "withdrawn", *MEASURES, "cell_bucket")
+        before = incoming.limit(0)
+        if warehouse.exists(CLOSING_CELLS):
+            changes.finish_interrupted(warehouse, CLOSING_CELLS)
+            stored = changes.stored_partitions(warehouse, CLOSING_CELLS, incoming)
+            before = materialize(lookup(stored, incoming.select(*cell).distinct(), list(cell), "left_semi"))
+        after = materialize(revisions.latest(before.unionByName(incoming), list(cell)))
+
+        # The sums go first: once the cells are stored, a repeated batch could no longer tell what it had changed.
+        sums = accumulate(warehouse, CLOSING_SUMS, batch_id, _closing_changes(on_time, late, before, after), ["anomes"])
+        kept = after.withColumn(changes.DELETED, F.lit(False))
+        changes.upsert(warehouse, CLOSING_CELLS, f"batch-{batch_id}", kept, ["cell_bucket", *cell])
+        warehouse.overwrite(CLOSING_FIGURES, _closing_figures(sums, closing_date))
 
     monthly = revisions.usable_revisions(feed, scope, age_rules).where(is_calendar_month(F.col("anomes")))
     return for_each_batch(monthly, warehouse, CLOSING_FIGURES, every, close)
@@ -89,31 +111,23 @@ def start_daily_quality(
     """Keep a table of each publication day's deliveries, revisions, late arrivals and unusable messages."""
     kind = F.col("change_kind")
     flags = {
+        "revisions": F.lit(True),
         "late_revisions": F.expr(f"received_at > published_at + INTERVAL {late_after_hours} HOURS"),
         "withdrawals": kind == "D",
         "unknown_kinds": kind.isNull() | ~kind.isin("U", "D"),
         "unusable_values": (kind == "U") & silver.money_of(feed).isNull(),
     }
-    day = F.col("published_at").cast("date")
-    messages = feed.where(day.isNotNull()).select(
-        "revision_id",
-        day.alias("published_day"),
-        (F.year(day) * 100 + F.month(day)).alias("published_month"),
-        *[flag.alias(name) for name, flag in flags.items()],
-    )
+    dated = feed.withColumns(flags | {"published_day": F.col("published_at").cast("date")})
+    messages = dated.where("published_day IS NOT NULL").select("revision_id", "received_at", "published_day", *flags)
 
     def monitor(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*messages.columns).count().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        arrived = materialize(counted, warehouse.spark)
-        changes.append_unseen(warehouse, FEED_DELIVERIES, arrived, ["revision_id", "batch_id"])
-        logged = changes.stored_partitions(warehouse, FEED_DELIVERIES, arrived)
-        once = logged.groupBy(*messages.columns).agg(F.sum("count").alias("count"))
-        days = once.groupBy("published_month", "published_day").agg(
-            F.sum("count").alias("deliveries"),
-            F.count("*").alias("revisions"),
-            *[F.count_if(name).alias(name) for name in flags],
-        )
-        warehouse.replace_partitions(DAILY_QUALITY, days)
+        arrived = materialize(batch, warehouse.spark)
+        fresh = first_deliveries(warehouse, DAILY_QUALITY, arrived, batch_id)
+        is_fresh = F.col("counted") == "once"
+        days = union_tagged({"always": arrived, "once": fresh}, "counted").groupBy("published_day")
+        counts = [F.count_if(is_fresh & F.col(name)).alias(name) for name in flags]
+        figures = days.agg(F.count_if(~is_fresh).alias("deliveries"), *counts)
+        accumulate(warehouse, DAILY_QUALITY, batch_id, figures, ["published_day"])
 
     return for_each_batch(messages, warehouse, DAILY_QUALITY, every, monitor)
 
@@ -122,35 +136,40 @@ def start_unknown_labels(
     warehouse: Warehouse, feed: DataFrame, star: Star, scope: Scope = SCOPE, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of the natures, purposes and channels that revisions carry and the stored dimensions lack."""
-    known = gold.stored_categories(star).drop("member_id")
-
-    def report(batch: DataFrame, _: int) -> None:
-        strangers = lookup(batch, known, ["dimension", "label"], "left_anti")
-        arrived = materialize(strangers.distinct(), warehouse.spark)
-        changes.append_unseen(warehouse, LABEL_SIGHTINGS, arrived, ["dimension", "revision_id"])
-        sightings = changes.stored_partitions(warehouse, LABEL_SIGHTINGS, arrived)
-        unknown = sightings.groupBy("dimension", "label").agg(
+    keys, envelope = ["dimension", "label"], ["revision_id", "received_at"]
+    known = gold.stored_categories(star).select(*keys)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        strangers = materialize(lookup(batch, known, keys, "left_anti"), warehouse.spark)
+        sightings = first_deliveries(warehouse, UNKNOWN_LABELS, strangers, batch_id)
+        figures = sightings.groupBy(*keys).agg(
             F.count("*").alias("revisions"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
-        warehouse.replace_partitions(UNKNOWN_LABELS, unknown)
+        accumulate(warehouse, UNKNOWN_LABELS, batch_id, figures, keys, {"first_received": F.min, "last_received": F.max})
 
-    envelope = ["revision_id", "received_at"]
     cells = silver.to_cells(silver.clean(feed, scope, keep=envelope), keep=envelope)
-    carried = cells.select(gold.each_category(), *envelope)
-    return for_each_batch(carried, warehouse, UNKNOWN_LABELS, every, report)
+    return for_each_batch(cells.select(gold.each_category(), *envelope), warehouse, UNKNOWN_LABELS, every, report)
 
 
-def _closing_figures(on_time: DataFrame, late: DataFrame, closing_date: Column) -> DataFrame:
-    live = revisions.latest(on_time).where(~F.col("withdrawn"))
-    parts = {"on_time_revisions": on_time, "late_revisions": late, "live_cells": live}
+def _closing_changes(on_time: DataFrame, late: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a batch adds to each month: its new revisions, and its touched cells as they are less as they were."""
+    counted = {"on_time_revisions": on_time, "late_revisions": late}
+    parts = counted | {"before": before, "after": after}
+    rows = union_tagged({name: part.select("anomes", "withdrawn", *MEASURES) for name, part in parts.items()}, "part")
     part = F.col("part")
-    return (
-        union_tagged(parts, "part")
-        .groupBy("anomes", closing_date.alias("closing_date"))
-        .agg(
-            *[F.count_if(part == name).alias(name) for name in parts],
-            *[F.sum(F.when(part == "live_cells", F.col(each.column))).alias(each.total) for each in PAYMENTS.measures],
-        )
+    sign = F.when(F.col("withdrawn"), 0).when(part == "after", 1).when(part == "before", -1).otherwise(0)
+    return rows.groupBy("anomes").agg(
+        *[F.count_if(part == name).alias(name) for name in counted],
+        F.sum(sign).alias("live_cells"),
+        *[F.sum(sign * F.col(each.column)).cast(each.total_dtype).alias(each.total) for each in PAYMENTS.measures],
+        *[F.sum(sign * F.isnotnull(name).cast("int")).alias(f"cells_with_{name}") for name in MEASURES],
     )
+
+
+def _closing_figures(sums: DataFrame, closing_date: Column) -> DataFrame:
+    totals = [
+        F.when(F.col(f"cells_with_{each.column}") > 0, F.col(each.total)).alias(each.total) for each in PAYMENTS.measures
+    ]
+    return sums.select("anomes", closing_date, "on_time_revisions", "late_revisions", "live_cells", *totals)

@@ -14,20 +14,25 @@ from paymart.operators.ranking import share_within
 from paymart.plans import bronze, silver
 from paymart.sources import deliveries
 from paymart.sources.warehouse import Table, Warehouse
-from paymart.streaming.runtime import checkpointed, for_each_batch, parquet_stream, state_partitions, text_stream
+from paymart.streaming.ledger import accumulate
+from paymart.streaming.runtime import checkpointed, for_each_batch, parquet_stream, text_stream
 
 LANDED_ROWS = Table("bronze", "landed_rows", partition="batch_id")
 LANDED_REJECTS = Table("bronze", "landed_rejects", partition="batch_id")
 LEDGER = Table("bronze", "load_ledger", partition="batch_id")
 APPENDED_CLEAN = Table("silver", "payments_appended")
+REGIONAL_TOTALS = Table("gold", "regional_totals")
 REGIONAL_SHARES = Table("gold", "regional_shares")
 
 
-def start_file_ingest(warehouse: Warehouse, source: str, every: str | None = None) -> StreamingQuery:
+def start_file_ingest(
+    warehouse: Warehouse, source: str, every: str | None = None, year: int | None = None
+) -> StreamingQuery:
     """Load each file that lands in the folder `source` once: its rows, its rejected lines and a ledger entry.
 
     The folder takes CSV files or a table of their lines, as for the batch load; a file must land whole. Every batch
-    owns one partition of the three tables, which a repeated batch replaces.
+    owns one partition of the three tables, which a repeated batch replaces. A file whose name states no year takes
+    `year`; without that it is set aside, and enters the ledger with all its lines rejected.
     """
     spark = warehouse.spark
     lines_table = deliveries.lines_table(spark, source)
@@ -42,7 +47,7 @@ def start_file_ingest(warehouse: Warehouse, source: str, every: str | None = Non
             warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             return warehouse.read(table).where(F.col("batch_id") == batch_id)
 
-        lines = batch if lines_table else deliveries.number_lines(batch)
+        lines = batch if lines_table else deliveries.number_lines(batch, year)
         classified = bronze.classify_lines(lines)
         contents = {LANDED_ROWS: bronze.loaded_rows(classified), LANDED_REJECTS: bronze.rejected_lines(classified)}
         loaded, rejected = concurrently(spark, [partial(store, table, rows) for table, rows in contents.items()])
@@ -74,21 +79,22 @@ def start_regional_shares(
 ) -> StreamingQuery:
     """Keep each region's monthly totals and national shares current, as payer and as receiver.
 
-    The state is one row per period, role and region. That is small enough to keep for ever, so no row is too late.
+    Each batch is added to a table with one row per period, role and region. That is small enough to keep for ever,
+    so no row is too late.
     """
     roles = stack("papel", {"Pagador": {"regiao": "pag_regiao"}, "Recebedor": {"regiao": "rec_regiao"}})
     sides = silver.clean_all(extracts, scope, age_rules).select("anomes", roles, "quantidade", "valor")
-    totals = sides.groupBy("anomes", "papel", "regiao").agg(*silver.clean_totals())
+    keys = ["anomes", "papel", "regiao"]
     shares = {
         "transaction_share": share_within(["anomes", "papel"], "total_transactions"),
         "value_share": share_within(["anomes", "papel"], "total_value_brl"),
     }
 
-    def publish(current: DataFrame, _: int) -> None:
-        warehouse.overwrite(REGIONAL_SHARES, current.withColumns(shares))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        totals = accumulate(warehouse, REGIONAL_TOTALS, batch_id, batch.groupBy(*keys).agg(*silver.clean_totals()), keys)
+        warehouse.overwrite(REGIONAL_SHARES, totals.withColumns(shares))
 
-    with state_partitions(warehouse.spark, 4):
-        return for_each_batch(totals, warehouse, REGIONAL_SHARES, every, publish, output_mode="complete")
+    return for_each_batch(sides, warehouse, REGIONAL_SHARES, every, publish)
 
 
 def _ledger_entries(lines: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:

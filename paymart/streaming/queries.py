@@ -35,7 +35,7 @@ def stream_latest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current figures of every cell while corrections and withdrawals arrive out of order."""
     warehouse = Warehouse.temporary(spark)
     feed.start_latest_cells(warehouse, _feed(spark, data_dir)).awaitTermination()
-    return warehouse.read(feed.LATEST_CELLS)
+    return warehouse.read_view(feed.LATEST_CELLS)
 
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the revision feed's volume, redeliveries, late arrivals and unusable messages per publication day."""
     warehouse = Warehouse.temporary(spark)
     feed.start_daily_quality(warehouse, _feed(spark, data_dir)).awaitTermination()
-    return warehouse.read(feed.DAILY_QUALITY).drop("published_month")
+    return warehouse.read(feed.DAILY_QUALITY)
 
 
 def stream_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:

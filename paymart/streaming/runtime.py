@@ -1,7 +1,6 @@
 """Sources, triggers and checkpoints that the streaming jobs share."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,22 +10,22 @@ from paymart.sources.inputs import schema_text
 from paymart.sources.scratch import scratch_scope
 from paymart.sources.warehouse import Table, Warehouse
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
+# By default Spark silently skips a file that is dated a week before the newest one, as moved or restored files are.
+_ANY_AGE = {"maxFileAge": "365000d"}
 # A backlog is worked off in batches of about this size, each with its own checkpoint.
 _BATCH_LIMIT = {"maxBytesPerTrigger": 64 * 1024**3}
 
 
 def text_stream(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The lines of the files in a folder whose names match a pattern. A file is never cut between batches."""
-    return spark.readStream.options(**_BATCH_LIMIT).text(folder, pathGlobFilter=pattern)
+    return spark.readStream.options(**_ANY_AGE, **_BATCH_LIMIT).text(folder, pathGlobFilter=pattern)
 
 
 def parquet_stream(spark: SparkSession, path: str, types: Mapping[str, str], cut_backlog: bool = True) -> DataFrame:
     """The Parquet files at `path` as a stream with declared column types."""
     # Spark insists that a plain path is a folder, but lets a pattern match a single file as well.
     folder, _, name = files.qualified(spark, path).rpartition("/")
-    reader = spark.readStream.options(**(_BATCH_LIMIT if cut_backlog else {}))
+    reader = spark.readStream.options(**_ANY_AGE, **(_BATCH_LIMIT if cut_backlog else {}))
     return reader.schema(schema_text(types)).parquet(f"{folder}/{{{name}}}")
 
 
@@ -46,7 +45,6 @@ def for_each_batch(
     table: Table,
     every: str | None,
     handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start the job that maintains `table` by calling `handle` with every batch and its number."""
 
@@ -54,16 +52,4 @@ def for_each_batch(
         with scratch_scope(warehouse.spark):
             handle(batch, batch_id)
 
-    writer = checkpointed(stream, warehouse, table, every).outputMode(output_mode)
-    return writer.foreachBatch(handle_and_tidy_up).start()
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a query that is first started within the block this many state stores, each saved with every batch."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    return checkpointed(stream, warehouse, table, every).foreachBatch(handle_and_tidy_up).start()

@@ -1,6 +1,10 @@
 """Each streaming job ends with the same table however its input is ordered and cut, and wherever it is stopped."""
 
+import os
 import random
+import time
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +15,11 @@ from paymart.crosscheck import statement
 from paymart.model import EXTRACT_TYPES, FEED_TYPES, RAW_TYPES
 from paymart.sources.inputs import read_mart
 from paymart.sources.warehouse import Warehouse
-from paymart.streaming import feed, loads
+from paymart.streaming import feed, ledger, loads
 from paymart.streaming.runtime import parquet_stream
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
-from tests.faults import stopping_at
-from tests.samples import arrow_table, message
+from tests.faults import data_files, stopping_at, unreadable
+from tests.samples import HEADER, arrow_table, csv_line, message, money, raw_row
 
 
 class Arrivals:
@@ -54,16 +58,16 @@ def run_with_a_stop(spark, warehouse):
 def follow_feed(spark, odd_dir, tmp_path, run_with_a_stop):
     arrivals = Arrivals(Path(odd_dir, "revision_feed.parquet"), tmp_path / "feed")
 
-    def run(start, table):
+    def run(start, table, write):
         stream = parquet_stream(spark, str(arrivals.folder), FEED_TYPES)
-        run_with_a_stop(lambda warehouse: start(warehouse, stream), arrivals.deliver, table)
+        run_with_a_stop(lambda warehouse: start(warehouse, stream), arrivals.deliver, table, write)
 
     return run
 
 
 def test_latest_cells(warehouse, odd_dir, follow_feed):
-    follow_feed(feed.start_latest_cells, feed.LATEST_CELLS)
-    assert_matches_sql(warehouse.read(feed.LATEST_CELLS), odd_dir, statement("latest_cells"))
+    follow_feed(feed.start_latest_cells, feed.CELL_CHANGES, "append")
+    assert_matches_sql(warehouse.read_view(feed.LATEST_CELLS), odd_dir, statement("latest_cells"))
 
 
 def test_only_a_newer_correction_brings_a_withdrawn_cell_back(spark, warehouse, tmp_path):
@@ -79,13 +83,91 @@ def test_only_a_newer_correction_brings_a_withdrawn_cell_back(spark, warehouse,
             pq.write_table(arrow_table([arrival], FEED_TYPES), tmp_path / "_incoming")
             (tmp_path / "_incoming").rename(tmp_path / f"{number}.parquet")
             query.processAllAvailable()
-            assert rows_of(warehouse.read(feed.LATEST_CELLS), "revision_id") == expected
+            assert rows_of(warehouse.read_view(feed.LATEST_CELLS), "revision_id") == expected
     finally:
         query.stop()
+    assert warehouse.read(feed.CELL_CHANGES).count() == 2, "the first three changes were compacted to one"
+
+
+class TestCostOfABatch:
+    """After a long history, one message must leave the files of other days and cells unopened and in place."""
+
+    HISTORY = [message(day, f"2023-01-{day:02}", quantidade=day, finalidade=f"New {day}") for day in range(1, 25)]
+    LATEST = message(99, "2023-01-05 12:00:00", quantidade=1000, valor=None, finalidade="New 5")
+
+    @pytest.fixture
+    def deliver(self, spark, warehouse, tmp_path):
+        def process(start, messages):
+            pq.write_table(arrow_table(messages, FEED_TYPES), tmp_path / f"{len(messages)}.parquet")
+            start(warehouse, parquet_stream(spark, str(tmp_path), FEED_TYPES)).awaitTermination()
+
+        return process
+
+    def other_days(self, warehouse, table):
+        others = {path for path in data_files(warehouse, ledger.id_log(table)) if "2023-01-05" not in str(path)}
+        assert len(others) == 23
+        return others
+
+    def test_daily_quality(self, warehouse, deliver):
+        deliver(feed.start_daily_quality, self.HISTORY)
+        with unreadable(self.other_days(warehouse, feed.DAILY_QUALITY)):
+            deliver(feed.start_daily_quality, [self.LATEST, self.HISTORY[4]])
+        assert rows_of(warehouse.read(feed.DAILY_QUALITY).where("deliveries > 1")) == [(date(2023, 1, 5), 3, 2, 0, 0, 0, 1)]
+
+    def test_unknown_labels(self, spark, warehouse, odd_dir, deliver):
+        start = partial(feed.start_unknown_labels, star=read_mart(spark, odd_dir))
+        deliver(start, self.HISTORY)
+        with unreadable(self.other_days(warehouse, feed.UNKNOWN_LABELS)):
+            deliver(start, [self.LATEST])
+        assert rows_of(warehouse.read(feed.UNKNOWN_LABELS).where("revisions > 1"), "label", "revisions") == [("NEW 5", 2)]
+
+    def test_month_close(self, warehouse, deliver):
+        deliver(feed.start_month_close, self.HISTORY)
+        [(bucket,)] = rows_of(warehouse.read(feed.CLOSING_CELLS).where("revision_id = 5"), "cell_bucket")
+        other_buckets = {path for path in data_files(warehouse, feed.CLOSING_CELLS) if f"={bucket}/" not in str(path)}
+        with unreadable(self.other_days(warehouse, feed.CLOSING_FIGURES) | other_buckets):
+            deliver(feed.start_month_close, [self.LATEST])
+        assert len(other_buckets) > 4
+        assert rows_of(warehouse.read(feed.CLOSING_FIGURES)) == [("202301", date(2023, 4, 1), 25, 0, 24, 1295, money(230))]
+
+    def test_latest_cells(self, warehouse, deliver):
+        deliver(feed.start_latest_cells, self.HISTORY)
+        with unreadable(data_files(warehouse, feed.CELL_CHANGES)):
+            deliver(feed.start_latest_cells, [self.LATEST])
+        assert rows_of(warehouse.read_view(feed.LATEST_CELLS).where("purpose = 'NEW 5'"), "revision_id") == [(99,)]
+
+
+class TestLateFiles:
+    def backdate(self, path):
+        os.utime(path, (time.time() - 30 * 24 * 3600,) * 2)
+
+    def test_a_backdated_csv_file_is_loaded_once_and_one_without_a_year_is_set_aside(self, warehouse, tmp_path):
+        content = f"{HEADER}\n{csv_line()}\n"
+        (tmp_path / "new_2023.csv").write_text(content, encoding="utf-8")
+        loads.start_file_ingest(warehouse, str(tmp_path)).awaitTermination()
+        for name in ("old_2023.csv", "stats_202401.csv"):
+            (tmp_path / name).write_text(content, encoding="utf-8")
+            self.backdate(tmp_path / name)
+        for _ in range(2):
+            loads.start_file_ingest(warehouse, str(tmp_path)).awaitTermination()
+        assert_rows(
+            warehouse.read(loads.LEDGER).select("file_name", "loaded_rows", "rejected_lines"),
+            [("new_2023.csv", 1, 0), ("old_2023.csv", 1, 0), ("stats_202401.csv", 0, 2)],
+        )
+
+    def test_a_backdated_parquet_file_is_loaded_once(self, spark, warehouse, tmp_path):
+        stream = parquet_stream(spark, str(tmp_path), RAW_TYPES)
+        pq.write_table(arrow_table([raw_row()], RAW_TYPES), tmp_path / "new.parquet")
+        loads.start_clean_append(warehouse, stream).awaitTermination()
+        pq.write_table(arrow_table([raw_row(quantidade=2)], RAW_TYPES), tmp_path / "old.parquet")
+        self.backdate(tmp_path / "old.parquet")
+        for _ in range(2):
+            loads.start_clean_append(warehouse, stream).awaitTermination()
+        assert_rows(warehouse.read(loads.APPENDED_CLEAN).select("quantidade"), [(1,), (2,)])
 
 
 def test_month_close(warehouse, odd_dir, follow_feed):
-    follow_feed(feed.start_month_close, feed.CLOSING_FIGURES)
+    follow_feed(feed.start_month_close, feed.CLOSING_CELLS, "replace_partitions")
     figures = warehouse.read(feed.CLOSING_FIGURES)
     assert_matches_sql(figures, odd_dir, statement("closing_figures"))
     late = rows_of(warehouse.read(feed.LATE_REVISIONS), "revision_id")
@@ -93,13 +175,13 @@ def test_month_close(warehouse, odd_dir, follow_feed):
 
 
 def test_daily_quality(warehouse, odd_dir, follow_feed):
-    follow_feed(feed.start_daily_quality, feed.DAILY_QUALITY)
-    assert_matches_sql(warehouse.read(feed.DAILY_QUALITY).drop("published_month"), odd_dir, statement("feed_by_day"))
+    follow_feed(feed.start_daily_quality, feed.DAILY_QUALITY, "stage")
+    assert_matches_sql(warehouse.read(feed.DAILY_QUALITY), odd_dir, statement("feed_by_day"))
 
 
 def test_unknown_labels(spark, warehouse, odd_dir, follow_feed):
     mart = read_mart(spark, odd_dir)
-    follow_feed(lambda target, stream: feed.start_unknown_labels(target, stream, mart), feed.UNKNOWN_LABELS)
+    follow_feed(partial(feed.start_unknown_labels, star=mart), ledger.id_log(feed.UNKNOWN_LABELS), "append")
     assert_matches_sql(warehouse.read(feed.UNKNOWN_LABELS), odd_dir, statement("unknown_labels"))
 
 
