@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart.analytics import queries as analytics_queries
 from paymart.functions.periods import Scope
 from paymart.model import AGE_RULES, CORRECTED_AGE_RULES, FEED_TYPES, RAW_TYPES, SCOPE
-from paymart.plans import gold, incremental, refresh
+from paymart.plans import gold, incremental, raw_updates, refresh
 from paymart.plans import queries as plan_queries
+from paymart.quality import audit
 from paymart.quality import queries as quality_queries
-from paymart.reports import business, export
+from paymart.reports import business, concentration, export
 from paymart.reports import queries as report_queries
 from paymart.session import build_session
 from paymart.sources.warehouse import TableMissing, Warehouse
@@ -64,6 +65,7 @@ def _refresh(options: Namespace) -> None:
         age_rules=options.age_rules,
         mend_lines=options.mend_lines,
         own_years=options.own_years,
+        year=options.year,
         run_id=options.run_id,
         stop_before=options.stop_before,
     )
@@ -72,6 +74,24 @@ def _refresh(options: Namespace) -> None:
     logger.info("reports are in %s", result.report_folder)
 
 
+def _load(options: Namespace) -> None:
+    """Add CSV files of any name to the raw table of a year. A file loaded again replaces its earlier rows."""
+    raw_updates.load_files(_warehouse(options), dict.fromkeys(options.paths, options.year))
+
+
+def _repair(options: Namespace) -> None:
+    """Load the rejected lines that a Parquet table of retyped lines repairs."""
+    warehouse = _warehouse(options)
+    raw_updates.reload_quarantine(warehouse, warehouse.spark.read.parquet(options.source))
+
+
+def _rebuild(options: Namespace) -> None:
+    """Rebuild the clean table, the star and the view from the stored raw tables."""
+    warehouse = _warehouse(options)
+    refresh.refresh_extracts(warehouse, {}, _scope(options), options.age_rules)
+    concentration.publish_view(warehouse)
+
+
 def _merge(options: Namespace) -> None:
     """Add a Parquet extract to the stored star, once."""
     warehouse = _warehouse(options)
@@ -88,18 +108,36 @@ def _revise(options: Namespace) -> None:
 
 
 def _reload(options: Namespace) -> None:
-    """Replace the months in scope of the clean table from a Parquet extract."""
+    """Replace the stated months of the clean table from a Parquet extract."""
     warehouse = _warehouse(options)
     extract = warehouse.spark.read.parquet(options.source)
     periods = incremental.reload_periods(warehouse, extract, _scope(options), options.age_rules)
     _deliver(periods.orderBy("anomes"), options)
 
 
+def _move(options: Namespace) -> None:
+    """Move the clean table and the star to the stated scope, backfilling from the raw tables."""
+    periods = incremental.move_scope(_warehouse(options), _scope(options), options.age_rules)
+    _deliver(periods.orderBy("anomes"), options)
+
+
+def _audit(options: Namespace) -> None:
+    """Audit the warehouse as it is stored, and show the checks that fail."""
+    findings = audit.audit_warehouse(_warehouse(options), _scope(options))
+    _deliver(findings.where("NOT passed").orderBy("check_name", "subject"), options)
+
+
+def _sql(options: Namespace) -> None:
+    """Query the warehouse's tables and views by name."""
+    warehouse = Warehouse.open(build_session(options.cores), options.warehouse, options.name)
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def _follow(options: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     warehouse, scope, every = _warehouse(options), _scope(options), options.every
     if options.job == "files":
-        loads.start_file_ingest(warehouse, options.source, every).awaitTermination()
+        loads.start_file_ingest(warehouse, options.source, every, options.year).awaitTermination()
         return
     types = RAW_TYPES if options.job in ("clean", "shares") else FEED_TYPES
     rows = parquet_stream(warehouse.spark, options.source, types)
@@ -159,12 +197,16 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--cores", type=int, help="run locally on this many threads")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    source, stored, ages, snapshot, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, located, ages, snapshot, output, year = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     source.add_argument("source", help="where the input lies")
-    stored.add_argument("warehouse", help="the warehouse's folder")
-    stored.add_argument("--name", default="paymart", help="prefix of its schemas in the catalog")
-    stored.add_argument("--first", default=SCOPE.first, metavar="YYYYMM", help="first month in scope")
-    stored.add_argument("--last", default=SCOPE.last, metavar="YYYYMM", help="last month in scope")
+    located.add_argument("warehouse", help="the warehouse's folder")
+    located.add_argument("--name", default="paymart", help="prefix of its schemas in the catalog")
+    # Commands that replace or remove whole months have no default: an extract holds stray rows of other months too.
+    stored, stated = (argparse.ArgumentParser(add_help=False, parents=[located]) for _ in range(2))
+    for end, default in (("first", SCOPE.first), ("last", SCOPE.last)):
+        stored.add_argument(f"--{end}", default=default, metavar="YYYYMM", help=f"{end} month in scope")
+        stated.add_argument(f"--{end}", required=True, metavar="YYYYMM", help=f"{end} month")
+    year.add_argument("--year", type=int, help="extract year of the files whose names state none")
     ages.add_argument(
         "--corrected-ages",
         dest="age_rules",
@@ -183,15 +225,23 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
-    rebuild = command(_refresh, source, stored, ages, snapshot)
-    rebuild.add_argument("--mend-lines", action="store_true", help="load lines with an unquoted decimal comma")
-    rebuild.add_argument("--own-years", action="store_true", help="take each year only from its own extract")
-    rebuild.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
-    rebuild.add_argument("--stop-before", choices=refresh.STEPS, help="end the run when it gets to this step")
+    full = command(_refresh, source, stored, ages, snapshot, year)
+    full.add_argument("--mend-lines", action="store_true", help="load lines with an unquoted decimal comma")
+    full.add_argument("--own-years", action="store_true", help="take each year only from its own extract")
+    full.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
+    full.add_argument("--stop-before", choices=refresh.STEPS, help="end the run when it gets to this step")
+    load = command(_load, located)
+    load.add_argument("paths", nargs="+", help="the CSV files")
+    load.add_argument("--year", type=int, required=True, help="their extract year")
+    command(_repair, source, located)
+    command(_rebuild, stored, ages)
     command(_merge, source, stored, ages).add_argument("--load-id", required=True, help="a name for this extract")
     command(_revise, source, stored, ages)
-    command(_reload, source, stored, ages, output)
-    follow = command(_follow, source, stored, ages)
+    command(_reload, source, stated, ages, output)
+    command(_move, stated, ages, output)
+    command(_audit, stored, output)
+    command(_sql, located, output).add_argument("statement", help="such as SELECT * FROM paymart_gold.mart_time")
+    follow = command(_follow, source, stored, ages, year)
     follow.add_argument("--job", required=True, choices=_STREAMING_JOBS)
     follow.add_argument("--every", help='keep running and look for files this often, such as "5 minutes"')
     command(_totals, stored, output).add_argument("attributes", nargs="+", help="such as anomes or payer_region")

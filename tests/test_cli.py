@@ -20,7 +20,7 @@ def exported(folder) -> list[list[str]]:
     return list(csv.reader(records))
 
 
-def test_a_warehouse_from_its_first_refresh_to_a_revised_report(paymart, tmp_path, caplog):
+def test_a_warehouse_from_its_first_refresh_to_a_revised_report_and_its_audit(paymart, tmp_path, caplog):
     landing, warehouse = tmp_path / "landing", tmp_path / "warehouse"
     landing.mkdir()
     unquoted = csv_line(pag_idade="mais de 60 anos").replace('"', "")
@@ -30,7 +30,8 @@ def test_a_warehouse_from_its_first_refresh_to_a_revised_report(paymart, tmp_pat
 
     refresh = ["refresh", landing, warehouse, "--corrected-ages", "--own-years", "--mend-lines", "--run-id", "first"]
     assert paymart(*refresh, "--stop-before", "publish") == 0
-    assert paymart("totals", warehouse, "anomes") == 1
+    assert paymart("totals", warehouse, "anomes") == paymart("audit", warehouse) == 1
+    assert "there is no table gold.mart_fact" in caplog.text
     assert paymart(*refresh) == 0
     assert "raw is already done" in caplog.text and "clean_null of valor: 1 failures" in caplog.text
     assert exported(warehouse / "reports" / "payer_age_totals") == [["30–39", "1", ""], ["60+", "1", "10.00"]]
@@ -45,6 +46,28 @@ def test_a_warehouse_from_its_first_refresh_to_a_revised_report(paymart, tmp_pat
         ["202302", "5", "10.00"],
         ["202303", "1", "10.00"],
     ]
+    assert paymart("audit", warehouse, "--output", tmp_path / "findings") == 0
+    assert [(row["check_name"], row["subject"]) for row in pq.read_table(tmp_path / "findings").to_pylist()] == [
+        ("cell_differs", "202302"),
+        ("cell_extra", "202303"),
+        ("clean_null", "valor"),
+    ]
+
+
+def test_a_file_of_any_name_is_loaded_modelled_and_queried_by_name(paymart, tmp_path):
+    upload, warehouse = tmp_path / "export [final]", tmp_path / "warehouse"
+    upload.write_text(f"{HEADER}\n{csv_line(quantidade=3)}", encoding="utf-8")
+    assert paymart("load", warehouse, upload, "--year", 2023) == paymart("rebuild", warehouse) == 0
+    statement = "SELECT sum(quantidade_transacoes_regiao) AS n FROM later_gold.regional_concentration"
+    assert paymart("sql", warehouse, statement, "--name", "later", "--output", tmp_path / "answer") == 0
+    assert pq.read_table(tmp_path / "answer").to_pylist() == [{"n": 6}]
+
+
+@pytest.mark.parametrize("command", [["reload", "extract.parquet"], ["move"]])
+def test_months_are_only_replaced_if_they_are_stated(paymart, tmp_path, capsys, command):
+    with pytest.raises(SystemExit):
+        paymart(*command, tmp_path)
+    assert "required: --first, --last" in capsys.readouterr().err
 
 
 def test_following_a_folder(paymart, tmp_path):
