@@ -99,7 +99,7 @@ class ByteNetwork:
 
 
 def train_network(texts_by_class: Sequence[Sequence[bytes]], training: Training = Training()) -> ByteNetwork:
-    """Fit a network on random windows, equally many of each class. Half are cut short, so that it learns short texts."""
+    """Fit a network on random windows, equally many of each class. Half are cut short, to teach it short texts."""
     random = np.random.default_rng(training.seed)
 
     def initial(*shape: int) -> np.ndarray:

@@ -18,11 +18,8 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     """
     parents = materialize(parents.select("node", "parent"))
     while True:
-        above = parents.toDF("parent", "grandparent")
-        moved = F.col("grandparent").isNotNull().alias("moved")
-        step = materialize(
-            parents.join(above, "parent", "left").select("node", F.coalesce("grandparent", "parent").alias("parent"), moved)
-        )
+        joined = parents.join(parents.toDF("parent", "above"), "parent", "left")
+        step = materialize(joined.selectExpr("node", "coalesce(above, parent) AS parent", "above IS NOT NULL AS moved"))
         parents = step.drop("moved")
         if step.where("moved").isEmpty():
             return parents

@@ -107,7 +107,8 @@ def _furniture(blocks: Sequence[Block], paths: Sequence[TagPath]) -> set[TagPath
     for block in blocks:
         lengths[block.path] += len(block.text)
         linked[block.path] += block.linked
-    link_lists = {path for path in lengths if linked[path] > _MAX_LINK_SHARE * lengths[path] and path.tag not in HEADINGS}
+    link_lists = {path for path in lengths if linked[path] > _MAX_LINK_SHARE * lengths[path]}
+    link_lists -= {path for path in paths if path.tag in HEADINGS}
     for path in reversed(paths[1:]):
         lengths[path.parent] += lengths[path]
 

@@ -32,7 +32,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def _lender_table() -> np.ndarray:
-    """At [lender, borrower], the lender's turn in the high byte and its number in the low one. A bucket leads itself."""
+    """At [lender, borrower], the lender's turn in the high byte and its number in the low one. Its own turn is 0."""
     chance = _mix(np.arange(1, BUCKETS**2 + 1, dtype=np.uint64)).reshape(BUCKETS, BUCKETS)
     np.fill_diagonal(chance, 0)
     turn = chance.argsort(axis=0).argsort(axis=0)

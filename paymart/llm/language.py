@@ -106,7 +106,8 @@ def keep_identified(
     if not model.languages:
         return docs.where(_has_letter(whole_text(text_column)))
     wrapped = docs.select(F.struct("*").alias("row"), named(text_column).alias("text"))
-    is_wanted = F.col("lang_pred").isin(sorted(set(model.languages if languages is None else languages) - {UNDETERMINED}))
+    wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
+    is_wanted = F.col("lang_pred").isin(sorted(wanted))
     return with_language(wrapped, model).where(is_wanted & (F.col("score") >= min_score)).select("row.*")
 
 

@@ -32,7 +32,7 @@ class Matcher:
     band_registers: int = 5
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 1 <= self.band_registers <= hyperminhash.BUCKETS:
+        if min(self.shingle_words, self.band_registers) < 1 or not self.bands or not 0 < self.threshold <= 1:
             raise ValueError(f"{self} is out of range")
 
     @property

@@ -89,7 +89,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     )
 
 
-def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), position_column: str | None = None) -> DataFrame:
+def mix(
+    docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), position_column: str | None = None
+) -> DataFrame:
     """Every row as often as `plan_mix` takes it, with all its columns unchanged.
 
     With `position_column`, each also gets its place in the mix, which is the order to train in.

@@ -41,7 +41,7 @@ def near_duplicate_groups(
     text_column: str = "text",
     block_documents: int = BLOCK_DOCUMENTS,
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `kept` (it is that id).
+    """For each row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `kept` (it has it).
 
     Ids are integers. Whole texts are used. A text that is null or has no word is linked with nothing, and so is a
     row without an id, which has no component and is kept. Rows with the same id each get a row, and are one
@@ -128,7 +128,7 @@ def _pivot_links(members: DataFrame, sets: DataFrame, matcher: Matcher) -> DataF
 def _mixed_buckets(members: DataFrame, sets: DataFrame, groups: DataFrame, block_documents: int) -> DataFrame:
     """The members of the buckets with several groups: their `group`, their `block`, and how many blocks they must meet.
 
-    If a bucket needs several blocks, its largest group gets the last ones to itself, and those need not meet each other.
+    If a bucket needs several blocks, its largest group gets the last ones to itself, which need not meet each other.
     """
     places = sets.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
         "doc_id",

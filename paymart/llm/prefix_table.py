@@ -23,7 +23,7 @@ class _Stage(NamedTuple):
 
 
 class MergeRules:
-    """Which tokens can stand side by side, when the lowest-ranked merge always goes first, and the leftmost in a tie."""
+    """Which tokens can stand side by side, if the lowest-ranked merge always goes first, and the leftmost in a tie."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self.ranks = ranks

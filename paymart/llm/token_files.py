@@ -53,7 +53,12 @@ class Layout:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, encoder: WordEncoder, layout: Layout, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    path: str,
+    encoder: WordEncoder,
+    layout: Layout,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Encode all documents, write their ids in ascending order of their integer id, and return the manifest.
 
@@ -178,7 +183,8 @@ class _SequenceWriter:
             "attention_mask": pa.list_(pa.bool_(), layout.sequence_length),
             "documents": pa.list_(_DOCUMENT),
         }
-        self._schema = pa.schema(columns, {"batch_sequences": str(layout.batch_sequences), "end_id": str(layout.end_id)})
+        settings = {"batch_sequences": str(layout.batch_sequences), "end_id": str(layout.end_id)}
+        self._schema = pa.schema(columns, settings)
         self._writer = pa.ipc.new_file(sink, self._schema)
         self._layout = layout
         self._held_ids = np.empty(0, id_type)

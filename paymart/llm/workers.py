@@ -42,7 +42,9 @@ def ship_package(spark: SparkSession) -> None:
         _applications_served.add(application)
 
 
-def arrow_function(spark: SparkSession, function: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
+def arrow_function(
+    spark: SparkSession, function: Callable[..., pa.Array], result: pa.DataType
+) -> Callable[..., Column]:
     """A function from Arrow arrays to an Arrow array, as a function of columns."""
 
     def apply(*arrays: pa.Array) -> pa.Array:

@@ -25,5 +25,6 @@ def encoder() -> bpe.BytePairEncoder:
 @pytest.fixture(scope="session")
 def expected_ids(encoder):
     """The tiktoken library's encoding by the same ranks."""
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN.pattern, mergeable_ranks=encoder.ranks, special_tokens={})
+    pattern = bpe.SPLIT_PATTERN.pattern
+    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=encoder.ranks, special_tokens={})
     return lambda text: library.encode_ordinary(text or "")

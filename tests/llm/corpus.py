@@ -44,8 +44,8 @@ def prose(seed: object, words: int, language: str = "aa") -> str:
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:
-    texts = list(texts)
-    return frame(spark, zip(range(len(texts)) if ids is None else ids, texts, strict=True), doc_id="bigint", text="string")
+    rows = enumerate(texts) if ids is None else zip(ids, texts, strict=True)
+    return frame(spark, rows, doc_id="bigint", text="string")
 
 
 def with_clashing_columns(rows: DataFrame, *further: str) -> DataFrame:

@@ -37,7 +37,9 @@ class TestPrefixTable:
         for length in range(len(word) + 1):
             assert [encoder.ranks[token] for token in table.tokens(length)] == expected_ids(word[:length])
 
-    @pytest.mark.parametrize(("start", "stop", "new"), [(0, 0, b"un"), (900, 905, b""), (900, 901, b"tion"), (1990, 2000, b"s")])
+    @pytest.mark.parametrize(
+        ("start", "stop", "new"), [(0, 0, b"un"), (900, 905, b""), (900, 901, b"tion"), (1990, 2000, b"s")]
+    )
     def test_a_replacement_recomputes_only_its_neighbourhood(self, encoder, start, stop, new):
         data = "".join(filter(str.isalpha, prose(1, 500))).encode()[:2000]
         table = PrefixTable(encoder.rules, data)
@@ -86,10 +88,12 @@ class TestTables:
         assert rows_of(bpe.decode(rows, encoder), "decoded") == [("a���".encode(),), (b"",)]
 
     def test_stored_ids_follow_appends_and_edits(self, spark, encoder, expected_ids):
-        cases = [("a tok", "enizer", None, None), ("naïve text", "e-t", 4, 3), (None, "new", 9, 9), ("same", None, 1, None)]
+        cases = [("a tok", "enizer", None, None), ("naïve text", "e-t", 4, 3)]
+        cases += [(None, "new", 9, 9), ("same", None, 1, None)]
         stored = bpe.encode(frame(spark, cases, text="string", new="string", start="int", removed="int"), encoder)
         edited = bpe.apply_edits(stored, encoder, "new", F.col("start"), F.col("removed"))
-        assert [row.ids for row in edited.collect()] == [*map(expected_ids, ["a tokenizer", "naïve-text", "new", "same"])]
+        results = ["a tokenizer", "naïve-text", "new", "same"]
+        assert [row.ids for row in edited.collect()] == list(map(expected_ids, results))
         assert bpe.apply_edits(stored, encoder, "new").collect()[1].ids == expected_ids("naïve texte-t")
 
     def test_an_empty_table(self, spark, encoder):

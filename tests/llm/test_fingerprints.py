@@ -16,7 +16,8 @@ def codes_of(fingerprint: str) -> list[int]:
 
 
 def difference_by_hand(one: str, other: str) -> int:
-    checksum, length, *ratios = (abs(int(one[a:b], 16) - int(other[a:b], 16)) for a, b in ((0, 2), (2, 4), (4, 5), (5, 6)))
+    fields = slice(0, 2), slice(2, 4), slice(4, 5), slice(5, 6)
+    checksum, length, *ratios = (abs(int(one[field], 16) - int(other[field], 16)) for field in fields)
     body = sum([0, 1, 2, 6][abs(a - b)] for a, b in zip(codes_of(one), codes_of(other), strict=True))
     return min(min(checksum, 1) + 6 * min(length, 20) + 2 * sum(ratios) + body, MAX_DIFFERENCE)
 

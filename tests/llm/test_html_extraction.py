@@ -24,16 +24,20 @@ LAYOUTS = {
         <header><h1>Title</h1><p>By someone</header>{BODY}<aside><p>{CHATTER}</aside><footer>Tags</footer></article>
         <section id="comments">{f"<article><p>{CHATTER}</article>" * 9}</section></main><footer>{CHATTER}</footer>""",
     "named divisions": f"""<div id="cookieNotice"><p>{CHATTER}<button>OK</button></div><div class="page has-sidebar">
-        <div class="post tag-social"><h1>Title</h1><div class="entry">{BODY}<div class="ad-slot">Buy now!</div></div></div>
+        <div class="post tag-social"><h1>Title</h1>
+        <div class="entry">{BODY}<div class="ad-slot">Buy now!</div></div></div>
         <div class="sidebar"><p>{CHATTER}</div>{f'<div class="comment"><p>{CHATTER}</div>' * 9}</div>""",
     "ratios alone": f"""<div class="qa"><ul>{MENU}</ul></div><div class="qb"><p>We use cookies, sorry.</div>
-        <div class="x7ad3f"><h1>Title</h1>{BODY}</div><div class="qc">{"<div><b>Kim</b><p>Nice post, thanks!</div>" * 6}</div>
+        <div class="x7ad3f"><h1>Title</h1>{BODY}</div>
+        <div class="qc">{"<div><b>Kim</b><p>Nice post, thanks!</div>" * 6}</div>
         <div class="qd">Example Ltd., all rights reserved.</div>""",
-    "bare divisions": f"""<div><div><ul>{MENU}</ul></div><div><p>We use cookies, sorry.</div><div><h1>Title</h1>{BODY}</div>
+    "bare divisions": f"""<div><div><ul>{MENU}</ul></div><div><p>We use cookies, sorry.</div>
+        <div><h1>Title</h1>{BODY}</div>
         <div><h3>About us</h3><p>{CHATTER}</div><div><h3>Replies</h3>{f"<div><p>Kim<p>{CHATTER}</div>" * 5}</div>
         <div><p>Example Ltd., all rights reserved.</div></div>""",
     "divisions as paragraphs": f"""<div class="c1">Example Ltd.</div><div class="c2"><h1>Title</h1><div>{FIRST}</div>
-        <div>Part two</div><div>one</div><div>two</div><div>Said.</div><div>{SECOND}</div></div><div class="c3">Bye.</div>""",
+        <div>Part two</div><div>one</div><div>two</div><div>Said.</div><div>{SECOND}</div></div>
+        <div class="c3">Bye.</div>""",
     "table": f"""<table><tr><td>Example Ltd.<tr><td><ul>{MENU}</ul><p>See also, perhaps.<td><h1>Title</h1>{BODY}
         <tr><td>All rights reserved.</table>""",
     "wrapped in a form": f"""<form><div class="sidebar-layout"><div><h1>Title</h1>{BODY}</div>
@@ -69,7 +73,7 @@ def test_details(page, expected):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.from_regex(r"</?(p|li|td|tr|h1|b|a|div|nav|svg|br|article)( hidden)?/?>|[x <&!\[-]", fullmatch=True)))
+@given(st.lists(st.from_regex(r"\A(</?(p|li|td|tr|h1|b|a|div|nav|svg|br|article)( hidden)?/?>|[x <&!\[-])\Z")))
 def test_any_tag_soup_gives_trimmed_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in main_text("".join(pieces)).split("\n\n"))
 
@@ -91,4 +95,5 @@ def test_the_query_returns_the_article_of_every_page(spark, data_dir):
         text = "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
         return page["page_id"], page["url"], text, len(text)
 
-    assert_rows(queries.page_texts(spark, data_dir), map(expected, pq.read_table(f"{data_dir}/pages.parquet").to_pylist()))
+    pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
+    assert_rows(queries.page_texts(spark, data_dir), map(expected, pages))

@@ -30,7 +30,8 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
-    network = ByteNetwork(9, [chance.normal(size=(width, 256, 3)) for width in (2, 3)], chance.normal(size=(6, 2)), np.zeros(2))
+    kernels = [chance.normal(size=(width, 256, 3)) for width in (2, 3)]
+    network = ByteNetwork(9, kernels, chance.normal(size=(6, 2)), np.zeros(2))
     windows, classes = chance.integers(0, 256, (5, 9), np.uint8), np.array([0, 1, 1, 0, 1])
 
     def loss():

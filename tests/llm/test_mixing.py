@@ -68,7 +68,7 @@ def test_reruns_agree_in_any_order_and_partitioning(spark, plan, sized_rows, as_
 
 def test_odd_rows_are_repeated_as_planned_with_all_their_columns(spark):
     long_text = "word " * 50_000
-    taken = [(None, None, "no id"), (1, "a", "twice over"), (1, "a", "twice over"), (1, "a", "same id"), (2, "a", long_text)]
+    taken = [(None, None, "no id"), *[(1, "a", "twice over")] * 2, (1, "a", "same id"), (2, "a", long_text)]
     never = [(3, "a", None), (4, "a", " \n"), (5, "unlisted", "text"), (6, "weightless", "text")]
     docs = with_clashing_columns(sourced(spark, *taken, *never), "weight", "positions", "place")
     given = weights(spark, ("a", 1.0), ("a", 3.0), (None, 1.0), ("weightless", 0.0), ("absent", 9.0), ("b", None))

@@ -23,7 +23,8 @@ def run_on(spark, tmp_path):
 
 
 def test_clean_documents_come_out_as_token_ids_and_each_stage_drops_its_own(run_on, expected_ids):
-    clean = [(seed, prose(seed, 100, "bb" if seed % 3 else "aa"), "bb" if seed % 3 else "aa", "web") for seed in range(45)]
+    languages = ["aa", "bb", "bb"] * 15
+    clean = [(seed, prose(seed, 100, language), language, "web") for seed, language in enumerate(languages)]
     clean += [(50, prose(50, 15_000), None, "web"), (None, prose(51, 100), "aa", None)]
     # The junk is made up: ordinary words between bars.
     junk = [(100 + seed, prose(100 + seed, 80).replace(" ", " | "), "aa", "web") for seed in range(12)]

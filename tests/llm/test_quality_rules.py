@@ -17,7 +17,8 @@ BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "
 
 
 def verdicts(rules: DecisionList, features: dict) -> np.ndarray:
-    return np.select([rule.covers(features) for rule, _ in rules.rules], [kept for _, kept in rules.rules], rules.default)
+    covered = [rule.covers(features) for rule, _ in rules.rules]
+    return np.select(covered, [kept for _, kept in rules.rules], rules.default)
 
 
 def labels(spark, *rows):

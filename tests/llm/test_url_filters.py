@@ -63,10 +63,12 @@ def test_each_capture_meets_the_entries_of_its_own_time(spark, intervals):
         ("http://x.bad.test/ok", 34, False, "reviewed", 0),
         ("http://x.bad.test/ok", 35, True, "adult", 35),
         ("http://" + "a." * 3000 + "bad.test" + "/b" * 3000, 12, True, "spam", 10),
-        *[(url, 12, False, None, None) for url in ("notbad.test", "bad.test.example", "a.test/?bad.test", None, "", "://")],
+        *[(url, 12, False, None, None) for url in ("notbad.test", "bad.test.example", "a.test/?bad.test")],
+        *[(url, 12, False, None, None) for url in (None, "", "://")],
     ]
     fetched = with_clashing_columns(captures(spark, *[row[:2] for row in expected]), "blocked", "pattern", "_capture")
-    rows = with_list_verdict(fetched, intervals, ["reviewed"]).withColumn("since", F.unix_seconds("listed_since")).collect()
+    judged = with_list_verdict(fetched, intervals, ["reviewed"])
+    rows = judged.withColumn("since", F.unix_seconds("listed_since")).collect()
     assert_rows([(row.url, row.second, row.blocked, row.list_name, row.since) for row in rows], expected)
     assert_clashing_columns_intact(rows, "_capture")
 
@@ -74,7 +76,7 @@ def test_each_capture_meets_the_entries_of_its_own_time(spark, intervals):
 def test_a_host_with_most_captures_and_entries_equals_a_replay_of_the_list(spark, as_if_large):
     chance = random.Random(1)
     hosts = ["hot.test"] * 8 + ["cold.test", "other.test"]
-    changes = [("spam", chance.choice(hosts[:9]), chance.choice(["add", "remove"]), second) for second in range(0, 900, 3)]
+    changes = [("spam", chance.choice(hosts[:9]), chance.choice(["add", "remove"]), 3 * step) for step in range(300)]
     fetches = [(f"http://{chance.choice(hosts)}/{page}", chance.randrange(-20, 950)) for page in range(1500)]
 
     def was_listed(url, second):
