@@ -47,9 +47,9 @@ def _walk(edges: DataFrame, damping: float, tolerance: float, max_steps: int) ->
             scores = arrivals.agg(F.expr("sum(score * chance) AS score"))
         return scores
 
-    hub, leaves = F.lit(_HUB), F.col("outflow") > 0
+    hub, leaves, share = F.lit(_HUB), F.col("outflow") > 0, F.col("weight") / F.col("outflow")
     kinds_of_move = [
-        by_node(edges.where("weight > 0"), nodes).select("node", "target", damping * F.col("weight") / F.col("outflow")),
+        by_node(edges.where("weight > 0"), nodes).select("node", "target", damping * share),
         nodes.select("node", hub, F.when(leaves, 1 - damping).otherwise(1.0)),
         nodes.select(hub, "node", F.lit((1 - _LINGERING) * even_share)),
         literal_rows(edges.sparkSession, [(_HUB, _HUB, _LINGERING)], {"from": "string", "to": "string", "p": "double"}),

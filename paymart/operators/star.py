@@ -169,7 +169,7 @@ class StarSchema:
         return self.dimension_tables(self.label_list(rows, self.links_to(dimension)))[dimension.table]
 
     def label_list(self, rows: DataFrame, links: Sequence[Link] | None = None) -> DataFrame:
-        """The distinct labels that flat rows carry for all links, or for some, from one pass. See `dimension_tables`."""
+        """The distinct labels that flat rows carry for all links or for some, in one pass; see `dimension_tables`."""
         width = max(len(dimension.labels) for dimension in self.dimensions)
 
         def entry(link: Link) -> Column:

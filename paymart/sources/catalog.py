@@ -23,7 +23,13 @@ def partition_clause(column: str, value: object) -> str:
 
 
 def define_table(
-    spark: SparkSession, schema: str, name: str, folder: str, types: Mapping[str, str], file_format: str, partition: str | None
+    spark: SparkSession,
+    schema: str,
+    name: str,
+    folder: str,
+    types: Mapping[str, str],
+    file_format: str,
+    partition: str | None,
 ) -> None:
     """Let `schema.name` stand for the files in `folder`, as an external table.
 

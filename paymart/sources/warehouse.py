@@ -50,7 +50,7 @@ class Table:
 
 
 class Version(NamedTuple):
-    """The files of a table. `folder` is relative to the warehouse unless it has a scheme; `note` is the writer's own."""
+    """The files of a table. `folder` is relative to the warehouse unless it has a scheme; `note` is for the writer."""
 
     folder: str
     columns: Mapping[str, str]

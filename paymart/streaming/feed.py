@@ -147,7 +147,8 @@ def start_unknown_labels(
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
-        accumulate(warehouse, UNKNOWN_LABELS, batch_id, figures, keys, {"first_received": F.min, "last_received": F.max})
+        extremes = {"first_received": F.min, "last_received": F.max}
+        accumulate(warehouse, UNKNOWN_LABELS, batch_id, figures, keys, extremes)
 
     cells = silver.to_cells(silver.clean(feed, scope, keep=envelope), keep=envelope)
     return for_each_batch(cells.select(gold.each_category(), *envelope), warehouse, UNKNOWN_LABELS, every, report)
@@ -170,6 +171,7 @@ def _closing_changes(on_time: DataFrame, late: DataFrame, before: DataFrame, aft
 
 def _closing_figures(sums: DataFrame, closing_date: Column) -> DataFrame:
     totals = [
-        F.when(F.col(f"cells_with_{each.column}") > 0, F.col(each.total)).alias(each.total) for each in PAYMENTS.measures
+        F.when(F.col(f"cells_with_{measure.column}") > 0, F.col(measure.total)).alias(measure.total)
+        for measure in PAYMENTS.measures
     ]
     return sums.select("anomes", closing_date, "on_time_revisions", "late_revisions", "live_cells", *totals)

@@ -53,7 +53,9 @@ def accumulate(
             return warehouse.read(table)
         rows = warehouse.read(table).unionByName(figures)
     folded = [
-        (combine or {}).get(name, F.sum)(name).cast(dtype).alias(name) for name, dtype in figures.dtypes if name not in keys
+        (combine or {}).get(name, F.sum)(name).cast(dtype).alias(name)
+        for name, dtype in figures.dtypes
+        if name not in keys
     ]
     staged = warehouse.stage(table, rows.groupBy(*keys).agg(*folded))
     warehouse.commit({table: staged._replace(note={"batch_id": batch_id})})

@@ -91,7 +91,8 @@ def start_regional_shares(
     }
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = accumulate(warehouse, REGIONAL_TOTALS, batch_id, batch.groupBy(*keys).agg(*silver.clean_totals()), keys)
+        figures = batch.groupBy(*keys).agg(*silver.clean_totals())
+        totals = accumulate(warehouse, REGIONAL_TOTALS, batch_id, figures, keys)
         warehouse.overwrite(REGIONAL_SHARES, totals.withColumns(shares))
 
     return for_each_batch(sides, warehouse, REGIONAL_SHARES, every, publish)

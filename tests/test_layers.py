@@ -69,7 +69,8 @@ class TestBronze:
         bronze.load_raw(warehouse, lines(spark, good))
         with caplog.at_level(logging.INFO, "paymart"):
             bronze.load_raw(warehouse, lines(spark, good, 2024).union(lines(spark, {"b.csv": [HEADER, "", "x"]}, None)))
-        assert list(bronze.stored_extracts(warehouse)) == ["extract_2024"] and "extract_2024 holds 1 rows" in caplog.text
+        assert list(bronze.stored_extracts(warehouse)) == ["extract_2024"]
+        assert "extract_2024 holds 1 rows" in caplog.text
         assert not spark.catalog.tableExists(warehouse.identifier(bronze.raw_table(2023)))
         assert_rows(warehouse.read(bronze.REJECTED_LINES).select("line_no", "reason"), [(1, "no_year"), (3, "no_year")])
 

@@ -71,7 +71,7 @@ class TestAnalyses:
             *[(202301, "Large", 10, "30"), (202401, "Large", 30, "90"), (202402, "Large", None, "999")],
             *[(202301, "Gone", 1, "7"), (202401, "Gone", 1, "0"), (202313, "New", 1, "1"), (202412, "New", 1, "9")],
         ]
-        rows = [raw_row(anomes=period, finalidade=name, quantidade=n, valor=value) for period, name, n, value in activity]
+        rows = [raw_row(anomes=month, finalidade=name, quantidade=n, valor=text) for month, name, n, text in activity]
         assert_rows(
             growth.value_drivers(cleaned(*rows, raw_row(pag_regiao="NORTE")), 2023, 2024),
             [
@@ -87,7 +87,7 @@ class TestExtracts:
         older = extract(spark, agreed, raw_row(), raw_row(), raw_row(finalidade="Old"), raw_row(anomes=202302))
         newer = extract(spark, agreed, raw_row(quantidade=2, valor=None), raw_row(finalidade="New"))
         assert_rows(
-            overlap.cell_differences({"a": older, "b": newer}).select("purpose", "difference", "value_a", "transactions_b"),
+            overlap.cell_differences({"a": older, "b": newer})["purpose", "difference", "value_a", "transactions_b"],
             [("COMPRA", "changed", money(20), 2), ("OLD", "only_a", money(10), None), ("NEW", "only_b", None, 1)],
         )
 
@@ -118,7 +118,7 @@ class TestDeliveries:
         records = ['a,"B",c,d,e', "2147483647,2147483648,1., 1,", "-5,,1e3,2,", "x,x", '"x,x,x,x,x']
         assert_rows(
             deliveries.infer_types(lines(spark, {"f": records, "headless": ["", "1"]})).drop("file_name"),
-            [(1, "a", "int", 2), (2, "B", "bigint", 1), (3, "c", "double", 2), (4, "d", "string", 2), (5, "e", "string", 0)],
+            zip(range(1, 6), "aBcde", ["int", "bigint", "double", "string", "string"], [2, 1, 2, 2, 0], strict=True),
         )
 
     def test_each_value_of_a_mixed_file_is_read_by_its_own_mark(self, spark):

@@ -23,8 +23,17 @@ RENT, NO_LABEL, ORPHAN = 1, 2, 99
 KEY, CODE = 1, 2
 
 DIMENSIONS = {
-    "mart_time": [(DECEMBER, "202412", 2024, 12, 4), (NOVEMBER, "202411", 2024, 11, 4), (NEXT_YEAR, "202501", 2025, 1, 1)],
-    "mart_user": [(THIRTIES, "PF", "30–39"), (COMPANY, "PJ", "Not informed"), (MISSPELT, "PF", "20-29"), (4, "PF", None)],
+    "mart_time": [
+        (DECEMBER, "202412", 2024, 12, 4),
+        (NOVEMBER, "202411", 2024, 11, 4),
+        (NEXT_YEAR, "202501", 2025, 1, 1),
+    ],
+    "mart_user": [
+        (THIRTIES, "PF", "30–39"),
+        (COMPANY, "PJ", "Not informed"),
+        (MISSPELT, "PF", "20-29"),
+        (4, "PF", None),
+    ],
     "mart_region": [
         (SUL_PAYS, "Pagador", "SUL"),
         (SUL_RECEIVES, "Recebedor", "SUL"),
@@ -192,13 +201,19 @@ class TestChecks:
 
     def test_repeated_ids_with_their_variants_and_uses(self, star):
         assert_rows(
-            integrity.repeated_id_impact(star), [("mart_nature", TWICE_STORED, 2, 2, 1), ("mart_channel", None, 2, 1, 0)]
+            integrity.repeated_id_impact(star),
+            [("mart_nature", TWICE_STORED, 2, 2, 1), ("mart_channel", None, 2, 1, 0)],
         )
 
     def test_age_groups_against_the_allowed_ones(self, star):
         assert_rows(
             integrity.age_group_usage(star),
-            [("30–39", 1, True, 5, 2), ("Not informed", 1, True, 2, 4), ("20-29", 1, False, 0, 1), (None, 1, None, 0, 0)],
+            [
+                ("30–39", 1, True, 5, 2),
+                ("Not informed", 1, True, 2, 4),
+                ("20-29", 1, False, 0, 1),
+                (None, 1, None, 0, 0),
+            ],
         )
 
     def test_copies_break_the_grain(self, star):
@@ -215,7 +230,7 @@ class TestChecks:
             audit.fact_figures(star).where("failures > 0"),
             [
                 ("row_count", "mart_fact", 7),
-                *[("fact_null", column, 1) for column in ("id_regiao_recebedor", "quantidade_transacoes", "valor_total")],
+                *[("fact_null", column, 1) for column in ("id_regiao_recebedor", *PAYMENTS.measure_types)],
                 *[("orphan", column, 1) for column in ("id_regiao_recebedor", "id_finalidade")],
             ],
         )

@@ -112,14 +112,16 @@ class TestCostOfABatch:
         deliver(feed.start_daily_quality, self.HISTORY)
         with unreadable(self.other_days(warehouse, feed.DAILY_QUALITY)):
             deliver(feed.start_daily_quality, [self.LATEST, self.HISTORY[4]])
-        assert rows_of(warehouse.read(feed.DAILY_QUALITY).where("deliveries > 1")) == [(date(2023, 1, 5), 3, 2, 0, 0, 0, 1)]
+        changed = warehouse.read(feed.DAILY_QUALITY).where("deliveries > 1")
+        assert rows_of(changed) == [(date(2023, 1, 5), 3, 2, 0, 0, 0, 1)]
 
     def test_unknown_labels(self, spark, warehouse, odd_dir, deliver):
         start = partial(feed.start_unknown_labels, star=read_mart(spark, odd_dir))
         deliver(start, self.HISTORY)
         with unreadable(self.other_days(warehouse, feed.UNKNOWN_LABELS)):
             deliver(start, [self.LATEST])
-        assert rows_of(warehouse.read(feed.UNKNOWN_LABELS).where("revisions > 1"), "label", "revisions") == [("NEW 5", 2)]
+        changed = warehouse.read(feed.UNKNOWN_LABELS).where("revisions > 1")
+        assert rows_of(changed, "label", "revisions") == [("NEW 5", 2)]
 
     def test_month_close(self, warehouse, deliver):
         deliver(feed.start_month_close, self.HISTORY)
@@ -128,7 +130,8 @@ class TestCostOfABatch:
         with unreadable(self.other_days(warehouse, feed.CLOSING_FIGURES) | other_buckets):
             deliver(feed.start_month_close, [self.LATEST])
         assert len(other_buckets) > 4
-        assert rows_of(warehouse.read(feed.CLOSING_FIGURES)) == [("202301", date(2023, 4, 1), 25, 0, 24, 1295, money(230))]
+        figures = warehouse.read(feed.CLOSING_FIGURES)
+        assert rows_of(figures) == [("202301", date(2023, 4, 1), 25, 0, 24, 1295, money(230))]
 
     def test_latest_cells(self, warehouse, deliver):
         deliver(feed.start_latest_cells, self.HISTORY)
