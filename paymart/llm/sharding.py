@@ -101,7 +101,10 @@ def write_shards(docs: DataFrame, path: str, sharding: Sharding = Sharding()) ->
     spark = docs.sparkSession
     directory = build_directory(docs, sharding)
     placed = with_shard(docs, directory, sharding)
-    placed.repartition(max(directory.count(), 1), "shard").write.partitionBy("shard").parquet(f"{path}/shards")
+    # Hashing the names would pile several shards onto some tasks. Their own leading bits deal them out evenly.
+    task_bits = max(directory.count() - 1, 1).bit_length()
+    task = F.conv(F.rpad(F.substring("shard", 2, task_bits), task_bits, "0"), 2, 10).cast("int")
+    placed.repartitionById(1 << task_bits, task).write.partitionBy("shard").parquet(f"{path}/shards")
     directory.write.parquet(f"{path}/directory")
     files.write_json(spark, f"{path}/schema.json", placed.schema.jsonValue())
     return spark.read.parquet(f"{path}/directory")
@@ -120,7 +123,7 @@ def _prefix(address: Column, depth: Column) -> Column:
 
 
 def _settle(rows: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
-    """Each `cell`, a prefix of `last` bits, with its `home`: its shortest prefix from `first` bits on that is not split."""
+    """Each `cell`, a prefix of `last` bits, with its `home`: its shortest unsplit prefix from `first` bits on."""
     totals = [F.sum(name).alias(name) for name in ("n_rows", "n_bytes")]
     ends = F.min("low").alias("low"), F.max("high").alias("high")
     single = rows.withColumns({"n_rows": F.lit(1), "low": F.col("address"), "high": F.col("address")})
