@@ -1,3 +1,3 @@
 """Monthly instant-payment statistics on Spark, from delivered CSV files to a checked star schema."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
