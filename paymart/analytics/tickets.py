@@ -12,7 +12,6 @@ from paymart.operators.frames import with_costly_columns
 from paymart.operators.joins import lookup
 from paymart.operators.median import exact_median
 from paymart.plans.silver import to_cells
-from paymart.sources.scratch import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _CLOSE = 1e-12
@@ -34,7 +33,7 @@ def outliers(clean_rows: DataFrame, factor: float = 10, min_rows: int = 10) -> D
     medians = exact_median(rows, list(profile), "ticket", min_rows, carry=["valor", "quantidade"])
     ratio = Fraction(str(factor))
     return (
-        lookup(rows, materialize(medians), list(profile), "inner")
+        lookup(rows, medians, list(profile), "inner")
         .where((_against_median(ratio) > 0) | (_against_median(1 / ratio) < 0))
         .select(*CELL, "valor", "quantidade", "ticket", F.col("median").alias("median_ticket"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paymart.operators.joins import lookup
 from paymart.operators.ordered import ordered_scan
-from paymart.sources.scratch import materialize
+from paymart.sources.scratch import materialize, materialize_scoped
 
 _BINS_PER_DOUBLING = 4
 
@@ -27,6 +27,10 @@ def exact_median(
     logarithmic bins, which shows the one or two bins that hold the middle. A second pass keeps only their rows and
     puts them in order with `ordered_scan`, so even a bin that holds a whole group is spread over many tasks.
     """
+    return materialize_scoped(rows.sparkSession, lambda: _middle_rows(rows, keys, value, min_rows, carry))
+
+
+def _middle_rows(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int, carry: Sequence[str]) -> DataFrame:
     binned = materialize(rows.select(*keys, value, *carry))
     binned = binned.withColumn("bin", F.floor(F.log2(value) * _BINS_PER_DOUBLING))
     group = Window.partitionBy(*keys)

@@ -113,6 +113,8 @@ def _figures(layer: str, rows: DataFrame) -> DataFrame:
 
 
 def _fact_figures(star: Star) -> DataFrame:
-    """Fact rows whose period is unknown count under the null period."""
-    dated = star.fact.join(star.dimensions[TIME.table], TIME.key, "left")
-    return _figures("fact", dated.selectExpr("anomes", "quantidade_transacoes AS quantidade", "valor_total AS valor"))
+    """Fact rows whose period is unknown count under the null period. They are summed by id before they are joined."""
+    measures = "quantidade_transacoes AS quantidade", "valor_total AS valor"
+    by_id = _figures("fact", star.fact.selectExpr(f"{TIME.key} AS anomes", *measures))
+    dated = by_id.withColumnRenamed("anomes", TIME.key).join(star.dimensions[TIME.table], TIME.key, "left")
+    return dated.groupBy("anomes").agg(*[F.sum(name).cast(dtype).alias(name) for name, dtype in by_id.dtypes[1:]])

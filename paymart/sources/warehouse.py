@@ -163,15 +163,12 @@ class Warehouse:
         folder = self._idle_folder(member, member.group)
         splits = [DESTINATION, member.partition] if member.partition else [DESTINATION]
         self._save_as(rows.write.partitionBy(*splits).format(self.file_format), folder)
-        return {
-            table: Version(
-                f"{folder}/{DESTINATION}={table.name}",
-                {name: types[name] for name in names},
-                table.partition,
-                self.file_format,
-            )
-            for table, names in columns.items()
-        }
+        versions = {}
+        for table, names in columns.items():
+            own_folder, own_types = f"{folder}/{DESTINATION}={table.name}", {name: types[name] for name in names}
+            files.make_folder(self.spark, f"{self.root}/{own_folder}")
+            versions[table] = Version(own_folder, own_types, table.partition, self.file_format)
+        return versions
 
     def commit(self, versions: Mapping[Table, Version | None]) -> None:
         """Switch tables of one group to their staged versions, all or none. A table with None is withdrawn."""
@@ -183,7 +180,6 @@ class Warehouse:
             if version:
                 self._register(table, version)
             else:
-                self._registered.pop((self._application, self.identifier(table)), None)
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
 
     def append(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
@@ -206,6 +202,7 @@ class Warehouse:
         stored = self._record(table).get(table.name, empty)
         added = {name: dtype for name, dtype in types.items() if name not in stored.columns}
         if added:
+            files.make_folder(self.spark, self._folder(stored))
             self.commit({table: stored._replace(columns={**stored.columns, **added})})
 
     def attach(self, table: Table, path: str, types: Mapping[str, str]) -> None:
@@ -230,7 +227,7 @@ class Warehouse:
         tables, identifier = [Table(*fields) for fields in inputs], self.identifier(view)
         for table in tables:
             self.refresh(table)
-        if self._registered.get((self._application, identifier)) != query:
+        if not self._is_registered(identifier, query):
             self._create_schema(view)
             names = {table.name: self.identifier(table) for table in tables}
             self.spark.sql(f"CREATE OR REPLACE VIEW {identifier} AS {query.format(**names)}")
@@ -239,16 +236,21 @@ class Warehouse:
 
     def _register(self, table: Table, version: Version) -> bool:
         """Point the table's name to this version, and tell whether it pointed elsewhere or nowhere."""
-        key = self._application, self.identifier(table)
-        definition = self._folder(version), version.columns, version.file_format, version.partition
-        if self._registered.get(key) == definition:
+        identifier, folder = self.identifier(table), self._folder(version)
+        if not files.exists(self.spark, folder):
+            raise TableMissing(f"the files of {table.layer}.{table.name} are gone from {folder}")
+        definition = folder, version.columns, version.file_format, version.partition
+        if self._is_registered(identifier, definition):
             return False
         self._create_schema(table)
-        files.make_folder(self.spark, self._folder(version))
         catalog.define_table(self.spark, self._schema(table), table.name, *definition)
-        self._registered[key] = definition
+        self._registered[self._application, identifier] = definition
         return True
 
+    def _is_registered(self, identifier: str, definition: object) -> bool:
+        is_latest = self._registered.get((self._application, identifier)) == definition
+        return is_latest and self.spark.catalog.tableExists(identifier)
+
     def _schema(self, table: Table) -> str:
         return f"{self.name}_{table.layer}"
 

@@ -74,6 +74,10 @@ class TestWarehouse:
         assert rows_of(spark.table(warehouse.identifier(table)), "part", "n") == [("a", 1)]
         assert rows_of(warehouse.overwrite(table, rows(("b", 2)))) == [("b", 2)]
 
+    def test_a_table_whose_folder_is_gone_is_missing_and_not_empty(self, warehouse, tmp_path):
+        with pytest.raises(TableMissing, match="files of layer.plain"):
+            warehouse.attach(PLAIN, str(tmp_path / "nowhere"), {"n": "int"})
+
     def test_a_reader_keeps_its_version_while_the_next_is_made_from_it(self, warehouse, rows):
         first = warehouse.overwrite(PLAIN, rows(("a", 1)))
         second = warehouse.overwrite(PLAIN, first.withColumn("n", first.n + 1))
@@ -97,6 +101,7 @@ class TestWarehouse:
         for _ in range(2):
             Warehouse.open(spark, str(tmp_path / "copy"), "reopened")
             assert rows_of(spark.sql("SELECT * FROM reopened_layer.total")) == [(3,)]
+            spark.sql("DROP VIEW reopened_layer.total")
         assert all("/copy/" in name for name in spark.table("reopened_layer.split").inputFiles())
         assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
 
