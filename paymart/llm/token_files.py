@@ -229,5 +229,5 @@ class _SequenceWriter:
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop writes it, which is like a URI but has nothing escaped."""
     if "://" in path and not path.startswith("file:"):
-        return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+        return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), safe=":/@"))
     return fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
