@@ -40,6 +40,11 @@ class Matcher:
         """The number of bands in a sketch."""
         return hyperminhash.BUCKETS // self.band_registers
 
+    @cached_property
+    def exact_threshold(self) -> tuple[int, int]:
+        """The numerator and denominator of the threshold as it is written."""
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     def sketch(self, texts: pa.Array, fields: pa.StructType) -> pa.Array:
         """Describe each text by the fields of `SKETCH` or `SKETCH_AND_SET`. Equal sets have equal digests."""
 
@@ -105,16 +110,18 @@ class Matcher:
             plausible = ~np.isnan(hyperminhash.plausible_similarity(*sides, self.threshold))
             yield left[plausible], right[plausible]
 
-    @cached_property
-    def _exact_threshold(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
-
     def _linked(self, left: np.ndarray, right: np.ndarray) -> bool:
         shared = int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
-        numerator, denominator = self._exact_threshold
+        numerator, denominator = self.exact_threshold
         return shared * denominator >= (len(left) + len(right) - shared) * numerator
 
 
+def shingle_lists(packed: pa.Array) -> pa.Array:
+    """Full sets as lists of integers."""
+    data, offsets = flat_bytes(packed)
+    return pa.ListArray.from_arrays(pa.array(offsets // 8, pa.int32()), data.view(np.int64))
+
+
 def _register_rows(sketches: pa.Array) -> np.ndarray:
     return flat_bytes(sketches)[0].view(hyperminhash.REGISTER_TYPE).reshape(-1, hyperminhash.BUCKETS)
 

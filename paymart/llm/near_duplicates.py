@@ -4,13 +4,14 @@
 2. Sets that agree in a band share a bucket. Only documents in shared buckets have their full sets stored.
 3. Each member is compared with one pivot, the likeliest among the first documents of its buckets. That gathers a
    crowd of near copies into a group at the price of one comparison each.
-4. In the buckets that still hold several groups, every pair from different groups is looked at. A large bucket is
-   cut into blocks, and a task takes a tile of two blocks. Sketches go first, and full sets follow only for rows with
-   a plausible partner. No pair leaves a task except the links that join groups.
-5. The links are closed into connected components.
-
-No bucket is capped and no candidate dropped. Step 4 grows with a bucket's size times its members outside the largest
-group, so only a crowd of texts that are alike but not linked costs more than linear time, spread over many tasks.
+4. A bucket that is still crowded with different groups is thinned out by an exact bound, and gets a second pivot.
+5. In what is left of the buckets with several groups, every pair from different groups is looked at. A large bucket
+   is cut into blocks, and a task takes a tile of two blocks. Sketches go first, and full sets follow only for rows
+   with a plausible partner. No pair leaves a task except the links that join groups.
+6. The links are closed into connected components.
+
+No bucket is capped and no candidate dropped. Copies, near copies and texts around a common template all cost linear
+time. Only texts that share nearly all their shingles with others without being linked need many tiles.
 """
 
 from functools import partial
@@ -19,18 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paymart.llm.buckets import mixed_buckets, shared_buckets, thin_out
 from paymart.llm.columns import filter_by_ids, named, whole_text, with_fields
 from paymart.llm.components import connected_components, forest_roots
-from paymart.llm.hyperminhash import REGISTER_TYPE
 from paymart.llm.matching import SKETCH, SKETCH_AND_SET, Matcher
 from paymart.llm.workers import arrow_function
 from paymart.operators.frames import union_all
 from paymart.sources.scratch import materialize, materialize_scoped
 
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 128
 
-# A longer document takes the room of several in a block, which bounds the memory that a tile's sets need.
-_SHINGLES_PER_PLACE = 4096
 _TILE = ("bucket", "band", "low_block", "high_block")
 
 
@@ -57,11 +56,17 @@ def near_duplicate_groups(
         firsts = distinct.select("digest", F.col("doc_id").alias("parent"))
         copies = linkable.join(firsts, "digest").select(F.col("doc_id").alias("node"), "parent")
 
-        members = _shared_buckets(distinct, matcher)
+        members = shared_buckets(distinct, matcher)
         suspects = filter_by_ids(texts, "doc_id", materialize(members.select("doc_id").distinct()))
         sets = materialize(_sketched(suspects, matcher, SKETCH_AND_SET)).where("n_shingles > 0")
         groups = forest_roots(_pivot_links(members, sets, matcher))
-        bridges = _tile_links(_mixed_buckets(members, sets, groups, block_documents), sets, matcher)
+        mixed = mixed_buckets(members, sets, groups, block_documents)
+        if not mixed.where("is_crowded").isEmpty():
+            hopeful = thin_out(mixed.where("is_crowded"), sets, matcher)
+            groups = connected_components(groups.union(materialize(_pivot_links(hopeful, sets, matcher))))
+            members = mixed.where("NOT is_crowded").unionByName(hopeful, allowMissingColumns=True)
+            mixed = mixed_buckets(members, sets, groups, block_documents)
+        bridges = materialize(_tile_links(mixed, sets, matcher))
 
         components = connected_components(union_all([copies, groups, bridges])).toDF("doc_id", "root")
         return sketches.join(components, "doc_id", "left").select(
@@ -96,19 +101,8 @@ def _sketched(texts: DataFrame, matcher: Matcher, fields: pa.StructType) -> Data
     return with_fields(texts, sketch("text")).drop("text")
 
 
-def _shared_buckets(sketches: DataFrame, matcher: Matcher) -> DataFrame:
-    """The members of all buckets with more than one, each with the bucket's least id as `pivot`."""
-    band_bytes = matcher.band_registers * REGISTER_TYPE.itemsize
-    band_value = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
-    banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(matcher.bands - 1))))
-    banded = banded.select(F.xxhash64("band", band_value).alias("bucket"), "band", "doc_id")
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
-    shared = materialize(buckets.where("members > 1").drop("members"))
-    return materialize(banded.join(shared, "bucket"))
-
-
 def _pivot_links(members: DataFrame, sets: DataFrame, matcher: Matcher) -> DataFrame:
-    """A forest: each document under the pivot that its sketch is closest to, if their full sets confirm the link."""
+    """Each document with the pivot that its sketch is closest to, if their full sets confirm the link."""
     estimate = arrow_function(members.sparkSession, matcher.estimate, pa.float64())
     confirm = arrow_function(members.sparkSession, matcher.confirm, pa.bool_())
 
@@ -125,43 +119,13 @@ def _pivot_links(members: DataFrame, sets: DataFrame, matcher: Matcher) -> DataF
     return linked.select(F.col("doc_id").alias("node"), F.col("pivot").alias("parent")).distinct()
 
 
-def _mixed_buckets(members: DataFrame, sets: DataFrame, groups: DataFrame, block_documents: int) -> DataFrame:
-    """The members of the buckets with several groups: their `group`, their `block`, and how many blocks they must meet.
-
-    If a bucket needs several blocks, its largest group gets the last ones to itself, which need not meet each other.
-    """
-    places = sets.join(groups.toDF("doc_id", "root"), "doc_id", "left").select(
-        "doc_id",
-        F.coalesce("root", "doc_id").alias("group"),
-        F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places"),
-    )
-    grouped = materialize(members.drop("pivot").join(places, "doc_id"))
-    total, largest = F.sum("places"), F.max("places")
-    per_group = grouped.groupBy("bucket", "group").agg(total.alias("places"))
-    buckets = per_group.groupBy("bucket").agg(
-        F.max_by("group", "places").alias("main_group"),
-        F.when(total > block_documents, F.ceil(largest / block_documents)).otherwise(0).alias("main_blocks"),
-        F.ceil((total - largest) / block_documents).alias("other_blocks"),
-    )
-    is_set_apart = (F.col("main_blocks") > 0) & (F.col("group") == F.col("main_group"))
-    chance, others = F.xxhash64("doc_id"), F.col("other_blocks")
-    return grouped.join(materialize(buckets.where(others > 0)), "bucket").select(
-        "bucket",
-        "band",
-        "doc_id",
-        "group",
-        F.when(is_set_apart, others + F.pmod(chance, "main_blocks")).otherwise(F.pmod(chance, others)).alias("block"),
-        F.when(is_set_apart, others).otherwise(others + F.col("main_blocks")).alias("blocks_to_meet"),
-    )
-
-
 def _tile_links(members: DataFrame, sets: DataFrame, matcher: Matcher) -> DataFrame:
     """Links that join all groups between which the buckets hold a linked pair."""
     tiles = (
         members.join(sets.select("doc_id", "n_shingles", "registers"), "doc_id")
         .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks_to_meet") - 1)))
         .withColumns({"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")})
-        .drop("met", "blocks_to_meet")
+        .drop("met", "blocks_to_meet", "is_crowded")
     )
     narrowed = tiles.groupBy(*_TILE).applyInArrow(lambda tile: matcher.narrow_tile(tile), tiles.schema.toNullable())
     with_sets = narrowed.join(sets.select("doc_id", "shingles"), "doc_id")

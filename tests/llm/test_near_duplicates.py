@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from paymart.llm import hyperminhash, queries
+from paymart.llm import hyperminhash, near_duplicates, queries
 from paymart.llm.components import connected_components
 from paymart.llm.crosscheck import statement
 from paymart.llm.matching import Matcher
@@ -82,6 +82,18 @@ class TestGroups:
         groups = near_duplicate_groups(documents(spark, texts).repartition(3), block_documents=16)
         assert_rows(groups, groups_by_brute_force(texts))
 
+    def test_texts_around_one_template_are_settled_without_comparing_them_in_pairs(self, spark, monkeypatch):
+        def counting_tile_links(members, *others):
+            left_for_tiles.append(members.count())
+            return tile_links(members, *others)
+
+        left_for_tiles, tile_links = [], near_duplicates._tile_links
+        monkeypatch.setattr(near_duplicates, "_tile_links", counting_tile_links)
+        template = prose("template", 124)
+        texts = [f"{template} {numbered(f'own{seed}-', 0, 45 - seed % 30)}" for seed in range(400)]
+        assert_rows(near_duplicate_groups(documents(spark, texts), block_documents=16), groups_by_brute_force(texts))
+        assert left_for_tiles == [0]
+
     def test_one_row_of_each_group_stays_with_all_its_columns(self, spark):
         one, other, third = (prose(seed, 60) for seed in range(3))
         rows = [(5, one), (3, one), (3, one), (None, one), (None, one), (7, other), (7, third), (9, third), (11, None)]
