@@ -40,7 +40,7 @@ def near_duplicate_groups(
     text_column: str = "text",
     block_documents: int = BLOCK_DOCUMENTS,
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` (the least id that links lead to) and `kept` (it has it).
+    """For each row: `doc_id`, `n_shingles`, `component_id`, the least id that links lead to, and `kept`, true for it.
 
     Ids are integers. Whole texts are used. A text that is null or has no word is linked with nothing, and so is a
     row without an id, which has no component and is kept. Rows with the same id each get a row, and are one
@@ -63,7 +63,7 @@ def near_duplicate_groups(
         mixed = mixed_buckets(members, sets, groups, block_documents)
         if not mixed.where("is_crowded").isEmpty():
             hopeful = thin_out(mixed.where("is_crowded"), sets, matcher)
-            groups = connected_components(groups.union(materialize(_pivot_links(hopeful, sets, matcher))))
+            groups = connected_components(groups.union(_pivot_links(hopeful, sets, matcher)))
             members = mixed.where("NOT is_crowded").unionByName(hopeful, allowMissingColumns=True)
             mixed = mixed_buckets(members, sets, groups, block_documents)
         bridges = materialize(_tile_links(mixed, sets, matcher))
@@ -116,7 +116,8 @@ def _pivot_links(members: DataFrame, sets: DataFrame, matcher: Matcher) -> DataF
     )
     likeliest = scored.groupBy("doc_id").agg(F.max_by("pivot", "estimate").alias("pivot"))
     linked = with_both_sides(likeliest, "shingles").where(confirm("shingles", "pivot_shingles"))
-    return linked.select(F.col("doc_id").alias("node"), F.col("pivot").alias("parent")).distinct()
+    # Grouping by the pivot as well would keep adaptive execution from splitting the join at a hot one.
+    return linked.groupBy(F.col("doc_id").alias("node")).agg(F.min("pivot").alias("parent"))
 
 
 def _tile_links(members: DataFrame, sets: DataFrame, matcher: Matcher) -> DataFrame:

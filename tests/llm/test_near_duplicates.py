@@ -92,7 +92,8 @@ class TestGroups:
         template = prose("template", 124)
         texts = [f"{template} {numbered(f'own{seed}-', 0, 45 - seed % 30)}" for seed in range(400)]
         assert_rows(near_duplicate_groups(documents(spark, texts), block_documents=16), groups_by_brute_force(texts))
-        assert left_for_tiles == [0]
+        # The template's buckets have thousands of members. Only pairs whose own registers collide by chance are left.
+        assert left_for_tiles[0] < 100
 
     def test_one_row_of_each_group_stays_with_all_its_columns(self, spark):
         one, other, third = (prose(seed, 60) for seed in range(3))
