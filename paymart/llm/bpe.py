@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paymart.llm.columns import named, whole_text, with_fields
 from paymart.llm.encoders import WordEncoder, packed_ids, word_starts
 from paymart.llm.prefix_table import MergeRules, PrefixTable
-from paymart.llm.workers import arrow_function, cut_bytes, flat_bytes, list_offsets, text_slices
+from paymart.llm.workers import arrow_function, cut_bytes, flat_bytes, list_offsets, text_function, text_slices
 
 # The split pattern that goes with the rank files. Each match is encoded on its own.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -98,7 +98,7 @@ class BytePairEncoder(WordEncoder):
 def encode(docs: DataFrame, encoder: BytePairEncoder, text_column: str = "text", output: str = "ids") -> DataFrame:
     """Add each text's token ids, without special tokens. A null or empty text has none."""
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    ids_of = arrow_function(docs.sparkSession, lambda texts: shared.value.encode_texts(texts), _IDS)
+    ids_of = text_function(docs.sparkSession, lambda texts: shared.value.encode_texts(texts), _IDS)
     return docs.withColumn(output, ids_of(whole_text(text_column)))
 
 

@@ -54,6 +54,19 @@ def arrow_function(
     return F.arrow_udf(apply, from_arrow_type(result))
 
 
+def text_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result: pa.DataType
+) -> Callable[[Column], Column]:
+    """Like `arrow_function` for one column of texts, but each of the `text_slices` is handed back as it is done."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[some]) for some in text_slices(texts))
+
+    ship_package(spark)
+    return F.arrow_udf(apply, from_arrow_type(result))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of a few megabytes, since working arrays are many times a text's size."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

@@ -8,6 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_intact, prose, w
 from tests.samples import arrow_table, frame
 
 DOCUMENT_TYPES = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
+LABEL_TYPES = {"doc_id": "bigint", "quality": "int"}
 STAGE_COLUMNS = ("score", "lang_pred", "kept", "n_words", "component_id", "taken", "weight")
 
 
@@ -16,7 +17,7 @@ def run_on(spark, tmp_path):
     def run(rows, labels):
         docs = with_clashing_columns(frame(spark, rows, **DOCUMENT_TYPES), *STAGE_COLUMNS)
         pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
-        pq.write_table(arrow_table(labels, {"doc_id": "bigint", "quality": "int"}), tmp_path / "labels.parquet")
+        pq.write_table(arrow_table(labels, LABEL_TYPES), tmp_path / "labels.parquet")
         return corpus_pipeline.run(spark, str(tmp_path))
 
     return run
@@ -40,6 +41,30 @@ def test_clean_documents_come_out_as_token_ids_and_each_stage_drops_its_own(run_
     assert_clashing_columns_intact(rows, *STAGE_COLUMNS)
 
 
+@pytest.mark.parametrize(
+    ("stage", "survivors"),
+    [
+        ("language_id", [None, 1, 2, 3, 4]),
+        ("quality_rules", [None, 1, 2, 3]),
+        ("near_dedup", [None, 1, 3, 4, 5, 6]),
+        ("source_mix", [None, 1, 2, 3, 4]),
+        ("bpe_encode", [None, 1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, stage, survivors):
+    repeated = (1, prose(1, 80), "aa", "web")
+    rows = [(None, prose(0, 80), "aa", "web"), repeated, repeated, (2, *repeated[1:])]
+    rows += [(3, prose(3, 20_000), None, None), (4, "short", "aa", "web"), (5, "", "aa", "web"), (6, None, None, None)]
+    docs = with_clashing_columns(frame(spark, rows, **DOCUMENT_TYPES), *STAGE_COLUMNS)
+    pq.write_table(arrow_table([(1, 1), (None, 0), (3, None)], LABEL_TYPES), tmp_path / "labels.parquet")
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    found = result.collect()
+    assert {row.doc_id for row in found} == set(survivors)
+    assert result.dtypes == docs.dtypes or stage == "bpe_encode"
+    assert_clashing_columns_intact(found, *STAGE_COLUMNS)
+
+
 def test_an_empty_corpus_passes_through_all_stages(run_on):
     result = run_on([], [])
     assert result.isEmpty() and result.columns[-2:] == ["ids", "n_tokens"]
