@@ -65,9 +65,10 @@ def learn_quality_rules(
     present = verdicts.groupBy("id").agg(F.min("good").alias("good")).join(texts.select("id").distinct(), "id")
     chosen = present.orderBy(F.xxhash64("id"), "id").limit(max_rows)
 
-    measured = with_statistics(texts.join(F.broadcast(chosen), "id")).where(~base.failed())
+    measured = with_statistics(texts.join(F.broadcast(chosen), "id"))
     example = F.struct("good", *[value.alias(name) for name, value in features().items()])
-    examples = measured.groupBy("id").agg(F.min(example).alias("example"))
+    # As a filter, the base rules would be pushed below the join, and all documents would be measured.
+    examples = measured.groupBy("id").agg(F.min(F.when(~base.failed(), example)).alias("example")).dropna()
     sample = examples.select(F.xxhash64("id").alias("turn"), "example.*").toArrow().sort_by("turn")
     return learn_decision_list(
         {name: sample[name].to_numpy() for name in features()}, np.asarray(sample["good"].to_numpy(), bool)
