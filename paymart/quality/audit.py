@@ -1,19 +1,17 @@
 """The whole data-quality audit as one report with a verdict per check."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.functions.periods import Scope, has_six_digits
 from paymart.model import PROFILE_SOURCES, SCOPE, TIME, USER
-from paymart.operators.frames import concurrently, union_all
+from paymart.operators.frames import concurrently, literal_rows, union_all
 from paymart.operators.star import Star
 from paymart.plans import bronze, gold, silver
 from paymart.quality import integrity, layers, periods
 from paymart.reports import concentration
-from paymart.sources.scratch import materialize, scratch_scope
 from paymart.sources.warehouse import Table, TableMissing, Warehouse
 
 FINDINGS = Table("quality", "audit_findings")
@@ -24,6 +22,8 @@ COLUMN_TYPES = Table("quality", "audit_column_types")
 _CLEAN_MEASURES = ("valor", "quantidade")
 _CLEAN_REQUIRED = ("anomes", *PROFILE_SOURCES.values(), *_CLEAN_MEASURES)
 _ROW_COUNT = "row_count"
+_FINDING_TYPES = {"check_name": "string", "subject": "string", "failures": "bigint", "passed": "boolean"}
+_COUNT_TYPES = {"layer": "string", "table_name": "string", "row_count": "bigint"}
 
 # By check name and subject: the condition that a failing row meets, or an aggregate that counts the failures.
 Checks = dict[tuple[str, str], Column]
@@ -87,30 +87,32 @@ def run_audit(
 
     The audited tables are only read, and no finding stops the job.
     """
-    spark, is_count = warehouse.spark, F.col("check_name") == _ROW_COUNT
-
-    def store_findings(figures: DataFrame) -> None:
-        warehouse.overwrite(FINDINGS, figures.where(~is_count).withColumn("passed", F.col("failures") == 0))
-
-    def store_row_counts(figures: DataFrame) -> None:
-        known = {star.schema.fact_table: figures.where(is_count).select("failures")}
-        warehouse.overwrite(ROW_COUNTS, layers.row_counts(extracts, clean_rows, star, known))
+    spark, fact_table = warehouse.spark, star.schema.fact_table
 
     def store_coverage() -> None:
         warehouse.overwrite(PERIOD_COVERAGE, periods.period_coverage(star.dimensions[TIME.table], clean_rows, scope))
 
-    with scratch_scope(spark):
-        of_fact, others, *_ = concurrently(
-            spark,
-            [
-                lambda: materialize(fact_figures(star)),
-                lambda: materialize(union_all([other_figures(clean_rows, star, view, scope), *further_figures])),
-                lambda: warehouse.overwrite(COLUMN_TYPES, layers.check_types({"clean": clean_rows}, layers.ROW_TYPES)),
-                store_coverage,
-            ],
-        )
-        concurrently(spark, [partial(store_findings, of_fact.unionByName(others)), partial(store_row_counts, of_fact)])
-    return warehouse.read(FINDINGS)
+    # Each of the collected results has a row per check or per table.
+    of_fact, of_others, counts, *_ = concurrently(
+        spark,
+        [
+            lambda: fact_figures(star).collect(),
+            lambda: union_all([other_figures(clean_rows, star, view, scope), *further_figures]).collect(),
+            lambda: layers.row_counts(extracts, clean_rows, star).where(F.col("table_name") != fact_table).collect(),
+            lambda: warehouse.overwrite(COLUMN_TYPES, layers.check_types({"clean": clean_rows}, layers.ROW_TYPES)),
+            store_coverage,
+        ],
+    )
+    verdicts = [(*figure, figure.failures == 0) for figure in of_fact + of_others if figure.check_name != _ROW_COUNT]
+    counts += [("gold", fact_table, figure.failures) for figure in of_fact if figure.check_name == _ROW_COUNT]
+    findings, _ = concurrently(
+        spark,
+        [
+            lambda: warehouse.overwrite(FINDINGS, literal_rows(spark, verdicts, _FINDING_TYPES)),
+            lambda: warehouse.overwrite(ROW_COUNTS, literal_rows(spark, counts, _COUNT_TYPES)),
+        ],
+    )
+    return findings
 
 
 def audit_warehouse(warehouse: Warehouse, scope: Scope = SCOPE) -> DataFrame:

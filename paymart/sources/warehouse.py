@@ -12,10 +12,12 @@ import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import astuple, dataclass
+from functools import partial
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from paymart.operators.frames import concurrently
 from paymart.sources import catalog, files
 from paymart.sources.catalog import quoted
 from paymart.sources.scratch import scratch_path
@@ -173,14 +175,13 @@ class Warehouse:
     def commit(self, versions: Mapping[Table, Version | None]) -> None:
         """Switch tables of one group to their staged versions, all or none. A table with None is withdrawn."""
         (path,) = {self._record_path(table) for table in versions}
+        stored = {table: version for table, version in versions.items() if version}
         with self._record_lock:
             record = self._record(next(iter(versions))) | {table.name: new for table, new in versions.items()}
             files.write_json(self.spark, path, {name: kept._asdict() for name, kept in record.items() if kept})
-        for table, version in versions.items():
-            if version:
-                self._register(table, version)
-            else:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+        for table in versions.keys() - stored.keys():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier(table)}")
+        concurrently(self.spark, [partial(self._register, table, version) for table, version in stored.items()])
 
     def append(self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Add rows, creating the table if it is missing. Knowing their `partitions` saves looking for them."""

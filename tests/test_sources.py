@@ -143,6 +143,13 @@ class TestChanges:
         changes.append_unseen(warehouse, table, rows(("a", 1), ("b", 2), ("b", 3)), ["n"])
         assert_rows(warehouse.read(table), [("a", 1), ("b", 2), ("b", 3)])
 
+    def test_replacing_a_key_rewrites_only_the_partitions_that_held_it(self, warehouse, rows):
+        before = set(warehouse.overwrite(SPLIT, rows(("a", 1), ("a", 2), ("b", 1), ("c", 3))).inputFiles())
+        changes.replace_by_key(warehouse, SPLIT, rows(("", 1)).select("n"), rows(("a", 1), ("c", 1), ("d", 1)))
+        after = warehouse.read(SPLIT)
+        assert_rows(after, [("a", 1), ("a", 2), ("c", 1), ("c", 3), ("d", 1)])
+        assert [Path(name).parent.name for name in before & set(after.inputFiles())] == ["part=c"]
+
     def test_an_upsert_can_empty_a_partition(self, warehouse, rows):
         warehouse.overwrite(SPLIT, rows(("it's", 1), ("b", 1), ("b", 2)))
         edits = rows(("it's", 1), ("b", 1), ("c", 5), ("d", 1)).withColumn(changes.DELETED, F.col("n") == 1)
