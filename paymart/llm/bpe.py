@@ -7,6 +7,7 @@ other columns pass through, except that the output column replaces one of its na
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Iterable, Mapping
 from functools import cached_property
@@ -14,18 +15,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.columns import named, whole_text, with_fields
 from paymart.llm.encoders import WordEncoder, packed_ids, word_starts
 from paymart.llm.prefix_table import MergeRules, PrefixTable
+from paymart.llm.splitting import split_pattern
 from paymart.llm.workers import arrow_function, cut_bytes, flat_bytes, list_offsets, text_function, text_slices
 
-# The split pattern that goes with the rank files. Each match is encoded on its own.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-
 _IDS = pa.list_(pa.int32())
 _ROUND_TRIP = pa.struct([("packed_ids", pa.binary()), ("decoded", pa.binary())])
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
@@ -47,8 +45,8 @@ class BytePairEncoder(WordEncoder):
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def __reduce__(self) -> tuple:
-        """Only the ranks travel to the executors; each worker builds its own caches."""
-        return type(self), (self.ranks,)
+        """Only the ranks and the split pattern travel to the executors; each worker builds its own caches."""
+        return type(self), (self.ranks,), {"_splitter": self._splitter}
 
     @cached_property
     def rules(self) -> MergeRules:
@@ -58,7 +56,7 @@ class BytePairEncoder(WordEncoder):
     def encode(self, text: str) -> list[int]:
         """The ids of one text. A piece that is a token itself is taken whole, even if no merges lead to it."""
         ids = []
-        for piece in map(str.encode, SPLIT_PATTERN.findall(text)):
+        for piece in map(str.encode, self._splitter.findall(text)):
             ids += map(self.ranks.get, [piece] if piece in self.ranks else PrefixTable(self.rules, piece).tokens())
         return ids
 
@@ -86,6 +84,10 @@ class BytePairEncoder(WordEncoder):
         before, after = np.searchsorted(token_offsets, [left, right])
         return ids[:before].to_pylist() + self.encode(changed.decode(errors="replace")) + ids[after:].to_pylist()
 
+    @cached_property
+    def _splitter(self) -> re.Pattern:
+        return split_pattern()
+
     @cached_property
     def _tokens(self) -> pa.Array:
         by_id = {rank: token for token, rank in self.ranks.items()}

@@ -5,6 +5,9 @@ import tiktoken
 from paymart.llm import bpe, queries
 from paymart.llm.encoders import tokenizer_file
 
+# The split pattern that goes with the rank files.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
@@ -25,6 +28,5 @@ def encoder() -> bpe.BytePairEncoder:
 @pytest.fixture(scope="session")
 def expected_ids(encoder):
     """The tiktoken library's encoding by the same ranks."""
-    pattern = bpe.SPLIT_PATTERN.pattern
-    library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=encoder.ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=encoder.ranks, special_tokens={})
     return lambda text: library.encode_ordinary(text or "")

@@ -53,6 +53,12 @@ class TestEncoder:
     def test_a_batch_is_encoded_like_each_text_alone(self, encoder, expected_ids, texts):
         assert encoder.encode_texts(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
 
+    def test_letters_and_numbers_of_any_unicode_version_split_as_in_tiktoken(self, encoder, expected_ids):
+        codes = [*range(0x3100), *range(0x3100, 0xD800, 7), *range(0xE000, 0x40000, 7)]
+        texts = [f"a{character}'s 1{character}1  {character} " for character in map(chr, codes)]
+        found = encoder.encode_texts(pa.array(texts)).to_pylist()
+        assert [text for text, ids in zip(texts, found, strict=True) if ids != expected_ids(text)] == []
+
     def test_slicing_and_forgetting_change_nothing(self, encoder, expected_ids, monkeypatch):
         monkeypatch.setattr(workers, "_SLICE_BYTES", 500)
         monkeypatch.setattr(encoders, "_REMEMBERED_BYTES", 2000)
