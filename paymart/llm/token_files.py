@@ -66,8 +66,9 @@ def write_token_files(
     that all executors share and that holds no finished output yet.
 
     A null or empty text is just the end id, and a long one runs on through as many sequences as it needs. Null ids
-    come first, and rows with equal ids follow one another in the order of their texts; repeated rows are all
-    written. Other columns are ignored. An empty table gives an empty manifest and no file.
+    come first, and rows with equal ids follow one another by a hash of their texts. Repeated rows are all
+    written, and an id with very many rows runs on through several files. Other columns are ignored. An empty table
+    gives an empty manifest and no file.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, path)
@@ -94,7 +95,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([{"part": np.int32(part), "file": name, **counts}])
 
     texts = docs.select(named(id_column).cast("bigint").alias("doc_id"), whole_text(text_column).alias("text"))
-    ranges = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = _in_ranges(texts)
     with scratch_scope(spark):
         written = materialize(ranges.mapInArrow(write_range, _WRITTEN))
         totals = ordered_scan(written, [], ["part"], running_sum={"tokens": "n_tokens", "sequences": "n_sequences"})
@@ -226,6 +227,16 @@ class _SequenceWriter:
         self._writer.write_batch(pa.record_batch([*lists, pa.array(starting, pa.list_(_DOCUMENT))], self._schema))
 
 
+def _in_ranges(texts: DataFrame) -> DataFrame:
+    """The rows in order, cut into even ranges whose bounds are numbers, so that no text is sampled for them.
+
+    The partition that a row comes from parts identical rows, which the hash alone would keep together.
+    """
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    ranges = texts.withColumns(ties).repartitionByRange("doc_id", *ties)
+    return ranges.sortWithinPartitions("doc_id", "text_hash").drop(*ties)
+
+
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop writes it, which is like a URI but has nothing escaped."""
     if "://" in path and not path.startswith("file:"):

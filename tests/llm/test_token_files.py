@@ -4,6 +4,7 @@ from itertools import accumulate, chain
 
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -34,6 +35,11 @@ def laid_end_to_end(ids, encoded):
     return list(zip(ids, accumulate(map(len, encoded), initial=0), encoded, strict=False))
 
 
+def by_hash(texts):
+    """The order of the rows that share an id: that of Spark's `xxhash64`, which is signed and has the seed 42."""
+    return sorted(texts, key=lambda text: int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True))
+
+
 @thoroughly
 @given(texts=st.lists(TEXTS, max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(library_encoder, library_ids, texts):
@@ -46,7 +52,8 @@ def test_a_tokenizer_that_splits_differently_is_refused():
 
 
 def test_documents_and_sequences_come_back_from_the_files(spark, tmp_path, as_if_large, library_encoder, library_ids):
-    rows = [(None, "no id"), (-5, prose(0, 20_000)), *enumerate(ODD_TEXTS), (40, "a"), (40, "b"), (41, "#"), (41, "#")]
+    rows = [(None, "no id"), (-5, prose(0, 20_000)), *enumerate(ODD_TEXTS)]
+    rows += [*((40, text) for text in by_hash("ab")), (41, "#"), (41, "#")]
     ids, texts = zip(*rows, strict=True)
     folder = tmp_path / "with space%20"
     docs = with_clashing_columns(documents(spark, texts[::-1], ids[::-1]), "ids", "part").repartition(3)
@@ -72,6 +79,16 @@ def test_documents_and_sequences_come_back_from_the_files(spark, tmp_path, as_if
     assert stream == list(chain(*encoded))
 
 
+@pytest.mark.parametrize("variants", [1, 300], ids=["copies", "different texts"])
+def test_a_hot_id_is_spread_over_the_files(spark, tmp_path, as_if_large, library_encoder, library_ids, variants):
+    docs = spark.range(0, 300, 1, 10).selectExpr("7 AS doc_id", f"concat('text ', id % {variants}) AS text")
+    manifest = write_token_files(docs, str(tmp_path), library_encoder, LAYOUT)
+    assert max(rows_of(manifest, "n_documents")) <= (75,)
+
+    encoded = [[*library_ids(text), 2] for text in by_hash(f"text {number % variants}" for number in range(300))]
+    assert rows_of(read_documents(spark, str(tmp_path)).orderBy("start")) == laid_end_to_end([7] * 300, encoded)
+
+
 def test_large_ids_get_wide_files_and_finished_output_is_never_overwritten(spark, tmp_path, encoder):
     layout = Layout(end_id=70_000, sequence_length=2, batch_sequences=1)
     write_token_files(documents(spark, ["a"]), str(tmp_path), encoder, layout)
