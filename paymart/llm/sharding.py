@@ -85,39 +85,53 @@ def with_shard(docs: DataFrame, directory: DataFrame, sharding: Sharding = Shard
 
     The directory is indexed by the bits that all its prefixes have, and a row picks among the few shards of its slot.
     """
-    slot_depth = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
-    slot = F.call_function("shiftright", F.col("prefix"), F.col("depth") - slot_depth).alias("slot")
-    entry_name, address_name = unused_name(docs, "entry"), unused_name(docs, "address")
-    entries = directory.select(F.struct(slot, "depth", "prefix", "shard").alias(entry_name))
-
-    entry, address = F.col(entry_name), F.col(address_name)
-    belongs = (_prefix(address, slot_depth) == entry["slot"]) & (_prefix(address, entry["depth"]) == entry["prefix"])
-    placed = docs.withColumn(address_name, sharding.address()).join(join_side(entries), belongs, "left")
-    return with_fields(placed, F.struct(entry["shard"].alias("shard"))).drop(entry_name, address_name)
+    return _with_entry(docs, directory, sharding, "shard")
 
 
 def write_shards(docs: DataFrame, path: str, sharding: Sharding = Sharding()) -> DataFrame:
-    """Write one Parquet file per shard and the directory under a new `path`, and return the directory."""
+    """Write one Parquet file per shard and the directory under a new `path`, and return the directory.
+
+    An oversized shard of copies overflows into further files, each from a task of its own: up to one for every
+    `max_bytes` that it holds. Its rows are dealt by the partition that they come from, which a repeated task repeats.
+    """
     spark = docs.sparkSession
     directory = build_directory(docs, sharding)
-    placed = with_shard(docs, directory, sharding)
+    pages = unused_name(docs, "pages")
+    needed = F.least(F.greatest(F.ceil(F.col("n_bytes") / sharding.max_bytes), F.lit(1)), "n_rows")
+    paged = _with_entry(docs, directory.withColumn(pages, needed), sharding, "shard", pages)
     # Hashing the names would pile several shards onto some tasks. Their own leading bits deal them out evenly.
-    task_bits = max(directory.count() - 1, 1).bit_length()
-    task = F.conv(F.rpad(F.substring("shard", 2, task_bits), task_bits, "0"), 2, 10).cast("int")
-    placed.repartitionById(1 << task_bits, task).write.partitionBy("shard").parquet(f"{path}/shards")
+    task_bits = max((directory.agg(F.sum(needed)).first()[0] or 0) - 1, 1).bit_length()
+    first_task = F.conv(F.rpad(F.substring("shard", 2, task_bits), task_bits, "0"), 2, 10).cast("int")
+    task = unused_name(docs, "task")
+    dealt = paged.withColumn(task, (first_task + F.spark_partition_id() % F.col(pages)).cast("int")).drop(pages)
+    placed = dealt.repartitionById(1 << task_bits, F.col(task)).drop(task)
+    placed.write.partitionBy("shard").parquet(f"{path}/shards")
     directory.write.parquet(f"{path}/directory")
     files.write_json(spark, f"{path}/schema.json", placed.schema.jsonValue())
     return spark.read.parquet(f"{path}/directory")
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that `write_shards` wrote. A filter on `shard` opens only that shard's file."""
+    """The rows that `write_shards` wrote. A filter on `shard` opens only that shard's files."""
     schema = files.read_json(spark, f"{path}/schema.json")
     if schema is None:
         raise FileNotFoundError(f"there are no finished shards at {path}")
     return spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/shards")
 
 
+def _with_entry(docs: DataFrame, directory: DataFrame, sharding: Sharding, *columns: str) -> DataFrame:
+    """Add these columns of each row's entry in the directory."""
+    slot_depth = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
+    slot = F.call_function("shiftright", F.col("prefix"), F.col("depth") - slot_depth).alias("slot")
+    entry_name, address_name = unused_name(docs, "entry"), unused_name(docs, "address")
+    entries = directory.select(F.struct(slot, "depth", "prefix", *columns).alias(entry_name))
+
+    entry, address = F.col(entry_name), F.col(address_name)
+    belongs = (_prefix(address, slot_depth) == entry["slot"]) & (_prefix(address, entry["depth"]) == entry["prefix"])
+    placed = docs.withColumn(address_name, sharding.address()).join(join_side(entries), belongs, "left")
+    return with_fields(placed, F.struct(*[entry[name].alias(name) for name in columns])).drop(entry_name, address_name)
+
+
 def _prefix(address: Column, depth: Column) -> Column:
     return F.call_function("shiftright", address, _ADDRESS_BITS - depth)
 

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from paymart.llm import queries
@@ -55,6 +56,20 @@ def test_each_shard_is_one_file_with_all_columns(spark, tmp_path, count, least_f
         assert_clashing_columns_intact(rows, "depth")
 
 
+def test_a_crowd_of_copies_overflows_into_several_files(spark, tmp_path):
+    text = "IF(id % 3 = 0, repeat('x', 50), lpad(id, 50, '0')) AS text"
+    rows = spark.range(0, 300, 1, 10).selectExpr("id AS doc_id", "'web' AS source", text)
+    docs = with_clashing_columns(rows, "_task", "_pages")
+    directory = write_shards(docs, str(tmp_path), Sharding(max_bytes=500, key_column="source"))
+    ((crowd, crowd_rows),) = rows_of(directory.where("oversized"), "shard", "n_rows")
+    assert crowd_rows == 100
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob(f"shards/shard={crowd}/*.parquet")] == [10] * 10
+
+    stored = read_shards(spark, str(tmp_path))
+    assert stored.columns == [*docs.columns, "shard"]
+    assert sorted(row[:-1] for row in stored.collect()) == sorted(map(tuple, docs.collect()))
+
+
 def test_the_query_reads_every_document_back(spark, data_dir, corpus):
     found = queries.document_shards(spark, data_dir).select("doc_id", "n_bytes")
     assert_rows(found, [(doc_id, len(row["text"].encode())) for doc_id, row in corpus.items()])
