@@ -19,6 +19,7 @@ from paymart.operators.frames import concurrently, stack
 from paymart.operators.joins import fits_broadcast, salted_join
 
 ROLE = "role"
+MAX_LISTED_IDS = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -242,21 +243,27 @@ class Star:
     def totals(self, *attributes: str) -> DataFrame:
         """Sum all measures by the attributes, as inner joins to just the needed dimensions would.
 
-        So a null or unknown id drops a row, and an id that a dimension repeats multiplies it. Filtered dimensions
-        are joined first, which lets Spark skip partitions of the fact. The others are joined after the fact is
-        summed by id, when a hot member has shrunk to a few rows.
+        So a null or unknown id drops a row, and an id that a dimension repeats multiplies it. Dimensions are only
+        joined after the fact is summed by id, when a hot member has shrunk to a few rows. A condition that leaves at
+        most `MAX_LISTED_IDS` members also becomes a filter on their ids, as of this call, by which the scan skips
+        partitions and row groups. The result is the same either way.
         """
         own = [name for name in attributes if name in self.fact.columns]
-        filtered = list(dict.fromkeys(self.schema.link_of(name) for name, _ in self.conditions))
-        used = dict.fromkeys(self.schema.link_of(name) for name in attributes if name not in own)
-        later = [link for link in used if link not in filtered]
-
-        rows = self._join(self.fact, filtered)
-        for _, condition in self.conditions:
-            rows = rows.where(condition)
-        if later:
-            grain = [name for name in attributes if name in rows.columns] + [link.key for link in later]
-            rows = self._join(self._summed(rows, grain), later)
+        links = list(dict.fromkeys(self.schema.link_of(name) for name in attributes if name not in own))
+        rows = self.fact
+        for link in dict.fromkeys(self.schema.link_of(name) for name, _ in self.conditions):
+            ids = [row[0] for row in self._chosen(link).select(link.key).take(MAX_LISTED_IDS + 1)]
+            is_listed = len(ids) <= MAX_LISTED_IDS
+            if is_listed:
+                rows = rows.where(F.col(link.key).isin(ids))
+            filter_suffices = is_listed and len(set(ids)) == len(ids)
+            if not filter_suffices and link not in links:
+                links.append(link)
+
+        if links:
+            rows = self._summed(rows, [*own, *[link.key for link in links]])
+        for link in links:
+            rows = rows.join(self._chosen(link), link.key)
         sums = [F.sum(each.column).cast(each.total_dtype).alias(each.total) for each in self.schema.measures]
         return rows.groupBy(*attributes).agg(*sums)
 
@@ -293,10 +300,13 @@ class Star:
         """The dimension table behind a link."""
         return self.dimensions[link.dimension.table]
 
-    def _join(self, rows: DataFrame, links: Sequence[Link]) -> DataFrame:
-        for link in links:
-            rows = rows.join(link.view(self.members_of(link), link.attributes), link.key)
-        return rows
+    def _chosen(self, link: Link) -> DataFrame:
+        """The link's members that meet all conditions on its attributes."""
+        members = link.view(self.members_of(link), link.attributes)
+        for attribute, condition in self.conditions:
+            if attribute in link.attributes:
+                members = members.where(condition)
+        return members
 
     def _summed(self, rows: DataFrame, grain: Sequence[str]) -> DataFrame:
         return rows.groupBy(*grain).agg(*[F.sum(each.column).alias(each.column) for each in self.schema.measures])

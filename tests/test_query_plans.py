@@ -12,7 +12,8 @@ from paymart.quality import audit, integrity
 from paymart.reports import business, concentration, segments
 from paymart.sources.deliveries import read_lines
 from paymart.sources.inputs import read_mart
-from tests.faults import data_files
+from tests.comparing import assert_rows, rows_of
+from tests.faults import data_files, unreadable
 
 
 @pytest.fixture
@@ -74,6 +75,26 @@ def test_all_roles_and_keys_come_from_one_scan_of_the_fact(mart, plan_of, report
 
 def test_a_report_on_one_month_skips_the_other_partitions_of_a_stored_fact(spark, warehouse, odd_dir, plan_of):
     star = gold.store_model(warehouse, silver.read_clean(spark, odd_dir))
+    month_id = star.dimensions["mart_time"].where("anomes = '202412'").first().id_tempo
+    others = {path for path in data_files(warehouse, gold.FACT) if path.parent.name != f"id_tempo={month_id}"}
+    assert others
     for members in (star, star.per_role()):
-        plan = plan_of(business.totals_by(members, Scope.month("202412"), "nature"))
-        assert re.search(r"PartitionFilters: .*dynamicpruning", plan)
+        report = business.totals_by(members, Scope.month("202412"), "nature")
+        assert re.search(rf"PartitionFilters: .*{month_id}", plan_of(report))
+        with unreadable(others):
+            assert report.collect()
+
+
+def test_a_report_filters_the_scan_by_id_and_joins_only_sums(mart, plan_of, as_if_large):
+    report = business.role_comparison(mart)
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(id_tempo", plan_of(report))
+    above_the_fact = plan_of(report, "simple").partition("Generate")[0]
+    assert above_the_fact.rindex("partial_sum") > above_the_fact.rindex("Join")
+
+
+@pytest.mark.parametrize("report", [business.monthly_totals, business.payer_age_totals, business.role_comparison])
+def test_a_report_is_the_same_with_too_many_members_to_list(mart, monkeypatch, report):
+    listed = rows_of(report(mart))
+    monkeypatch.setattr("paymart.operators.star.MAX_LISTED_IDS", 0)
+    assert listed
+    assert_rows(report(mart), listed)
