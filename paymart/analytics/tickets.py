@@ -12,6 +12,7 @@ from paymart.operators.frames import with_costly_columns
 from paymart.operators.joins import lookup
 from paymart.operators.median import exact_median
 from paymart.plans.silver import to_cells
+from paymart.sources.scratch import materialize, materialize_scoped
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _CLOSE = 1e-12
@@ -28,15 +29,19 @@ def outliers(clean_rows: DataFrame, factor: float = 10, min_rows: int = 10) -> D
 
     A misread decimal mark looks like this. Profiles with fewer than `min_rows` tickets are left alone.
     """
-    profile = fingerprint("profile", *PROFILE)
-    rows = to_cells(with_ticket(clean_rows), keep=["valor", "quantidade", "ticket"]).withColumns(profile)
-    medians = exact_median(rows, list(profile), "ticket", min_rows, carry=["valor", "quantidade"])
-    ratio = Fraction(str(factor))
-    return (
-        lookup(rows, medians, list(profile), "inner")
-        .where((_against_median(ratio) > 0) | (_against_median(1 / ratio) < 0))
-        .select(*CELL, "valor", "quantidade", "ticket", F.col("median").alias("median_ticket"))
-    )
+    profile, ratio = fingerprint("profile", *PROFILE), Fraction(str(factor))
+    figures = ["valor", "quantidade", "ticket"]
+
+    def build() -> DataFrame:
+        rows = materialize(to_cells(with_ticket(clean_rows), keep=figures).withColumns(profile))
+        medians = exact_median(rows, list(profile), "ticket", min_rows, carry=["valor", "quantidade"])
+        return (
+            lookup(rows, medians, list(profile), "inner")
+            .where((_against_median(ratio) > 0) | (_against_median(1 / ratio) < 0))
+            .select(*CELL, *figures, F.col("median").alias("median_ticket"))
+        )
+
+    return materialize_scoped(clean_rows.sparkSession, build)
 
 
 def quantiles(clean_rows: DataFrame, rank_error: float = 0.001) -> DataFrame:

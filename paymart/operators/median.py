@@ -26,13 +26,13 @@ def exact_median(
     Spark's own exact median keeps all values of a group in one aggregation buffer. Here a first pass counts rows in
     logarithmic bins, which shows the one or two bins that hold the middle. A second pass keeps only their rows and
     puts them in order with `ordered_scan`, so even a bin that holds a whole group is spread over many tasks.
+    `rows` is read in both passes, so materialize rows that are expensive to compute.
     """
     return materialize_scoped(rows.sparkSession, lambda: _middle_rows(rows, keys, value, min_rows, carry))
 
 
 def _middle_rows(rows: DataFrame, keys: Sequence[str], value: str, min_rows: int, carry: Sequence[str]) -> DataFrame:
-    binned = materialize(rows.select(*keys, value, *carry))
-    binned = binned.withColumn("bin", F.floor(F.log2(value) * _BINS_PER_DOUBLING))
+    binned = rows.select(*keys, value, *carry, F.floor(F.log2(value) * _BINS_PER_DOUBLING).alias("bin"))
     group = Window.partitionBy(*keys)
     histogram = binned.groupBy(*keys, "bin").count()
     middle_bins = (
