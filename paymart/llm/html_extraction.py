@@ -6,7 +6,8 @@ An article's paragraphs share a tag path, and that path has much text and punctu
 2. Both sums and their ratios to the path's blocks are fused into one score by their geometric mean.
 3. Scores are smoothed along the tree of paths. They pass freely within one region or article, which lifts headings
    and lists to the level of the paragraphs beside them, and fade at every border between regions.
-4. Paths that reach half of the best smoothed score are content.
+4. Paths that reach half of the best smoothed score are content. Between their first block and their last the bar is
+   lower, so that a short section in a region of its own leaves no hole.
 
 What a page declares about a path weighs its score: nothing for furniture such as menus and comments, which are often
 prose too, and more inside an article or beside the title. A page that declares nothing is judged by the ratios alone.
@@ -15,7 +16,7 @@ prose too, and more inside an article or beside the title. A page that declares
 import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ from paymart.llm.workers import arrow_function
 THRESHOLD = 0.5
 
 _BORDER_FACTOR = 0.6
+_ENCLOSED_BAR = 0.4
 _TITLE_WEIGHT = 3.0
 _OUTSIDE_ARTICLE_WEIGHT = 0.01
 _MAX_LINK_SHARE = 0.7
@@ -53,9 +55,28 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks, paths = read_blocks(html)
     weights = _weights(blocks, paths)
     scores = _smoothed({path: weights[path] * score for path, score in _fused_ratios(blocks).items()}, paths)
-    candidates = [block for block in blocks if weights[block.path]]
-    bar = threshold * max((scores[block.path] for block in candidates), default=0)
-    return "\n\n".join(block.text for block in candidates if scores[block.path] >= bar > 0)
+    candidates = {place: scores[block.path] for place, block in enumerate(blocks) if weights[block.path]}
+    bar = threshold * max(candidates.values(), default=0)
+    strong = [place for place, score in candidates.items() if score >= bar > 0]
+    if not strong:
+        return ""
+    content = [place for place in range(strong[0], strong[-1] + 1) if candidates.get(place, 0) >= _ENCLOSED_BAR * bar]
+    if content[0] - 1 in candidates and _is_title_of(blocks[content[0] - 1], blocks[content[0]]):
+        content.insert(0, content[0] - 1)
+    after = content[-1] + 1
+    if after < len(blocks) and after not in candidates and _is_caption_of(blocks[after - 1], blocks[after]):
+        content.pop()
+    return "\n\n".join(blocks[place].text for place in content)
+
+
+def _is_title_of(block: Block, first: Block) -> bool:
+    """Whether the block just before the content is the title that it lacks. A site's name would be a link."""
+    return block.path.tag == "h1" and not block.linked and first.path.tag not in HEADINGS
+
+
+def _is_caption_of(last: Block, furniture: Block) -> bool:
+    """Whether the content's last block merely heads the furniture that follows it, as "Read more" does."""
+    return last.path.tag in HEADINGS - {"h1"} and last.path.parent in _above({furniture.path})
 
 
 def _fused_ratios(blocks: Sequence[Block]) -> dict[TagPath, float]:
@@ -90,9 +111,8 @@ def _weights(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPath,
     """How far the page's own markup speaks for each path."""
     excluded = _furniture(blocks, paths)
     has_text = _above({block.path for block in blocks if len(block.text) > block.linked} - excluded)
-    declared = {path for path in has_text if path.tag == "article"} or {path for path in has_text if path.tag == "main"}
-    in_article = _beneath(declared or {paths[0]}, paths)
-    beside_title = _beneath({path.parent for path in has_text if path.tag == "h1"}, paths)
+    in_article = _beneath(_main_articles(has_text) or _tagged(has_text, "main") or {paths[0]}, paths)
+    beside_title = _beneath({path.parent for path in _tagged(has_text, "h1")}, paths)
     return {
         path: (path not in excluded)
         * (1 if path in in_article else _OUTSIDE_ARTICLE_WEIGHT)
@@ -101,6 +121,14 @@ def _weights(blocks: Sequence[Block], paths: Sequence[TagPath]) -> dict[TagPath,
     }
 
 
+def _main_articles(paths: set[TagPath]) -> set[TagPath]:
+    """The articles that hold a title. If the title stands elsewhere, several articles are teasers or comments."""
+    articles, titled = _tagged(paths, "article"), _above(_tagged(paths, "h1"))
+    if titled and sum(path.elements for path in articles) > 1:
+        return articles & titled
+    return articles
+
+
 def _furniture(blocks: Sequence[Block], paths: Sequence[TagPath]) -> set[TagPath]:
     """The paths that lead through declared furniture, or whose text is mostly links."""
     lengths, linked = Counter(), Counter()
@@ -108,21 +136,42 @@ def _furniture(blocks: Sequence[Block], paths: Sequence[TagPath]) -> set[TagPath
         lengths[block.path] += len(block.text)
         linked[block.path] += block.linked
     link_lists = {path for path in lengths if linked[path] > _MAX_LINK_SHARE * lengths[path]}
-    link_lists -= {path for path in paths if path.tag in HEADINGS}
-    for path in reversed(paths[1:]):
-        lengths[path.parent] += lengths[path]
+    link_lists -= _tagged(paths, *HEADINGS)
 
-    # Some pages wrap everything in a form, or in an element that is named after the layout.
-    in_article = _beneath({path for path in paths if path.tag in ("article", "main")}, paths)
-    titles = {path for path in paths if path.tag == "h1"}
-    wrappers = _above({path for path in paths if path.tag == "main"}) | {
-        path for path in _above(titles) if not path.is_header and 2 * lengths[path] > lengths[paths[0]]
-    }
-    declared = {path for path in paths if path.is_furniture} - wrappers
+    prose = lengths - linked
+    declared = {path for path in paths if path.is_furniture}
+    declared -= _wrappers(declared, prose, paths)
     # An article's own header holds its title.
-    article_headers = {path for path in declared & in_article if path.is_header}
+    in_article = _beneath(_tagged(paths, "article", "main"), paths)
+    article_headers = {path for path in declared if path.is_article_header or (path.is_header and path in in_article)}
     in_header = {path for path in _beneath(article_headers, paths) if path.tag not in HEADINGS}
-    return _beneath(declared - article_headers, paths) | in_header | link_lists
+    return _beneath((declared - article_headers) | _replies(prose, paths), paths) | in_header | link_lists
+
+
+def _wrappers(declared: set[TagPath], prose: Counter[TagPath], paths: Sequence[TagPath]) -> set[TagPath]:
+    """The seeming furniture that holds the main region, or a title and more prose than the rest of the page."""
+    in_furniture, titled = _beneath(declared, paths), _above(_tagged(paths, "h1"))
+    outside = sum(length for path, length in prose.items() if path not in in_furniture)
+    wrappers, held = _above(_tagged(paths, "main")), prose.copy()
+    for path in reversed(paths[1:]):
+        if path in titled and path.may_wrap and held[path] > outside:
+            wrappers.add(path)
+        if path in wrappers or path not in declared:
+            held[path.parent] += held[path]
+    return wrappers
+
+
+def _replies(prose: Counter[TagPath], paths: Sequence[TagPath]) -> set[TagPath]:
+    """Series of articles within one that has paragraphs of its own, which is how HTML marks up reader comments."""
+    articles = _tagged(paths, "article")
+    in_article = _beneath(articles, paths)
+    series = {path for path in articles if path.elements > 1 and path.parent in in_article}
+    hosts = _beneath(articles & _above(_tagged(prose, "p") - _beneath(series, paths)), paths)
+    return {path for path in series if path.parent in hosts}
+
+
+def _tagged(paths: Iterable[TagPath], *tags: str) -> set[TagPath]:
+    return {path for path in paths if path.tag in tags}
 
 
 def _beneath(tops: set[TagPath], paths: Sequence[TagPath]) -> set[TagPath]:

@@ -34,14 +34,27 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words in a class, id or role, by which a page declares that an element is no part of its article.
 _HEADER_WORDS = frozenset("banner header masthead topbar".split())
-_FURNITURE_WORDS = _HEADER_WORDS | frozenset(
-    "ad ads advert advertisement adverts alert aside breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer discussion footer form gdpr login menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply respond responses".split())
+_FURNITURE_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside breadcrumb breadcrumbs complementary "
+    "consent contentinfo cookie cookies copyright dialog disclaimer footer form gdpr login menu modal nav navigation "
+    "newsletter notice pager pagination popup promo recommended related search share sharing sidebar signup social "
+    "sponsor sponsored subscribe toolbar widget".split()
+).union(_HEADER_WORDS, _COMMENT_WORDS)
+# Words for places and containers, which names such as "topnav" and "commentlist" run together with those above.
+_PLACES = "alert bottom global left main mobile page primary right side site sub top user".split()
+_CONTAINERS = "area bar block box container form item links list panel section slot thread wrap wrapper".split()
+_FURNITURE_NAME = re.compile(
+    f"(?:{'|'.join(_PLACES)})?({'|'.join(sorted(_FURNITURE_WORDS))})(?:{'|'.join(_CONTAINERS)})?"
 )
-# Names that say nothing of the kind: "has-sidebar" and "tag-social" describe something else, and "x7ad3f" is generated.
-_IDLE_NAME = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]|\S*?[0-9][A-Za-z])\S*")
+# Names that say nothing of the kind: "has-sidebar", "tag-social" and "comments-open" describe something else, and
+# "x7ad3f" is generated.
+_IDLE_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|content-sidebar|has|no|tag|with|without)[-_]"
+    r"|\S*?[-_](?:closed|disabled|enabled|open)\b|\S*?[0-9][A-Za-z])\S*"
+)
+_ARTICLE_HEADER_NAME = re.compile(r"(?:article|entry|post|story)[-_]*header", re.IGNORECASE)
+_ARTICLE_TYPE = re.compile(r"schema\.org/\w*(?:Article|BlogPosting)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -49,11 +62,16 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class TagPath:
-    """A path from the root: that of its parent, a tag, and the furniture words that the element is named by."""
+    """A path from the root: that of its parent, a tag, and a name with the furniture words in it.
+
+    `elements` counts the elements of the page at which the path ends.
+    """
 
     parent: TagPath | None
     tag: str
+    name: str
     words: frozenset[str]
+    elements: int = 0
 
     @property
     def is_region(self) -> bool:
@@ -70,6 +88,17 @@ class TagPath:
         """Whether the last element is declared a menu, header, footer, sidebar, notice, advert, form or comment."""
         return self.tag in _FURNITURE_WORDS or bool(self.words)
 
+    @property
+    def is_article_header(self) -> bool:
+        """Whether the last element's name says that it is the head of an article."""
+        return self.is_header and _ARTICLE_HEADER_NAME.search(self.name) is not None
+
+    @property
+    def may_wrap(self) -> bool:
+        """Whether pages put their article into such furniture, as they do with a form or a blog's widget."""
+        is_set_aside = self.is_header or self.tag in ("aside", "dialog", "footer", "nav")
+        return not is_set_aside and _COMMENT_WORDS.isdisjoint(self.words)
+
 
 class Block(NamedTuple):
     """Text between two block tags, with white space made single, and how many of its characters lie in links."""
@@ -83,7 +112,8 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """A page's blocks in order, and their paths, each after its parent. Any markup is accepted, however broken.
 
     Regions with different names have different paths. So have nameless ones that hold several blocks, or a page of
-    bare divisions would have one path for its article, its sidebar and its footer.
+    bare divisions would have one path for its article, its sidebar and its footer. Every list has a path of its own,
+    which tells a list of links from one in the text.
     """
     reader = _PageReader()
     # The standard parser raises on unknown marked sections and on numbers too long to convert.
@@ -96,9 +126,11 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     path_of: dict[_BlockElement, TagPath] = {}
     for element in reader.elements:
         parent = path_of.get(element.parent)
-        stands_alone = element.tag in ("div", "td") and not element.name and element.blocks > 1
+        is_bare_region = element.tag in ("div", "td") and not element.name and element.blocks > 1
+        stands_alone = is_bare_region or element.tag in ("ol", "ul")
         step = parent, element.tag, element.words, element if stands_alone else element.name
-        path_of[element] = paths.setdefault(step, TagPath(parent, element.tag, element.words))
+        path_of[element] = paths.setdefault(step, TagPath(parent, element.tag, element.name, element.words))
+        path_of[element].elements += 1
     return [Block(path_of[element], text, linked) for element, text, linked in reader.texts], list(paths.values())
 
 
@@ -173,7 +205,10 @@ class _PageReader(HTMLParser):
             is_unread = is_unread or (bool(words) and not (self._open_tags["pre"] or self._open_tags["code"]))
         elif not is_unread:
             name = attributes.get("class", attributes.get("id", "")) if tag in _REGIONS else ""
-            element = _BlockElement(element, tag, name, words - _HEADER_WORDS if tag in HEADINGS else words)
+            if tag in HEADINGS:
+                # A heading's id is made from its text, as in "related-work".
+                words = _furniture_words({"class": attributes.get("class", "")}) - _HEADER_WORDS
+            element = _BlockElement(element, _meant_tag(tag, attributes), name, words)
             self.elements.append(element)
         self._open.append(_OpenTag(tag, element, is_unread, outer.is_link or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
@@ -195,7 +230,17 @@ class _PageReader(HTMLParser):
 
 def _furniture_words(attributes: dict[str, str]) -> frozenset[str]:
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_IDLE_NAME.sub("", names))))
+    words = _NAME_WORD.findall(_IDLE_NAME.sub("", names))
+    return frozenset(found[1] for word in words if (found := _FURNITURE_NAME.fullmatch(word.lower())))
+
+
+def _meant_tag(tag: str, attributes: dict[str, str]) -> str:
+    """`article` or `main` for a plain region whose role or microdata type says so, and else the tag itself."""
+    if tag not in ("div", "section"):
+        return tag
+    if attributes.get("role") in ("article", "main"):
+        return attributes["role"]
+    return "article" if _ARTICLE_TYPE.search(attributes.get("itemtype", "")) else tag
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -17,6 +17,8 @@ from tests.samples import frame
 FIRST, SECOND, CHATTER = (" ".join(prose(seed, 70).split()) for seed in range(3))
 MENU = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(30))
 BODY = f"<p>{FIRST}</p><h2>Part two</h2><ul><li>one<li>two</ul><blockquote><p>Said.</blockquote><p>{SECOND}"
+STORY, REMARK = f"<h1>Title</h1>{BODY}", f"<p>{CHATTER}</p>"
+TEASER = '<article><h3><a href="/other">Other</a></h3><p>Read on, now.</p></article>'
 ARTICLE = "\n\n".join(["Title", FIRST, "Part two", "one", "two", "Said.", SECOND])
 
 LAYOUTS = {
@@ -43,6 +45,28 @@ LAYOUTS = {
     "wrapped in a form": f"""<form><div class="sidebar-layout"><div><h1>Title</h1>{BODY}</div>
         <div class="menu">Home</div></div><select><option>Choose, please.</select></form>""",
     "no regions": f"<title>Other</title><ol>{MENU}</ol><h1>Title</h1>{BODY}",
+    "names run together": f"""<div id="topnav">{REMARK}</div><div id="content">{STORY}
+        <ol class="commentlist">{f"<li>{REMARK}" * 9}</ol></div><div id="sitefooter">{REMARK * 9}</div>""",
+    "embedded services": f"""<article><h1>Title</h1><ins class="adsbygoogle">Buy now.</ins>{BODY}
+        <div id="disqus_thread">{REMARK * 5}</div></article>""",
+    "roles": f'<div role="alertdialog">{REMARK * 4}</div><div>{REMARK * 30}</div><div role="main">{STORY}</div>',
+    "microdata": f'<div>{REMARK * 30}</div><div itemtype="https://schema.org/NewsArticle">{STORY}</div>',
+    "teasers as articles": f'<div class="story">{STORY}</div><div class="more">{TEASER * 4}</div>',
+    "teasers beside the article": f"<main><article>{STORY}</article><div>{TEASER * 40}</div></main>",
+    "comments as articles": f'<div class="story">{STORY}</div><section>{f"<article>{REMARK}</article>" * 3}</section>',
+    "comments within the article": f"""<article>{STORY}
+        <section><h3>What readers say</h3>{f"<article>{REMARK}</article>" * 4}</section></article>""",
+    "comments with a title": f'<div>{STORY}</div><div id="comments"><h1>Comments</h1>{REMARK * 9}</div>',
+    "a state as a name": f'<article class="comments-open">{STORY}</article><div id="comments">{REMARK * 9}</div>',
+    "a widget with less text than the furniture": f"""<div class="widget"><div>{STORY}</div>
+        <div class="comments">{REMARK * 9}</div></div><div class="sidebar">{REMARK * 12}</div>""",
+    "a named header": f"""<div><div class="post-header"><h1>Title</h1></div><div class="post-body">{BODY}</div></div>
+        <div class="footer">{REMARK}</div>""",
+    "a title in its own region": f'<div class="t"><h1>Title</h1></div><div class="b">{BODY}</div><div>Bye, all.</div>',
+    "a short section": f"""<div><h1>Title</h1><section id="a"><p>{FIRST}</section><div class="ad">Buy.</div>
+        <section id="b"><h2 id="related-work">Part two</h2><ul><li>one<li>two</ul><p>Said.</section>
+        <section id="c"><p>{SECOND}</section></div>""",
+    "links after a list": f"<article>{STORY}<h3>Read more</h3><ul>{MENU}</ul></article>",
 }
 
 
@@ -62,6 +86,10 @@ def test_the_article_is_found_in(layout):
         ('<pre><code>x = 1 <span class="comment"># why</span></code></pre>', "x = 1 # why"),
         (f"<div>{CHATTER}</div><article><p>Short.</article>", "Short."),
         (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
+        (f'<div><h1><a href="/">Site</a></h1></div><div class="b"><p>{FIRST}</div>', FIRST),
+        ("<article><p>Text.<h2>The end</h2></article><footer>Bye.</footer>", "Text.\n\nThe end"),
+        ("<article><h1>Live</h1><article><p>One.</article><article><p>Two.</article>", "Live\n\nOne.\n\nTwo."),
+        ('<div class="commentary"><p>An opinion.</div>', "An opinion."),
         ('<p>cut <a href="/x', "cut"),
         ("<![odd]><p>1 < 2 &#" + "9" * 5000, "1 < 2 �"),
         ("no markup at all", "no markup at all"),
