@@ -7,7 +7,8 @@ A list is kept as dated entries with these columns:
 | `action`       | "add" or "remove"                                                                     |
 | `effective_at` | The time from which that holds                                                        |
 
-URLs and patterns are compared without scheme, user, port, query and fragment, and hosts without case. A pattern
+URLs and patterns are compared without scheme, user, port, query and fragment, and hosts without case. Percent escapes
+are decoded and the segments "." and ".." resolved, so that another spelling does not get past a list. A pattern
 matches whole labels and path segments only. Everything here is built from Spark's own functions.
 """
 
@@ -22,6 +23,8 @@ from paymart.operators.ordered import ordered_scan
 from paymart.sources.scratch import materialize, materialize_scoped
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::[^/?#]*)?([^?#]*)"
+# A percent sign that starts no escape, or that of "#", "%", "/" or "?", which would mean something else if decoded.
+_KEPT_PERCENT = r"%(?![0-9A-Fa-f]{2})|%(?=23|25|2F|3F)"
 _RULE = ["list_name", "pattern"]
 
 
@@ -90,8 +93,9 @@ def _matching_rules(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     A URL is looked up under each of its domains and leading paths, down to the depth of the deepest pattern.
     """
     rules = materialize(intervals.select(*_RULE).distinct())
-    depths = [F.coalesce(F.max(F.size(parts)), F.lit(0)) for parts in _labels_and_segments(F.col("pattern"))]
-    most_labels, most_segments = rules.select(*depths).first()
+    steps = F.split("pattern", "/")
+    depths = F.size(F.split(steps[0], r"\.")), F.size(steps) - 1
+    most_labels, most_segments = rules.select(*[F.coalesce(F.max(depth), F.lit(0)) for depth in depths]).first()
 
     def depths_up_to(least: int, parts: str, most: int) -> Column:
         return F.explode(F.sequence(F.lit(least), F.least(F.size(parts), F.lit(max(most, least)))))
@@ -131,8 +135,22 @@ def _active_at_fetch(matches: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _labels_and_segments(url: Column) -> tuple[Column, Column]:
-    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.rtrim(F.regexp_extract(url, _URL, 2))
-    return F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(path, "/"), "")
+    host, path = _unescaped(F.regexp_extract(url, _URL, 1)), _unescaped(F.rtrim(F.regexp_extract(url, _URL, 2)))
+    root = F.array().cast("array<string>")
+    return F.array_remove(F.split(F.lower(host), r"\."), ""), F.aggregate(F.split(path, "/"), root, _descend)
+
+
+def _descend(segments: Column, step: Column) -> Column:
+    """The path after one more step. Nothing lies above the root."""
+    above = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
+    return F.when(step.isin("", "."), segments).when(step == "..", above).otherwise(F.concat(segments, F.array(step)))
+
+
+def _unescaped(part: Column) -> Column:
+    """A host or path with its escapes decoded, except for those of delimiters. A stray percent sign stays."""
+    uniform = F.replace(F.replace(part, F.lit("%2f"), F.lit("%2F")), F.lit("%3f"), F.lit("%3F"))
+    guarded = F.replace(F.regexp_replace(uniform, _KEPT_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(guarded)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

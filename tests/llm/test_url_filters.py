@@ -73,6 +73,15 @@ def test_each_capture_meets_the_entries_of_its_own_time(spark, intervals):
     assert_clashing_columns_intact(rows, "_capture")
 
 
+def test_other_spellings_of_a_listed_address_are_blocked_too(spark):
+    patterns = ["a.test/café/x+y", "b.test/one%2ftwo", "c.test/100%"]
+    listed = validity_intervals(entries(spark, *[("spam", pattern, "add", 0) for pattern in patterns]))
+    same = ["%41.test/caf%C3%A9/x%2By", "a.test/../b/%2e%2e/café/.//x+y/%ff", "b.test/one%2Ftwo", "c.test/%3100%"]
+    others = ["a.test/café/x%20y", "a.test/café/x+y/..", "a.test/café%2Fx+y", "b.test/one/two", "b.test/one%252Ftwo"]
+    judged = with_list_verdict(captures(spark, *[(url, 1) for url in same + others]), listed)
+    assert_rows(judged.select("url", "blocked"), [(url, url in same) for url in same + others])
+
+
 def test_a_host_with_most_captures_and_entries_equals_a_replay_of_the_list(spark, as_if_large):
     chance = random.Random(1)
     hosts = ["hot.test"] * 8 + ["cold.test", "other.test"]
