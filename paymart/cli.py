@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart.analytics import queries as analytics_queries
 from paymart.functions.periods import Scope
 from paymart.model import AGE_RULES, CORRECTED_AGE_RULES, FEED_TYPES, RAW_TYPES, SCOPE
-from paymart.plans import gold, incremental, raw_updates, refresh
+from paymart.plans import compaction, gold, incremental, raw_updates, refresh
 from paymart.plans import queries as plan_queries
 from paymart.quality import audit
 from paymart.quality import queries as quality_queries
@@ -121,6 +121,12 @@ def _move(options: Namespace) -> None:
     _deliver(periods.orderBy("anomes"), options)
 
 
+def _compact(options: Namespace) -> None:
+    """Merge the small files in the partitions of the warehouse's tables, without changing a row."""
+    warehouse = Warehouse.open(build_session(options.cores), options.warehouse, options.name)
+    _deliver(compaction.compact_warehouse(warehouse).orderBy("table_name", "partition_value"), options)
+
+
 def _audit(options: Namespace) -> None:
     """Audit the warehouse as it is stored, and show the checks that fail."""
     findings = audit.audit_warehouse(_warehouse(options), _scope(options))
@@ -239,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_revise, source, stored, ages)
     command(_reload, source, stated, ages, output)
     command(_move, stated, ages, output)
+    command(_compact, located, output)
     command(_audit, stored, output)
     command(_sql, located, output).add_argument("statement", help="such as SELECT * FROM paymart_gold.mart_time")
     follow = command(_follow, source, stored, ages, year)

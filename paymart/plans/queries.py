@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paymart.functions.periods import Scope
 from paymart.model import PAYMENTS, RAW_TYPES, REGION, TIME, USER
 from paymart.operators.joins import lookup
-from paymart.plans import bronze, gold, incremental, maintenance, raw_updates, refresh, revisions, silver
+from paymart.plans import bronze, compaction, gold, incremental, maintenance, raw_updates, refresh, revisions, silver
 from paymart.plans.silver import read_clean
 from paymart.quality import layers
 from paymart.sources.deliveries import LINE_TYPES, read_lines
@@ -156,6 +156,13 @@ def mart_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair(read_mart(spark, data_dir), Warehouse.temporary(spark)).fact
 
 
+def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean table, merge the small files that loading leaves in each month, and report on every month."""
+    warehouse = Warehouse.temporary(spark)
+    silver.load_clean(warehouse, read_extracts(spark, data_dir).values())
+    return compaction.compact_warehouse(warehouse)
+
+
 def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star as one wide table of labels, split by month, with exactly the rows of the fact."""
     return maintenance.flatten(read_mart(spark, data_dir), Warehouse.temporary(spark))

@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 
 STEPS = ("raw", "clean", "dimensions", "fact", "publish", "reports")
 
+_JOURNAL = "_refresh.json"
+
 
 class RunStopped(Exception):
     """A run reached the step before which it was told to stop."""
@@ -43,7 +45,7 @@ class Run:
         self.warehouse = warehouse
         self.stop_before = stop_before
         self.run_id = run_id or uuid.uuid4().hex
-        self._journal = f"{warehouse.root}/_refresh.json"
+        self._journal = f"{warehouse.root}/{_JOURNAL}"
         latest = files.read_json(warehouse.spark, self._journal)
         self.finished: dict[str, Any] = latest["finished"] if latest and latest["run_id"] == self.run_id else {}
         self._save()
@@ -74,6 +76,13 @@ class Refreshed:
     report_folder: str
 
 
+def unpublished_run(warehouse: Warehouse) -> str | None:
+    """The id of the latest run, if the fact that it wrote still waits in the table's idle folder."""
+    latest = files.read_json(warehouse.spark, f"{warehouse.root}/{_JOURNAL}")
+    is_waiting = latest and "fact" in latest["finished"] and "publish" not in latest["finished"]
+    return latest["run_id"] if is_waiting else None
+
+
 def refresh_model(
     run: Run, extracts: Iterable[DataFrame], scope: Scope = SCOPE, age_rules: AgeRules = AGE_RULES
 ) -> None:

@@ -60,6 +60,11 @@ class Version(NamedTuple):
     file_format: str
     note: Mapping[str, int] | None = None
 
+    @property
+    def is_attached(self) -> bool:
+        """Whether the files lie outside the warehouse and belong to another loader."""
+        return ":" in self.folder
+
 
 class Warehouse:
     """The tables under `root`, known to Spark SQL as `<name>_<layer>.<table>`.
@@ -270,7 +275,7 @@ class Warehouse:
         return {name: Version(**fields) for name, fields in stored.items()}
 
     def _folder(self, version: Version) -> str:
-        return version.folder if ":" in version.folder else f"{self.root}/{version.folder}"
+        return version.folder if version.is_attached else f"{self.root}/{version.folder}"
 
     def _idle_folder(self, table: Table, name: str) -> str:
         first, second = (f"{table.layer}/{name}/{slot}" for slot in _SLOTS)
