@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paymart.model import FEED_TYPES, RAW_TYPES
 from paymart.sources.deliveries import LINE_TYPES
@@ -85,6 +86,13 @@ def extract(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, rows, **RAW_TYPES)
 
 
+def year_extract(spark: SparkSession, year: int, rows_per_month: int) -> DataFrame:
+    """Ordinary raw rows whose months take turns, all read by one task."""
+    values = raw_row(anomes=year * 100 + 1 + F.col("id") % 12)
+    columns = [F.lit(values[name]).cast(dtype).alias(name) for name, dtype in RAW_TYPES.items()]
+    return spark.range(0, 12 * rows_per_month, 1, 1).select(*columns)
+
+
 def feed(spark: SparkSession, *messages: dict) -> DataFrame:
     return frame(spark, messages, **FEED_TYPES)
 

@@ -1,5 +1,6 @@
 import gzip
 import shutil
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,9 +13,10 @@ from paymart.operators.frames import concurrently
 from paymart.sources import changes, exports, files, scratch
 from paymart.sources.deliveries import read_lines
 from paymart.sources.inputs import read_raw_rows
+from paymart.sources.partitioned import MAX_OPEN_FILES, OPEN_FILES_SETTING, partitioned_writer
 from paymart.sources.warehouse import SchemaChangeRefused, Table, TableMissing, Warehouse
 from tests.comparing import assert_rows, rows_of
-from tests.faults import Stopped, stopping_at
+from tests.faults import Stopped, data_files, stopping_at
 from tests.samples import extract, frame, raw_row
 
 PLAIN = Table("layer", "plain")
@@ -113,6 +115,29 @@ class TestWarehouse:
         assert [Path(name).parent.name for name in set(before) & set(after.inputFiles())] == ["part=a"]
 
 
+class TestPartitionedWriter:
+    @pytest.mark.parametrize("partitions", [3, MAX_OPEN_FILES + 5])
+    def test_a_task_leaves_all_its_rows_in_one_file_per_partition(self, warehouse, rows, partitions):
+        table = Table("layer", "mixed", partition="part")
+        values = [(part, n) for n in range(3) for part in (None, *map(str, range(1, partitions)))]
+        assert_rows(warehouse.overwrite(table, rows(*values).coalesce(1)), values)
+        assert len(data_files(warehouse, table)) == partitions
+
+    def test_the_setting_lasts_until_the_last_write_ends_or_fails(self, spark, rows):
+        with pytest.raises(Stopped), ExitStack() as later:
+            with partitioned_writer(rows(), "part"):
+                later.enter_context(partitioned_writer(rows(), "part"))
+            assert spark.conf.get(OPEN_FILES_SETTING) == str(MAX_OPEN_FILES)
+            raise Stopped
+        assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+    def test_a_session_keeps_its_own_setting(self, spark, configure, rows):
+        configure(OPEN_FILES_SETTING, 0)
+        with partitioned_writer(rows(), "part"):
+            assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+        assert spark.conf.get(OPEN_FILES_SETTING, None) == "0"
+
+
 class TestChanges:
     def add_one(self, warehouse, touched, change_id):
         def plus_one(stored):
