@@ -16,7 +16,8 @@ from paymart.quality.integrity import require_sound
 from paymart.quality.periods import OutOfScope
 from paymart.sources import files
 from tests.comparing import assert_rows, connect, rows_of
-from tests.samples import HEADER, csv_line, extract, lines, money, raw_row
+from tests.memory import writer_memory
+from tests.samples import HEADER, csv_line, extract, lines, money, raw_row, year_extract
 
 
 class TestBronze:
@@ -127,6 +128,17 @@ class TestSilver:
             [("bad_period,missing_person_type,negative_value,missing_quantity",), ("out_of_scope",)],
         )
 
+    def test_accepting_more_rows_takes_no_more_memory(self, spark, warehouse, tmp_path):
+        def accept(rows_per_month):
+            extracts = {"sound": year_extract(spark, 2023, rows_per_month), "early": year_extract(spark, 2022, 1)}
+            with writer_memory(spark, tmp_path) as peaks:
+                quarantined = silver.load_with_quarantine(warehouse, extracts)
+            assert rows_of(quarantined, "source_table", "reasons") == [("early", "out_of_scope")] * 12
+            assert warehouse.read(silver.ACCEPTED).count() == 12 * rows_per_month
+            return peaks[12 * rows_per_month]
+
+        assert accept(10_000) <= accept(10)
+
 
 def hashed(*labels: str) -> int:
     seed = 42
